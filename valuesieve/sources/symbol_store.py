@@ -1,0 +1,69 @@
+"""Tables that are replaced and fetched one symbol at a time."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from valuesieve.sources.table_folder import TableFolder
+from valuesieve.workspace import task_count
+
+_MIN_BUCKETS = 32
+
+
+class SymbolStore:
+    """Each symbol's rows lie together in one file, in the folder that the symbol hashes to.
+
+    A folder per symbol would mean millions of tiny files. The number of buckets is fixed when the
+    store is created; by default it follows the session's number of shuffle partitions.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        *,
+        file_format: str = "parquet",
+        newest_first: str | None = None,
+        buckets: int | None = None,
+    ) -> None:
+        self.table = TableFolder(
+            spark, path, key=("bucket", "symbol"), partition_by=("bucket",), file_format=file_format
+        )
+        self._tasks = task_count(spark)
+        self._order = [F.desc(newest_first)] if newest_first else []
+        if self.table.exists():
+            self._buckets = self.table.schema()["bucket"].metadata["buckets"]
+        else:
+            self._buckets = buckets or max(_MIN_BUCKETS, self._tasks)
+
+    def exists(self) -> bool:
+        return self.table.exists()
+
+    def replace_all(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole store."""
+        self.table.replace(self._laid_out(rows))
+
+    def replace_symbols(self, rows: DataFrame) -> None:
+        """Replace all rows of the symbols in ``rows`` without rewriting any other symbol."""
+        self.table.add(self._laid_out(rows))
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("bucket")
+
+    def fetch(self, symbols: DataFrame) -> DataFrame:
+        """The rows of the given symbols. Only their buckets are opened."""
+        wanted = symbols.agg(F.collect_set(self._bucket())).first()[0]
+        rows = self.table.read().where(F.col("bucket").isin(wanted)).drop("bucket")
+        return rows.join(symbols, "symbol", "left_semi")
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash("symbol"), self._buckets)
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        bucket = self._bucket().alias("bucket", metadata={"buckets": self._buckets})
+        return (
+            rows.select("*", bucket)
+            .repartitionById(min(self._tasks, self._buckets), F.col("bucket"))
+            .sortWithinPartitions("bucket", "symbol", *self._order)
+        )
