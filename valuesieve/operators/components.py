@@ -1,0 +1,49 @@
+"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+
+In each step every node takes the name of its neighbour, or itself, with the smallest hash, and nodes
+of one name merge. The graph shrinks by a constant factor per step, so even a chain through every
+node takes only logarithmically many.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from valuesieve.workspace import materialize
+
+
+def _leaders(links: DataFrame, step: int) -> DataFrame:
+    def drawn(node: str) -> Column:
+        return F.struct(F.xxhash64(node, F.lit(step)).alias("lot"), F.col(node).alias("name"))
+
+    leader = F.min(F.least(drawn("node"), drawn("neighbour")))["name"]
+    return links.groupBy("node").agg(leader.alias("component"))
+
+
+def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
+    def rename_and_flip(links: DataFrame) -> DataFrame:
+        return links.join(leaders, "node").select("neighbour", "component").toDF("node", "neighbour")
+
+    merged = rename_and_flip(rename_and_flip(links))
+    return merged.where(F.col("node") != F.col("neighbour")).distinct()
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Each linked ``node`` with its ``component``, which is named after one of its nodes.
+
+    ``links`` holds every link from ``node`` to ``neighbour`` in both directions. It is read
+    several times, so it should be materialized.
+    """
+    steps = [_leaders(links, 0)]
+    while not (links := materialize(_contract(links, steps[-1]))).isEmpty():
+        steps.append(_leaders(links, len(steps)))
+
+    # Names are handed back from the last step to the first, so no join meets a whole component.
+    components = steps.pop()
+    for leaders in reversed(steps):
+        later = components.toDF("component", "final")
+        components = leaders.join(later, "component", "left").select(
+            "node", F.coalesce("final", "component").alias("component")
+        )
+    return components

@@ -1,0 +1,143 @@
+"""Each symbol's nearest neighbours, without comparing all pairs.
+
+1. Space is cut into cells that hold about equally many points.
+2. A point's own cell gives it a radius within which enough neighbours are certain to lie.
+3. The point visits each cell within that radius, and the cells' answers are merged.
+
+Any number of symbols may share a vector. They search once between them, and only the few smallest
+are offered as neighbours, because ties go to the smaller symbol and the rest could never be chosen.
+"""
+
+from __future__ import annotations
+
+import math
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from valuesieve.operators import cells as geometry
+from valuesieve.operators.cells import DISTANCE_DECIMALS, TIE_MARGIN, Cells, nearest
+from valuesieve.operators.skew import salted_join
+from valuesieve.workspace import materialize
+
+POINTS_PER_CELL = 1024
+_SAMPLED_PER_CELL = 32
+_MAX_DEPTH = 16
+
+# Tasks receive these two modules with their work, so executors need not have the package.
+cloudpickle.register_pickle_by_value(geometry)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    values = pc.list_flatten(rows["vector"])
+    return np.asarray(values).reshape(rows.num_rows, len(values) // max(rows.num_rows, 1))
+
+
+def _fit_cells(points: DataFrame, points_per_cell: int) -> Cells:
+    """Plan the cells from a sample whose size ``_MAX_DEPTH`` bounds."""
+    total = max(points.count(), 1)
+    depth = min(_MAX_DEPTH, max(1, math.ceil(math.log2(total / points_per_cell))))
+    share = min(1.0, _SAMPLED_PER_CELL * 2**depth / total)
+    drawn = F.pmod(F.xxhash64("symbol"), 2**40) < share * 2**40
+    sample = points.where(drawn).select("vector", "lot").toArrow().sort_by("lot")
+    return Cells.fit(_vectors(sample), np.asarray(sample["lot"]), depth)
+
+
+def _with_home_cell(points: DataFrame, cells: Cells) -> DataFrame:
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            homes = cells.home(_vectors(batch), np.asarray(batch["lot"]))
+            yield batch.append_column("cell", pa.array(homes))
+
+    return points.mapInArrow(locate, f"{points.schema.toDDL()}, cell BIGINT")
+
+
+def _visits(residents: DataFrame, cells: Cells, count: int, reach: float) -> DataFrame:
+    """One row per distinct vector and cell that it must search, with its radius."""
+
+    def plan(cell: pa.Table) -> pa.Table:
+        seekers = cell.filter(cell["seeks"])
+        vectors = _vectors(seekers)
+        radii = np.full(len(vectors), np.inf)
+        if cell.num_rows >= count:
+            found = np.zeros(len(vectors))
+            for seeker, _, distance in nearest(vectors, _vectors(cell), count, radii):
+                np.maximum.at(found, seeker, distance)
+            radii = found + TIE_MARGIN
+        seeker, visited = cells.within(vectors, radii * reach)
+        visits = seekers.select(["symbol", "vector"]).take(seeker)
+        return visits.append_column("radius", [radii[seeker]]).append_column("cell", [visited])
+
+    schema = "symbol STRING, vector ARRAY<DOUBLE>, radius DOUBLE, cell BIGINT"
+    return residents.groupBy("cell").applyInArrow(plan, schema)
+
+
+def _answers(visits: DataFrame, residents: DataFrame, count: int) -> DataFrame:
+    """For each visit, the cell's nearest residents within the visitor's radius."""
+
+    def search(visitors: pa.Table, hosts: pa.Table) -> pa.Table:
+        hosts = hosts.sort_by("symbol")
+        blocks = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+        if hosts.num_rows:
+            radii = np.asarray(visitors["radius"])
+            blocks += nearest(_vectors(visitors), _vectors(hosts), count, radii)
+        seeker, host, distance = map(np.concatenate, zip(*blocks))
+        return pa.table(
+            {
+                "seeker": visitors["symbol"].take(seeker),
+                "rounded": distance.round(DISTANCE_DECIMALS),
+                "peer_symbol": hosts["symbol"].take(host),
+                "distance": distance,
+            }
+        )
+
+    schema = "seeker STRING, rounded DOUBLE, peer_symbol STRING, distance DOUBLE"
+    hosts = residents.select("symbol", "vector", F.col("cell").alias("home"))
+    return visits.groupBy("cell").cogroup(hosts.groupBy("home")).applyInArrow(search, schema)
+
+
+def nearest_neighbours(
+    points: DataFrame, count: int, *, reach: float = 1.0, points_per_cell: int = POINTS_PER_CELL
+) -> DataFrame:
+    """The ``count`` nearest others of each ``symbol`` by the Euclidean distance of its ``vector``.
+
+    With ``reach`` 1 the result is exact. A smaller reach skips the cells that lie beyond that share
+    of the radius: far less is shuffled, and some of the farthest neighbours may be missed.
+    """
+    with_self = count + 1
+    points = materialize(points.select("symbol", "vector"))
+    # Spark applies the limit on this window in every task before the shuffle.
+    copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("symbol"))
+    offered = materialize(
+        points.withColumn("copy_no", copy_no)
+        .where(F.col("copy_no") <= with_self)
+        .withColumns({"seeks": F.col("copy_no") == 1, "lot": F.hash("symbol")})
+        .drop("copy_no")
+    )
+    cells = _fit_cells(offered, points_per_cell)
+    residents = _with_home_cell(offered, cells)
+    answers = _answers(_visits(residents, cells, with_self, reach), residents, with_self)
+
+    closest_first = Window.partitionBy("seeker").orderBy("rounded", "peer_symbol")
+    peer = F.struct("rounded", "peer_symbol", "distance")
+    seekers = offered.where("seeks").select(F.col("symbol").alias("seeker"), "vector")
+    shortlists = (
+        answers.withColumn("place", F.row_number().over(closest_first))
+        .where(F.col("place") <= with_self)
+        .groupBy("seeker")
+        .agg(F.sort_array(F.collect_list(peer)).alias("peers"))
+        .join(seekers, "seeker")
+    )
+    others = F.filter("peers", lambda peer: peer["peer_symbol"] != F.col("symbol"))
+    return (
+        salted_join(points, shortlists, ["vector"], spread_by="symbol")
+        .select("symbol", F.posexplode(F.slice(others, 1, count)).alias("position", "peer"))
+        .select("symbol", (F.col("position") + 1).alias("place"), "peer.peer_symbol", "peer.distance")
+    )

@@ -1,0 +1,96 @@
+"""Exact ranks and medians over groups that are too large for one task.
+
+A window or ``percentile`` sends a whole group, such as a year of the market, to a single task.
+Here the rows are cut into even, ordered slices. Each slice is worked on alone and then shifted by
+a summary of the slices before it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from valuesieve.workspace import materialize
+
+
+def _ordered_slices(frame: DataFrame, order: Sequence[str]) -> DataFrame:
+    # Range bounds come from a random sample, so they are frozen before anything relies on them.
+    return materialize(frame.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+
+
+def with_rank(
+    frame: DataFrame, name: str, order: Column, *, spread_by: str, group: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``name``: 1 plus the number of rows in the group with a strictly smaller ``order``.
+
+    ``order`` may be a struct. Neither it nor the group may be null. Ties are spread over slices by
+    the column ``spread_by``, so that a common value does not fill one task either.
+    """
+    piece = ["_slice", *group]
+    sliced = _ordered_slices(frame.withColumn("_order", order), [*group, "_order", spread_by])
+    ranked = sliced.withColumn("_rank", F.rank().over(Window.partitionBy(*piece).orderBy("_order")))
+
+    in_turn = Window.partitionBy(*group).orderBy("_slice")
+    # A tie that runs on into later slices takes its rank from the slice where it began.
+    same_top = Window.partitionBy(*group, "_top")
+    pieces = (
+        ranked.groupBy(*piece)
+        .agg(F.count("*").alias("_rows"), F.max("_order").alias("_top"), F.max("_rank").alias("_at"))
+        .withColumn("_before", F.sum("_rows").over(in_turn) - F.col("_rows"))
+        .withColumn("_top_rank", F.min(F.col("_before") + F.col("_at")).over(same_top))
+        .select(
+            *piece,
+            "_before",
+            F.lag("_top").over(in_turn).alias("_carried"),
+            F.lag("_top_rank").over(in_turn).alias("_carried_rank"),
+        )
+    )
+    rank = F.when(F.col("_order") == F.col("_carried"), F.col("_carried_rank")).otherwise(
+        F.col("_before") + F.col("_rank")
+    )
+    return ranked.join(pieces, piece).select(*frame.columns, rank.alias(name))
+
+
+def tally(frame: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """Each distinct non-null ``value`` of a group with its number of ``copies``."""
+    present = frame.where(F.col(value).isNotNull())
+    return present.groupBy(*group, F.col(value).alias("value")).agg(F.count("*").alias("copies"))
+
+
+def order_statistics(tallies: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Per group of ``tally``: value_count, distinct_values, low, median and high.
+
+    The median of an even count is the mean of the middle two. Groups may not be null.
+    """
+    piece = ["_slice", *group]
+    sliced = _ordered_slices(tallies, [*group, "value"])
+    whole_group = Window.partitionBy(*group)
+    pieces = (
+        sliced.groupBy(*piece)
+        .agg(F.sum("copies").alias("_rows"))
+        .withColumn("_before", F.sum("_rows").over(whole_group.orderBy("_slice")) - F.col("_rows"))
+        .withColumn("_total", F.sum("_rows").over(whole_group))
+    )
+    in_slice = F.sum("copies").over(Window.partitionBy(*piece).orderBy("value"))
+    twice_reached = 2 * (F.col("_before") + F.col("_in_slice"))
+    lower_middle = F.min(F.when(twice_reached >= F.col("_total"), F.col("value")))
+    upper_middle = F.min(F.when(twice_reached > F.col("_total"), F.col("value")))
+    return (
+        sliced.withColumn("_in_slice", in_slice)
+        .join(pieces, piece)
+        .groupBy(*group)
+        .agg(
+            F.sum("copies").alias("value_count"),
+            F.count("*").alias("distinct_values"),
+            F.min("value").alias("low"),
+            (lower_middle / 2 + upper_middle / 2).alias("median"),
+            F.max("value").alias("high"),
+        )
+    )
+
+
+def medians(frame: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """The exact ``median`` of each group's non-null values; no row for a group without any."""
+    return order_statistics(tally(frame, group, value), group).select(*group, "median")

@@ -1,0 +1,83 @@
+"""Joins and windows that stay balanced when one key holds a large share of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from valuesieve.workspace import small_table
+
+ROWS_PER_TASK = 200_000
+MAX_HOT_KEYS = 10_000
+MAX_BROADCAST_SYMBOLS = 200_000
+_SAMPLED_ROWS_PER_TASK = 200
+
+
+def hot_keys(
+    rows: DataFrame, key: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame | None:
+    """The keys with too many rows for one task and the ``ways`` to split each; None without any.
+
+    Sizes are estimated from a sample, since they only steer rows to tasks and change no result.
+    Any key beyond the ``MAX_HOT_KEYS`` largest holds a negligible share of the rows.
+    """
+    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task)
+    hot = (
+        rows.sample(fraction, seed=0)
+        .groupBy(*key)
+        .agg(F.ceil(F.count("*") / (fraction * rows_per_task)).cast("int").alias("ways"))
+        .where(F.col("ways") > 1)
+        .orderBy(F.desc("ways"))
+        .limit(MAX_HOT_KEYS)
+    )
+    found = hot.collect()
+    return F.broadcast(small_table(rows.sparkSession, found, hot.schema.toDDL())) if found else None
+
+
+def with_salt(
+    rows: DataFrame, hot: DataFrame | None, key: Sequence[str], spread_by: str
+) -> DataFrame:
+    """Add a ``salt`` from 1 up that deals a hot key's rows out by ``spread_by``; 0 for others.
+
+    It depends on a row's content alone, so a task that runs again sends each row the same way.
+    """
+    if hot is None:
+        return rows.withColumn("salt", F.lit(0))
+    salt = F.coalesce(F.pmod(F.hash(spread_by), F.col("ways")) + 1, F.lit(0))
+    return rows.join(hot, list(key), "left").withColumn("salt", salt).drop("ways")
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    *,
+    spread_by: str,
+    how: str = "inner",
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """Inner or left join in which only the hot keys' ``lookup`` rows are copied to many tasks.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which
+    a lookup that ends in an aggregate or a window does not.
+    """
+    hot = hot_keys(rows, key, rows_per_task)
+    if hot is None:
+        return rows.join(lookup, list(key), how)
+    every_salt = F.coalesce(F.sequence(F.lit(1), F.col("ways")), F.lit([0]))
+    copies = lookup.join(hot, list(key), "left").withColumn("salt", F.explode(every_salt))
+    salted = with_salt(rows, hot, key, spread_by)
+    return salted.join(copies.drop("ways"), [*key, "salt"], how).drop("salt")
+
+
+def prune_to_symbols(rows: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Drop other symbols' rows at the scan, if ``symbols`` are few enough to broadcast.
+
+    Otherwise all rows stay, so this only suits input whose other symbols a later join ignores.
+    """
+    symbols = symbols.select("symbol")
+    if symbols.count() > MAX_BROADCAST_SYMBOLS:
+        return rows
+    return rows.join(F.broadcast(symbols), "symbol", "left_semi")

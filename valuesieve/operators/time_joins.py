@@ -1,0 +1,64 @@
+"""Joins along each symbol's calendar.
+
+Both expect inputs with a few rows per symbol and day at most, such as day prices and not raw
+quotes. The calendar then bounds the work of one symbol, however often it was polled.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def asof_join(
+    left: DataFrame,
+    right: DataFrame,
+    *,
+    left_on: str,
+    right_on: str,
+    max_age_days: int | None = None,
+    prefer_latest: str | None = None,
+) -> DataFrame:
+    """Give each ``left`` row the latest ``right`` row of its symbol on or before its date.
+
+    Rows without a match, or with one older than ``max_age_days``, get nulls. ``prefer_latest``
+    names another column of ``right`` that decides among the rows known by then. Both sides are
+    merged in one sort, so no row is ever multiplied.
+    """
+    decisive = prefer_latest or right_on
+    left_columns, right_columns = left.drop("symbol").columns, right.drop("symbol").columns
+    offered = F.struct(decisive, *(name for name in right_columns if name != decisive))
+    asks = left.select("symbol", F.col(left_on).alias("day"), F.struct(*left_columns).alias("ask"))
+    offers = right.select("symbol", F.col(right_on).alias("day"), offered.alias("offer"))
+    so_far = (
+        Window.partitionBy("symbol")
+        .orderBy("day", F.col("ask").isNotNull())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    matched = (
+        asks.unionByName(offers.where(F.col("day").isNotNull()), allowMissingColumns=True)
+        .withColumn("offer", F.max("offer").over(so_far))
+        .where(F.col("ask").isNotNull())
+    )
+    if max_age_days is not None:
+        fresh = F.datediff("day", f"offer.{right_on}") <= max_age_days
+        matched = matched.withColumn("offer", F.when(fresh, F.col("offer")))
+    return matched.select("symbol", "ask.*", "offer.*")
+
+
+def span_join(spans: DataFrame, days: DataFrame, *, on: str, bucket_days: int) -> DataFrame:
+    """Left-join each span to its symbol's ``days`` from ``first_day`` through ``last_day``.
+
+    The calendar is cut into buckets, so a day meets only the spans that touch its bucket. A span
+    also comes out with a null day for each bucket without a match, which aggregates ignore.
+    """
+
+    def bucket(day: str) -> Column:
+        return F.floor(F.unix_date(day) / bucket_days)
+
+    touched = F.explode(F.sequence(bucket("first_day"), bucket("last_day")))
+    days = days.withColumnRenamed("symbol", "_symbol")
+    same_bucket = (F.col("symbol") == F.col("_symbol")) & (F.col("_bucket") == bucket(on))
+    inside = F.col(on).between(F.col("first_day"), F.col("last_day"))
+    joined = spans.withColumn("_bucket", touched).join(days, same_bucket & inside, "left")
+    return joined.drop("_symbol", "_bucket")
