@@ -1,7 +1,7 @@
 """Share prices: from raw quotes to one price per day, and from days to periods and filings.
 
-Quotes are the largest and most skewed input. Everything here reduces them to day prices first,
-which combines a heavily polled symbol's rows before they are shuffled.
+Quotes are the largest and most skewed input. Everything here aggregates them first, which
+combines a heavily polled symbol's rows before they are shuffled.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from valuesieve.functions.conversion import finite, is_finite
 from valuesieve.operators.ranking import order_statistics, tally
 from valuesieve.operators.skew import ROWS_PER_TASK, hot_keys, with_salt
 from valuesieve.operators.time_joins import asof_join, span_join
+from valuesieve.workspace import materialize
 
 # How many calendar days a price may lie from the date for which it stands in.
 MAX_PRICE_AGE_DAYS = 10
@@ -52,9 +53,20 @@ def with_period_price(
     is read twice, so it should be a scan or materialized.
     """
     lookback = F.sequence(F.date_sub("period_end", max_age_days), F.col("period_end"))
-    # Periods end on few dates, so most quotes can go at the scan. The calendar bounds this list.
-    wanted = periods.select(F.explode(lookback).alias("price_date")).distinct()
-    days = day_prices(quotes.join(F.broadcast(wanted), "price_date", "left_semi"))
+    # Periods end on few dates, and only a symbol's last day before each of them can be an answer.
+    # That leaves a small part of the quotes to shuffle. The calendar bounds the broadcast.
+    next_ends = (
+        periods.select("period_end", F.explode(lookback).alias("price_date"))
+        .groupBy("price_date")
+        .agg(F.min("period_end").alias("next_end"))
+    )
+    last_day = F.max(F.struct("price_date", finite(F.col("adjusted_close")).alias("price")))
+    days = (
+        quotes.join(F.broadcast(next_ends), "price_date")
+        .groupBy("symbol", "next_end")
+        .agg(last_day.alias("last_day"))
+        .select("symbol", "last_day.*")
+    )
     return asof_join(
         periods, days, left_on="period_end", right_on="price_date", max_age_days=max_age_days
     )
@@ -121,16 +133,19 @@ def price_gaps(quotes: DataFrame, periods: DataFrame) -> DataFrame:
         .orderBy("day", is_period)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    uncovered = F.datediff("next_quote_date", "last_quote_date") - MAX_PRICE_AGE_DAYS - 1
+    next_quote = F.max("price_date")
+    uncovered = F.datediff(next_quote, "last_quote_date") - MAX_PRICE_AGE_DAYS - 1
     return (
         quoted.unionByName(ends, allowMissingColumns=True)
         .withColumn("last_quote_date", F.max("price_date").over(earlier))
         .where(F.datediff("day", "last_quote_date") > MAX_PRICE_AGE_DAYS)
         .groupBy("symbol", "last_quote_date")
-        .agg(F.max("price_date").alias("next_quote_date"), F.count_if(is_period).alias("hit"))
-        .withColumns({"uncovered_days": uncovered, "periods_hit": F.col("hit")})
+        .agg(
+            next_quote.alias("next_quote_date"),
+            uncovered.alias("uncovered_days"),
+            F.count_if(is_period).alias("periods_hit"),
+        )
         .where(F.col("uncovered_days") > 0)
-        .drop("hit")
     )
 
 
@@ -144,7 +159,7 @@ def price_conflicts(quotes: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> Da
     has_rival = F.count("*").over(Window.partitionBy(*DAY_KEY, "salt")) > 1
     suspects = closes.withColumn("suspect", has_rival | (F.col("salt") > 0)).where("suspect")
     return (
-        order_statistics(suspects.drop("salt", "suspect"), DAY_KEY)
+        order_statistics(materialize(suspects.drop("salt", "suspect")), DAY_KEY)
         .where(F.col("distinct_values") > 1)
         .toDF(*DAY_KEY, "quote_count", "distinct_prices", "low_price", "median_price", "high_price")
     )

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from valuesieve.workspace import small_table
+from valuesieve.workspace import materialize, small_table
 
 ROWS_PER_TASK = 200_000
 MAX_HOT_KEYS = 10_000
@@ -72,12 +72,26 @@ def salted_join(
     return salted.join(copies.drop("ways"), [*key, "salt"], how).drop("salt")
 
 
+def _are_few(symbols: DataFrame) -> bool:
+    return symbols.count() <= MAX_BROADCAST_SYMBOLS
+
+
+def only_symbols(rows: DataFrame, symbols: DataFrame) -> DataFrame:
+    """The rows of the materialized ``symbols``; if these are few, ``rows`` are not shuffled."""
+    symbols = symbols.select("symbol")
+    return rows.join(F.broadcast(symbols) if _are_few(symbols) else symbols, "symbol", "left_semi")
+
+
+def without_symbols(documents: DataFrame, done: DataFrame) -> DataFrame:
+    """The documents whose symbols are not in ``done``, found from their names alone."""
+    pending = documents.select("symbol").join(done.select("symbol").distinct(), "symbol", "anti")
+    return only_symbols(documents, materialize(pending))
+
+
 def prune_to_symbols(rows: DataFrame, symbols: DataFrame) -> DataFrame:
     """Drop other symbols' rows at the scan, if ``symbols`` are few enough to broadcast.
 
     Otherwise all rows stay, so this only suits input whose other symbols a later join ignores.
     """
     symbols = symbols.select("symbol")
-    if symbols.count() > MAX_BROADCAST_SYMBOLS:
-        return rows
-    return rows.join(F.broadcast(symbols), "symbol", "left_semi")
+    return rows.join(F.broadcast(symbols), "symbol", "left_semi") if _are_few(symbols) else rows

@@ -142,7 +142,10 @@ def _typed_period(match: Column, extras: Sequence[str]) -> Column:
             for part, figures in _FIGURES.items()
             for name, field in figures.items()
         ),
-        *(match[part].alias(part) for part in extras),
+        *(
+            F.transform_values(match[part], lambda _, text: to_number(text)).alias(part)
+            for part in extras
+        ),
     )
 
 
@@ -153,7 +156,7 @@ def parse_periods(
 
     One pass thus serves both the reject list and the table. Of several records for one date in a
     section, that with the greatest key counts. With ``keep_reports`` a period also holds its three
-    reports, as maps of raw text named after their statements.
+    reports, as maps of numbers named after their statements.
     """
     record_types = _RECORD_TYPES | EVERY_LINE_ITEM if keep_reports else _RECORD_TYPES
     extras = STATEMENT_TYPES if keep_reports else ()

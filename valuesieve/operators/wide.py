@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from valuesieve.columns import BALANCE_SHEET, FUNDAMENTALS_COLUMNS, REPORT_FIELDS, STATEMENT_TYPES
-from valuesieve.functions.conversion import to_number
 from valuesieve.sources.table_folder import WRITE_COLUMN
 
 MAX_ITEM_COLUMNS = 1000
@@ -55,14 +54,14 @@ def item_columns(catalog: DataFrame, limit: int = MAX_ITEM_COLUMNS) -> list[Item
 
 
 def widen(fundamentals: DataFrame, columns: Sequence[ItemColumn]) -> DataFrame:
-    """Spread the reports that a build kept over ``columns``, as numbers.
+    """Spread the reports that a build kept over ``columns``.
 
     No item is lost to the limit on columns: the rest go into ``other_items`` as JSON, which is
     null on rows that have none.
     """
     cells: dict[str, Column] = {}
     for item in columns:
-        cells.setdefault(item.column_name, to_number(F.col(item.statement_type)[item.line_item]))
+        cells.setdefault(item.column_name, F.col(item.statement_type)[item.line_item])
 
     def left_over(statement: str) -> Column:
         placed = [item.line_item for item in columns if item.statement_type == statement]

@@ -12,6 +12,7 @@ from valuesieve.columns import HEADLINE_COLUMNS, YEARLY
 from valuesieve.functions.criteria import SCREEN_METRICS, VALUE_SCREEN, meets
 from valuesieve.operators import universe, wide
 from valuesieve.operators.fundamentals import build, with_skip_reason
+from valuesieve.operators.skew import only_symbols
 from valuesieve.plans.landing import read_price_folder, restore_folder, scan_documents
 from valuesieve.plans.statements import line_item_catalog
 from valuesieve.sources.folders import read_folder
@@ -80,7 +81,7 @@ def build_watchlist_fundamentals(
     outputs = Outputs(spark, out_dir)
     watched = materialize(universe.watched_symbols(read_table(spark, data_dir, "watchlists")))
     built = build(
-        read_documents(spark, data_dir).join(watched, "symbol", "left_semi"),
+        only_symbols(read_documents(spark, data_dir), watched),
         read_table(spark, data_dir, "daily_prices"),
         expected_symbols=watched,
         few_symbols=True,

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuesieve.operators.fundamentals import build
+from valuesieve.operators.skew import without_symbols
 from valuesieve.sources.outputs import Outputs
 from valuesieve.sources.tables import read_documents, read_table
 
@@ -28,18 +29,18 @@ class ResumableBuild:
 
     def run(self, documents: DataFrame, quotes: DataFrame, max_waves: int | None = None) -> None:
         """Build the symbols that the ledger lacks, stopping early after ``max_waves`` waves."""
-        run_no = 1
+        wave_no = F.pmod(F.xxhash64("symbol"), self.waves)
+        run_no, open_waves = 1, range(self.waves)
         if self.ledger.exists():
             finished = self.ledger.read()
             run_no += finished.agg(F.max("run_no")).first()[0] or 0
-            documents = documents.join(finished, "symbol", "left_anti")
-        wave_no = F.pmod(F.xxhash64("symbol"), self.waves)
-        open_waves = sorted(documents.agg(F.collect_set(wave_no)).first()[0])
-        for wave in open_waves[:max_waves] or ([] if self.ledger.exists() else [0]):
+            documents = without_symbols(documents, finished)
+            open_waves = sorted(documents.agg(F.collect_set(wave_no)).first()[0])
+        for wave in open_waves[:max_waves]:
             built = build(documents.where(wave_no == wave), quotes.where(wave_no == wave))
-            attempt = F.lit(uuid.uuid4().hex)
-            self.rows.add(built.fundamentals.withColumn("attempt", attempt))
-            self.ledger.add(built.outcomes.withColumns({"attempt": attempt, "run_no": F.lit(run_no)}))
+            attempt = F.lit(uuid.uuid4().hex).alias("attempt")
+            self.rows.add(built.fundamentals.select("*", attempt))
+            self.ledger.add(built.outcomes.select("*", attempt, F.lit(run_no).alias("run_no")))
 
     def fundamentals(self) -> DataFrame:
         """The rows of all finished symbols."""

@@ -17,7 +17,7 @@ from valuesieve.operators import downloads, prices
 from valuesieve.operators.fundamentals import build
 from valuesieve.operators.periods import as_appended_rows, current_periods
 from valuesieve.operators.screening import movements
-from valuesieve.operators.skew import prune_to_symbols
+from valuesieve.operators.skew import without_symbols
 from valuesieve.operators.statements import period_rows
 from valuesieve.sources.outputs import Outputs
 from valuesieve.sources.price_text import price_rejects, price_rows, split_price_text
@@ -29,8 +29,7 @@ from valuesieve.workspace import materialize
 def append_new_symbols(store: TableFolder, documents: DataFrame, quotes: DataFrame) -> DataFrame:
     """Build the landed symbols that ``store`` lacks and append them. Returns the rejects."""
     stored = store.read()
-    pending = documents.join(stored.select("symbol").distinct(), "symbol", "left_anti")
-    built = build(pending, quotes, few_symbols=True)
+    built = build(without_symbols(documents, stored), quotes, few_symbols=True)
     rows = materialize(built.fundamentals.withColumn("origin", F.lit("built")))
     if not rows.isEmpty():
         store.add(as_appended_rows(rows, stored))

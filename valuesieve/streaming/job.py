@@ -14,11 +14,12 @@ from valuesieve.sources.outputs import Outputs
 from valuesieve.sources.table_folder import TableFolder
 
 # State without a watermark keeps growing, so it belongs on disk and not on the executors' heaps.
-_STATE_SETTINGS = {
+STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -43,6 +44,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    settings: Mapping[str, str] = STATE_SETTINGS
     batches_per_compaction = 100
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None) -> None:
@@ -74,7 +76,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", self.outputs.path(f"checkpoints/{type(self).__name__}"))
             .foreachBatch(self._apply)
         )
-        with _defaults(stream.sparkSession, _STATE_SETTINGS):
+        with _defaults(stream.sparkSession, self.settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def drain(self, stream: DataFrame) -> DataFrame:

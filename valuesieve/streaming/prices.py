@@ -14,7 +14,7 @@ from valuesieve.operators.screening import latest
 from valuesieve.sources.price_text import price_rejects, price_rows
 from valuesieve.sources.tables import read_table
 from valuesieve.streaming.inbox import backfill
-from valuesieve.streaming.job import StreamJob
+from valuesieve.streaming.job import STATE_SETTINGS, StreamJob
 from valuesieve.workspace import materialize
 
 _MAX_DAYS_IN_QUARTER = 92
@@ -73,6 +73,8 @@ class QuarterlyBars(StreamJob):
     """
 
     output_mode = "update"
+    # Fused code for so wide an aggregate takes the JVM longer to compile than it ever saves.
+    settings = STATE_SETTINGS | {"spark.sql.codegen.maxFields": "50"}
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None) -> None:
         super().__init__(spark, out_dir)
@@ -80,7 +82,7 @@ class QuarterlyBars(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         day_prices = (
-            F.expr(f"max(adjusted_close) FILTER (WHERE day_no = {day_no})")
+            F.expr(f"max(IF(day_no = {day_no}, adjusted_close, NULL))")
             for day_no in range(_MAX_DAYS_IN_QUARTER)
         )
         return (
@@ -88,11 +90,11 @@ class QuarterlyBars(StreamJob):
             .withColumn("quarter_start", F.trunc("price_date", "quarter"))
             .withColumn("day_no", F.datediff("price_date", "quarter_start"))
             .groupBy("symbol", "quarter_start")
-            .agg(F.array(*day_prices).alias("days"))
+            .agg(F.array_compact(F.array(*day_prices)).alias("days"))
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        bars = batch.withColumn("days", F.array_compact("days")).select(
+        bars = batch.select(
             "symbol",
             "quarter_start",
             F.size("days").cast("bigint").alias("priced_days"),
