@@ -73,4 +73,6 @@ TRAILING_VALUE_SCREEN = tuple(
 
 def meets(criteria: Iterable[Criterion], match: str = "all") -> Column:
     """Whether a row meets ``all`` or ``any`` of one or more criteria."""
+    if match not in MATCH_MODES:
+        raise ValueError(f"Unknown match mode {match!r}; use {list(MATCH_MODES)}.")
     return reduce(MATCH_MODES[match], (criterion.is_met() for criterion in criteria))

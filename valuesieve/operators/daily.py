@@ -31,15 +31,15 @@ def with_price_metrics(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: formulas[name] for name in PRICE_METRICS})
 
 
-def daily_valuation(periods: DataFrame, quotes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Value each trading day on the latest fiscal year that had been filed by then.
+def value_days(periods: DataFrame, days: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Value each day's ``price`` on the latest fiscal year that had been filed by then.
 
     A late filing of an older year never displaces a newer one. ``carry`` names further columns of
     that year to bring along.
     """
     years = filed(periods.where(F.col("frequency") == YEARLY))
     days = asof_join(
-        traded_days(quotes),
+        days,
         years.select("symbol", "period_end", "filing_date", *PRICE_METRIC_INPUTS, *carry),
         left_on="price_date",
         right_on="filing_date",
@@ -48,17 +48,24 @@ def daily_valuation(periods: DataFrame, quotes: DataFrame, carry: Sequence[str]
     return with_price_metrics(days.where(F.col("period_end").isNotNull()))
 
 
-def screen_spells(years: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Each symbol's unbroken runs of trading days on the value screen, at each day's price."""
+def screen_days(years: DataFrame, days: DataFrame) -> DataFrame:
+    """Whether each day that has a filed year ``passes`` the value screen at that day's price."""
     moving = [rule for rule in VALUE_SCREEN if rule.metric in (*PRICE_METRICS, "peg")]
     fixed = [rule for rule in VALUE_SCREEN if rule not in moving]
-    years = years.withColumn("year_ok", meets(fixed))
-    days = daily_valuation(years, quotes, carry=["year_ok", "eps_growth"])
+    passes = F.col("year_ok") & meets(moving)
+    return (
+        value_days(years.withColumn("year_ok", meets(fixed)), days, ["year_ok", "eps_growth"])
+        .withColumn("peg", ratios.peg("pe", "eps_growth"))
+        .select("symbol", "price_date", "price", passes.alias("passes"))
+    )
+
+
+def screen_spells(years: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Each symbol's unbroken runs of trading days on the value screen."""
     by_day = Window.partitionBy("symbol").orderBy("price_date")
     so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        days.withColumn("peg", ratios.peg("pe", "eps_growth"))
-        .select("symbol", "price_date", "price", (F.col("year_ok") & meets(moving)).alias("passes"))
+        screen_days(years, traded_days(quotes))
         .withColumns(
             {
                 "failures": F.count_if(~F.col("passes")).over(so_far),

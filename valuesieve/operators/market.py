@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from valuesieve.functions.criteria import SCREEN_METRICS
-from valuesieve.operators.metrics import newer
 from valuesieve.operators.ranking import medians, with_rank
-from valuesieve.operators.screening import latest
+from valuesieve.operators.screening import latest, one_per_year
 from valuesieve.operators.universe import common_stocks
 from valuesieve.workspace import materialize
 
@@ -41,9 +40,8 @@ def percentile_profiles(years: DataFrame) -> DataFrame:
 
 def best_value(years: DataFrame, places: int = 25) -> DataFrame:
     """Each year's best symbols by the sum of their ranks on P/E, P/B and return on equity."""
-    ends_year = ~newer("fiscal_year").eqNullSafe(F.col("fiscal_year"))
     rankable = (F.col("pe") > 0) & (F.col("pb") > 0) & F.col("roe").isNotNull()
-    rows = years.withColumn("ends_year", ends_year).where(F.col("ends_year") & rankable)
+    rows = one_per_year(years).where(rankable)
     # Rounding keeps ratios that are equal on paper from being told apart by floating point.
     orders = {
         "pe_rank": F.round("pe", 9),

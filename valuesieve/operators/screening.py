@@ -51,6 +51,12 @@ def latest(years: DataFrame) -> DataFrame:
     return years.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
 
+def one_per_year(years: DataFrame) -> DataFrame:
+    """Of a symbol's fiscal years that end in the same calendar year, only the last."""
+    is_last = ~newer("fiscal_year").eqNullSafe(F.col("fiscal_year"))
+    return years.withColumn("_is_last", is_last).where("_is_last").drop("_is_last")
+
+
 def movements(before: DataFrame, after: DataFrame) -> DataFrame:
     """How the latest year of each symbol in ``after`` fares, against its periods ``before``."""
     was, now = (
@@ -130,12 +136,12 @@ def near_misses(years: DataFrame) -> DataFrame:
     return close.withColumn("miss", F.coalesce(*misses)).select("symbol", "period_end", "miss.*")
 
 
-def streaks(years: DataFrame, holds: Column) -> DataFrame:
-    """Each symbol's unbroken runs of calendar years in which ``holds`` is true of some row."""
+def streaks(years: DataFrame) -> DataFrame:
+    """Each symbol's unbroken runs of calendar years with a passing row."""
     by_year = Window.partitionBy("symbol").orderBy("fiscal_year")
     return (
         years.withColumn("final_year", F.max("fiscal_year").over(Window.partitionBy("symbol")))
-        .where(holds)
+        .where("passes")
         .withColumn("run", F.col("fiscal_year") - F.dense_rank().over(by_year))
         .groupBy("symbol", "final_year", "run")
         .agg(F.min("fiscal_year").alias("first_year"), F.max("fiscal_year").alias("last_year"))

@@ -34,9 +34,10 @@ def watched_symbols(watchlists: DataFrame) -> DataFrame:
 
 def landed_symbols(files: DataFrame) -> DataFrame:
     """Number, size and latest arrival of each symbol's files, whatever they hold."""
+    size = F.col("size") if "size" in files.columns else F.octet_length("body")
     return files.groupBy(file_stem(F.col("file_name")).alias("symbol")).agg(
         F.count("*").alias("file_count"),
-        F.sum(F.octet_length("body")).alias("total_bytes"),
+        F.sum(size).alias("total_bytes"),
         F.max("landed_at").alias("last_landed_at"),
     )
 

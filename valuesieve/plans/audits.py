@@ -4,9 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from valuesieve.operators import downloads, line_items, matrix, prices, statements, universe
+from valuesieve.operators import (
+    downloads,
+    freshness,
+    line_items,
+    matrix,
+    prices,
+    statements,
+    universe,
+)
 from valuesieve.operators.matrix import LAST_FISCAL_YEAR
 from valuesieve.plans._inputs import read_periods
+from valuesieve.plans.statements import join_statements
 from valuesieve.sources.tables import DOCUMENT_SUFFIX, read_documents, read_table, symbol_files
 
 
@@ -57,6 +66,11 @@ def detect_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_items.restatements(read_documents(spark, data_dir), responses)
 
 
+def audit_store_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List what stored symbols' documents say that the store does not, since appends skip them."""
+    return freshness.store_drift(read_periods(spark, data_dir), join_statements(spark, data_dir))
+
+
 def audit_failed_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the symbols whose newest download failed, and since when they have been failing."""
     logs = (read_table(spark, data_dir, log) for log in ("document_responses", "price_responses"))

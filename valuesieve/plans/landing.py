@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuesieve.operators import downloads, universe
+from valuesieve.functions.conversion import utc_day
+from valuesieve.operators import downloads, freshness, universe
+from valuesieve.plans._inputs import read_periods
 from valuesieve.sources.documents import inspect_documents
 from valuesieve.sources.folders import read_folder, unpack_files
 from valuesieve.sources.outputs import Outputs
@@ -22,6 +25,7 @@ from valuesieve.sources.tables import (
     symbol_files,
 )
 from valuesieve.sources.tickers import read_ticker_list
+from valuesieve.workspace import materialize
 
 
 def restore_folder(spark: SparkSession, data_dir: str, table: str, outputs: Outputs) -> str:
@@ -69,6 +73,26 @@ def plan_downloads(
     return Outputs(spark, out_dir).publish("download_plan", plan)
 
 
+def plan_refreshes(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    today: dt.date | None = None,
+    budget: int = downloads.CALL_BUDGET,
+) -> DataFrame:
+    """Write the numbered calls for stored companies that have probably filed a new quarter.
+
+    ``today`` defaults to the day of the newest download, so that the plan depends on no clock.
+    """
+    files = read_table(spark, data_dir, "document_files")
+    landed = symbol_files(files, DOCUMENT_SUFFIX, keep="landed_at")
+    answered = read_table(spark, data_dir, "document_responses").where(downloads.is_successful())
+    fetches = materialize(answered.select("symbol", "fetched_at").union(landed))
+    today = today or fetches.agg(utc_day(F.max("fetched_at"))).first()[0]
+    plan = freshness.refresh_plan(read_periods(spark, data_dir), fetches, today, budget)
+    return Outputs(spark, out_dir).publish("refresh_plan", plan)
+
+
 def list_landed_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the symbols that have files in each landing folder, whatever these hold."""
     folders = {downloads.DOCUMENTS: "document_files", downloads.PRICES: "price_files"}

@@ -4,12 +4,19 @@ from __future__ import annotations
 
 import calendar
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuesieve.functions.criteria import SCREEN_METRICS, TRAILING_VALUE_SCREEN, VALUE_SCREEN
-from valuesieve.operators import daily, saved_screens, screening
+from valuesieve.functions.criteria import (
+    SCREEN_METRICS,
+    TRAILING_VALUE_SCREEN,
+    VALUE_SCREEN,
+    Criterion,
+    meets,
+)
+from valuesieve.operators import backtest, daily, saved_screens, screening
 from valuesieve.plans._inputs import read_periods, read_years
 from valuesieve.sources.outputs import Outputs
 from valuesieve.sources.tables import read_table
@@ -24,7 +31,9 @@ def _quarter_ends(first: dt.date, last: dt.date) -> list[dt.date]:
         for year in range(first.year, last.year + 1)
         for month in (3, 6, 9, 12)
     )
-    return [end for end in ends if first <= end <= last]
+    if dates := [end for end in ends if first <= end <= last]:
+        return dates
+    raise ValueError(f"No calendar quarter ends from {first} through {last}.")
 
 
 def screen_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +43,18 @@ def screen_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_years(spark, data_dir).select(*columns)
 
 
+def screen_by(
+    spark: SparkSession, data_dir: str, criteria: Sequence[Criterion], match: str = "all"
+) -> DataFrame:
+    """Find the symbols whose latest year meets all, or any, of the caller's own criteria.
+
+    A criterion may name any stored figure or derived metric. Only what it needs is computed.
+    """
+    matching = screening.latest(read_years(spark, data_dir)).where(meets(criteria, match))
+    metrics = dict.fromkeys(criterion.metric for criterion in criteria)
+    return matching.select("symbol", "period_end", *metrics)
+
+
 def screen_selected(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run every user's saved screen against each symbol's latest year.
 
@@ -57,6 +78,18 @@ def screen_as_of(
     return passing.select("as_of_date", "symbol", "period_end", *SCREEN_METRICS)
 
 
+def screen_point_in_time(
+    spark: SparkSession,
+    data_dir: str,
+    first_date: dt.date = FIRST_AS_OF_DATE,
+    last_date: dt.date = LAST_AS_OF_DATE,
+) -> DataFrame:
+    """Reproduce the list that the store gave at each past quarter end, before any restatement."""
+    stored = read_table(spark, data_dir, "stored_periods")
+    passing = backtest.passing_as_known(stored, _quarter_ends(first_date, last_date))
+    return passing.select("as_of_date", "symbol", "period_end", "row_id", *SCREEN_METRICS)
+
+
 def screen_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per year how many companies each criterion lets through, alone and after the others."""
     return screening.funnel(read_years(spark, data_dir))
@@ -69,7 +102,7 @@ def screen_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def screen_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each stock's unbroken runs of years on the value screen."""
-    return screening.streaks(read_years(spark, data_dir), F.col("passes"))
+    return screening.streaks(read_years(spark, data_dir))
 
 
 def screen_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +116,12 @@ def screen_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.forward_returns(read_years(spark, data_dir), quotes)
 
 
+def screen_portfolio_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare monthly returns of holding the passing stocks in equal parts with the market's."""
+    quotes = read_table(spark, data_dir, "daily_prices")
+    return backtest.monthly_returns(read_years(spark, data_dir), quotes)
+
+
 def daily_screen_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches of trading days on which each stock passed at that day's price."""
     quotes = read_table(spark, data_dir, "daily_prices")

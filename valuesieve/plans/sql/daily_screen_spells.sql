@@ -1,21 +1,11 @@
 -- Each symbol's runs of trading days on the value screen.
--- uses: daily_valuation, stored_years
-WITH days AS (
-    SELECT
-        symbol, price_date, d.price,
-        coalesce(
-            d.market_cap > 50000000 AND d.pb < 2 AND d.dividend_yield > 0 AND d.pe < 20 AND roe_ok
-            AND de_ok AND current_ratio_ok AND eps_growth_ok AND d.pe / (eps_growth * 100) < 2,
-            false
-        ) AS passing
-    FROM daily_valuation d
-    JOIN stored_years USING (symbol, period_end)
-), runs AS (
+-- uses: screened_days
+WITH runs AS (
     SELECT *,
         row_number() OVER (PARTITION BY symbol ORDER BY price_date)
             - row_number() OVER (PARTITION BY symbol, passing ORDER BY price_date) AS run,
         max(price_date) OVER (PARTITION BY symbol) AS final_date
-    FROM days
+    FROM screened_days
 )
 SELECT
     symbol, min(price_date) AS first_date, max(price_date) AS last_date, count(*) AS day_count,

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from valuesieve.columns import DAY_KEY, PERIOD_KEY, QUARTERLY, VALUATION_RATIOS
 from valuesieve.functions import ratios
-from valuesieve.operators import daily, metrics, prices
-from valuesieve.plans._inputs import read_periods
+from valuesieve.operators import daily, dividends, metrics, prices
+from valuesieve.plans._inputs import read_periods, read_years
 from valuesieve.sources.tables import read_table
 
 
@@ -54,11 +54,16 @@ def documented_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.select(*PERIOD_KEY, *ratios.textbook_ratios(), "eps_growth_percent", "peg_ttm")
 
 
+def dividend_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how long each company has paid and raised its dividend, and when it last cut it."""
+    return dividends.dividend_record(read_years(spark, data_dir))
+
+
 def daily_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value every stock on every trading day by the latest annual figures filed by that day."""
-    quotes = read_table(spark, data_dir, "daily_prices")
-    days = daily.daily_valuation(read_periods(spark, data_dir), quotes)
-    return days.select(*DAY_KEY, "period_end", "price", *daily.PRICE_METRICS)
+    days = prices.traded_days(read_table(spark, data_dir, "daily_prices"))
+    valued = daily.value_days(read_periods(spark, data_dir), days)
+    return valued.select(*DAY_KEY, "period_end", "price", *daily.PRICE_METRICS)
 
 
 def period_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:

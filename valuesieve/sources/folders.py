@@ -29,9 +29,10 @@ def _decoded(name: Column) -> Column:
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name``, ``landed_at`` and UTF-8 ``body`` of each non-empty file in a folder.
+    """``file_name``, ``landed_at``, ``size`` and UTF-8 ``body`` of each non-empty file.
 
-    Files are read whole and parsed later, so that no file's content can fail the scan.
+    Files are read whole and parsed later, so that no file's content can fail the scan. A query that
+    does not use ``body`` opens no file.
     """
     return (
         spark.read.format("binaryFile")
@@ -39,6 +40,7 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
         .select(
             _decoded(F.substring_index("path", "/", -1)).alias("file_name"),
             F.col("modificationTime").alias("landed_at"),
+            F.col("length").alias("size"),
             F.col("content").cast("string").alias("body"),
         )
     )

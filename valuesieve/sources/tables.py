@@ -46,10 +46,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def symbol_files(files: DataFrame, suffix: str) -> DataFrame:
-    """``symbol`` and ``body`` of the files named ``<symbol><suffix>``, without stray files."""
+def symbol_files(files: DataFrame, suffix: str, keep: str = "body") -> DataFrame:
+    """``symbol`` and one more column of the files named ``<symbol><suffix>``; others are stray."""
     symbol = symbol_before(F.col("file_name"), suffix)
-    return files.where(symbol.isNotNull()).select(symbol.alias("symbol"), "body")
+    return files.where(symbol.isNotNull()).select(symbol.alias("symbol"), keep)
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:

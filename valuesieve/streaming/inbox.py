@@ -26,10 +26,11 @@ def read_inbox(
 def backfill(
     outputs: Outputs, data_dir: str, table: str, batches: int = BACKFILL_BATCHES
 ) -> DataFrame:
-    """Every row of a stored table, unchanged, as a stream of several batches.
+    """A stored table's rows, unchanged and in several batches, followed by all later arrivals.
 
-    This is how a streaming job catches up on history. The rows are dealt out once into an inbox
-    among the job's outputs, which a restart finds and goes on reading.
+    This is how a streaming job catches up on history. The rows are dealt out once into the folder
+    ``inbox/<table>`` among the job's outputs. New files belong in its subfolder ``live``, where the
+    next run of the job finds them.
     """
     inbox = outputs.table(f"inbox/{table}", partition_by=("part",))
     if not inbox.exists():
@@ -39,4 +40,5 @@ def backfill(
             # One empty file gives one empty batch, in which the job creates its tables.
             outputs.publish(f"inbox/{table}", rows)
     files_per_batch = math.ceil(len(inbox.read().inputFiles()) / batches)
-    return read_inbox(outputs.spark, inbox.live_writes()[0], table, files_per_batch)
+    history = inbox.live_writes()[0].rpartition("/")[2]
+    return read_inbox(outputs.spark, f"{inbox.path}/{{{history},live}}", table, files_per_batch)
