@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import calendar
 import datetime as dt
-import itertools
 import json
 import math
 import random
@@ -287,8 +286,11 @@ def _random_stored(rng: random.Random, symbols: list[str]) -> list[dict]:
                 row["filing_date"] = None if own.random() < 0.05 else row["period_end"] + delay
                 restated = row | {own.choice(["eps", "total_liab", "currency_symbol"]): None}
                 rows += own.choice([[row]] * 8 + [[row, row], [row, restated, restated, row]])
-    ids = itertools.count(-50, 7)
-    return [row | {"row_id": n, "loaded_at": START + dt.timedelta(n // 20)} for row, n in zip(rows, ids)]
+    # Three rows at a time share a load time, and the loads reach back over several years.
+    return [
+        row | {"row_id": 7 * at - 50, "loaded_at": START - dt.timedelta((len(rows) - at) // 3 * 5)}
+        for at, row in enumerate(rows)
+    ]
 
 
 def _random_calls(rng: random.Random, symbols: list[str], count: int, body_of) -> list[dict]:
