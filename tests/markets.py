@@ -137,7 +137,7 @@ def document(quarters=("2020-12-31",), years=("2020-12-31",), year_end="December
     for frequency, name, periods in ("quarterly", "History", quarters), ("yearly", "Annual", years):
         for date in periods:
             figures = SOUND_FIGURES | (periods[date] if isinstance(periods, dict) else {})
-            text = {key: None if value is None else f"{value:.2f}" for key, value in figures.items()}
+            text = {key: None if x is None else f"{x:.2f}" for key, x in figures.items()}
             items = {
                 "Balance_Sheet": {item: text[key] for key, item in BALANCE_SHEET_AMOUNTS.items()},
                 "Cash_Flow": {
@@ -172,15 +172,16 @@ AWKWARD_SYMBOLS = [
     "__HIVE_DEFAULT_PARTITION__",
 ]
 _BAD_CELLS = [
-    *"N/A NaN inf -Infinity 1,250.00 1d 0x1p3 1e999 . - 0 0E50 12. .5 +7 1.2E+09 1.005 -2.675".split(),
-    *[None, "", " 3.50 ", "4\n", "\t4", 100, -7, "9999999999999.995", "123456789012345678.99", "1e25"],
+    *"N/A NaN inf -Infinity 1,250.00 1d 0x1p3 1e999 . - 0 0E50 12. .5 +7 1.2E+09".split(),
+    *"1.005 -2.675 9999999999999.995 123456789012345678.99 1e25".split(),
+    *[None, "", " 3.50 ", "4\n", "\t4", 100, -7],
 ]
 _BAD_DATES = [None, "", "0000-00-00", "2021-02-30", "2021/03/31", "2021-3-31", " 2021-03-31"]
 _EXTRA_ITEMS = ["inventory", "Inventory", "a.b", "a b", "réserve", "price", "eps", "`", ""]
 
 
 def _random_figures(rng: random.Random, growth: float) -> dict:
-    figures = {name: round(value * rng.uniform(0.8, 1.3), 2) for name, value in SOUND_FIGURES.items()}
+    figures = {name: round(x * rng.uniform(0.8, 1.3), 2) for name, x in SOUND_FIGURES.items()}
     figures["eps"] = round(figures["eps"] * growth, 1)
     for name in figures:
         if rng.random() < (0.15 if name == "eps" else 0.03):
@@ -200,9 +201,9 @@ def _random_periods(rng: random.Random, month: int) -> tuple[list[str], list[str
 
 
 def _spoil_section(rng: random.Random, section: dict, is_statement: bool) -> None:
-    extra_items = rng.sample(_EXTRA_ITEMS, 2) if is_statement else ["epsEstimate", "surprisePercent"]
+    extras = rng.sample(_EXTRA_ITEMS, 2) if is_statement else ["epsEstimate", "surprisePercent"]
     for key, record in list(section.items()):
-        for item in extra_items:
+        for item in extras:
             record[item] = rng.choice(_BAD_CELLS if is_statement else [None, "x", "1.5", 2, 2.5])
         match rng.randrange(70):
             case 0:

@@ -100,7 +100,7 @@ def test_a_symbol_store_opens_only_the_buckets_that_it_needs(spark, tmp_path, ro
 
 
 def test_files_survive_unpacking_whatever_their_names(spark, tmp_path):
-    contents = [(f"{symbol}.json", f"﻿{symbol}\r\n") for symbol in AWKWARD_SYMBOLS]
+    contents = [(f"{symbol}.json", f"\ufeff{symbol}\r\n") for symbol in AWKWARD_SYMBOLS]
     files = small_table(spark, [*contents, ("A.gz", "plain")], "file_name STRING, body STRING")
     folder = unpack_files(files, str(tmp_path / "landing folder"))
     assert tuples(read_folder(spark, folder), "file_name", "body") == tuples(files)

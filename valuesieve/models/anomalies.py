@@ -29,7 +29,13 @@ _STEADY_INPUTS = (
     "total_current_liabilities",
     "long_term_debt_total",
 )
-_SCREEN_INPUTS = (*_STEADY_INPUTS, "short_long_term_debt_total", "net_income", "dividends_paid", "eps")
+_SCREEN_INPUTS = (
+    *_STEADY_INPUTS,
+    "short_long_term_debt_total",
+    "net_income",
+    "dividends_paid",
+    "eps",
+)
 # The 2nd and 98th percentiles of a normal distribution lie this many deviations apart.
 _DEVIATIONS_IN_RANGE = 4.107
 _MIN_SPREAD = 0.01
@@ -40,28 +46,28 @@ def _log_gap(first: Column, second: Column, unit: Column) -> Column:
     return F.asinh(F.try_divide(first, unit)) - F.asinh(F.try_divide(second, unit))
 
 
+def _size_gap(first: Column, second: Column) -> Column:
+    return _log_gap(first, second, (F.abs(first) + F.abs(second)) / 1000 + 1)
+
+
 def _spike(name: str) -> Column:
     """The gap to the closer of the two nearest periods, so that a lasting step is not flagged."""
-    value = F.col(name)
-    before = F.coalesce(older(name, 1), older(name, -2))
-    after = F.coalesce(newer(name), older(name, 2))
-    first, second = (
-        _log_gap(value, other, (F.abs(value) + F.abs(other)) / 1000 + 1) for other in (before, after)
-    )
+    first = _size_gap(F.col(name), F.coalesce(older(name), newer(name, 2)))
+    second = _size_gap(F.col(name), F.coalesce(newer(name), older(name, 2)))
     return F.when(F.abs(first) < F.abs(second), first).when(first.isNotNull(), second)
 
 
 def _signals() -> dict[str, Column]:
     assets, income, shares = F.col("total_assets"), F.col("net_income"), F.col(SHARES)
     claims = F.col("total_liab") + F.col(EQUITY)
-    lost = (F.col(name).isNull() & older(name, 1).isNotNull() for name in _SCREEN_INPUTS)
+    lost = ((F.isnull(name) & F.isnotnull(older(name))).cast("int") for name in _SCREEN_INPUTS)
     return {
-        "balance_sheet_gap": _log_gap(assets, claims, (F.abs(assets) + F.abs(claims)) / 1000),
+        "balance_sheet_gap": _size_gap(assets, claims),
         "eps_against_net_income": _log_gap(F.col("eps") * shares, income, F.abs(shares) / 10),
         "net_income_against_assets": F.asinh(F.try_divide(income, assets) * 10),
         "dividends_against_assets": F.asinh(F.try_divide("dividends_paid", assets) * 10),
         "current_against_total_assets": F.asinh(F.try_divide("total_current_assets", assets)),
-        "lost_inputs": reduce(operator.add, (gap.cast("int") for gap in lost)) / len(_SCREEN_INPUTS),
+        "lost_inputs": reduce(operator.add, lost) / len(_SCREEN_INPUTS),
         **{f"{name}_spike": _spike(name) for name in _STEADY_INPUTS},
     }
 
@@ -78,7 +84,8 @@ def learn_norms(signals: DataFrame) -> DataFrame:
 
     def norm(name: str) -> Column:
         quantiles = F.percentile_approx(name, [0.02, 0.5, 0.98], 2000)
-        spread = F.greatest((quantiles[2] - quantiles[0]) / _DEVIATIONS_IN_RANGE, F.lit(_MIN_SPREAD))
+        deviation = (quantiles[2] - quantiles[0]) / _DEVIATIONS_IN_RANGE
+        spread = F.greatest(deviation, F.lit(_MIN_SPREAD))
         return F.struct(quantiles[1].alias("centre"), spread.alias("spread")).alias(name)
 
     return signals.groupBy("frequency").agg(*map(norm, signals.drop(*PERIOD_KEY).columns))
@@ -97,8 +104,9 @@ def score_periods(signals: DataFrame, norms: DataFrame) -> DataFrame:
         return F.coalesce(distance, F.lit(0.0))
 
     worst = F.greatest(*(F.struct(F.col(n).alias("size"), F.lit(n).alias("name")) for n in names))
+    norms = norms.select("frequency", F.struct(*names).alias("norm"))
     scored = (
-        signals.join(F.broadcast(norms.select("frequency", F.struct(*names).alias("norm"))), "frequency")
+        signals.join(F.broadcast(norms), "frequency")
         .withColumns({name: deviations(name) for name in names})
         .select(
             *PERIOD_KEY,

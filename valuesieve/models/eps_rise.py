@@ -55,7 +55,7 @@ def _features(centres: list[float], spreads: list[float]) -> list[Column]:
 
 @dataclass(frozen=True)
 class RiseModel:
-    """How each metric is scaled, and the weights of its level, its extremity, a gap and its sign."""
+    """How each metric is scaled, and the weights of its level, extremity, absence and sign."""
 
     centres: list[float]
     spreads: list[float]

@@ -10,6 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MIN_ROWS_PER_YEAR = 5
+# Below these, a variance or its unexplained share is floating-point noise.
+_ROUNDING_VARIANCE = 1e-28
+_COLLINEAR_SHARE = 1e-12
 
 
 def fit_sample(years: DataFrame) -> DataFrame:
@@ -28,13 +31,15 @@ def fit_coefficients(sample: DataFrame) -> DataFrame:
     roe_variance, de_variance = F.var_pop("roe"), F.var_pop("de")
 
     def slope_on_roe(value: Column | str) -> Column:
-        return F.when(roe_variance > 1e-28, F.covar_pop("roe", value) / roe_variance).otherwise(0.0)
+        varies = roe_variance > _ROUNDING_VARIANCE
+        return F.when(varies, F.covar_pop("roe", value) / roe_variance).otherwise(0.0)
 
-    de_alone = de_variance - slope_on_roe("de") * F.covar_pop("roe", "de")
-    de_alone_with_target = F.covar_pop("de", target) - slope_on_roe("de") * F.covar_pop("roe", target)
-    adds_something = de_alone > 1e-12 * de_variance + 1e-28
+    de_on_roe = slope_on_roe("de")
+    de_alone = de_variance - de_on_roe * F.covar_pop("roe", "de")
+    de_alone_with_target = F.covar_pop("de", target) - de_on_roe * F.covar_pop("roe", target)
+    adds_something = de_alone > _COLLINEAR_SHARE * de_variance + _ROUNDING_VARIANCE
     de_slope = F.when(adds_something, de_alone_with_target / de_alone).otherwise(0.0)
-    roe_slope = slope_on_roe(target) - de_slope * slope_on_roe("de")
+    roe_slope = slope_on_roe(target) - de_slope * de_on_roe
     intercept = F.avg(target) - roe_slope * F.avg("roe") - de_slope * F.avg("de")
     return (
         sample.groupBy("fiscal_year")
@@ -49,8 +54,11 @@ def fit_coefficients(sample: DataFrame) -> DataFrame:
 
 
 def with_fair_value(sample: DataFrame, coefficients: DataFrame) -> DataFrame:
-    """Add ``fair_pb`` and ``price_to_fair``, below 1 if cheap, to the rows of fitted years."""
-    fitted = F.col("intercept") + F.col("roe_slope") * F.col("roe") + F.col("de_slope") * F.col("de")
+    """Add ``fair_pb`` and ``price_to_fair``, below 1 if cheap, to the rows of fitted years.
+
+    ``coefficients`` has one row per calendar year, which bounds its broadcast.
+    """
+    fitted = F.expr("intercept + roe_slope * roe + de_slope * de")
     return (
         sample.join(F.broadcast(coefficients), "fiscal_year")
         .withColumn("fair_pb", F.exp(fitted))

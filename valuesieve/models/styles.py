@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -14,6 +12,7 @@ from valuesieve.operators.similarity import euclidean
 from valuesieve.workspace import materialize
 
 STYLE_COUNT = 8
+_MIN_TASKS = 4
 _PROFILES_PER_TASK = 100_000
 
 
@@ -25,7 +24,7 @@ def assign_styles(profiles: DataFrame, styles: int = STYLE_COUNT) -> DataFrame:
         return profiles.withColumn("cluster_no", F.lit(0))
     profiles = profiles.withColumn("features", array_to_vector(F.col("vector")))
     # Seeding samples by partition and position, so both are made to depend on the data alone.
-    laid_out = profiles.repartition(math.ceil(count / _PROFILES_PER_TASK), "symbol")
+    laid_out = profiles.repartition(_MIN_TASKS + count // _PROFILES_PER_TASK, "symbol")
     kmeans = KMeans(predictionCol="cluster_no", k=styles, seed=0, maxIter=60, tol=0.005)
     return kmeans.fit(laid_out.sortWithinPartitions("symbol")).transform(profiles).drop("features")
 

@@ -1,8 +1,8 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each step every node takes the name of its neighbour, or itself, with the smallest hash, and nodes
-of one name merge. The graph shrinks by a constant factor per step, so even a chain through every
-node takes only logarithmically many.
+In each step every node takes the name of the neighbour, or itself, with the smallest hash, and
+nodes of one name merge. The graph shrinks by a constant factor per step, so even a chain through
+every node takes only logarithmically many.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ def _leaders(links: DataFrame, step: int) -> DataFrame:
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
     def rename_and_flip(links: DataFrame) -> DataFrame:
-        return links.join(leaders, "node").select("neighbour", "component").toDF("node", "neighbour")
+        renamed = links.join(leaders, "node")
+        return renamed.select("neighbour", "component").toDF("node", "neighbour")
 
     merged = rename_and_flip(rename_and_flip(links))
     return merged.where(F.col("node") != F.col("neighbour")).distinct()

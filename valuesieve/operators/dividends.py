@@ -22,7 +22,7 @@ def dividend_record(years: DataFrame) -> DataFrame:
     """
     per_share, year = F.col("per_share"), F.col("fiscal_year")
     paid_per_share = F.when(F.col(SHARES) > 0, finite(F.abs("dividends_paid") / F.col(SHARES)))
-    prior = F.when(older(year, 1) == year - 1, older(per_share, 1))
+    prior = F.when(older(year) == year - 1, older(per_share))
     raised = per_share > F.col("prior") * (1 + UNCHANGED_WITHIN)
     cut = per_share < F.col("prior") * (1 - UNCHANGED_WITHIN)
     since_then = Window.partitionBy("symbol").orderBy(F.desc(year))

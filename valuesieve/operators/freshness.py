@@ -28,7 +28,8 @@ def refresh_plan(periods: DataFrame, fetches: DataFrame, today: dt.date, budget:
     )
     fetched = fetches.groupBy("symbol").agg(utc_day(F.max("fetched_at")).alias("last_fetched_on"))
     not_since = F.coalesce(F.col("last_fetched_on") < F.col("expected_on"), F.lit(True))
-    due = expected.join(fetched, "symbol", "left").where(not_since & (F.col("expected_on") <= today))
+    overdue = expected.where(F.col("expected_on") <= today)
+    due = overdue.join(fetched, "symbol", "left").where(not_since)
     calls = with_rank(due, "call_no", F.struct("expected_on", "symbol"), spread_by="symbol")
     return calls.where(F.col("call_no") <= budget)
 

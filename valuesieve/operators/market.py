@@ -32,7 +32,8 @@ def _ranks(
 def percentile_profiles(years: DataFrame) -> DataFrame:
     """For each symbol's latest complete year, the share of symbols below it in each metric."""
     ids = ["symbol", "period_end"]
-    complete = materialize(latest(years.dropna(subset=SCREEN_METRICS)).select(*ids, *SCREEN_METRICS))
+    complete = latest(years.dropna(subset=SCREEN_METRICS))
+    complete = materialize(complete.select(*ids, *SCREEN_METRICS))
     symbols = complete.count()
     ranks = _ranks(complete, ids, dict(zip(PROFILE_COLUMNS, map(F.col, SCREEN_METRICS))))
     return ranks.withColumns({name: (F.col(name) - 1) / symbols for name in PROFILE_COLUMNS})

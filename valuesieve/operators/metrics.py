@@ -23,14 +23,14 @@ def newest_first() -> WindowSpec:
     return Window.partitionBy("symbol", "frequency").orderBy(F.desc("period_end"))
 
 
-def older(column: Column | str, rows: int) -> Column:
+def older(column: Column | str, rows: int = 1) -> Column:
     """The value of ``column`` so many periods earlier. Rows count, not calendar time."""
     return F.lead(column, rows).over(newest_first())
 
 
-def newer(column: Column | str) -> Column:
-    """The value of ``column`` in the next period."""
-    return F.lag(column).over(newest_first())
+def newer(column: Column | str, rows: int = 1) -> Column:
+    """The value of ``column`` so many periods later."""
+    return F.lag(column, rows).over(newest_first())
 
 
 def year_earlier(column: str) -> Column:
@@ -100,12 +100,11 @@ def with_computed_eps(periods: DataFrame) -> DataFrame:
 
 def with_textbook_metrics(periods: DataFrame) -> DataFrame:
     """Add the textbook ratios and the trailing-year metrics to those of ``with_metrics``."""
-    trailing_peg = ratios.peg("pe", "ttm_growth")
     return with_trailing_year(with_metrics(periods)).withColumns(
         {
             **ratios.textbook_ratios(),
             "eps_growth_percent": finite(F.col("eps_growth") * 100),
-            "peg_ttm": trailing_peg,
+            "peg_ttm": ratios.peg("pe", "ttm_growth"),
             "ttm_peg": ratios.peg("ttm_pe", "ttm_growth"),
             "ttm_roe": F.try_divide(four_quarter_sum("net_income"), ratios.EQUITY),
         }

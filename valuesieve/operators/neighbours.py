@@ -139,5 +139,6 @@ def nearest_neighbours(
     return (
         salted_join(points, shortlists, ["vector"], spread_by="symbol")
         .select("symbol", F.posexplode(F.slice(others, 1, count)).alias("position", "peer"))
-        .select("symbol", (F.col("position") + 1).alias("place"), "peer.peer_symbol", "peer.distance")
+        .withColumn("place", F.col("position") + 1)
+        .select("symbol", "place", "peer.peer_symbol", "peer.distance")
     )

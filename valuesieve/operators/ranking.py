@@ -17,7 +17,8 @@ from valuesieve.workspace import materialize
 
 def _ordered_slices(frame: DataFrame, order: Sequence[str]) -> DataFrame:
     # Range bounds come from a random sample, so they are frozen before anything relies on them.
-    return materialize(frame.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+    ranges = frame.repartitionByRange(*order)
+    return materialize(ranges.withColumn("_slice", F.spark_partition_id()))
 
 
 def with_rank(
@@ -32,12 +33,14 @@ def with_rank(
     sliced = _ordered_slices(frame.withColumn("_order", order), [*group, "_order", spread_by])
     ranked = sliced.withColumn("_rank", F.rank().over(Window.partitionBy(*piece).orderBy("_order")))
 
+    # These windows see only the summary, which has at most one row per slice for any group.
     in_turn = Window.partitionBy(*group).orderBy("_slice")
     # A tie that runs on into later slices takes its rank from the slice where it began.
     same_top = Window.partitionBy(*group, "_top")
     pieces = (
         ranked.groupBy(*piece)
-        .agg(F.count("*").alias("_rows"), F.max("_order").alias("_top"), F.max("_rank").alias("_at"))
+        .agg(F.count("*"), F.max("_order"), F.max("_rank"))
+        .toDF(*piece, "_rows", "_top", "_at")
         .withColumn("_before", F.sum("_rows").over(in_turn) - F.col("_rows"))
         .withColumn("_top_rank", F.min(F.col("_before") + F.col("_at")).over(same_top))
         .select(

@@ -2,7 +2,8 @@
 -- uses: scan_documents, build_fundamentals
 SELECT
     symbol,
-    if(verdict = 'ok' AND symbol IN (SELECT symbol FROM daily_prices), 'built', 'rejected') AS outcome,
+    if(verdict = 'ok' AND symbol IN (SELECT symbol FROM daily_prices), 'built', 'rejected')
+        AS outcome,
     count(period_end) AS period_rows,
     count(price) AS priced_rows,
     max(period_end) AS last_period_end

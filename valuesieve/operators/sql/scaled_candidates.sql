@@ -9,8 +9,11 @@ WITH candidates AS (
         (value - min(value) OVER by_metric)
             / nullif(max(value) OVER by_metric - min(value) OVER by_metric, 0) AS share
     FROM (
-        UNPIVOT (SELECT symbol, market_cap, pb, dividend_yield, pe, roe, de, current_ratio, eps_growth, peg
-            FROM candidates)
+        UNPIVOT (
+            SELECT
+                symbol, market_cap, pb, dividend_yield, pe, roe, de, current_ratio, eps_growth, peg
+            FROM candidates
+        )
         ON COLUMNS(* EXCLUDE (symbol)) INTO NAME metric VALUE value
     )
     WINDOW by_metric AS (PARTITION BY metric)

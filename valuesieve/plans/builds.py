@@ -59,7 +59,8 @@ def export_folders(
     documents = symbol_files(read_folder(spark, document_folder), DOCUMENT_SUFFIX)
     price_files = read_price_folder(spark, price_folder)
     priced = materialize(price_files.where(has_price_columns()).select("symbol"))
-    built = build(documents, price_rows(price_files), priced_symbols=priced, expected_symbols=priced)
+    quotes = price_rows(price_files)
+    built = build(documents, quotes, priced_symbols=priced, expected_symbols=priced)
     outputs.publish("export_rejects", built.rejects)
     return _export(outputs, "fundamentals_csv", built.fundamentals)
 

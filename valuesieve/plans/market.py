@@ -62,7 +62,8 @@ def nearest_peers(spark: SparkSession, data_dir: str, peers: int = 5) -> DataFra
 def peer_groups(spark: SparkSession, data_dir: str, peers: int = 3) -> DataFrame:
     """Group screened stocks into families linked by chains of mutual nearest peers."""
     candidates = similarity.scaled_candidates(read_years(spark, data_dir))
-    return similarity.peer_groups(candidates.select("symbol"), nearest_neighbours(candidates, peers))
+    nearest = nearest_neighbours(candidates, peers)
+    return similarity.peer_groups(candidates.select("symbol"), nearest)
 
 
 def approx_similar_stocks(

@@ -15,7 +15,9 @@ from valuesieve.sources.tables import read_table
 from valuesieve.workspace import task_count
 
 
-def _publish_by_quarter(outputs: Outputs, name: str, rows: DataFrame, day: str, prefix: str) -> DataFrame:
+def _publish_by_quarter(
+    outputs: Outputs, name: str, rows: DataFrame, day: str, prefix: str
+) -> DataFrame:
     """Write folders by calendar year and quarter, with files ordered by symbol, newest first.
 
     Ranges split a large quarter over many tasks and give each of its files symbols of its own, so

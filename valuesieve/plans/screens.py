@@ -72,7 +72,7 @@ def screen_as_of(
     first_date: dt.date = FIRST_AS_OF_DATE,
     last_date: dt.date = LAST_AS_OF_DATE,
 ) -> DataFrame:
-    """Show who passed the strict value screen at each past quarter end, on their then latest year."""
+    """Show who passed the strict value screen at each past quarter end, by the latest year."""
     dates = _quarter_ends(first_date, last_date)
     passing = screening.passing_as_of(read_years(spark, data_dir), dates)
     return passing.select("as_of_date", "symbol", "period_end", *SCREEN_METRICS)

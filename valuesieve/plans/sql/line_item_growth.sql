@@ -6,7 +6,9 @@ WITH counted AS (
     WHERE fetch_id IS NULL AND frequency = 'yearly'
     GROUP BY doc_id, part, frequency, year(key_day)
 ), amounts AS (
-    SELECT symbol, part AS statement_type, year(key_day)::INT AS fiscal_year, field AS line_item, amount
+    SELECT
+        symbol, part AS statement_type, year(key_day)::INT AS fiscal_year, field AS line_item,
+        amount
     FROM record_fields
     JOIN counted USING (doc_id, part, frequency, key_day)
     WHERE is_line_item AND amount IS NOT NULL

@@ -6,5 +6,9 @@ SELECT
     count(*) AS file_count,
     sum(strlen(body))::BIGINT AS total_bytes,
     max(landed_at) AS last_landed_at
-FROM (SELECT 'documents' AS folder, * FROM document_files UNION ALL SELECT 'prices', * FROM price_files)
+FROM (
+    SELECT 'documents' AS folder, * FROM document_files
+    UNION ALL
+    SELECT 'prices', * FROM price_files
+)
 GROUP BY ALL

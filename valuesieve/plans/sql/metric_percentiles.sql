@@ -13,6 +13,8 @@ SELECT
     (rank() OVER (ORDER BY peg) - 1) / count(*) OVER () AS peg_pct
 FROM (
     SELECT * FROM stored_years
-    WHERE list_count([market_cap, pb, dividend_yield, pe, roe, de, current_ratio, eps_growth, peg]) = 9
+    WHERE list_count([
+        market_cap, pb, dividend_yield, pe, roe, de, current_ratio, eps_growth, peg
+    ]) = 9
     QUALIFY period_end = max(period_end) OVER (PARTITION BY symbol)
 )

@@ -2,7 +2,8 @@
 -- uses: scaled_candidates
 SELECT
     symbol,
-    (row_number() OVER (PARTITION BY symbol ORDER BY round(distance, 9), peer_symbol))::INT AS place,
+    (row_number() OVER (PARTITION BY symbol ORDER BY round(distance, 9), peer_symbol))::INT
+        AS place,
     peer_symbol, distance
 FROM (
     SELECT a.symbol, b.symbol AS peer_symbol, list_distance(a.vector, b.vector) AS distance

@@ -1,7 +1,10 @@
 -- Each run of equal appends of a period, with the time for which it was in force.
 WITH marked AS (
     SELECT *, content IS DISTINCT FROM lag(content) OVER period AS starts
-    FROM (SELECT *, struct_pack(*COLUMNS(* EXCLUDE (row_id, loaded_at))) AS content FROM stored_periods)
+    FROM (
+        SELECT *, struct_pack(*COLUMNS(* EXCLUDE (row_id, loaded_at))) AS content
+        FROM stored_periods
+    )
     WINDOW period AS (PARTITION BY symbol, frequency, period_end ORDER BY row_id)
 ), numbered AS (
     SELECT *, (count(*) FILTER (starts) OVER period)::INT AS version_no

@@ -4,7 +4,9 @@ SELECT
     symbol, frequency, period_end, 'stored' AS origin, copies, filing_date, price, eps, net_income,
     total_stockholder_equity
 FROM current_periods
-NATURAL JOIN (SELECT symbol, frequency, period_end, count(*) AS copies FROM stored_periods GROUP BY ALL)
+JOIN (
+    SELECT symbol, frequency, period_end, count(*) AS copies FROM stored_periods GROUP BY ALL
+) USING (symbol, frequency, period_end)
 UNION ALL
 SELECT
     symbol, frequency, period_end, 'built', 1, filing_date, price, eps, net_income,

@@ -1,7 +1,7 @@
 """Jobs that bring a store up to date.
 
-A store starts as a copy of an input table. With the same ``out_dir`` later runs go on from where the
-last one ended, write only the rows that they touch, and can be repeated without harm.
+A store starts as a copy of an input table. With the same ``out_dir`` later runs go on from where
+the last one ended, write only the rows that they touch, and can be repeated without harm.
 """
 
 from __future__ import annotations

@@ -13,7 +13,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every Column operation triples the time to build a plan.
+    # Recording the Python call site of every Column operation slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One build generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -34,7 +34,7 @@ CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 # With a null marker that no text contains, only a bare empty cell is null, and "" stays empty text.
-CSV_READ_OPTIONS = CSV_OPTIONS | {"nullValue": "￾", "enforceSchema": "false"}
+CSV_READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\ufffe", "enforceSchema": "false"}
 
 WRITE_COLUMN = "write"
 _SCHEMA_FILE = "_schema.json"

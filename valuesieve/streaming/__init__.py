@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current.
 
-No row is ever too late for them, so none uses a watermark. Their results depend neither on the order
-of arrival nor on batch boundaries, and a job that is started again on the same folder goes on where
-it stopped, without losing or doubling a row.
+No row is ever too late for them, so none uses a watermark. Their results depend neither on the
+order of arrival nor on batch boundaries, and a job that is started again on the same folder goes on
+where it stopped, without losing or doubling a row.
 """

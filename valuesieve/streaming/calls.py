@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +16,20 @@ from valuesieve.streaming.job import StreamJob
 PAIRING_SECONDS = 3600
 
 
+def _once_each(calls: DataFrame) -> DataFrame:
+    """Each call once, however far apart its copies arrive.
+
+    Spark shuffles every row of a stream to deduplicate it, so each task first drops the copies that
+    it sees itself. A call that is delivered without end then does not fill one task.
+    """
+
+    def drop_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
+
+    return calls.mapInArrow(drop_local_copies, calls.schema).dropDuplicates(["dataset", "fetch_id"])
+
+
 class DownloadBudget(StreamJob):
     """Counts each UTC day's distinct calls and failures against the daily budget."""
 
@@ -27,7 +44,7 @@ class DownloadBudget(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
-            stream.dropDuplicates(["dataset", "fetch_id"])
+            _once_each(stream)
             .groupBy(utc_day(F.col("fetched_at")).alias("call_date"))
             .agg(
                 F.count_if(F.col("dataset") == DOCUMENTS).alias("document_calls"),
@@ -59,7 +76,7 @@ class PairedDownloads(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         def successes(dataset: str, prefix: str) -> DataFrame:
             calls = stream.where(F.col("succeeded") & (F.col("dataset") == dataset))
-            once = calls.select("symbol", "fetch_id", "fetched_at").dropDuplicates(["fetch_id"])
+            once = _once_each(calls).select("symbol", "fetch_id", "fetched_at")
             return once.toDF("symbol", f"{prefix}_fetch_id", f"{prefix}_at")
 
         def slot(instant: str, shift: int = 0) -> Column:
@@ -90,8 +107,9 @@ class PairedDownloads(StreamJob):
 
 
 def _drain_both_logs(job: StreamJob, data_dir: str) -> DataFrame:
-    logs = (backfill(job.outputs, data_dir, log) for log in ("document_responses", "price_responses"))
-    return job.drain(all_calls(*logs))
+    documents = backfill(job.outputs, data_dir, "document_responses")
+    prices = backfill(job.outputs, data_dir, "price_responses")
+    return job.drain(all_calls(documents, prices))
 
 
 def stream_download_budget(

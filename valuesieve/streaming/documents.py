@@ -16,7 +16,7 @@ from valuesieve.workspace import materialize
 
 
 class DocumentBuilder(StreamJob):
-    """Appends the fundamentals of each landing file. A file name lands once, so no state is kept."""
+    """Appends the fundamentals of each landing file. A name lands once, so no state is kept."""
 
     def __init__(self, quotes: DataFrame, out_dir: str | None = None) -> None:
         super().__init__(quotes.sparkSession, out_dir)

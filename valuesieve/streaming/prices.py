@@ -28,7 +28,9 @@ class PriceUpserter(StreamJob):
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None) -> None:
         super().__init__(spark, out_dir)
-        self.prices = self.keyed_table("downloaded_prices", key=DAY_KEY, newest_by=downloads.RECENCY)
+        self.prices = self.keyed_table(
+            "downloaded_prices", key=DAY_KEY, newest_by=downloads.RECENCY
+        )
         self.rejects = self.outputs.table("streamed_price_rejects")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
