@@ -26,7 +26,7 @@ def out(tmp_path):
 
 @pytest.fixture
 def written(spark, out):
-    return lambda name, **layout: TableFolder(spark, f"{out}/{name}", **layout)
+    return lambda name: TableFolder.open(spark, f"{out}/{name}")
 
 
 def test_skipped_symbols_are_recorded_and_stop_nothing(spark, market, out, written):

@@ -53,7 +53,7 @@ def test_an_upsert_replaces_all_rows_of_its_keys_also_after_compaction(spark, tm
     table.add(rows(("A", 9), ("B", 9)))
     table.add(rows(("B", 5), ("B", 5), ("D", 6)))
     expected = [("A", 9), ("B", 5), ("B", 5), ("C", 4), ("D", 6)]
-    assert tuples(table.read()) == expected
+    assert tuples(TableFolder.open(spark, str(tmp_path)).read()) == expected
     table.compact()
     assert len(table.live_writes()) == 1
     assert tuples(table.read()) == expected
@@ -99,6 +99,15 @@ def test_a_symbol_store_opens_only_the_buckets_that_it_needs(spark, tmp_path, ro
     assert tuples(reopened.fetch(rows(("S5", 0), ("S5", 0)))) == [("S5", 8)]
 
 
+def test_compacting_a_symbol_store_keeps_its_rows(spark, tmp_path, rows):
+    store = SymbolStore(spark, str(tmp_path))
+    store.replace_all(rows(("A", 1), ("B", 2), ("B", 3)))
+    store.replace_symbols(rows(("B", 4)))
+    store.compact()
+    assert len(store.table.live_writes()) == 1
+    assert tuples(store.read()) == [("A", 1), ("B", 4)]
+
+
 def test_files_survive_unpacking_whatever_their_names(spark, tmp_path):
     contents = [(f"{symbol}.json", f"\ufeff{symbol}\r\n") for symbol in AWKWARD_SYMBOLS]
     files = small_table(spark, [*contents, ("A.gz", "plain")], "file_name STRING, body STRING")

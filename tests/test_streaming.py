@@ -10,23 +10,24 @@ from pyspark.errors import StreamingQueryException
 from tests.compare import assert_same_rows, rows_of, specified, tuples
 from tests.markets import TABLES, call, day, document, quote, stored
 from valuesieve.jobs import all_jobs
+from valuesieve.sources.tables import table_path
 from valuesieve.streaming import calls, documents, prices, screen
 from valuesieve.streaming.job import StreamJob
 
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
 
 
-@pytest.fixture
-def deliver(tmp_path):
-    """Drop one more file of rows into the live inbox of the job that runs in ``tmp_path``."""
+def deliver(data_dir, table, *rows):
+    """Add a file of rows to an input table that is a folder."""
+    folder = Path(table_path(data_dir, table))
+    folder.mkdir(parents=True, exist_ok=True)
+    name = f"{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(pa.Table.from_pylist(list(rows), pa.schema(TABLES[table])), folder / name)
 
-    def write(table, *rows):
-        inbox = Path(tmp_path, "inbox", table, "live")
-        inbox.mkdir(exist_ok=True)
-        name = f"{len(list(inbox.iterdir()))}.parquet"
-        pq.write_table(pa.Table.from_pylist(list(rows), pa.schema(TABLES[table])), inbox / name)
 
-    return write
+@pytest.fixture
+def data(tmp_path):
+    return str(tmp_path / "data")
 
 
 @pytest.mark.parametrize("name", sorted(STREAMS))
@@ -50,45 +51,48 @@ def test_a_crash_between_writing_and_committing_a_batch_changes_nothing(
     assert_same_rows(rows_of(result), specified(odd_market, name))
 
 
-def test_a_late_quote_can_raise_a_quarters_low(spark, market, tmp_path, deliver):
-    data = market(daily_prices=[quote("A", "2020-10-01", 5.0), quote("A", "2020-12-31", 9.0)])
+def test_a_late_quote_can_raise_a_quarters_low(spark, data, tmp_path):
+    deliver(data, "daily_prices", quote("A", "2020-10-01", 5.0), quote("A", "2020-12-31", 9.0))
 
     def bars():
         return tuples(prices.stream_quarterly_price_bars(spark, data, str(tmp_path)))
 
     assert bars() == [("A", day("2020-10-01"), 2, 5, 9, 5, 9)]
-    deliver("daily_prices", quote("A", "2020-10-01", 7.0), quote("A", "2020-12-31", 1.0))
+    deliver(data, "daily_prices", quote("A", "2020-10-01", 7.0), quote("A", "2020-12-31", 1.0))
     assert bars() == [("A", day("2020-10-01"), 2, 7, 9, 7, 9)]
 
 
-def test_a_late_older_year_takes_a_symbol_off_the_list(spark, market, tmp_path, deliver):
+def test_a_late_older_year_takes_a_symbol_off_the_list(spark, data, tmp_path):
     rows = [stored(5, "A", "2018-12-31", eps=1.6), stored(6, "A", "2020-12-31")]
-    data = market(stored_periods=rows)
+    deliver(data, "stored_periods", *rows)
 
     def listed():
         return tuples(screen.stream_current_screen(spark, data, str(tmp_path)), "symbol", "row_id")
 
     assert listed() == [("A", 6)]
-    deliver("stored_periods", stored(1, "A", "2020-12-31", eps=0.1))
+    deliver(data, "stored_periods", stored(1, "A", "2020-12-31", eps=0.1))
     assert listed() == [("A", 6)]
-    deliver("stored_periods", stored(2, "A", "2019-12-31", eps=3.0))
+    deliver(data, "stored_periods", stored(2, "A", "2019-12-31", eps=3.0))
     assert listed() == []
 
 
-def test_a_newer_document_without_periods_empties_its_symbol(spark, market, tmp_path, deliver):
+def test_a_newer_document_without_periods_empties_its_symbol(spark, data, tmp_path):
     unjoinable = document()
     unjoinable["Earnings"] = document(["2001-12-31"], ["2001-12-31"])["Earnings"]
-    data = market(document_responses=[call(1, "A", document())])
+    deliver(data, "document_responses", call(1, "A", document()))
     assert documents.stream_refresh_periods(spark, data, str(tmp_path)).count() == 2
-    deliver("document_responses", call(3, "A", unjoinable))
-    deliver("document_responses", call(2, "A", document()))
+    deliver(data, "document_responses", call(3, "A", unjoinable))
+    deliver(data, "document_responses", call(2, "A", document()))
     assert documents.stream_refresh_periods(spark, data, str(tmp_path)).isEmpty()
 
 
-def test_calls_pair_up_to_exactly_an_hour_in_either_order(spark, market, tmp_path, deliver):
-    data = market(document_responses=[call(1, "A", "x", seconds=0.5)])
+def test_calls_pair_up_to_exactly_an_hour_in_either_order(spark, data, tmp_path):
+    deliver(data, "document_responses", call(1, "A", "x", seconds=0.5))
+    deliver(data, "price_responses")
     assert calls.stream_paired_downloads(spark, data, str(tmp_path)).isEmpty()
     offsets = {1: -3599.6, 2: -3599.5, 3: 3600.5, 4: 3600.6}
-    deliver("price_responses", *[call(n, "A", "x", seconds) for n, seconds in offsets.items()] * 2)
+    near = [call(fetch_id, "A", "x", seconds) for fetch_id, seconds in offsets.items()]
+    deliver(data, "price_responses", *near, *near)
+    deliver(data, "price_responses", *near)
     pairs = calls.stream_paired_downloads(spark, data, str(tmp_path))
     assert tuples(pairs, "price_fetch_id") == [(2,), (3,)]

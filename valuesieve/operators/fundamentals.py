@@ -29,6 +29,11 @@ class Build:
         return self.outcomes.where(F.col("reason").isNotNull())
 
 
+def quoted_symbols(quotes: DataFrame) -> DataFrame:
+    """The symbols that have any quote, whatever its date or price, materialized."""
+    return materialize(quotes.select("symbol").distinct())
+
+
 def with_skip_reason(verdicts: DataFrame, priced_symbols: DataFrame) -> DataFrame:
     """Replace a document's ``verdict``, null without a document, by the ``reason`` to skip it."""
     verdict = F.coalesce("verdict", F.lit(MISSING_DOCUMENT))
@@ -61,7 +66,7 @@ def build(
     if few_symbols:
         quotes = prune_to_symbols(quotes, parsed)
     if priced_symbols is None:
-        priced_symbols = quotes.select("symbol").distinct()
+        priced_symbols = quoted_symbols(quotes)
     verdicts = parsed.select("symbol", "verdict")
     if expected_symbols is not None:
         verdicts = verdicts.join(expected_symbols.select("symbol"), "symbol", "full")

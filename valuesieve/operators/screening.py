@@ -20,7 +20,7 @@ from valuesieve.functions.criteria import (
     meets,
 )
 from valuesieve.operators.metrics import newer, newest_first, with_metrics, with_textbook_metrics
-from valuesieve.operators.skew import salted_join
+from valuesieve.operators.skew import only_symbols, salted_join
 
 SWEEP_LIMITS = {
     "pe": (5, 10, 15, 20, 25, 30, 35, 40),
@@ -57,19 +57,20 @@ def one_per_year(years: DataFrame) -> DataFrame:
     return years.withColumn("_is_last", is_last).where("_is_last").drop("_is_last")
 
 
-def movements(before: DataFrame, after: DataFrame) -> DataFrame:
-    """How the latest year of each symbol in ``after`` fares, against its periods ``before``."""
-    was, now = (
-        latest(screened_years(periods)).select("symbol", "period_end", "passes")
-        for periods in (before, after)
-    )
+def movements(symbols: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """How the latest year of each of ``symbols`` fares in the periods ``before`` and ``after``."""
+
+    def verdicts(periods: DataFrame) -> DataFrame:
+        years = screened_years(only_symbols(periods, symbols))
+        return latest(years).select("symbol", "period_end", "passes")
+
+    was = verdicts(before).toDF("symbol", "period_before", "passed_before")
+    now = verdicts(after).toDF("symbol", "period_after", "passes_after")
     passed, passes = F.col("passed_before"), F.col("passes_after")
     movement = F.when(passed & passes, "stayed").when(passed, "left").when(passes, "entered")
     return (
-        after.select("symbol")
-        .distinct()
-        .join(was.toDF("symbol", "period_before", "passed_before"), "symbol", "left")
-        .join(now.toDF("symbol", "period_after", "passes_after"), "symbol", "left")
+        symbols.join(was, "symbol", "left")
+        .join(now, "symbol", "left")
         .fillna(False, ["passed_before", "passes_after"])
         .select("symbol", "period_before", "period_after", passed, passes)
         .withColumn("movement", movement.otherwise("out"))

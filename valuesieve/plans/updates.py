@@ -95,8 +95,7 @@ def refresh_and_rescreen(
 ) -> DataFrame:
     """Merge new downloads, screen the refreshed symbols again and say who entered or left."""
     before, changes, after = refresh_periods(spark, data_dir, Outputs(spark, out_dir))
-    refreshed = changes.select("symbol").distinct()
-    return movements(before.join(refreshed, "symbol"), after.join(refreshed, "symbol"))
+    return movements(materialize(changes.select("symbol").distinct()), before, after)
 
 
 def reprice_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

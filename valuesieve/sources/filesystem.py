@@ -20,6 +20,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._system.isDirectory(self._path)
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 

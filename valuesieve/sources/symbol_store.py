@@ -38,6 +38,7 @@ class SymbolStore:
             self._buckets = buckets or max(_MIN_BUCKETS, self._tasks)
 
     def exists(self) -> bool:
+        """Whether the store has been written."""
         return self.table.exists()
 
     def replace_all(self, rows: DataFrame) -> None:
@@ -48,7 +49,12 @@ class SymbolStore:
         """Replace all rows of the symbols in ``rows`` without rewriting any other symbol."""
         self.table.add(self._laid_out(rows))
 
+    def compact(self) -> None:
+        """Rewrite the store with one ordered file per bucket."""
+        self.replace_all(self.read())
+
     def read(self) -> DataFrame:
+        """The rows of all symbols."""
         return self.table.read().drop("bucket")
 
     def fetch(self, symbols: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Output tables: folders of numbered writes that are never changed or deleted.
+"""Output tables: folders of numbered Spark writes that are never changed or deleted.
 
 ::
 
@@ -37,8 +37,8 @@ CSV_OPTIONS = {
 CSV_READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\ufffe", "enforceSchema": "false"}
 
 WRITE_COLUMN = "write"
-_SCHEMA_FILE = "_schema.json"
 _WRITE_NAME = re.compile(rf"{WRITE_COLUMN}=(?P<number>\d+)-(?P<kind>full|added)(-(?P<batch>\d+))?")
+_LAYOUT = ("key", "newest_by", "partition_by", "file_format")
 
 
 @dataclass(frozen=True)
@@ -57,6 +57,12 @@ class TableFolder:
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> TableFolder:
+        """An existing table, with the key and format that it was written with."""
+        bare = cls(spark, path)
+        return cls(spark, path, **bare._description(bare._required_writes()[-1])["layout"])
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as read back."""
         return self._write(rows, "full")
@@ -85,10 +91,12 @@ class TableFolder:
             self.replace(self.read().hint("rebalance", *self.partition_by))
 
     def exists(self) -> bool:
+        """Whether any write has finished."""
         return bool(self.live_writes())
 
     def schema(self) -> StructType:
-        return self._schema_of(self._required_writes()[-1])
+        """The declared schema, with which all files are read."""
+        return StructType.fromJson(self._description(self._required_writes()[-1])["schema"])
 
     def live_writes(self) -> list[str]:
         """The folders that make up the table, oldest first. No reader needs any other."""
@@ -114,10 +122,10 @@ class TableFolder:
         return list(filter(None, map(_WRITE_NAME.fullmatch, names)))
 
     def _schema_file(self, folder: str) -> SharedPath:
-        return SharedPath(self.spark, f"{folder}/{_SCHEMA_FILE}")
+        return SharedPath(self.spark, f"{folder}/_schema.json")
 
-    def _schema_of(self, folder: str) -> StructType:
-        return StructType.fromJson(json.loads(self._schema_file(folder).read_text()))
+    def _description(self, folder: str) -> dict:
+        return json.loads(self._schema_file(folder).read_text())
 
     def _write(self, rows: DataFrame, suffix: str) -> DataFrame:
         number = max((int(name["number"]) + 1 for name in self._write_names()), default=0)
@@ -125,14 +133,16 @@ class TableFolder:
         options = CSV_OPTIONS if self.file_format == "csv" else {}
         writer = rows.write.format(self.file_format).options(**options)
         writer.partitionBy(*self.partition_by).save(folder)
-        self._schema_file(folder).create_text(rows.schema.json())
+        layout = {option: getattr(self, option) for option in _LAYOUT}
+        description = {"schema": rows.schema.jsonValue(), "layout": layout}
+        self._schema_file(folder).create_text(json.dumps(description))
         return self._load([folder]).drop(WRITE_COLUMN)
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
-        schema = self._schema_of(folders[-1]).add(WRITE_COLUMN, "string")
+        schema = StructType.fromJson(self._description(folders[-1])["schema"])
         options = CSV_READ_OPTIONS if self.file_format == "csv" else {}
         reader = self.spark.read.format(self.file_format).options(basePath=self.path, **options)
-        rows = reader.schema(schema).load(list(folders))
+        rows = reader.schema(schema.add(WRITE_COLUMN, "string")).load(list(folders))
         return rows.select(*schema.names) if self.partition_by else rows
 
     def _newest_per_key(self, folders: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from valuesieve.functions.conversion import utc_day
 from valuesieve.operators.downloads import CALL_BUDGET, DOCUMENTS, PRICES, all_calls
-from valuesieve.streaming.inbox import backfill
+from valuesieve.streaming.inbox import stream_table
 from valuesieve.streaming.job import StreamJob
 
 PAIRING_SECONDS = 3600
@@ -107,8 +107,8 @@ class PairedDownloads(StreamJob):
 
 
 def _drain_both_logs(job: StreamJob, data_dir: str) -> DataFrame:
-    documents = backfill(job.outputs, data_dir, "document_responses")
-    prices = backfill(job.outputs, data_dir, "price_responses")
+    documents = stream_table(job.outputs, data_dir, "document_responses")
+    prices = stream_table(job.outputs, data_dir, "price_responses")
     return job.drain(all_calls(documents, prices))
 
 

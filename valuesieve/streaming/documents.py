@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from valuesieve.columns import HEADLINE_COLUMNS, PERIOD_KEY
 from valuesieve.functions.ratios import EQUITY
 from valuesieve.operators import downloads
-from valuesieve.operators.fundamentals import build
+from valuesieve.operators.fundamentals import build, quoted_symbols
 from valuesieve.sources.tables import DOCUMENT_SUFFIX, read_table, symbol_files
-from valuesieve.streaming.inbox import backfill
+from valuesieve.streaming.inbox import stream_table
 from valuesieve.streaming.job import StreamJob
 from valuesieve.workspace import materialize
 
@@ -21,11 +21,13 @@ class DocumentBuilder(StreamJob):
     def __init__(self, quotes: DataFrame, out_dir: str | None = None) -> None:
         super().__init__(quotes.sparkSession, out_dir)
         self.quotes = quotes
+        self.priced = quoted_symbols(quotes)
         self.fundamentals = self.outputs.table("streamed_fundamentals")
         self.rejects = self.outputs.table("streamed_build_rejects")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        built = build(symbol_files(batch, DOCUMENT_SUFFIX), self.quotes, few_symbols=True)
+        documents = symbol_files(batch, DOCUMENT_SUFFIX)
+        built = build(documents, self.quotes, priced_symbols=self.priced, few_symbols=True)
         self.rejects.add(built.rejects, batch_id)
         self.fundamentals.add(built.fundamentals, batch_id)
 
@@ -60,7 +62,8 @@ def stream_build_documents(
 ) -> DataFrame:
     """Build fundamentals as documents land, adding each company to the table exactly once."""
     job = DocumentBuilder(read_table(spark, data_dir, "daily_prices"), out_dir)
-    return job.drain(backfill(job.outputs, data_dir, "document_files")).select(*HEADLINE_COLUMNS)
+    fundamentals = job.drain(stream_table(job.outputs, data_dir, "document_files"))
+    return fundamentals.select(*HEADLINE_COLUMNS)
 
 
 def stream_refresh_periods(
@@ -68,6 +71,6 @@ def stream_refresh_periods(
 ) -> DataFrame:
     """Keep each company's periods in step with its newest usable download, in any order."""
     job = PeriodRefresher(spark, out_dir)
-    periods = job.drain(backfill(job.outputs, data_dir, "document_responses"))
+    periods = job.drain(stream_table(job.outputs, data_dir, "document_responses"))
     figures = ("eps", "net_income", "dividends_paid", EQUITY)
     return periods.select(*PERIOD_KEY, "fetch_id", "filing_date", "fiscal_quarter", *figures)

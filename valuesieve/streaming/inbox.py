@@ -1,44 +1,48 @@
-"""Streams of the input tables' rows, from folders into which Parquet files keep arriving."""
+"""Input tables as streams."""
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from valuesieve.sources.filesystem import SharedPath
 from valuesieve.sources.outputs import Outputs
-from valuesieve.sources.tables import SCHEMAS, read_table
+from valuesieve.sources.tables import SCHEMAS, read_table, table_path
 
-BACKFILL_BATCHES = 3
+MIN_BATCHES = 3
+MAX_FILES_PER_BATCH = 1000
 
 
-def read_inbox(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000
-) -> DataFrame:
-    """A stream of the files that arrive in ``folder``, with the declared schema of ``table``."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
-    # By default Spark ignores a file that is a week older than the newest one it has seen.
-    return reader.options(maxFileAge="36500d", **options).parquet(folder)
+def _split_file(outputs: Outputs, table: str, rows: DataFrame) -> str:
+    """Deal the rows of one file, unchanged, into a folder of several. A restart reuses it."""
+    name = f"inbox/{table}"
+    inbox = outputs.table(name, partition_by=("part",))
+    if not inbox.exists():
+        part = F.monotonically_increasing_id() % MIN_BATCHES
+        if not inbox.replace(rows.withColumn("part", part)).inputFiles():
+            # One empty file gives one empty batch, in which the job creates its tables.
+            outputs.publish(name, rows)
+    return inbox.live_writes()[0]
 
 
-def backfill(
-    outputs: Outputs, data_dir: str, table: str, batches: int = BACKFILL_BATCHES
-) -> DataFrame:
-    """A stored table's rows, unchanged and in several batches, followed by all later arrivals.
+def stream_table(outputs: Outputs, data_dir: str, table: str) -> DataFrame:
+    """An input table as a stream of bounded batches, with its declared schema.
 
-    This is how a streaming job catches up on history. The rows are dealt out once into the folder
-    ``inbox/<table>`` among the job's outputs. New files belong in its subfolder ``live``, where the
-    next run of the job finds them.
+    A table that is a folder is read in place, and files that are added to it later join the stream.
+    A table that is a single file could only be one batch, so it is split among the outputs first.
     """
-    inbox = outputs.table(f"inbox/{table}", partition_by=("part",))
-    if not inbox.exists():
-        rows = read_table(outputs.spark, data_dir, table)
-        dealt = inbox.replace(rows.withColumn("part", F.monotonically_increasing_id() % batches))
-        if not dealt.inputFiles():
-            # One empty file gives one empty batch, in which the job creates its tables.
-            outputs.publish(f"inbox/{table}", rows)
-    files_per_batch = math.ceil(len(inbox.read().inputFiles()) / batches)
-    history = inbox.live_writes()[0].rpartition("/")[2]
-    return read_inbox(outputs.spark, f"{inbox.path}/{{{history},live}}", table, files_per_batch)
+    spark, folder = outputs.spark, table_path(data_dir, table)
+    if not SharedPath(spark, folder).is_folder():
+        folder = _split_file(outputs, table, read_table(spark, data_dir, table))
+    files = spark.read.schema(SCHEMAS[table]).parquet(folder).inputFiles()
+    files_per_batch = min(math.ceil(len(files) / MIN_BATCHES), MAX_FILES_PER_BATCH)
+    return (
+        spark.readStream.schema(SCHEMAS[table])
+        .option("maxFilesPerTrigger", files_per_batch or MAX_FILES_PER_BATCH)
+        # By default Spark ignores a file that is a week older than the newest one it has seen.
+        .option("maxFileAge", "36500d")
+        .parquet(folder)
+        .drop("part")
+    )

@@ -76,7 +76,11 @@ class StreamJob(ABC):
             .option("checkpointLocation", self.outputs.path(f"checkpoints/{type(self).__name__}"))
             .foreachBatch(self._apply)
         )
-        with _defaults(stream.sparkSession, self.settings):
+        spark, settings = stream.sparkSession, dict(self.settings)
+        if spark.sparkContext.master.startswith("local"):
+            # Partitions that hold state are never coalesced, and one machine has no use for 200.
+            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        with _defaults(spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def drain(self, stream: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from valuesieve.operators.prices import traded_quotes, winning_updates
 from valuesieve.operators.screening import latest
 from valuesieve.sources.price_text import price_rejects, price_rows
 from valuesieve.sources.tables import read_table
-from valuesieve.streaming.inbox import backfill
+from valuesieve.streaming.inbox import stream_table
 from valuesieve.streaming.job import STATE_SETTINGS, StreamJob
 from valuesieve.workspace import materialize
 
@@ -116,7 +116,7 @@ def stream_price_upserts(
 ) -> DataFrame:
     """Keep a daily price table current from downloads that overlap, repeat and come late."""
     job = PriceUpserter(spark, out_dir)
-    return job.drain(backfill(job.outputs, data_dir, "price_responses"))
+    return job.drain(stream_table(job.outputs, data_dir, "price_responses"))
 
 
 def stream_latest_valuation(
@@ -124,7 +124,7 @@ def stream_latest_valuation(
 ) -> DataFrame:
     """Keep each stock's newest price, market cap, P/E and P/B current as quotes stream in."""
     job = LatestValuation(read_table(spark, data_dir, "stored_periods"), out_dir)
-    return job.drain(backfill(job.outputs, data_dir, "daily_prices"))
+    return job.drain(stream_table(job.outputs, data_dir, "daily_prices"))
 
 
 def stream_quarterly_price_bars(
@@ -132,4 +132,4 @@ def stream_quarterly_price_bars(
 ) -> DataFrame:
     """Keep quarterly price bars current from a stream of quotes with late corrections."""
     job = QuarterlyBars(spark, out_dir)
-    return job.drain(backfill(job.outputs, data_dir, "daily_prices"))
+    return job.drain(stream_table(job.outputs, data_dir, "daily_prices"))

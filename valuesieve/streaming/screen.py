@@ -9,7 +9,7 @@ from valuesieve.columns import PERIOD_KEY, YEARLY
 from valuesieve.functions.criteria import SCREEN_METRICS
 from valuesieve.operators.periods import current_periods
 from valuesieve.operators.screening import latest, screened_years
-from valuesieve.streaming.inbox import backfill
+from valuesieve.streaming.inbox import stream_table
 from valuesieve.streaming.job import StreamJob
 
 
@@ -42,4 +42,4 @@ def stream_current_screen(
 ) -> DataFrame:
     """Keep the list of passing stocks current while new, late and restated periods arrive."""
     job = CurrentScreen(spark, out_dir)
-    return job.drain(backfill(job.outputs, data_dir, "stored_periods"))
+    return job.drain(stream_table(job.outputs, data_dir, "stored_periods"))
