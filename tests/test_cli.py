@@ -39,6 +39,11 @@ def test_a_bad_criterion_is_a_usage_error(capsys):
     assert "Unknown comparison" in capsys.readouterr().err
 
 
+def test_an_unknown_metric_is_named(spark, empty_market):
+    with pytest.raises(ValueError, match=r"Unknown metrics \['PE'\]"):
+        main(["screen_by", "--data-dir", empty_market, "--where", "PE", "<", "1"])
+
+
 def test_a_vendors_ticker_list_is_read_by_its_own_headers(spark, tmp_path):
     lines = ["Name,Type,Code", '"A, ""B""\nC",Common Stock,NA', "D,Common Stock,007", "E,ETF,F"]
     (tmp_path / "list.csv").write_bytes("\r\n".join(lines).encode())

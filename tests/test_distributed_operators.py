@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of, specified, tuples
 from tests.markets import quote, stored
-from valuesieve.operators import skew
+from valuesieve.operators import saved_screens, skew
 from valuesieve.operators.components import connected_components
 from valuesieve.operators.neighbours import nearest_neighbours
 from valuesieve.operators.periods import version_history
 from valuesieve.operators.prices import price_conflicts
 from valuesieve.operators.ranking import medians, with_rank
+from valuesieve.plans.screens import screen_selected
 from valuesieve.sources.tables import read_table
 from valuesieve.workspace import small_table
 
@@ -72,6 +73,12 @@ def test_symbol_lists_are_not_broadcast_beyond_their_limit(spark, monkeypatch):
     assert tuples(skew.only_symbols(rows, wanted)) == [("A",), ("B",)]
 
 
+def test_saved_screens_that_are_too_many_to_broadcast(spark, odd_market, monkeypatch):
+    monkeypatch.setattr(saved_screens, "MAX_BROADCAST_CRITERIA", 0)
+    matches = screen_selected(spark, odd_market)
+    assert_same_rows(rows_of(matches), specified(odd_market, "screen_selected"))
+
+
 def test_price_conflicts_on_days_that_are_split_over_tasks(spark, market):
     quotes = [quote("POLLED", "2020-01-02", float(at % 97)) for at in range(600)]
     quotes += [quote("TWO", "2020-01-02", float(at % 2)) for at in range(300)]

@@ -110,7 +110,8 @@ def test_compacting_a_symbol_store_keeps_its_rows(spark, tmp_path, rows):
 
 def test_files_survive_unpacking_whatever_their_names(spark, tmp_path):
     contents = [(f"{symbol}.json", f"\ufeff{symbol}\r\n") for symbol in AWKWARD_SYMBOLS]
-    files = small_table(spark, [*contents, ("A.gz", "plain")], "file_name STRING, body STRING")
+    contents += [("A.gz", "plain"), ("é" * 100, "long"), ("../outside", "stays inside")]
+    files = small_table(spark, contents, "file_name STRING, body STRING")
     folder = unpack_files(files, str(tmp_path / "landing folder"))
     assert tuples(read_folder(spark, folder), "file_name", "body") == tuples(files)
     with pytest.raises(FileExistsError):

@@ -49,7 +49,7 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
                 help=None if required or parameter.default is None else "default: %(default)s",
             )
     if "out_dir" not in parameters:
-        parser.add_argument("--out-dir", dest="save_to", help="save the result as a table here")
+        parser.add_argument("--out-dir", dest="save_to", metavar="OUT_DIR", help="save the result")
     parser.add_argument("--show", type=int, default=20, help="rows to print; default: 20")
 
 

@@ -50,9 +50,12 @@ def screen_by(
 
     A criterion may name any stored figure or derived metric. Only what it needs is computed.
     """
-    matching = screening.latest(read_years(spark, data_dir)).where(meets(criteria, match))
+    years = screening.latest(read_years(spark, data_dir))
     metrics = dict.fromkeys(criterion.metric for criterion in criteria)
-    return matching.select("symbol", "period_end", *metrics)
+    known = [name for name, kind in years.dtypes if kind == "double"]
+    if unknown := [metric for metric in metrics if metric not in known]:
+        raise ValueError(f"Unknown metrics {unknown}; use any of {known}.")
+    return years.where(meets(criteria, match)).select("symbol", "period_end", *metrics)
 
 
 def screen_selected(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

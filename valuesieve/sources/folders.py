@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from valuesieve.sources.filesystem import SharedPath
 
+_ESCAPES = {"%": "%25", ":": "%3A", "/": "%2F", r"\x00": "%00", r"\A\.": "%2E", r"\A_": "%5F"}
+
 
 def _encoded(name: Column) -> Column:
-    encoded = F.url_encode(name)
-    for pattern, escape in {r"\+": "%20", r"\*": "%2A", "_": "%5F", r"\A\.": "%2E"}.items():
-        encoded = F.regexp_replace(encoded, pattern, escape)
-    return encoded
+    for pattern, escape in _ESCAPES.items():
+        name = F.regexp_replace(name, pattern, escape)
+    return name
 
 
 def _decoded(name: Column) -> Column:
