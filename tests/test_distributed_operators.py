@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of, specified, tuples
 from tests.markets import quote, stored
-from valuesieve.operators import saved_screens, skew
+from valuesieve.operators import saved_screens, skew, symbol_filters
 from valuesieve.operators.components import connected_components
 from valuesieve.operators.neighbours import nearest_neighbours
 from valuesieve.operators.periods import version_history
@@ -63,14 +63,19 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, how):
     assert max(sizes) < 0.35 * sum(sizes)
 
 
-def test_symbol_lists_are_not_broadcast_beyond_their_limit(spark, monkeypatch):
+@pytest.mark.parametrize(("listed", "broadcast"), [(2, 2), (1, 2), (1, 1)])
+def test_symbols_are_listed_or_broadcast_only_within_limits(spark, monkeypatch, listed, broadcast):
+    monkeypatch.setattr(symbol_filters, "MAX_LISTED_SYMBOLS", listed)
+    monkeypatch.setattr(symbol_filters, "MAX_BROADCAST_SYMBOLS", broadcast)
+    too_many = broadcast < 2
+    if too_many:
+        monkeypatch.delattr(F, "broadcast")
     rows = small_table(spark, [("A",), ("B",), ("C",)], "symbol STRING")
     wanted = rows.where("symbol <> 'C'")
-    assert tuples(skew.prune_to_symbols(rows, wanted)) == [("A",), ("B",)]
-    monkeypatch.setattr(skew, "MAX_BROADCAST_SYMBOLS", 1)
-    monkeypatch.setattr(F, "broadcast", None)
-    assert skew.prune_to_symbols(rows, wanted) is rows
-    assert tuples(skew.only_symbols(rows, wanted)) == [("A",), ("B",)]
+    assert tuples(symbol_filters.only_symbols(rows, wanted)) == [("A",), ("B",)]
+    assert tuples(symbol_filters.without_symbols(rows, wanted)) == [("C",)]
+    pruned = symbol_filters.prune_to_symbols(rows, wanted)
+    assert tuples(pruned) == tuples(rows if too_many else wanted)
 
 
 def test_saved_screens_that_are_too_many_to_broadcast(spark, odd_market, monkeypatch):

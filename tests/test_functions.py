@@ -1,4 +1,4 @@
-"""Column expressions against values worked out by hand."""
+"""Column expressions against values worked out by hand. The bad cells are made up."""
 
 import datetime as dt
 import math

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from valuesieve import session
 from valuesieve.jobs import all_jobs
 from valuesieve.workspace import shared_folder
 
@@ -75,6 +76,18 @@ def test_the_yearly_top_list_is_cut_before_its_shuffle(plan):
     assert re.search(r"row_number\(\), 25, Partial", plan("composite_value_rank"))
 
 
+def test_shuffles_grow_with_the_input_unless_set(spark, configure, tmp_path, monkeypatch):
+    setting = "spark.sql.shuffle.partitions"
+    (tmp_path / "input").write_bytes(bytes(9000))
+    monkeypatch.setattr(session, "INPUT_BYTES_PER_SHUFFLE_TASK", 10)
+    configure({setting: "5"})
+    session.size_shuffles(spark, str(tmp_path))
+    assert spark.conf.get(setting) == "5"
+    spark.conf.unset(setting)
+    session.size_shuffles(spark, str(tmp_path))
+    assert spark.conf.get(setting) == "900"
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -1,4 +1,7 @@
-"""What jobs leave in their output folders, and what happens when they run again."""
+"""What jobs leave in their output folders, and what happens when they run again.
+
+The broken files and responses are made up for the tests.
+"""
 
 import csv
 import json

@@ -17,10 +17,11 @@ from valuesieve.jobs import all_jobs
 from valuesieve.plans.builds import export_folders
 from valuesieve.plans.landing import store_ticker_list
 from valuesieve.plans.screens import screen_by
-from valuesieve.session import create_session
+from valuesieve.session import create_session, size_shuffles
 from valuesieve.sources.database import Database
 from valuesieve.sources.outputs import Outputs
 
+_MAIN_INPUTS = ("data_dir", "document_folder", "csv_path")
 _CONVERTERS = {int: int, float: float, str: str, dt.date: dt.date.fromisoformat}
 
 
@@ -76,6 +77,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
             parser.error(str(error))
 
     spark = create_session()
+    size_shuffles(spark, next(options[name] for name in _MAIN_INPUTS if name in options))
     url, login = options.pop("jdbc_url", None), options.pop("jdbc_properties", None)
     if url:
         options["database"] = Database(spark, url, json.loads(login.read_text()) if login else {})

@@ -171,11 +171,16 @@ def monthly_coverage(quotes: DataFrame) -> DataFrame:
     Each month is reduced to one HyperLogLog sketch (standard error 0.8%) during the scan; the
     trailing figures merge twelve sketches and never go back to the quotes.
     """
+
+    def estimate(sketch: Column) -> Column:
+        # The estimate of a sketch that was never merged depends on the order of its rows.
+        return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
     months = (
         traded_quotes(quotes)
         .groupBy(F.trunc("price_date", "month").alias("month"))
         .agg(F.count("*").alias("quotes"), F.hll_sketch_agg("symbol", _SKETCH_BITS).alias("sketch"))
-        .withColumn("symbols", F.hll_sketch_estimate("sketch"))
+        .withColumn("symbols", estimate(F.col("sketch")))
     )
     own_month = F.col("months_later") == 0
     return (
@@ -184,7 +189,7 @@ def monthly_coverage(quotes: DataFrame) -> DataFrame:
         .agg(
             F.max(F.when(own_month, F.col("quotes"))).alias("quote_count"),
             F.max(F.when(own_month, F.col("symbols"))).alias("month_symbols"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("trailing_symbols"),
+            estimate(F.hll_union_agg("sketch")).alias("trailing_symbols"),
         )
         .where(F.col("quote_count").isNotNull())
     )

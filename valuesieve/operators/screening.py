@@ -20,7 +20,8 @@ from valuesieve.functions.criteria import (
     meets,
 )
 from valuesieve.operators.metrics import newer, newest_first, with_metrics, with_textbook_metrics
-from valuesieve.operators.skew import only_symbols, salted_join
+from valuesieve.operators.skew import salted_join
+from valuesieve.operators.symbol_filters import only_symbols
 
 SWEEP_LIMITS = {
     "pe": (5, 10, 15, 20, 25, 30, 35, 40),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuesieve.operators.fundamentals import build
-from valuesieve.operators.skew import without_symbols
+from valuesieve.operators.symbol_filters import without_symbols
 from valuesieve.sources.outputs import Outputs
 from valuesieve.sources.tables import read_documents, read_table
 
@@ -18,7 +18,8 @@ class ResumableBuild:
 
     A wave writes its rows first and then its symbols' entries in the ledger, both marked with the
     same attempt. Rows count only if the ledger names their attempt, so whatever a stopped wave
-    left behind is never read, and its symbols are simply built again.
+    left behind is never read, and its symbols are simply built again. Every wave scans the inputs,
+    so more waves trade extra reading for less work lost at a stop.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str | None, waves: int = 2) -> None:

@@ -6,6 +6,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from valuesieve.sources.filesystem import SharedPath
+
+# Compressed input grows about tenfold as shuffled rows, and a task should sort those in memory.
+INPUT_BYTES_PER_SHUFFLE_TASK = 32 << 20
+MAX_SHUFFLE_TASKS = 200_000
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -26,3 +32,11 @@ def create_session(
     """Start or reuse a session. No job depends on it: any session gives the same results."""
     builder = SparkSession.builder.appName("valuesieve").config(map=SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def size_shuffles(spark: SparkSession, input_path: str) -> None:
+    """Fit the number of shuffle partitions to the size of the input, unless it has been set."""
+    setting, source = "spark.sql.shuffle.partitions", SharedPath(spark, input_path)
+    if spark.conf.get(setting, None) is None and source.exists():
+        needed = min(source.total_bytes() // INPUT_BYTES_PER_SHUFFLE_TASK, MAX_SHUFFLE_TASKS)
+        spark.conf.set(setting, max(needed, spark.sparkContext.defaultParallelism))

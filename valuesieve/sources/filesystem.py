@@ -23,6 +23,9 @@ class SharedPath:
     def is_folder(self) -> bool:
         return self._system.isDirectory(self._path)
 
+    def total_bytes(self) -> int:
+        return self._system.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 

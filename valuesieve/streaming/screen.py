@@ -9,6 +9,7 @@ from valuesieve.columns import PERIOD_KEY, YEARLY
 from valuesieve.functions.criteria import SCREEN_METRICS
 from valuesieve.operators.periods import current_periods
 from valuesieve.operators.screening import latest, screened_years
+from valuesieve.operators.symbol_filters import only_symbols
 from valuesieve.streaming.inbox import stream_table
 from valuesieve.streaming.job import StreamJob
 
@@ -29,7 +30,7 @@ class CurrentScreen(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.years.add(current_periods(batch), batch_id)
-        histories = self.years.read().join(arrived.select("symbol"), "symbol", "left_semi")
+        histories = only_symbols(self.years.read(), arrived)
         columns = ("symbol", "period_end", "row_id", *SCREEN_METRICS, "passes")
         self.verdicts.add(latest(screened_years(histories)).select(*columns), batch_id)
 
