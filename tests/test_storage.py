@@ -47,7 +47,11 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, rows):
     assert tuples(table.read()) == [("A", 1), ("B", 2)]
 
 
-def test_an_upsert_replaces_all_rows_of_its_keys_also_after_compaction(spark, tmp_path, rows):
+@pytest.mark.parametrize("broadcast_keys", [0, 100])
+def test_an_upsert_replaces_all_rows_of_its_keys_also_after_compaction(
+    spark, tmp_path, rows, monkeypatch, broadcast_keys
+):
+    monkeypatch.setattr("valuesieve.sources.table_folder.MAX_BROADCAST_KEYS", broadcast_keys)
     table = TableFolder(spark, str(tmp_path), key=["symbol"])
     table.replace(rows(("A", 1), ("A", 2), ("B", 3), ("C", 4)))
     table.add(rows(("A", 9), ("B", 9)))

@@ -1,4 +1,4 @@
-"""The value screen judged without hindsight."""
+"""The value screen tested without hindsight."""
 
 from __future__ import annotations
 
@@ -8,10 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from valuesieve.columns import PERIOD_KEY
 from valuesieve.functions.conversion import utc_day
 from valuesieve.functions.fiscal import month_index
 from valuesieve.operators.daily import screen_days
-from valuesieve.operators.periods import current_periods
+from valuesieve.operators.periods import current_periods, latest_appends
 from valuesieve.operators.prices import traded_quotes
 from valuesieve.operators.screening import latest, screened_years
 
@@ -22,11 +23,15 @@ def passing_as_known(stored: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
     Later restatements and late periods are invisible, as they were to a user on that day. Each
     pair of a symbol and a date is screened as if it were a company of its own.
     """
-    dates_since = F.filter(F.lit(list(dates)), lambda date: date >= utc_day(F.col("loaded_at")))
-    views = stored.withColumn("as_of_date", F.explode(dates_since)).withColumn(
-        "symbol", F.struct("as_of_date", "symbol")
+    dates_since = F.filter(F.lit(sorted(dates)), lambda date: date >= utc_day(F.col("loaded_at")))
+    # Of a period's appends between two dates only the last is ever seen, so no more are multiplied.
+    seen = latest_appends(stored.withColumn("since", F.size(dates_since)), (*PERIOD_KEY, "since"))
+    views = (
+        seen.withColumn("as_of_date", F.explode(dates_since))
+        .withColumn("symbol", F.struct("as_of_date", "symbol"))
+        .drop("as_of_date", "since")
     )
-    passing = latest(screened_years(current_periods(views.drop("as_of_date")))).where("passes")
+    passing = latest(screened_years(current_periods(views))).where("passes")
     return passing.select("symbol.*", *passing.drop("symbol").columns)
 
 

@@ -26,6 +26,7 @@ class Build:
 
     @property
     def rejects(self) -> DataFrame:
+        """The skipped symbols with their reasons."""
         return self.outcomes.where(F.col("reason").isNotNull())
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -12,14 +13,19 @@ from valuesieve.columns import PERIOD_KEY
 from valuesieve.workspace import task_count
 
 
-def current_periods(stored: DataFrame, *also: Column) -> DataFrame:
-    """The current row of each period, nulls included; ``also`` are aggregates over all its rows.
+def latest_appends(stored: DataFrame, key: Sequence[str], *also: Column) -> DataFrame:
+    """The row with the highest ``row_id`` per ``key``, and the aggregates ``also`` over all.
 
     One ``max_by`` per column, not a window: a period that was appended many times is combined
     before the shuffle, and the columns that a job does not use are never read.
     """
-    latest = (F.max_by(name, "row_id").alias(name) for name in stored.drop(*PERIOD_KEY).columns)
-    return stored.groupBy(*PERIOD_KEY).agg(*latest, *also)
+    latest = (F.max_by(name, "row_id").alias(name) for name in stored.drop(*key).columns)
+    return stored.groupBy(*key).agg(*latest, *also)
+
+
+def current_periods(stored: DataFrame, *also: Column) -> DataFrame:
+    """The current row of each period, nulls included; ``also`` are aggregates over all its rows."""
+    return latest_appends(stored, PERIOD_KEY, *also)
 
 
 def as_appended_rows(fundamentals: DataFrame, stored: DataFrame) -> DataFrame:

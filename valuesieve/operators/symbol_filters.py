@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from valuesieve.workspace import materialize
 
-MAX_LISTED_SYMBOLS = 500
+MAX_LISTED_SYMBOLS = 100
 MAX_BROADCAST_SYMBOLS = 200_000
 
 

@@ -59,18 +59,25 @@ def widen(fundamentals: DataFrame, columns: Sequence[ItemColumn]) -> DataFrame:
     No item is lost to the limit on columns: the rest go into ``other_items`` as JSON, which is
     null on rows that have none.
     """
+    placed: dict[str, list[str]] = {statement: [] for statement in STATEMENT_TYPES}
     cells: dict[str, Column] = {}
-    for item in columns:
-        cells.setdefault(item.column_name, F.col(item.statement_type)[item.line_item])
+    for statement, line_item, name in columns:
+        cells.setdefault(name, F.col(statement)[len(placed[statement])].alias(name))
+        placed[statement].append(line_item)
+
+    def in_column_order(statement: str) -> Column:
+        # One loop per statement; a separate map lookup per column compiles to very slow code.
+        names = F.lit(placed[statement]).cast("array<string>")
+        return F.transform(names, lambda name: F.col(statement)[name])
 
     def left_over(statement: str) -> Column:
-        placed = [item.line_item for item in columns if item.statement_type == statement]
-        rest = F.map_filter(statement, lambda name, _: ~name.isin(*REPORT_FIELDS, *placed))
+        known = (*REPORT_FIELDS, *placed[statement])
+        rest = F.map_filter(statement, lambda name, _: ~name.isin(*known))
         return F.when(F.size(rest) > 0, rest).alias(statement)
 
     others = F.nullif(F.to_json(F.struct(*map(left_over, STATEMENT_TYPES))), F.lit("{}"))
-    return fundamentals.select(
-        *FUNDAMENTALS_COLUMNS,
-        *(cell.alias(name) for name, cell in cells.items()),
-        others.alias(OTHER_ITEMS),
+    return (
+        fundamentals.withColumn(OTHER_ITEMS, others)
+        .withColumns({statement: in_column_order(statement) for statement in STATEMENT_TYPES})
+        .select(*FUNDAMENTALS_COLUMNS, *cells.values(), OTHER_ITEMS)
     )

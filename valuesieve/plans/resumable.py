@@ -44,7 +44,7 @@ class ResumableBuild:
             self.ledger.add(built.outcomes.select("*", attempt, F.lit(run_no).alias("run_no")))
 
     def fundamentals(self) -> DataFrame:
-        """The rows of all finished symbols."""
+        """The rows of all finished symbols. There is one attempt per wave to broadcast."""
         attempts = self.ledger.read().select("attempt").distinct()
         return self.rows.read().join(F.broadcast(attempts), "attempt", "left_semi").drop("attempt")
 

@@ -22,7 +22,13 @@ from valuesieve.operators.symbol_filters import without_symbols
 from valuesieve.sources.outputs import Outputs
 from valuesieve.sources.price_text import price_rejects, price_rows, split_price_text
 from valuesieve.sources.table_folder import TableFolder
-from valuesieve.sources.tables import PRICE_SUFFIX, read_documents, read_table, symbol_files
+from valuesieve.sources.tables import (
+    PRICE_SUFFIX,
+    read_documents,
+    read_table,
+    symbol_files,
+    use_all_cores,
+)
 from valuesieve.workspace import materialize
 
 
@@ -72,7 +78,7 @@ def refresh_periods(spark: SparkSession, data_dir: str, outputs: Outputs) -> Ref
     target = outputs.seeded("refreshed_periods", stored.select(*columns), key=PERIOD_KEY)
     before = target.read()
 
-    responses = read_table(spark, data_dir, "document_responses")
+    responses = use_all_cores(read_table(spark, data_dir, "document_responses"))
     checked = materialize(downloads.check_document_responses(responses))
     outputs.publish("document_response_rejects", downloads.unusable_calls(checked))
     periods = materialize(period_rows(downloads.latest_usable(checked)))
@@ -139,7 +145,7 @@ def merge_price_updates(
     offered = responses.unionByName(files, allowMissingColumns=True)
     outputs.publish("price_update_rejects", price_rejects(offered).distinct())
 
-    known = target.read().select(*DAY_KEY, F.struct("price").alias("old"))
+    known = target.read().select(*DAY_KEY, F.struct("price").alias("old")).hint("merge")
     origin = F.when(F.col("fetch_id").isNull(), "file").otherwise("response")
     outcome = (
         F.when(F.col("old").isNull(), "inserted")

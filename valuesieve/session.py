@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The default batch of 4096 rows would hold up to 800 MB of document bodies per task.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Recording the Python call site of every Column operation slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One build generates more classes than the default cache of 100 holds.

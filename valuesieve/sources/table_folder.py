@@ -36,6 +36,7 @@ CSV_OPTIONS = {
 # With a null marker that no text contains, only a bare empty cell is null, and "" stays empty text.
 CSV_READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\ufffe", "enforceSchema": "false"}
 
+MAX_BROADCAST_KEYS = 500_000
 WRITE_COLUMN = "write"
 _WRITE_NAME = re.compile(rf"{WRITE_COLUMN}=(?P<number>\d+)-(?P<kind>full|added)(-(?P<batch>\d+))?")
 _LAYOUT = ("key", "newest_by", "partition_by", "file_format")
@@ -82,7 +83,10 @@ class TableFolder:
         if self.newest_by:
             return self._newest_per_key([first, *later])
         base = self._load([first]).drop(WRITE_COLUMN)
-        unchanged = base.join(self._load(later), list(self.key), "left_anti")
+        changed = self._load(later).select(*self.key)
+        # Keys compress too well for Spark to tell from file sizes whether they fit a broadcast.
+        strategy = "broadcast" if changed.count() <= MAX_BROADCAST_KEYS else "merge"
+        unchanged = base.join(changed.hint(strategy), list(self.key), "left_anti")
         return unchanged.select(*base.columns).unionByName(self._newest_per_key(later))
 
     def compact(self) -> None:

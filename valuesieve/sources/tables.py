@@ -53,12 +53,12 @@ def symbol_files(files: DataFrame, suffix: str, keep: str = "body") -> DataFrame
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal out a scan that has fewer splits than the cluster has cores; leave others alone.
+    """Deal out a scan that has far fewer splits than there are cores; leave others alone.
 
     Text compresses so well that a single split can hide seconds of parsing.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores) if 4 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
