@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of, specified, tuples
 from tests.markets import quote, stored
-from valuesieve.operators import saved_screens, skew, symbol_filters
-from valuesieve.operators.components import connected_components
-from valuesieve.operators.neighbours import nearest_neighbours
-from valuesieve.operators.periods import version_history
+from valuesieve.distributed import skew, symbol_filters
+from valuesieve.distributed.components import connected_components
+from valuesieve.distributed.neighbours import nearest_neighbours
+from valuesieve.distributed.ranking import medians, with_rank
+from valuesieve.operators import saved_screens
+from valuesieve.operators.history import version_history
 from valuesieve.operators.prices import price_conflicts
-from valuesieve.operators.ranking import medians, with_rank
 from valuesieve.plans.screens import screen_selected
 from valuesieve.sources.tables import read_table
 from valuesieve.workspace import small_table
@@ -94,17 +95,17 @@ def test_price_conflicts_on_days_that_are_split_over_tasks(spark, market):
     assert_same_rows(rows_of(conflicts), specified(data, "audit_price_conflicts"))
 
 
-@pytest.mark.parametrize("slices", [1, 7, 200])
-def test_version_history_of_a_period_that_fills_many_slices(spark, market, slices):
-    rng = random.Random(slices)
+@pytest.mark.parametrize("rows_per_task", [1, 7, 200, 100_000])
+def test_version_history_of_a_period_that_fills_many_slices(spark, market, rows_per_task):
+    rng = random.Random(rows_per_task)
     runs = ([rng.choice([1.0, 2.0, None])] * rng.choice([1, 1, 1, 2, 90]) for _ in range(60))
     rows = [
         stored(at * at, rng.choice("AAAAB"), "2020-12-31", eps=eps)
         for at, eps in enumerate(itertools.chain(*runs))
     ]
-    data = market(stored_periods=rows)
+    data = market(stored_periods=[*rows, stored(-1, "QUIET", "2020-12-31")])
     expected = specified(data, "store_version_history")
-    history = version_history(read_table(spark, data, "stored_periods"), slices)
+    history = version_history(read_table(spark, data, "stored_periods"), rows_per_task)
     assert_same_rows(rows_of(history.select(*expected[0])), expected)
 
 

@@ -21,9 +21,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from valuesieve.operators import cells as geometry
-from valuesieve.operators.cells import DISTANCE_DECIMALS, TIE_MARGIN, Cells, nearest
-from valuesieve.operators.skew import salted_join
+from valuesieve.distributed import cells as geometry
+from valuesieve.distributed.cells import DISTANCE_DECIMALS, TIE_MARGIN, Cells, nearest
+from valuesieve.distributed.skew import salted_join
 from valuesieve.workspace import materialize
 
 POINTS_PER_CELL = 1024

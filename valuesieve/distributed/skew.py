@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from valuesieve.workspace import small_table
 
-ROWS_PER_TASK = 200_000
+ROWS_PER_TASK = 50_000
 MAX_HOT_KEYS = 10_000
-_SAMPLED_ROWS_PER_TASK = 200
+_SAMPLED_ROWS_PER_TASK = 100
 
 
 def hot_keys(

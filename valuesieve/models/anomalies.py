@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from valuesieve.columns import PERIOD_KEY
+from valuesieve.distributed.ranking import with_rank
 from valuesieve.functions.conversion import finite
 from valuesieve.functions.ratios import EQUITY, SHARES
 from valuesieve.operators.metrics import newer, older
-from valuesieve.operators.ranking import with_rank
 
 # Screen inputs that are levels, and so change little from one period to the next.
 _STEADY_INPUTS = (

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from valuesieve.columns import QUARTERLY
+from valuesieve.distributed.ranking import order_statistics, tally
 from valuesieve.functions.conversion import finite
-from valuesieve.operators.ranking import order_statistics, tally
 
 HISTORY_QUARTERS = 8
 FEATURES = (

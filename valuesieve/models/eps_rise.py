@@ -87,6 +87,7 @@ class RiseModel:
 
     @classmethod
     def from_frame(cls, saved: DataFrame) -> RiseModel:
+        """The model that ``to_frame`` saved."""
         return cls(**saved.first().asDict())
 
     def to_frame(self, spark: SparkSession) -> DataFrame:

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from valuesieve.columns import YEARLY
+from valuesieve.distributed.ranking import medians
+from valuesieve.distributed.time_joins import asof_join
 from valuesieve.functions import ratios
 from valuesieve.functions.criteria import VALUE_SCREEN, meets
 from valuesieve.operators.prices import MAX_PRICE_AGE_DAYS, traded_days, with_filing_prices
-from valuesieve.operators.ranking import medians
-from valuesieve.operators.time_joins import asof_join
 from valuesieve.workspace import materialize
 
 PRICE_METRICS = ("market_cap", "pe", "pb", "dividend_yield")

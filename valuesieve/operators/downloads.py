@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from valuesieve.operators.skew import salted_join
+from valuesieve.distributed.skew import salted_join
 from valuesieve.operators.statements import parse_periods
 from valuesieve.sources.documents import OK
 from valuesieve.sources.price_text import split_price_text

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from valuesieve.columns import AMOUNTS, PERIOD_KEY, QUARTERLY
+from valuesieve.distributed.ranking import with_rank
 from valuesieve.functions.conversion import utc_day
 from valuesieve.operators.daily import filed
-from valuesieve.operators.ranking import with_rank
 
 
 def refresh_plan(periods: DataFrame, fetches: DataFrame, today: dt.date, budget: int) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from valuesieve.columns import FREQUENCIES, FUNDAMENTALS_COLUMNS, STATEMENT_TYPES
+from valuesieve.distributed.symbol_filters import prune_to_symbols
 from valuesieve.operators.metrics import with_metrics
 from valuesieve.operators.prices import with_period_price
 from valuesieve.operators.statements import parse_periods, period_rows
-from valuesieve.operators.symbol_filters import prune_to_symbols
 from valuesieve.sources.documents import MALFORMED_JSON, MISSING_DOCUMENT, OK
 from valuesieve.workspace import materialize
 

@@ -7,8 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from valuesieve.distributed.ranking import medians, with_rank
 from valuesieve.functions.criteria import SCREEN_METRICS
-from valuesieve.operators.ranking import medians, with_rank
 from valuesieve.operators.screening import latest, one_per_year
 from valuesieve.operators.universe import common_stocks
 from valuesieve.workspace import materialize

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from valuesieve.columns import DAY_KEY, PERIOD_KEY, QUARTERLY
+from valuesieve.distributed.ranking import order_statistics, tally
+from valuesieve.distributed.skew import ROWS_PER_TASK, hot_keys, with_salt
+from valuesieve.distributed.time_joins import asof_join, span_join
 from valuesieve.functions.conversion import finite, is_finite
-from valuesieve.operators.ranking import order_statistics, tally
-from valuesieve.operators.skew import ROWS_PER_TASK, hot_keys, with_salt
-from valuesieve.operators.time_joins import asof_join, span_join
 from valuesieve.workspace import materialize
 
 # How many calendar days a price may lie from the date for which it stands in.

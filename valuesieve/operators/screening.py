@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from valuesieve.columns import QUARTERLY, YEARLY
+from valuesieve.distributed.skew import salted_join
+from valuesieve.distributed.symbol_filters import only_symbols
 from valuesieve.functions.criteria import (
     COMPARISONS,
     STRICT_VALUE_SCREEN,
@@ -20,8 +22,6 @@ from valuesieve.functions.criteria import (
     meets,
 )
 from valuesieve.operators.metrics import newer, newest_first, with_metrics, with_textbook_metrics
-from valuesieve.operators.skew import salted_join
-from valuesieve.operators.symbol_filters import only_symbols
 
 SWEEP_LIMITS = {
     "pe": (5, 10, 15, 20, 25, 30, 35, 40),

@@ -7,9 +7,9 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from valuesieve.distributed.ranking import with_rank
 from valuesieve.functions.files import file_stem
 from valuesieve.operators.downloads import CALL_BUDGET, DOCUMENTS, PRICES
-from valuesieve.operators.ranking import with_rank
 
 # The one security type that is downloaded and screened.
 COMMON_STOCK = "Common Stock"

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuesieve.columns import HEADLINE_COLUMNS, YEARLY
+from valuesieve.distributed.symbol_filters import only_symbols
 from valuesieve.functions.criteria import SCREEN_METRICS, VALUE_SCREEN, meets
 from valuesieve.operators import universe, wide
 from valuesieve.operators.fundamentals import build, with_skip_reason
-from valuesieve.operators.symbol_filters import only_symbols
 from valuesieve.plans.landing import read_price_folder, restore_folder, scan_documents
 from valuesieve.plans.statements import line_item_catalog
 from valuesieve.sources.folders import read_folder

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from valuesieve.distributed.neighbours import nearest_neighbours
 from valuesieve.operators import market, prices, similarity
-from valuesieve.operators.neighbours import nearest_neighbours
 from valuesieve.operators.universe import only_common_stocks
 from valuesieve.plans._inputs import read_years
 from valuesieve.sources.outputs import Outputs

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuesieve.columns import DAY_KEY, PERIOD_KEY, STORED_FIGURES
-from valuesieve.operators.periods import current_periods, version_history
+from valuesieve.operators.history import version_history
+from valuesieve.operators.periods import current_periods
 from valuesieve.operators.prices import day_prices
 from valuesieve.operators.universe import watched_symbols
 from valuesieve.sources.outputs import Outputs

@@ -7,8 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from valuesieve.distributed.symbol_filters import without_symbols
 from valuesieve.operators.fundamentals import build
-from valuesieve.operators.symbol_filters import without_symbols
 from valuesieve.sources.outputs import Outputs
 from valuesieve.sources.tables import read_documents, read_table
 

@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuesieve.columns import DAY_KEY, PERIOD_KEY, STORED_FIGURES
+from valuesieve.distributed.symbol_filters import without_symbols
 from valuesieve.functions.ratios import EQUITY
 from valuesieve.operators import downloads, prices
 from valuesieve.operators.fundamentals import build
 from valuesieve.operators.periods import as_appended_rows, current_periods
 from valuesieve.operators.screening import movements
 from valuesieve.operators.statements import period_rows
-from valuesieve.operators.symbol_filters import without_symbols
 from valuesieve.sources.outputs import Outputs
 from valuesieve.sources.price_text import price_rejects, price_rows, split_price_text
 from valuesieve.sources.table_folder import TableFolder

@@ -18,6 +18,7 @@ class Outputs:
         self.folder = output_folder(spark, out_dir)
 
     def path(self, name: str) -> str:
+        """Where the output ``name`` lies."""
         return f"{self.folder}/{name}"
 
     def table(self, name: str, **layout: Any) -> TableFolder:

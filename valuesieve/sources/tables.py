@@ -38,7 +38,7 @@ SCHEMAS = {
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+    return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

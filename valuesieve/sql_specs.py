@@ -43,6 +43,7 @@ def _gather(text: str, found: dict[str, str]) -> None:
 
 
 def has_sql_spec(name: str) -> bool:
+    """Whether there is a statement called ``name``."""
     return name in _statements()
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuesieve.columns import PERIOD_KEY, YEARLY
+from valuesieve.distributed.symbol_filters import only_symbols
 from valuesieve.functions.criteria import SCREEN_METRICS
 from valuesieve.operators.periods import current_periods
 from valuesieve.operators.screening import latest, screened_years
-from valuesieve.operators.symbol_filters import only_symbols
 from valuesieve.streaming.inbox import stream_table
 from valuesieve.streaming.job import StreamJob
 
