@@ -21,7 +21,7 @@ def earnings_records(documents: DataFrame, frequencies: Sequence[str] = FREQUENC
     )
     record = F.col("record")
     return (
-        parse_documents(documents, record_types)
+        parse_documents(documents, record_types, frequencies)
         .select("symbol", F.inline(F.array(*sections)))
         .select("symbol", "frequency", F.explode("records").alias("record_key", "record"))
         .where(record.isNotNull())

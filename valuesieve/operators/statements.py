@@ -91,7 +91,7 @@ def _match_records(
         lambda match: match["period_end"].isNotNull(),
     )
     return (
-        parse_documents(documents, record_types)
+        parse_documents(documents, record_types, frequencies)
         .select(
             *kept,
             verdict().alias("verdict"),

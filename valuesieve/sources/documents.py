@@ -7,13 +7,14 @@ date into a field. Callers say which fields of a record they need, and the parse
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from valuesieve.columns import FREQUENCIES, QUARTERLY, STATEMENT_TYPES, YEARLY
+from valuesieve.functions.evaluation import once
 from valuesieve.functions.fiscal import month_number
 
 OK = "ok"
@@ -38,13 +39,20 @@ def record_of(fields: Iterable[str]) -> str:
     return f"STRUCT<{', '.join(f'{field}: STRING' for field in fields)}>"
 
 
-def _document_type(record_types: Mapping[str, str]) -> str:
-    def part_type(part: str, sections: Iterable[str]) -> str:
-        record = record_types.get(part, record_of(["date"]))
-        return f"{part}: STRUCT<{', '.join(f'{s}: MAP<STRING, {record}>' for s in sections)}>"
+def _section_name(part: str, frequency: str) -> str:
+    return _EARNINGS_SECTIONS[frequency] if part == EARNINGS else frequency
 
-    statements = ", ".join(part_type(statement, FREQUENCIES) for statement in STATEMENT_TYPES)
-    earnings = part_type(EARNINGS, _EARNINGS_SECTIONS.values())
+
+def _document_type(record_types: Mapping[str, str], frequencies: Sequence[str]) -> str:
+    def section_type(part: str, frequency: str) -> str:
+        wanted = frequency in frequencies and part in record_types
+        record = record_types[part] if wanted else record_of(["date"])
+        return f"{_section_name(part, frequency)}: MAP<STRING, {record}>"
+
+    def part_type(part: str) -> str:
+        return f"{part}: STRUCT<{', '.join(section_type(part, each) for each in FREQUENCIES)}>"
+
+    statements, earnings = ", ".join(map(part_type, STATEMENT_TYPES)), part_type(EARNINGS)
     general = "General: STRUCT<FiscalYearEnd: STRING>"
     return f"STRUCT<{general}, Financials: STRUCT<{statements}>, {earnings}>"
 
@@ -52,19 +60,21 @@ def _document_type(record_types: Mapping[str, str]) -> str:
 def parse_documents(
     frame: DataFrame,
     record_types: Mapping[str, str] | None = None,
+    frequencies: Sequence[str] = FREQUENCIES,
     *,
     body: str = "body",
     into: str = "document",
 ) -> DataFrame:
     """Add the parsed ``body`` as a struct that is null unless the body is one whole JSON object.
 
-    ``record_types`` gives the record type of a statement or of the earnings; by default only a
-    record's date is read. A section or record that is no object is null and spoils nothing else.
+    ``record_types`` gives the record type of a statement or of the earnings at ``frequencies``. Of
+    all other records only the date is read. A section or record that is no object is null and
+    spoils nothing else.
     """
     # Spark stops reading after the first JSON value. Making the body the first of two array
     # elements turns anything that trails it into an error or into a third element.
     wrapped = F.concat(F.lit('{"pair":['), F.col(body), F.lit(",null]}"))
-    pair_type = f"ARRAY<{_document_type(record_types or {})}>"
+    pair_type = f"ARRAY<{_document_type(record_types or {}, frequencies)}>"
     typed = F.from_json(wrapped, f"pair {pair_type}, misfit STRING", _STRICT_JSON)
     # The typed parser is fast but gives up a whole section over one odd entry, so the few bodies
     # that it flags are read again as variants, whose casts fail value by value.
@@ -75,16 +85,14 @@ def parse_documents(
     return (
         frame.withColumn("_typed", typed)
         .withColumn("_pair", F.when(fits, F.col("_typed.pair")).otherwise(lenient))
-        # Filters cannot be pushed through a generator, where each would parse the body again.
-        .select(*frame.columns, F.explode(F.array(document)).alias(into))
+        .select(*frame.columns, once(document).alias(into))
     )
 
 
 def section(part: str, frequency: str, document: str = "document") -> Column:
     """The map from keys to records of one statement, or of the earnings, at one frequency."""
-    if part == EARNINGS:
-        return F.col(f"{document}.Earnings.{_EARNINGS_SECTIONS[frequency]}")
-    return F.col(f"{document}.Financials.{part}.{frequency}")
+    parent = document if part == EARNINGS else f"{document}.Financials"
+    return F.col(f"{parent}.{part}.{_section_name(part, frequency)}")
 
 
 def year_end_name() -> Column:

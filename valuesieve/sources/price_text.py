@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from valuesieve.functions.conversion import to_day, to_number
+from valuesieve.functions.evaluation import once
 from valuesieve.sources.documents import OK
 
 # The two columns of a price history that are used.
@@ -20,8 +21,8 @@ NO_PRICE_LINES = "no_price_lines"
 _SPLIT_COLUMNS = ("lines", "date_at", "close_at", "verdict")
 
 
-def _cell(line: Column, position: str) -> Column:
-    return F.get(F.split(line, ","), F.col(position))
+def _day_in(cells: Column) -> Column:
+    return to_day(F.get(cells, F.col("date_at")))
 
 
 def split_price_text(frame: DataFrame, *, has_footer: bool) -> DataFrame:
@@ -35,11 +36,10 @@ def split_price_text(frame: DataFrame, *, has_footer: bool) -> DataFrame:
     header = F.split(F.get("all_lines", 0), ",")
     data_lines = F.greatest(F.array_size("all_lines") - (2 if has_footer else 1), F.lit(0))
     has_columns = (F.col("date_at") >= 0) & (F.col("close_at") >= 0)
-    has_day = F.exists("lines", lambda line: to_day(_cell(line, "date_at")).isNotNull())
+    has_day = F.exists("lines", lambda line: _day_in(F.split(line, ",")).isNotNull())
     verdict = F.when(has_columns, F.when(has_day, OK).otherwise(NO_PRICE_LINES))
     return (
-        # Filters cannot be pushed through a generator, where each would split the body again.
-        frame.select(*kept, F.explode(F.array(all_lines)).alias("all_lines"))
+        frame.select(*kept, once(all_lines).alias("all_lines"))
         .select(
             *kept,
             F.slice("all_lines", 2, data_lines).alias("lines"),
@@ -57,18 +57,14 @@ def has_price_columns() -> Column:
 
 def _lines(split: DataFrame) -> DataFrame:
     kept = split.drop(*_SPLIT_COLUMNS).columns
-    line = F.col("line")
+    close = to_number(F.get("cells", F.col("close_at"))).alias("adjusted_close")
     return (
         split.where(has_price_columns())
         .select(*kept, "date_at", "close_at", F.posexplode_outer("lines").alias("index", "line"))
-        .where(line.isNotNull())
-        .select(
-            *kept,
-            (F.col("index") + 1).alias("line_no"),
-            line,
-            to_day(_cell(line, "date_at")).alias("price_date"),
-            to_number(_cell(line, "close_at")).alias("adjusted_close"),
-        )
+        .where(F.col("line").isNotNull())
+        .withColumn("cells", once(F.split("line", ",")))
+        .withColumn("price_date", once(_day_in(F.col("cells"))))
+        .select(*kept, (F.col("index") + 1).alias("line_no"), "line", "price_date", close)
     )
 
 
