@@ -1,5 +1,7 @@
 """Every job with an SQL statement returns exactly that statement's rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import assert_same_rows, rows_of, specified
@@ -7,29 +9,47 @@ from valuesieve.jobs import all_jobs
 from valuesieve.sql_specs import has_sql_spec
 
 JOBS = all_jobs()
-SPECIFIED = sorted(filter(has_sql_spec, JOBS))
-
-
-def check(spark, data_dir, name):
-    expected = specified(data_dir, name)
-    assert expected, "the market gives this job nothing to return"
-    assert_same_rows(rows_of(JOBS[name](spark, data_dir)), expected)
-
-
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_on_the_sample_market(spark, sample_market, name):
-    check(spark, sample_market, name)
-
-
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_on_odd_rows_spread_over_tasks_in_another_time_zone(
-    spark, odd_market, as_on_a_cluster, configure, name
-):
-    configure({"spark.sql.session.timeZone": "America/Los_Angeles"})
-    check(spark, odd_market, name)
-
-
-@pytest.mark.parametrize("name", sorted(JOBS))
-def test_on_empty_tables(spark, empty_market, name):
-    expected = specified(empty_market, name) if has_sql_spec(name) else []
-    assert_same_rows(rows_of(JOBS[name](spark, empty_market)), expected)
+SETTINGS = {
+    "sample_market": {},
+    # Odd rows are also spread over many tasks, joined by shuffle and read in another time zone.
+    "odd_market": {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+    },
+    "empty_market": {},
+}
+CASES = [
+    (market_name, name)
+    for market_name in SETTINGS
+    for name in sorted(JOBS)
+    if has_sql_spec(name) or market_name == "empty_market"
+]
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark):
+    """Start the selected cases several at a time, since one small job leaves most cores idle."""
+
+    def run(data_dir, market_name, name):
+        session = spark.newSession()
+        for key, value in SETTINGS[market_name].items():
+            session.conf.set(key, value)
+        return rows_of(JOBS[name](session, data_dir))
+
+    selected = [
+        item.callspec.params["case"]
+        for item in request.session.items
+        if item.module is request.module
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, request.getfixturevalue(case[0]), *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_rows(request, runs, case):
+    market_name, name = case
+    expected = specified(request.getfixturevalue(market_name), name) if has_sql_spec(name) else []
+    assert expected or market_name == "empty_market", "the market gives this job nothing to return"
+    assert_same_rows(runs.pop(case).result(), expected)
