@@ -17,6 +17,7 @@ from valuesieve.distributed.ranking import medians, with_rank
 from valuesieve.operators import saved_screens
 from valuesieve.operators.history import version_history
 from valuesieve.operators.prices import price_conflicts
+from valuesieve.plans.market import market_valuation_rollup
 from valuesieve.plans.screens import screen_selected
 from valuesieve.sources.tables import read_table
 from valuesieve.workspace import small_table
@@ -53,6 +54,12 @@ def test_medians_are_exact_and_skip_nulls(spark):
     }
 
 
+def test_medians_join_their_own_source_without_adaptive_execution(spark, odd_market, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    rollup = market_valuation_rollup(spark, odd_market)
+    assert_same_rows(rows_of(rollup), specified(odd_market, "market_valuation_rollup"))
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, how):
     keys = ["HOT"] * 1500 + [None] * 200 + [f"K{at}" for at in range(300)]

@@ -36,7 +36,8 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and keep it in the shared folder, cutting its lineage."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    # Renaming gives the columns new identities, so the result can be joined with its own source.
+    return frame.toDF(*frame.columns).checkpoint()
 
 
 def task_count(spark: SparkSession) -> int:
