@@ -28,8 +28,8 @@ Targets = Mapping[str, Mapping[str | None, float]]
 MAX_CELLS = 4_000_000
 _MAX_SWEEPS = 500
 _TOLERANCE = 1e-9
-# Keeps the factors finite where the targets contradict each other.
-_MAX_LOG_FACTOR = 20.0
+# Keeps the factors of a cell finite where it is taken whole and still falls short.
+_MAX_PRODUCT = 1e6
 _REPORT = "dimension STRING, category STRING, available DOUBLE, target DOUBLE, expected DOUBLE"
 
 
@@ -77,23 +77,17 @@ def rake(
     tokens: np.ndarray, categories: Sequence[np.ndarray], goals: Sequence[np.ndarray]
 ) -> np.ndarray:
     """The share to keep of each cell's ``tokens``, so that each dimension's sums meet its goals."""
-    factors = [np.zeros(len(goal)) for goal in goals]
-    allowed = np.logical_and.reduce([goal[own] > 0 for own, goal in zip(categories, goals)])
-
-    def shares() -> np.ndarray:
-        product = sum(factor[own] for own, factor in zip(categories, factors))
-        return allowed * np.exp(np.minimum(product, 0))
-
+    products = np.logical_and.reduce([goal[own] > 0 for own, goal in zip(categories, goals)]) * 1.0
     for _ in range(_MAX_SWEEPS):
-        largest_step = 0.0
-        for own, goal, factor in zip(categories, goals, factors, strict=True):
-            reached = np.bincount(own, tokens * shares(), len(goal))
-            step = np.log(np.divide(goal, reached, out=np.ones(len(goal)), where=reached > 0))
-            np.clip(factor + step, -_MAX_LOG_FACTOR, _MAX_LOG_FACTOR, out=factor)
-            largest_step = max(largest_step, np.abs(step).max())
-        if largest_step < _TOLERANCE:
+        largest_gap = 0.0
+        for own, goal in zip(categories, goals, strict=True):
+            reached = np.bincount(own, tokens * np.minimum(products, 1), len(goal))
+            factors = np.divide(goal, reached, out=np.ones(len(goal)), where=reached > 0)
+            products = np.minimum(products * factors[own], _MAX_PRODUCT)
+            largest_gap = max(largest_gap, np.abs(factors - 1).max())
+        if largest_gap < _TOLERANCE:
             break
-    return shares()
+    return np.minimum(products, 1)
 
 
 def tempered_targets(
@@ -127,7 +121,7 @@ def fit_mixture(
 
     A category without a weight is never drawn. One with too few tokens is taken whole, as far as
     the other dimensions allow. Where the targets contradict each other, the last dimension
-    prevails. Null and negative token counts are 0, and repeated rows each count.
+    is met best. Null and negative token counts are 0, and repeated rows each count.
     """
     names = [_categories(weights) for weights in targets.values()]
     shape = [len(values) for values in names]
