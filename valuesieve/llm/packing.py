@@ -24,6 +24,7 @@ _ROW_BYTES = 64
 # The more text is encoded at once, the more of its words are repeats.
 _ENCODED_BYTES = 4 << 20
 _PIECE = "start BIGINT, length BIGINT, doc_tokens BIGINT, token_ids BINARY"
+_IDENTITY = ("doc_id", "start", "length")
 _PLACE = "sequence_id BIGINT, offset BIGINT"
 
 
@@ -120,7 +121,10 @@ def pack_pieces(
     any other. The result does not depend on how ``pieces`` is partitioned.
     """
     place = StructType.fromDDL(_PLACE)
-    pieces = pieces.drop(*place.names)
+    names = pieces.drop(*place.names).columns
+    # Grouped maps cannot take every column name, so those that only pass through are numbered.
+    plain = (name if name in _IDENTITY else f"column_{i}" for i, name in enumerate(names))
+    pieces = pieces.drop(*place.names).toDF(*plain)
 
     def pack(group: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("doc_id", "ascending"), ("start", "ascending")])
@@ -128,8 +132,9 @@ def pack_pieces(
         rows = rows.append_column("sequence_id", pa.array(bins * groups + group[0].as_py()))
         return rows.append_column("offset", pa.array(offsets))
 
-    group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start", "length"), F.lit(groups))
-    return pieces.groupBy(group).applyInArrow(pack, StructType([*pieces.schema, *place]))
+    group = F.pmod(F.xxhash64(F.lit(seed), *_IDENTITY), F.lit(groups))
+    packed = pieces.groupBy(group).applyInArrow(pack, StructType([*pieces.schema, *place]))
+    return packed.toDF(*names, *place.names)
 
 
 def padded_sequences(packed: DataFrame, *, max_tokens: int = 2048, pad_id: int = 0) -> DataFrame:
