@@ -89,7 +89,14 @@ class FactorisationMachine:
         return float(self.bias[0] + values @ self.weights.take(slots) + pairs)
 
     def fit(self, examples: list[Features], labels: np.ndarray, random: np.random.Generator) -> None:
-        """Lower the logistic loss by Adagrad on random batches."""
+        """Lower the logistic loss by Adagrad on random batches.
+
+        Features of fewer than two examples are switched off, since they could only memorise.
+        """
+        seen = np.zeros(len(self.weights), np.int32)
+        for slots, _ in examples:
+            seen[slots] += 1
+        self.factors[seen < 2] = 0
         bias, weights = Adagrad(self.bias, 0.1), Adagrad(self.weights, 0.5, damping=0.01)
         factors = Adagrad(self.factors, 0.05, damping=0.01)
         steps = max(math.ceil(_EPOCHS * len(examples) / _BATCH), _MIN_STEPS)
@@ -97,6 +104,7 @@ class FactorisationMachine:
             batch = [examples[i] for i in drawn]
             errors = sigmoid([self.logit(example) for example in batch]) - labels[drawn]
             slots, values = map(np.concatenate, zip(*batch, strict=True))
+            values *= seen[slots] > 1
             sizes = np.array([len(own) for own, _ in batch])
             scaled = values[:, None] * self.factors[slots]
             totals = np.repeat(np.add.reduceat(scaled, np.cumsum(sizes) - sizes), sizes, axis=0)
