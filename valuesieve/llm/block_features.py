@@ -93,6 +93,8 @@ def observations(page: Page) -> list[Observation]:
     home = page.elements[0]
     if headline is not None:
         home = ancestry[page.blocks[headline].element].container
+        if home.tag == "header" or "header" in home.names:
+            home = home.parent
 
     prose: Counter[Element] = Counter()
     for block in page.blocks:
@@ -119,9 +121,10 @@ def observations(page: Page) -> list[Observation]:
             f"marks {mark} {content is not None}",
             f"{mark} {side}",
             f"core {from_core} {container is core} {mark}",
-            f"home {from_home} {container is home} {side}",
-            f"place {from_core} {from_home} {kind}",
-            f"like core {container.tag == core.tag and container.names == core.names} {from_core}",
+            f"home {from_home} {container is home} {side} {home.depth > 0} {mark}",
+            f"place {from_core} {from_home} {kind} {mark}",
+            f"like core {(container.tag, container.names) == (core.tag, core.names)} {mark}",
+            f"container {container.tag} {from_core} {mark}",
             f"size {min(len(text).bit_length(), 10)}",
             f"links {-(-4 * block.link_chars // len(text))}",
             f"stop {text[-1] in '.!?'} copyright {'©' in text}",

@@ -19,9 +19,9 @@ import numpy as np
 from valuesieve.llm.training import Adagrad
 
 _NEUTRAL = (0.0, 0.0, 0.0, 0.0)
-_EPOCHS = 5
-_RATE = 0.3
-_WEIGHT_DECAY = 1e-3
+_EPOCHS, _MIN_STEPS = 6, 3000
+_RATE = 0.5
+_WEIGHT_DECAY = 1e-4
 _DROPOUT = 0.1
 _MAX_SCORE = 60.0
 
@@ -49,7 +49,7 @@ class ChainModel:
         label, labels = on > off, []
         for came_from in reversed(pointers):
             labels.append(label)
-            label = came_from[label]
+            label = came_from[1] if label else came_from[0]
         return labels[::-1]
 
 
@@ -89,7 +89,8 @@ def fit_chain_model(
     weights, transitions = np.zeros(len(slots)), np.zeros((len(steps), 4))
     weight_descent, transition_descent = Adagrad(weights, _RATE), Adagrad(transitions, _RATE / 3)
     random = np.random.default_rng(seed)
-    for i in np.concatenate([random.permutation(len(examples)) for _ in range(_EPOCHS)]):
+    epochs = max(_EPOCHS, _MIN_STEPS // max(len(examples), 1))
+    for i in np.concatenate([random.permutation(len(examples)) for _ in range(epochs)]):
         positions, own_slots, own_steps, pairs = examples[i]
         # Hiding features at random keeps the model from leaning on any one of them.
         shown = (random.random(len(own_slots)) > _DROPOUT) / (1 - _DROPOUT)
