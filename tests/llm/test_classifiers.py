@@ -41,7 +41,7 @@ def test_one_word_is_found_anywhere_in_a_long_text():
 def test_wider_filters_learn_word_order():
     texts = [with_phrase(i, ["zonk you", "you zonk", ""][i % 3], 5) for i in range(1500)]
     model = fit_network(texts, [int(i % 3 == 1) for i in range(1500)])
-    harmless, rude = model.score([with_phrase(9999, "zonk you", 5), with_phrase(9999, "you zonk", 5)])
+    harmless, rude = model.score([with_phrase(9999, said, 5) for said in ("zonk you", "you zonk")])
     assert harmless < 0.5 < rude
 
 
@@ -70,7 +70,7 @@ def test_the_sum_of_squares_equals_the_sum_over_pairs():
 def test_the_machine_learns_an_interaction_of_words_and_metadata(spark):
     kinds = [("code", "def return", 1), ("code", "once upon", 0), (None, "def return", 0)]
     kinds.append((None, "once upon", 1))
-    rows = [(i, kind, f"{words} n{i:03d}", label) for i, (kind, words, label) in enumerate(kinds * 150)]
+    rows = [(i, kind, f"{text} n{i:03d}", good) for i, (kind, text, good) in enumerate(kinds * 150)]
     docs = frame(spark, rows, "doc_id BIGINT, kind STRING, text STRING, quality INT")
     model = train_quality_model(docs.where("doc_id >= 100"), metadata=["kind"])
     scored = score_quality(docs.where("doc_id < 100"), model).collect()
@@ -104,6 +104,7 @@ def test_toxicity_on_held_out_documents(spark, large_corpus):
 
 
 def test_quality_on_held_out_documents(spark, large_corpus):
-    junk_kept, good_kept = held_out_rates(rate_quality(spark, large_corpus), large_corpus, "quality")
+    scored = rate_quality(spark, large_corpus)
+    junk_kept, good_kept = held_out_rates(scored, large_corpus, "quality")
     assert junk_kept < 0.05
     assert good_kept > 0.99

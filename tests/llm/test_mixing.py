@@ -29,7 +29,8 @@ def test_raking_meets_both_margins_and_keeps_the_odds_ratio():
 
 def test_contradictory_targets_leave_the_last_dimension_right():
     same = np.array([0, 1])
-    shares = rake(np.array([100.0, 100]), [same, same], [np.array([10.0, 40]), np.array([40.0, 10])])
+    goals = [np.array([10.0, 40]), np.array([40.0, 10])]
+    shares = rake(np.array([100.0, 100]), [same, same], goals)
     assert shares == pytest.approx([0.4, 0.1])
 
 
@@ -40,15 +41,17 @@ def test_what_a_small_category_lacks_goes_to_the_others():
 
 def test_the_drawn_tokens_have_the_target_shares(spark):
     draw = random.Random(0)
-    rows = [(i, draw.choice("aaaabc"), draw.choice("xxy"), draw.randint(1, 99)) for i in range(30_000)]
+    cells = [(draw.choice("aaaabc"), draw.choice("xxy")) for _ in range(30_000)]
+    rows = [(i, *cell, draw.randint(1, 99)) for i, cell in enumerate(cells)]
     docs = frame(spark, rows, SIZES)
     targets = {"source": {"a": 2, "b": 1, "c": 1}, "lang": {"x": 1, "y": 1}}
     mixture = fit_mixture(docs, targets, token_share=0.3)
     drawn, budget = draw_mixture(docs, mixture).collect(), 0.3 * sum(row[3] for row in rows)
     for column, weights in targets.items():
-        wanted = {value: budget * weight / sum(weights.values()) for value, weight in weights.items()}
+        wanted = {value: budget * own / sum(weights.values()) for value, own in weights.items()}
         assert token_sums(drawn, column, lambda row: row.probability) == pytest.approx(wanted)
-        assert token_sums(drawn, column, lambda row: row.selected) == pytest.approx(wanted, rel=0.06)
+        selected = token_sums(drawn, column, lambda row: row.selected)
+        assert selected == pytest.approx(wanted, rel=0.06)
     assert all(row.expected == pytest.approx(row.target) for row in mixture.report.collect())
     assert set(drawn) == set(draw_mixture(docs.repartition(5), mixture).collect())
 

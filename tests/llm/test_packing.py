@@ -79,7 +79,8 @@ def test_odd_texts_can_be_read_back_from_their_sequences(odd_docs, tokenizer):
     packed = pack_pieces(pieces, 3, max_tokens=512)
     sequences = padded_sequences(packed, max_tokens=512, pad_id=7).collect()
     ids = {row.sequence_id: unpacked(row.token_ids) for row in sequences}
-    assert all(ids[row.sequence_id][row.n_tokens :] == [7] * (512 - row.n_tokens) for row in sequences)
+    for row in sequences:
+        assert ids[row.sequence_id][row.n_tokens :] == [7] * (512 - row.n_tokens)
     restored = defaultdict(list)
     for piece in sorted(packed.collect(), key=lambda piece: piece.start):
         restored[piece.doc_id] += ids[piece.sequence_id][piece.offset :][: piece.length]

@@ -8,7 +8,8 @@ from typing import NamedTuple
 from valuesieve.llm.crf import Observation
 from valuesieve.llm.html_blocks import HEADINGS, Element, Page
 
-# Tags, and words in classes, ids and roles, with which pages mark their furniture and their content.
+# Tags, and words in classes, ids and roles, with which pages mark their furniture and their
+# content.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs byline comment comments "
@@ -31,8 +32,8 @@ _FAR = 3
 class Ancestry(NamedTuple):
     """What an element takes from itself and its ancestors.
 
-    ``furniture`` and ``content`` are the innermost elements marked as such, and ``container`` is the
-    innermost one that is not part of a text.
+    ``furniture`` and ``content`` are the innermost elements marked as such, and ``container`` is
+    the innermost one that is not part of a text.
     """
 
     tags: frozenset[str]

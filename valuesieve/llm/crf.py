@@ -84,7 +84,8 @@ def fit_chain_model(
         hits = [(at, slots[n]) for at, (own, _) in enumerate(chain) for n in own if n in slots]
         if hits:
             pairs = np.eye(4)[2 * np.array([False, *labels[:-1]]) + np.array(labels)]
-            examples.append((*np.array(sorted(hits)).T, np.array([steps[s] for _, s in chain]), pairs))
+            own_steps = np.array([steps[step] for _, step in chain])
+            examples.append((*np.array(sorted(hits)).T, own_steps, pairs))
 
     weights, transitions = np.zeros(len(slots)), np.zeros((len(steps), 4))
     weight_descent, transition_descent = Adagrad(weights, _RATE), Adagrad(transitions, _RATE / 3)

@@ -33,7 +33,7 @@ _PAIRS = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
 
 @dataclass(frozen=True)
 class Search:
-    """The ``neighbours`` found, the ``reach`` in rows along a curve, and the probes' recall at it."""
+    """The ``neighbours`` found, the ``reach`` in rows along a curve, and the probes' recall."""
 
     neighbours: DataFrame
     reach: int
@@ -158,11 +158,11 @@ def nearest_neighbours(
 ) -> Search:
     """Find each query's ``k`` nearest vectors: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    Every row is indexed. ``sample_rows`` of them scale the axes, and ``probe_queries`` set the reach
-    that gives ``recall``. A query never finds the row with its own id, and ties go to the smaller
-    id. Rows whose id is null, or whose vector is null, zero or holds a null or non-finite component,
-    take no part. A repeated id counts once, with its least vector. Shorter vectors are padded with
-    zeros, and other columns are ignored.
+    Every row is indexed. ``sample_rows`` of them scale the axes, and ``probe_queries`` set the
+    reach that gives ``recall``. A query never finds the row with its own id, and ties go to the
+    smaller id. Rows whose id is null, or whose vector is null, zero or holds a null or non-finite
+    component, take no part. A repeated id counts once, with its least vector. Shorter vectors are
+    padded with zeros, and other columns are ignored.
     """
     # Of equal vectors only the k + 1 smallest ids can be in any result; they stand for the others.
     copy_number = F.row_number().over(Window.partitionBy("vector").orderBy("id"))

@@ -30,7 +30,8 @@ _ENDS = {
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-# Python refuses to read a number of thousands of digits; HTML reads it as the replacement character.
+# Python refuses to read a number of thousands of digits; HTML reads it as the replacement
+# character.
 _HUGE_REFERENCE = re.compile(r"&#\d{1000,};?")
 
 
@@ -146,7 +147,8 @@ class _BlockReader(HTMLParser):
     def _end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self.page.blocks.append(Block(text, min(self._link_chars, len(text)), self._element))
+                link_chars = min(self._link_chars, len(text))
+                self.page.blocks.append(Block(text, link_chars, self._element))
             self._pieces, self._link_chars = [], 0
 
 

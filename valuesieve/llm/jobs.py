@@ -55,7 +55,8 @@ def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(1, 3)
     identified = identify_languages(docs, train_language_model(docs.where(~held_out)))
     score = F.col("lang_score").alias("score")
-    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", score, "lang_family")
+    columns = ("doc_id", held_out.alias("held_out"), "lang_pred", score, "lang_family")
+    return identified.select(*columns)
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:

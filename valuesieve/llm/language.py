@@ -7,7 +7,6 @@ tells them apart. The machines are trained side by side, each in a Spark task of
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
@@ -94,7 +93,7 @@ class Tournament:
         self._weights = np.array([machines[pair] for pair in combinations(sides, 2)]).T.copy()
 
     def winner(self, features: Features) -> tuple[Side, float]:
-        """The side with the most wins and its margin in its closest match, which also breaks ties."""
+        """The side with the most wins, and the margin of its closest match, which breaks ties."""
         if len(self.sides) == 1:
             return self.sides[0], np.inf
         slots, values = features

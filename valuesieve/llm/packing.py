@@ -138,7 +138,7 @@ def pack_pieces(
 
 
 def padded_sequences(packed: DataFrame, *, max_tokens: int = 2048, pad_id: int = 0) -> DataFrame:
-    """A row per ``sequence_id`` with ``n_tokens``, the pieces' ``offsets`` and padded ``token_ids``."""
+    """Per ``sequence_id`` its ``n_tokens``, its pieces' ``offsets`` and padded ``token_ids``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "token_ids")))
     gathered = packed.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"), pieces.alias("pieces")

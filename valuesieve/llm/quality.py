@@ -30,7 +30,7 @@ _STATISTIC_BINS = 16
 _FIRST_STATISTIC = _WORD_SLOTS + _METADATA_SLOTS
 _FIRST_BIN = _FIRST_STATISTIC + _STATISTICS
 _SLOTS = _FIRST_BIN + _STATISTICS * (_STATISTIC_BINS + 1)
-_BYTE_CLASSES = [kind.encode() for kind in (string.ascii_uppercase, string.digits, string.punctuation)]
+_BYTE_CLASSES = tuple(map(str.encode, (string.ascii_uppercase, string.digits, string.punctuation)))
 _BATCH = 16
 _EPOCHS, _MIN_STEPS = 3, 400
 _WEIGHT_DECAY = 1e-4
@@ -88,7 +88,9 @@ class FactorisationMachine:
         pairs = ((values @ factors) ** 2 - values**2 @ factors**2).sum() / 2
         return float(self.bias[0] + values @ self.weights.take(slots) + pairs)
 
-    def fit(self, examples: list[Features], labels: np.ndarray, random: np.random.Generator) -> None:
+    def fit(
+        self, examples: list[Features], labels: np.ndarray, random: np.random.Generator
+    ) -> None:
         """Lower the logistic loss by Adagrad on random batches.
 
         Features of fewer than two examples are switched off, since they could only memorise.

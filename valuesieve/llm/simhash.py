@@ -12,7 +12,7 @@ from __future__ import annotations
 from itertools import repeat
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -40,7 +40,7 @@ def simhashes(texts: list[bytes], shingle_words: int) -> np.ndarray:
 
     owners = words.owners()[firsts]
     votes = [
-        np.bincount(owners * 256 + byte, minlength=256 * len(texts)).reshape(-1, 256) @ _BITS_OF_BYTE
+        np.bincount(owners * 256 + byte, None, 256 * len(texts)).reshape(-1, 256) @ _BITS_OF_BYTE
         for byte in hashes.view(np.uint8).reshape(-1, 8).T
     ]
     majority = 2 * np.hstack(votes) > np.bincount(owners, minlength=len(texts))[:, None]
@@ -67,7 +67,7 @@ def _visits(points: DataFrame, steps: int, segments: int) -> DataFrame:
 
 
 def hamming_links(points: DataFrame, max_distance: int, segments: int = 16) -> DataFrame:
-    """Each pair ``node`` < ``neighbour`` whose fingerprints differ in at most ``max_distance`` bits.
+    """Each pair ``node`` < ``neighbour`` with fingerprints at most ``max_distance`` bits apart.
 
     ``points`` holds ``node`` and ``fingerprint``, with every fingerprint once; the number of bit
     patterns within reach then bounds a node's links. More ``segments`` give a finer grid, with

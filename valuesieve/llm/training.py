@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from valuesieve.llm.frames import lot
-from valuesieve.workspace import materialize, small_table
+from valuesieve.workspace import materialize
 
 MAX_CLASSES = 1000
 _OVERDRAW = 1.5
@@ -34,13 +34,11 @@ def class_sizes(examples: DataFrame) -> dict:
 
 def _drawn(examples: DataFrame, sizes: dict, rows: int, by: str) -> DataFrame:
     """A little more than ``rows`` of each class, chosen in the tasks that read them."""
-    shares = small_table(
-        examples.sparkSession,
-        [(label, _OVERDRAW * rows / size) for label, size in sizes.items()],
-        f"label {examples.schema['label'].dataType.simpleString()}, share DOUBLE",
-    )
-    drawn = examples.join(F.broadcast(shares), "label").where(lot(by) < F.col("share"))
-    return drawn.select(*examples.columns).distinct()
+    if not sizes:
+        return examples.limit(0)
+    shares = [_OVERDRAW * rows / size for size in sizes.values()]
+    share = F.map_from_arrays(F.lit(list(sizes)), F.lit(shares))[F.col("label")]
+    return examples.where(lot(by) < share).distinct()
 
 
 def with_sampled_labels(
