@@ -9,9 +9,10 @@ from functools import reduce
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from valuesieve.distributed.ranking import with_rank
 from valuesieve.functions.criteria import SCREEN_METRICS
 from valuesieve.operators.metrics import newer
 
@@ -20,7 +21,6 @@ _FEATURES_PER_METRIC = 4
 _SMALL_RATIO = 0.1
 # Learned numbers are rounded so that the order in which tasks finish cannot show in predictions.
 _DECIMALS = 8
-_SCORE_STEPS = 10_000
 
 
 def labelled_years(years: DataFrame, first_predicted_year: int = FIRST_PREDICTED_YEAR) -> DataFrame:
@@ -104,22 +104,24 @@ class RiseModel:
 def prediction_quality(predicted: DataFrame) -> DataFrame:
     """One row with the area under the ROC curve and the Brier score of the rows with an outcome.
 
-    Probabilities are binned in steps of 0.0001 first, which bounds the curve at any data size.
+    The area is exact: it follows from the ranks of the rises, with ties sharing their mean rank.
     """
     rose = F.col("eps_rose")
-    steps = (
-        predicted.where(rose.isNotNull())
-        .groupBy(F.floor(F.col("probability") * _SCORE_STEPS).alias("step"))
+    known = predicted.where(rose.isNotNull())
+    known = known.select("probability", "eps_rose", F.hash("*").alias("row_hash"))
+    ties = (
+        with_rank(known, "rank", F.col("probability"), spread_by="row_hash")
+        .groupBy("rank")
         .agg(
+            F.count("*").alias("rows"),
             F.count_if(rose).cast("double").alias("rises"),
-            F.count_if(~rose).cast("double").alias("others"),
             F.sum((F.col("probability") - rose.cast("double")) ** 2).alias("squared_error"),
         )
     )
-    outranked = F.sum("others").over(Window.orderBy("step")) - F.col("others") / 2
-    rises, others = F.sum("rises"), F.sum("others")
-    return steps.withColumn("outranked", outranked).agg(
-        F.coalesce((rises + others).cast("bigint"), F.lit(0)).alias("row_count"),
-        F.try_divide(F.sum(F.col("rises") * F.col("outranked")), rises * others).alias("roc_auc"),
-        F.try_divide(F.sum("squared_error"), rises + others).alias("brier_score"),
+    rows, rises = F.sum("rows"), F.sum("rises")
+    rank_sum = F.sum(F.col("rises") * (F.col("rank") + (F.col("rows") - 1) / 2))
+    return ties.agg(
+        F.coalesce(rows, F.lit(0)).alias("row_count"),
+        F.try_divide(rank_sum - rises * (rises + 1) / 2, rises * (rows - rises)).alias("roc_auc"),
+        F.try_divide(F.sum("squared_error"), rows).alias("brier_score"),
     )
