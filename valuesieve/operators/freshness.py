@@ -10,33 +10,46 @@ from pyspark.sql import functions as F
 from valuesieve.columns import AMOUNTS, PERIOD_KEY, QUARTERLY
 from valuesieve.distributed.ranking import with_rank
 from valuesieve.functions.conversion import utc_day
-from valuesieve.operators.daily import filed
+from valuesieve.functions.fiscal import month_index
+
+# Days from the end of a quarter to its filing, if the store holds no filing date to learn from.
+DEFAULT_FILING_DELAY = 45
 
 
 def refresh_plan(periods: DataFrame, fetches: DataFrame, today: dt.date, budget: int) -> DataFrame:
-    """The symbols whose next quarter should have been filed since they were last fetched.
+    """The symbols that should have filed a quarter since they were last fetched.
 
-    A company is expected to file as long after the quarter as it usually does. ``fetches`` has a
-    ``fetched_at`` per download of a ``symbol``. The longest overdue come first, up to ``budget``.
+    That quarter is the first after the stored ones whose filing was expected after the last fetch.
+    A company is expected to take as long to file as it usually does, or else as the market does.
+    ``fetches`` has a ``fetched_at`` per download of a ``symbol``. The longest overdue come first,
+    up to ``budget``.
     """
-    next_end = F.last_day(F.add_months(F.max("period_end"), 3))
-    usual_delay = F.ceil(F.median(F.datediff("filing_date", "period_end"))).cast("int")
-    expected = (
-        filed(periods.where(F.col("frequency") == QUARTERLY))
-        .groupBy("symbol")
-        .agg(next_end.alias("period_end"), F.date_add(next_end, usual_delay).alias("expected_on"))
+    days = F.datediff("filing_date", "period_end")
+    usual = F.ceil(F.median(F.when((F.col("frequency") == QUARTERLY) & (days >= 0), days)))
+    market_delay = periods.agg(F.coalesce(usual, F.lit(DEFAULT_FILING_DELAY))).first()[0]
+    companies = periods.groupBy("symbol").agg(
+        F.max("period_end").alias("newest"),
+        F.coalesce(usual, F.lit(market_delay)).cast("int").alias("delay"),
     )
     fetched = fetches.groupBy("symbol").agg(utc_day(F.max("fetched_at")).alias("last_fetched_on"))
-    not_since = F.coalesce(F.col("last_fetched_on") < F.col("expected_on"), F.lit(True))
-    overdue = expected.where(F.col("expected_on") <= today)
-    due = overdue.join(fetched, "symbol", "left").where(not_since)
+
+    earliest_unseen = F.date_add("last_fetched_on", 1 - F.col("delay"))
+    quarters = F.ceil((month_index(earliest_unseen) - month_index(F.col("newest"))) / 3)
+    next_end = F.last_day(F.add_months("newest", 3 * F.greatest(quarters, F.lit(1)).cast("int")))
+    expected = companies.join(fetched, "symbol", "left").select(
+        "symbol",
+        next_end.alias("period_end"),
+        F.date_add(next_end, "delay").alias("expected_on"),
+        "last_fetched_on",
+    )
+    due = expected.where(F.col("expected_on") <= today)
     calls = with_rank(due, "call_no", F.struct("expected_on", "symbol"), spread_by="symbol")
     return calls.where(F.col("call_no") <= budget)
 
 
 def store_drift(periods: DataFrame, reported: DataFrame) -> DataFrame:
     """The ``reported`` periods of stored symbols that the store lacks or holds differently."""
-    figures = ("filing_date", "eps", *AMOUNTS)
+    figures = ("filing_date", "currency_symbol", "eps", *AMOUNTS)
     held = periods.select(*PERIOD_KEY, F.struct(*figures).alias("held"))
     differing = (F.when(~F.col(name).eqNullSafe(F.col(f"held.{name}")), name) for name in figures)
     is_held = F.col("held").isNotNull()

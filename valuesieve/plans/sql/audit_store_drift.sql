@@ -5,6 +5,7 @@ SELECT
     if(row_id IS NULL, NULL, concat_ws(
         ',',
         if(d.filing_date IS DISTINCT FROM s.filing_date, 'filing_date', NULL),
+        if(d.currency_symbol IS DISTINCT FROM s.currency_symbol, 'currency_symbol', NULL),
         if(d.eps IS DISTINCT FROM s.eps, 'eps', NULL),
         if(d.net_income IS DISTINCT FROM s.net_income, 'net_income', NULL),
         if(d.dividends_paid IS DISTINCT FROM s.dividends_paid, 'dividends_paid', NULL),
