@@ -71,20 +71,24 @@ def parse_documents(
     all other records only the date is read. A section or record that is no object is null and
     spoils nothing else.
     """
-    # Spark stops reading after the first JSON value. Making the body the first of two array
-    # elements turns anything that trails it into an error or into a third element.
-    wrapped = F.concat(F.lit('{"pair":['), F.col(body), F.lit(",null]}"))
-    pair_type = f"ARRAY<{_document_type(record_types or {}, frequencies)}>"
-    typed = F.from_json(wrapped, f"pair {pair_type}, misfit STRING", _STRICT_JSON)
+    # Spark stops reading after the first JSON value. As the middle of three array elements, a body
+    # with anything after its object is an error, adds an element or loses the seal behind it. The
+    # seals hold the body's hash, so it cannot bring its own.
+    digest = F.xxhash64(body).cast("string")
+    seal = F.concat(F.lit('{"General":{"FiscalYearEnd":"'), digest, F.lit('"}}'))
+    wrapped = F.concat(F.lit('{"sealed":['), seal, F.lit(","), body, F.lit(","), seal, F.lit("]}"))
+    sealed_type = f"ARRAY<{_document_type(record_types or {}, frequencies)}>"
+    typed = F.from_json(wrapped, f"sealed {sealed_type}, misfit STRING", _STRICT_JSON)
     # The typed parser is fast but gives up a whole section over one odd entry, so the few bodies
     # that it flags are read again as variants, whose casts fail value by value.
-    lenient = F.try_variant_get(F.try_parse_json(wrapped), "$.pair", pair_type)
-    pair = F.col("_pair")
-    document = F.when((F.size(pair) == 2) & F.get(pair, 1).isNull(), F.get(pair, 0))
+    lenient = F.try_variant_get(F.try_parse_json(wrapped), "$.sealed", sealed_type)
+    before, after = (F.get("_sealed", at)["General"]["FiscalYearEnd"] for at in (0, 2))
+    is_intact = (F.size("_sealed") == 3) & (before == digest) & (after == digest)
+    document = F.when(is_intact, F.get("_sealed", 1))
     fits = F.col("_typed.misfit").isNull()
     return (
         frame.withColumn("_typed", typed)
-        .withColumn("_pair", F.when(fits, F.col("_typed.pair")).otherwise(lenient))
+        .withColumn("_sealed", F.when(fits, F.col("_typed.sealed")).otherwise(lenient))
         .select(*frame.columns, once(document).alias(into))
     )
 
@@ -110,6 +114,17 @@ def record_count(parts: Iterable[str]) -> Column:
     return reduce(operator.add, (F.coalesce(size, F.lit(0)) for size in sizes)).cast("bigint")
 
 
+def reported_fields() -> Column:
+    """A map from each statement to the names of all fields in a parsed document's reports."""
+
+    def fields(statement: str, frequency: str) -> Column:
+        reports = F.array_compact(F.map_values(section(statement, frequency)))
+        return F.coalesce(F.flatten(F.transform(reports, lambda own: F.map_keys(own))), F.array())
+
+    names = (F.array_union(fields(own, QUARTERLY), fields(own, YEARLY)) for own in STATEMENT_TYPES)
+    return F.map_from_arrays(F.lit(list(STATEMENT_TYPES)), F.array(*names))
+
+
 def unreadable_reason() -> Column:
     """Why a body gave no document; null if it gave one."""
     is_empty = F.coalesce(F.col("body") == "", F.lit(True))
