@@ -194,8 +194,11 @@ def watchlist_scorecard(watchlists: DataFrame, latest_years: DataFrame) -> DataF
     entries = watchlists.select("watchlist_id", "symbol").distinct()
     scores = latest_years.select("symbol", "criteria_met", "passes")
     merit = F.when(F.col("passes").isNotNull(), F.struct(-F.col("criteria_met"), "symbol"))
+    named, blank = entries.where("symbol IS NOT NULL"), entries.where("symbol IS NULL")
     return (
-        salted_join(entries, scores, ["symbol"], spread_by="watchlist_id", how="left")
+        salted_join(named, scores, ["symbol"], spread_by="watchlist_id", how="left")
+        # Entries without a symbol match nothing and would all meet in one task of the join.
+        .unionByName(blank, allowMissingColumns=True)
         .groupBy("watchlist_id")
         .agg(
             F.count("symbol").alias("symbol_count"),
