@@ -26,6 +26,12 @@ class SharedPath:
     def total_bytes(self) -> int:
         return self._system.getContentSummary(self._path).getLength()
 
+    def modified_at(self) -> int:
+        return self._system.getFileStatus(self._path).getModificationTime()
+
+    def delete_on_exit(self) -> None:
+        self._system.deleteOnExit(self._path)
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 

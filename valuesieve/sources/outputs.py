@@ -6,6 +6,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from valuesieve.sources.filesystem import SharedPath
 from valuesieve.sources.table_folder import TableFolder
 from valuesieve.workspace import output_folder
 
@@ -35,3 +36,8 @@ class Outputs:
         if not table.exists():
             table.replace(first_rows)
         return table
+
+    def live_folders(self) -> dict[str, list[str]]:
+        """For each table, the folders that hold its current files."""
+        names = sorted(SharedPath(self.spark, self.folder).child_names())
+        return {name: folders for name in names if (folders := self.table(name).live_writes())}

@@ -2,10 +2,14 @@
 
 ::
 
-    fundamentals/write=00000000-full/...        replaced by the next full write
-    fundamentals/write=00000001-full/...
-    fundamentals/write=00000002-added-7/...     rows of micro-batch 7
-
+    fundamentals/_writes/write_block=00000/
+        write=00000000-full/...        replaced by the next full write
+        write=00000001-full/...
+        write=00000002-added-7/...     rows of micro-batch 7
+        write=00000003-added-8/...
+        write=00000004-folded-2/...    takes the place of the writes from number 2 on
+
+The underscore hides the writes from a plain read of the table's folder, which would unite them.
 A write counts once its schema file is in place. A job that dies halfway therefore leaves the table
 as it was, a job may read the table that it is updating, and an upsert costs only its changed rows.
 A table has one writer at a time.
@@ -14,9 +18,12 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import json
+import math
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import KW_ONLY, dataclass
+from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,11 +44,28 @@ CSV_OPTIONS = {
 CSV_READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\ufffe", "enforceSchema": "false"}
 
 MAX_BROADCAST_KEYS = 500_000
+MAX_UPSERTS = 16
 WRITE_COLUMN = "write"
-_WRITE_NAME = re.compile(rf"{WRITE_COLUMN}=(?P<number>\d+)-(?P<kind>full|added)(-(?P<batch>\d+))?")
+BLOCK_COLUMN = "write_block"
+# Writes are filed in blocks, so that finding the live ones does not list all that were ever made.
+_WRITES_PER_BLOCK = 1000
+_WRITE_NAME = re.compile(rf"{WRITE_COLUMN}=(\d+)-(full|added|folded)(?:-(\d+))?")
 _LAYOUT = ("key", "newest_by", "partition_by", "file_format")
 
 
+class _Write(NamedTuple):
+    """``mark`` is the micro-batch of an added write, or the first write that a folded one holds."""
+
+    folder: str
+    number: int
+    kind: str
+    mark: int | None
+
+    @property
+    def is_batch(self) -> bool:
+        return self.kind == "added" and self.mark is not None
+
+
 @dataclass(frozen=True)
 class TableFolder:
     """A Parquet or CSV table at ``path``.
@@ -94,9 +118,28 @@ class TableFolder:
         if len(self.live_writes()) > 1:
             self.replace(self.read().hint("rebalance", *self.partition_by))
 
+    def compact_if_costly(self) -> None:
+        """Compact a table whose upserts are many, or so large that each read would shuffle it."""
+        _, *later = self._required_writes()
+        if len(later) > MAX_UPSERTS or later and self._load(later).count() > MAX_BROADCAST_KEYS:
+            self.compact()
+
+    def fold_batches(self, next_batch: int) -> None:
+        """Merge the latest micro-batches of a table without a key, leaving its other rows alone.
+
+        What an attempt at ``next_batch`` has written is left out, since that batch runs again.
+        """
+        live = list(self._live())
+        batches = list(takewhile(lambda write: write.is_batch, live))
+        since = live[len(batches)].number + 1 if len(batches) < len(live) else 0
+        folders = [write.folder for write in batches if write.mark < next_batch]
+        if len(folders) > 1:
+            rows = self._load(folders).drop(WRITE_COLUMN).hint("rebalance", *self.partition_by)
+            self._write(rows, f"folded-{since}")
+
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self.live_writes())
+        return any(self._live())
 
     def schema(self) -> StructType:
         """The declared schema, with which all files are read."""
@@ -104,26 +147,39 @@ class TableFolder:
 
     def live_writes(self) -> list[str]:
         """The folders that make up the table, oldest first. No reader needs any other."""
-        live, batches = [], set()
-        for name in reversed(self._write_names()):
-            folder = f"{self.path}/{name[0]}"
-            if name["batch"] in batches or not self._schema_file(folder).exists():
+        return [write.folder for write in self._live()][::-1]
+
+    def _live(self) -> Iterator[_Write]:
+        batches, folded_since = set(), math.inf
+        for write in self._newest_first():
+            if write.number >= folded_since or write.is_batch and write.mark in batches:
                 continue
-            live.append(folder)
-            if name["kind"] == "full":
-                break
-            if name["batch"]:
-                batches.add(name["batch"])
-        return live[::-1]
+            if self._schema_file(write.folder).exists():
+                yield write
+                if write.kind == "full":
+                    return
+                if write.kind == "folded":
+                    folded_since = write.mark
+                elif write.is_batch:
+                    batches.add(write.mark)
 
     def _required_writes(self) -> list[str]:
         if writes := self.live_writes():
             return writes
         raise FileNotFoundError(f"No finished write in {self.path}")
 
-    def _write_names(self) -> list[re.Match]:
-        names = sorted(SharedPath(self.spark, self.path).child_names())
-        return list(filter(None, map(_WRITE_NAME.fullmatch, names)))
+    @property
+    def _root(self) -> str:
+        return f"{self.path}/_writes"
+
+    def _newest_first(self) -> Iterator[_Write]:
+        def children(folder: str) -> list[str]:
+            return sorted(SharedPath(self.spark, folder).child_names(), reverse=True)
+
+        for block in (f"{self._root}/{name}" for name in children(self._root)):
+            for name in filter(None, map(_WRITE_NAME.fullmatch, children(block))):
+                number, kind, mark = name.groups()
+                yield _Write(f"{block}/{name[0]}", int(number), kind, mark and int(mark))
 
     def _schema_file(self, folder: str) -> SharedPath:
         return SharedPath(self.spark, f"{folder}/_schema.json")
@@ -132,8 +188,9 @@ class TableFolder:
         return json.loads(self._schema_file(folder).read_text())
 
     def _write(self, rows: DataFrame, suffix: str) -> DataFrame:
-        number = max((int(name["number"]) + 1 for name in self._write_names()), default=0)
-        folder = f"{self.path}/{WRITE_COLUMN}={number:08d}-{suffix}"
+        number = next((write.number + 1 for write in self._newest_first()), 0)
+        block = f"{BLOCK_COLUMN}={number // _WRITES_PER_BLOCK:05d}"
+        folder = f"{self._root}/{block}/{WRITE_COLUMN}={number:08d}-{suffix}"
         options = CSV_OPTIONS if self.file_format == "csv" else {}
         writer = rows.write.format(self.file_format).options(**options)
         writer.partitionBy(*self.partition_by).save(folder)
@@ -145,9 +202,9 @@ class TableFolder:
     def _load(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(self._description(folders[-1])["schema"])
         options = CSV_READ_OPTIONS if self.file_format == "csv" else {}
-        reader = self.spark.read.format(self.file_format).options(basePath=self.path, **options)
+        reader = self.spark.read.format(self.file_format).options(basePath=self._root, **options)
         rows = reader.schema(schema.add(WRITE_COLUMN, "string")).load(list(folders))
-        return rows.select(*schema.names) if self.partition_by else rows
+        return rows.select(*schema.names) if self.partition_by else rows.drop(BLOCK_COLUMN)
 
     def _newest_per_key(self, folders: Sequence[str]) -> DataFrame:
         rows = self._load(folders)

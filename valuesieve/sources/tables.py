@@ -1,12 +1,18 @@
-"""The input tables, each a Parquet file or folder named ``<table>.parquet`` in one data folder."""
+"""The input tables, each a Parquet file or folder named ``<table>.parquet`` in one data folder.
+
+A table that a job has written into the data folder under the plain name ``<table>`` takes its
+place, so the output folder of a packing or an update is the data folder of the screens.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from valuesieve.columns import AMOUNTS
 from valuesieve.functions.files import symbol_before
+from valuesieve.sources.table_folder import TableFolder
 
 DOCUMENT_SUFFIX = ".json"
 PRICE_SUFFIX = ".csv"
@@ -43,6 +49,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema."""
+    if TableFolder(spark, f"{data_dir}/{name}").exists():
+        written = TableFolder.open(spark, f"{data_dir}/{name}").read()
+        return written.select(*StructType.fromDDL(SCHEMAS[name]).names)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from valuesieve.sources.filesystem import SharedPath
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -40,6 +42,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.toDF(*frame.columns).checkpoint()
 
 
+def stage(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet, so that each reader scans only what it needs.
+
+    The files are in a new folder of their own, which goes when the application ends.
+    """
+    spark = frame.sparkSession
+    folder = output_folder(spark, None)
+    frame.write.parquet(folder)
+    SharedPath(spark, folder).delete_on_exit()
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use where the number must be fixed before the data is seen."""
     shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
