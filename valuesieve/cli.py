@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from valuesieve.functions.criteria import Criterion
 from valuesieve.jobs import all_jobs
 from valuesieve.plans.builds import export_folders
+from valuesieve.plans.folder_runs import pack_folders, update_and_screen
 from valuesieve.plans.landing import store_ticker_list
 from valuesieve.plans.screens import screen_by
 from valuesieve.session import create_session, size_shuffles
@@ -22,11 +23,14 @@ from valuesieve.sources.database import Database
 from valuesieve.sources.outputs import Outputs
 
 _MAIN_INPUTS = ("data_dir", "document_folder", "csv_path")
+# On the command line, calendars run as far as the reports do and an update makes one pass.
+_OWN_DEFAULTS = {"last_year": None, "passes": 1}
 _CONVERTERS = {int: int, float: float, str: str, dt.date: dt.date.fromisoformat}
 
 
 def _commands() -> dict[str, Callable[..., DataFrame]]:
-    with_own_inputs = (export_folders, store_ticker_list, screen_by)
+    from_files = (export_folders, pack_folders, update_and_screen, store_ticker_list)
+    with_own_inputs = (*from_files, screen_by)
     return {job.__name__: job for job in with_own_inputs} | all_jobs()
 
 
@@ -42,12 +46,13 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
             parser.add_argument("--where", nargs=3, metavar=parts, action="append", required=True)
         elif name != "spark":
             required = parameter.default is parameter.empty
+            default = None if required else _OWN_DEFAULTS.get(name, parameter.default)
             parser.add_argument(
                 f"--{name.replace('_', '-')}",
                 type=_CONVERTERS[(typing.get_args(hints[name]) or [hints[name]])[0]],
                 required=required,
-                default=None if required else parameter.default,
-                help=None if required or parameter.default is None else "default: %(default)s",
+                default=default,
+                help=None if default is None else "default: %(default)s",
             )
     if "out_dir" not in parameters:
         parser.add_argument("--out-dir", dest="save_to", metavar="OUT_DIR", help="save the result")
@@ -66,7 +71,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that ``arguments`` name and print the first rows of its result."""
+    """Run the job that ``arguments`` name and print its first rows and where its tables lie."""
     parser = _parser()
     options = vars(parser.parse_args(arguments))
     job, show, save_to = options.pop("job"), options.pop("show"), options.pop("save_to", None)
@@ -87,3 +92,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result = Outputs(spark, save_to).publish(job.__name__, result)
     if show:
         result.show(show, truncate=False)
+    if out_dir := save_to or options.get("out_dir"):
+        for name, folders in Outputs(spark, out_dir).live_folders().items():
+            print(f"{name}: {' '.join(folders)}")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,34 +13,34 @@ MAX_LISTED_SYMBOLS = 100
 MAX_BROADCAST_SYMBOLS = 200_000
 
 
-def _filtered_at_scan(rows: DataFrame, symbols: DataFrame) -> DataFrame | None:
-    """The rows of ``symbols`` without a shuffle; None if there are too many symbols for that."""
-    symbols = symbols.select("symbol")
-    count = symbols.count()
-    if count <= MAX_LISTED_SYMBOLS:
-        # A literal list reaches the Parquet reader, which can then skip whole row groups.
-        return rows.where(F.col("symbol").isin([row.symbol for row in symbols.collect()]))
-    if count <= MAX_BROADCAST_SYMBOLS:
-        return rows.join(F.broadcast(symbols), "symbol", "left_semi")
-    return None
+class SymbolFilter:
+    """Keeps the rows of materialized, distinct ``symbols``, whose number changes only the cost."""
+
+    def __init__(self, symbols: DataFrame) -> None:
+        self._symbols = symbols.select("symbol")
+        self._count = symbols.count()
+
+    def rows(self, rows: DataFrame) -> DataFrame:
+        """The rows of the symbols; if these are few, ``rows`` are not shuffled."""
+        if self._count <= MAX_LISTED_SYMBOLS:
+            # A literal list reaches the Parquet reader, which can then skip whole row groups.
+            return rows.where(F.col("symbol").isin([row.symbol for row in self._symbols.collect()]))
+        strategy = "broadcast" if self._count <= MAX_BROADCAST_SYMBOLS else "merge"
+        return rows.join(self._symbols.hint(strategy), "symbol", "left_semi")
+
+    def aggregated(self, rows: DataFrame, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """A per-symbol ``aggregate`` of the symbols' rows, for which no raw row is shuffled."""
+        if self._count <= MAX_BROADCAST_SYMBOLS:
+            return aggregate(self.rows(rows))
+        return self.rows(aggregate(rows))
 
 
 def only_symbols(rows: DataFrame, symbols: DataFrame) -> DataFrame:
-    """The rows of the materialized ``symbols``; if these are few, ``rows`` are not shuffled."""
-    filtered = _filtered_at_scan(rows, symbols)
-    return rows.join(symbols, "symbol", "left_semi") if filtered is None else filtered
+    """The rows of the materialized, distinct ``symbols``."""
+    return SymbolFilter(symbols).rows(rows)
 
 
 def without_symbols(documents: DataFrame, done: DataFrame) -> DataFrame:
     """The documents whose symbols are not in ``done``, found from their names alone."""
     pending = documents.select("symbol").join(done.select("symbol").distinct(), "symbol", "anti")
     return only_symbols(documents, materialize(pending))
-
-
-def prune_to_symbols(rows: DataFrame, symbols: DataFrame) -> DataFrame:
-    """Drop other symbols' rows at the scan, if ``symbols`` are few enough to broadcast.
-
-    Otherwise all rows stay, so this only suits input whose other symbols a later join ignores.
-    """
-    filtered = _filtered_at_scan(rows, symbols)
-    return rows if filtered is None else filtered

@@ -13,8 +13,9 @@ from valuesieve.functions.conversion import utc_day
 from valuesieve.functions.fiscal import month_index
 from valuesieve.operators.daily import screen_days
 from valuesieve.operators.periods import current_periods, latest_appends
-from valuesieve.operators.prices import traded_quotes
+from valuesieve.operators.prices import last_day, traded_days
 from valuesieve.operators.screening import latest, screened_years
+from valuesieve.workspace import materialize
 
 
 def passing_as_known(stored: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
@@ -35,27 +36,33 @@ def passing_as_known(stored: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
     return passing.select("symbol.*", *passing.drop("symbol").columns)
 
 
-def monthly_returns(years: DataFrame, quotes: DataFrame) -> DataFrame:
+def monthly_returns(
+    years: DataFrame, quotes: DataFrame, delisting_return: float = 0.0
+) -> DataFrame:
     """Each month's mean return of the stocks that passed at the end of the month before.
 
-    The market beside them is every stock that had filed a year by then. A stock needs a price in
-    both months; quotes are reduced to one close per month before they are shuffled.
+    The holdings are fixed when they are chosen. One without a price in the month is ``halted`` if
+    it trades again, and is sold at its next month-end close; otherwise it is ``delisted`` and earns
+    ``delisting_return``. The market beside them is every stock that had filed a year by then.
     """
-    close = F.max(F.struct("price_date", F.col("adjusted_close").alias("price"))).alias("close")
     month = month_index(F.col("price_date"))
-    closes = traded_quotes(quotes).groupBy("symbol", month).agg(close).select("symbol", "close.*")
+    by_month = traded_days(quotes).groupBy("symbol", month.alias("month"))
+    closes = materialize(by_month.agg(*last_day()))
+    last_month = closes.agg(F.max("month")).first()[0]
 
     by_day = Window.partitionBy("symbol").orderBy("price_date")
-    has_next_month = F.lead(month).over(by_day) == month + 1
-    gain = F.when(has_next_month, F.lead("price").over(by_day) / F.col("price") - 1)
+    gain = F.coalesce(F.lead("price").over(by_day) / F.col("price") - 1, F.lit(delisting_return))
+    passes, months_held = F.col("passes"), F.col("months_held")
     return (
-        screen_days(years, closes)
-        .withColumn("gain", gain)
-        .where(F.col("gain").isNotNull())
+        screen_days(years, closes.drop("month"))
+        .withColumns({"gain": gain, "months_held": F.lead(month).over(by_day) - month})
+        .where(month < last_month)
         .groupBy(F.date_add(F.last_day("price_date"), 1).alias("month_start"))
         .agg(
-            F.count_if("passes").alias("holdings"),
-            F.avg(F.when(F.col("passes"), F.col("gain"))).alias("screen_return"),
+            F.count_if(passes).alias("holdings"),
+            F.count_if(passes & (months_held > 1)).alias("halted"),
+            F.count_if(passes & months_held.isNull()).alias("delisted"),
+            F.avg(F.when(passes, F.col("gain"))).alias("screen_return"),
             F.count("*").alias("market_stocks"),
             F.avg("gain").alias("market_return"),
         )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from valuesieve.distributed.skew import salted_join
 from valuesieve.operators.statements import parse_periods
 from valuesieve.sources.documents import OK
-from valuesieve.sources.price_text import split_price_text
+from valuesieve.sources.price_text import price_lines, split_price_text
 from valuesieve.workspace import materialize
 
 # Calls that the data vendor allows per day.
@@ -20,6 +20,11 @@ RECENCY = ("fetched_at", "fetch_id")
 CALL_COLUMNS = ("fetch_id", "symbol", "fetched_at", "http_status")
 
 
+def not_downloaded() -> dict[str, Column]:
+    """The ``RECENCY`` columns of a row that came from no call."""
+    return {"fetched_at": F.lit(None).cast("timestamp"), "fetch_id": F.lit(None).cast("bigint")}
+
+
 def is_successful() -> Column:
     """Whether a call returned status 200 and a body. Never null."""
     return F.coalesce((F.col("http_status") == 200) & (F.col("body") != ""), F.lit(False))
@@ -56,10 +61,18 @@ def check_document_responses(responses: DataFrame) -> DataFrame:
     return _failure_as_verdict(parse_periods(responses.withColumn("failure", failure_reason())))
 
 
-def check_price_responses(responses: DataFrame) -> DataFrame:
-    """``split_price_text`` for a log, in which a failed call's verdict is its failure."""
+def response_lines(responses: DataFrame) -> DataFrame:
+    """``price_lines`` for a log, in which a failed call is rejected for its failure."""
     flagged = responses.withColumn("failure", failure_reason())
-    return _failure_as_verdict(split_price_text(flagged, has_footer=True))
+    return price_lines(_failure_as_verdict(split_price_text(flagged, has_footer=True)))
+
+
+def not_superseded(latest: DataFrame, applied: DataFrame) -> DataFrame:
+    """Those of the symbols' ``latest`` responses that are no older than any ``applied`` before."""
+    turn = F.struct(*RECENCY)
+    held = applied.where(F.col("fetch_id").isNotNull()).groupBy("symbol").agg(F.max(turn))
+    joined = latest.join(held.toDF("symbol", "held"), "symbol", "left")
+    return joined.where(F.col("held").isNull() | (turn >= F.col("held"))).drop("held")
 
 
 def latest_usable(checked: DataFrame) -> DataFrame:

@@ -9,20 +9,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from valuesieve.columns import FREQUENCIES, FUNDAMENTALS_COLUMNS, STATEMENT_TYPES
-from valuesieve.distributed.symbol_filters import prune_to_symbols
+from valuesieve.distributed.symbol_filters import SymbolFilter
 from valuesieve.operators.metrics import with_metrics
 from valuesieve.operators.prices import with_period_price
 from valuesieve.operators.statements import parse_periods, period_rows
 from valuesieve.sources.documents import MALFORMED_JSON, MISSING_DOCUMENT, OK
-from valuesieve.workspace import materialize
+from valuesieve.sources.price_text import (
+    MISSING_COLUMNS,
+    price_lines,
+    price_rows,
+    split_price_text,
+)
+from valuesieve.workspace import materialize, stage
 
 
 @dataclass(frozen=True)
 class Build:
-    """The built rows, and one outcome per symbol: its ``reason`` for a skip, null if built."""
+    """The built rows, and one outcome per symbol: its ``reason`` for a skip, null if built.
+
+    ``parsed`` holds the documents as ``parse_periods`` left them.
+    """
 
     fundamentals: DataFrame
     outcomes: DataFrame
+    parsed: DataFrame
 
     @property
     def rejects(self) -> DataFrame:
@@ -30,9 +40,8 @@ class Build:
         return self.outcomes.where(F.col("reason").isNotNull())
 
 
-def quoted_symbols(quotes: DataFrame) -> DataFrame:
-    """The symbols that have any quote, whatever its date or price, materialized."""
-    return materialize(quotes.select("symbol").distinct())
+def _quoted_symbols(quotes: DataFrame) -> DataFrame:
+    return quotes.select("symbol").distinct()
 
 
 def with_skip_reason(verdicts: DataFrame, priced_symbols: DataFrame) -> DataFrame:
@@ -63,18 +72,32 @@ def build(
     ``quotes``. ``expected_symbols`` without a document are reported among the rejects. Set
     ``few_symbols`` if the documents are a small part of the market, to skip the rest's quotes.
     """
-    parsed = materialize(parse_periods(documents, frequencies, keep_reports=keep_reports))
-    if few_symbols:
-        quotes = prune_to_symbols(quotes, parsed)
+    parsed = stage(parse_periods(documents, frequencies, keep_reports=keep_reports))
+    only = SymbolFilter(parsed) if few_symbols else None
     if priced_symbols is None:
-        priced_symbols = quoted_symbols(quotes)
+        quoted = only.aggregated(quotes, _quoted_symbols) if only else _quoted_symbols(quotes)
+        priced_symbols = materialize(quoted)
     verdicts = parsed.select("symbol", "verdict")
     if expected_symbols is not None:
         verdicts = verdicts.join(expected_symbols.select("symbol"), "symbol", "full")
 
-    priced = with_period_price(period_rows(parsed), quotes).join(priced_symbols, "symbol")
+    priced = with_period_price(period_rows(parsed), quotes, only=only)
+    priced = priced.join(priced_symbols, "symbol")
     reports = STATEMENT_TYPES if keep_reports else ()
     return Build(
         fundamentals=with_metrics(priced).select(*FUNDAMENTALS_COLUMNS, *reports),
         outcomes=with_skip_reason(verdicts, priced_symbols),
+        parsed=parsed,
     )
+
+
+def build_from_files(documents: DataFrame, price_files: DataFrame) -> Build:
+    """``build`` with the prices of saved files. Every symbol that has either file is reported.
+
+    A price file with the right header but no usable line gives null prices, not a reject.
+    """
+    lines = stage(price_lines(split_price_text(price_files, has_footer=False)))
+    has_columns = F.bool_or(~F.col("reason").eqNullSafe(MISSING_COLUMNS)).alias("has_columns")
+    files = materialize(lines.groupBy("symbol").agg(has_columns))
+    priced = files.where("has_columns").select("symbol")
+    return build(documents, price_rows(lines), priced_symbols=priced, expected_symbols=files)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from valuesieve.columns import DAY_KEY, PERIOD_KEY, QUARTERLY
 from valuesieve.distributed.ranking import order_statistics, tally
 from valuesieve.distributed.skew import ROWS_PER_TASK, hot_keys, with_salt
+from valuesieve.distributed.symbol_filters import SymbolFilter
 from valuesieve.distributed.time_joins import asof_join, span_join
 from valuesieve.functions.conversion import finite, is_finite
 from valuesieve.workspace import materialize
@@ -44,29 +45,40 @@ def traded_days(quotes: DataFrame) -> DataFrame:
     return day_prices(traded_quotes(quotes))
 
 
+def last_day() -> tuple[Column, Column]:
+    """Aggregates for the latest ``price_date`` of some day prices and its ``price``."""
+    return F.max("price_date").alias("price_date"), F.max_by("price", "price_date").alias("price")
+
+
 def with_period_price(
-    periods: DataFrame, quotes: DataFrame, max_age_days: int = MAX_PRICE_AGE_DAYS
+    periods: DataFrame,
+    quotes: DataFrame,
+    max_age_days: int = MAX_PRICE_AGE_DAYS,
+    *,
+    only: SymbolFilter | None = None,
 ) -> DataFrame:
     """Add ``price_date`` and ``price`` of the last quoted day up to each ``period_end``.
 
     If that day has no finite close, the price is null and earlier days are not tried. ``periods``
-    is read twice, so it should be a scan or materialized.
+    is read twice, so it should be a scan or materialized. ``only`` spares other symbols' quotes.
     """
     lookback = F.sequence(F.date_sub("period_end", max_age_days), F.col("period_end"))
     # Periods end on few dates, and only a symbol's last day before each of them can be an answer.
     # That leaves a small part of the quotes to shuffle. The calendar bounds the broadcast.
     next_ends = (
-        periods.select("period_end", F.explode(lookback).alias("price_date"))
+        periods.select("period_end")
+        .distinct()
+        .select("period_end", F.explode(lookback).alias("price_date"))
         .groupBy("price_date")
         .agg(F.min("period_end").alias("next_end"))
     )
-    last_day = F.max(F.struct("price_date", finite(F.col("adjusted_close")).alias("price")))
-    days = (
-        quotes.join(F.broadcast(next_ends), "price_date")
-        .groupBy("symbol", "next_end")
-        .agg(last_day.alias("last_day"))
-        .select("symbol", "last_day.*")
-    )
+
+    def last_days(quotes: DataFrame) -> DataFrame:
+        near = quotes.join(F.broadcast(next_ends), "price_date")
+        days = day_prices(near, F.min("next_end").alias("next_end"))
+        return days.groupBy("symbol", "next_end").agg(*last_day()).drop("next_end")
+
+    days = only.aggregated(quotes, last_days) if only else last_days(quotes)
     return asof_join(
         periods, days, left_on="period_end", right_on="price_date", max_age_days=max_age_days
     )

@@ -32,6 +32,7 @@ from valuesieve.sources.documents import (
     PARTS,
     parse_documents,
     record_of,
+    reported_fields,
     section,
     verdict,
     year_end_name,
@@ -76,10 +77,11 @@ def _records_by_date(frequency: str) -> Column:
 
 
 def _match_records(
-    documents: DataFrame, frequencies: Sequence[str], record_types: dict[str, str]
+    documents: DataFrame, frequencies: Sequence[str], record_types: dict[str, str], *also: Column
 ) -> DataFrame:
-    """Replace ``body`` by ``verdict``, ``year_end_month`` and, if it is ok, ``matches``."""
-    kept = documents.drop("body").columns
+    """Replace ``body`` by ``verdict``, ``year_end_month``, ``also`` and, if ok, ``matches``."""
+    parsed = parse_documents(documents, record_types, frequencies).select("*", *also)
+    kept = parsed.drop("body", "document").columns
     records = {
         f"{part}_{frequency}": _greatest_key_first(section(part, frequency))
         for part in PARTS
@@ -91,8 +93,7 @@ def _match_records(
         lambda match: match["period_end"].isNotNull(),
     )
     return (
-        parse_documents(documents, record_types, frequencies)
-        .select(
+        parsed.select(
             *kept,
             verdict().alias("verdict"),
             month_number(year_end_name()).alias("year_end_month"),
@@ -156,13 +157,15 @@ def parse_periods(
 
     One pass thus serves both the reject list and the table. Of several records for one date in a
     section, that with the greatest key counts. With ``keep_reports`` a period also holds its three
-    reports, as maps of numbers named after their statements.
+    reports, as maps of numbers named after their statements, and a document the ``reported_fields``
+    of all its reports, joined or not.
     """
     record_types = _RECORD_TYPES | EVERY_LINE_ITEM if keep_reports else _RECORD_TYPES
     extras = STATEMENT_TYPES if keep_reports else ()
+    also = [reported_fields().alias("reported_fields")] if keep_reports else []
     complete = F.filter("matches", lambda match: _obstacle(match).isNull())
     return (
-        _match_records(documents, frequencies, record_types)
+        _match_records(documents, frequencies, record_types, *also)
         .withColumn("periods", F.transform(complete, lambda match: _typed_period(match, extras)))
         .drop("year_end_month", "matches")
     )
@@ -170,7 +173,7 @@ def parse_periods(
 
 def period_rows(parsed: DataFrame) -> DataFrame:
     """One row per period of ``parse_periods``, with the other columns of its document."""
-    kept = parsed.drop("verdict", "periods").columns
+    kept = parsed.drop("verdict", "periods", "reported_fields").columns
     # A plain inline makes Spark infer a filter on the array, which would compute it twice more.
     return parsed.select(*kept, F.inline_outer("periods")).where(F.col("period_end").isNotNull())
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -47,6 +48,16 @@ def _with_content(files: DataFrame) -> DataFrame:
     return files.where(F.col("body") != "").select("symbol")
 
 
+def missing_stocks(tickers: DataFrame, present: Mapping[str, DataFrame]) -> DataFrame:
+    """For each ``dataset``, the common stocks that are not among its ``present`` symbols."""
+    stocks = common_stocks(tickers).select("symbol")
+    needs = (
+        stocks.join(symbols, "symbol", "left_anti").select(F.lit(name).alias("dataset"), "symbol")
+        for name, symbols in present.items()
+    )
+    return reduce(DataFrame.union, needs)
+
+
 def download_plan(
     tickers: DataFrame,
     documents: DataFrame,
@@ -55,17 +66,12 @@ def download_plan(
     budget: int = CALL_BUDGET,
 ) -> DataFrame:
     """The first ``budget`` calls that common stocks still need: documents first, then by symbol."""
-    stocks = common_stocks(tickers).select("symbol")
     present = {
         DOCUMENTS: _with_content(documents),
         PRICES: _with_content(price_files).union(quotes.select("symbol")).distinct(),
     }
-    needs = (
-        stocks.join(symbols, "symbol", "left_anti").select(F.lit(name).alias("dataset"), "symbol")
-        for name, symbols in present.items()
-    )
     order = F.struct(F.col("dataset") != DOCUMENTS, "symbol")
-    calls = with_rank(reduce(DataFrame.union, needs), "call_no", order, spread_by="symbol")
+    calls = with_rank(missing_stocks(tickers, present), "call_no", order, spread_by="symbol")
     return calls.where(F.col("call_no") <= budget)
 
 

@@ -10,11 +10,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from valuesieve.columns import BALANCE_SHEET, FUNDAMENTALS_COLUMNS, REPORT_FIELDS, STATEMENT_TYPES
-from valuesieve.sources.table_folder import WRITE_COLUMN
+from valuesieve.columns import BALANCE_SHEET, FUNDAMENTALS_COLUMNS, STATEMENT_TYPES
+from valuesieve.operators.line_items import is_line_item, wide_column_name
+from valuesieve.sources.table_folder import BLOCK_COLUMN, WRITE_COLUMN
 
-MAX_ITEM_COLUMNS = 1000
-OTHER_ITEMS = "other_items"
 ITEM_COLUMN_SCHEMA = "statement_type STRING, line_item STRING, column_name STRING"
 
 
@@ -28,7 +27,7 @@ class ItemColumn(NamedTuple):
 
 def _unique_names(items: Iterable[ItemColumn]) -> list[ItemColumn]:
     """Make names plain words that differ from each other and the fixed columns, ignoring case."""
-    taken = {name.casefold() for name in (*FUNDAMENTALS_COLUMNS, OTHER_ITEMS, WRITE_COLUMN)}
+    taken = {name.casefold() for name in (*FUNDAMENTALS_COLUMNS, BLOCK_COLUMN, WRITE_COLUMN)}
     names: dict[tuple[str, str], str] = {}
     columns = []
     for item in sorted(items, key=lambda item: (item.column_name.casefold(), item)):
@@ -46,19 +45,23 @@ def _unique_names(items: Iterable[ItemColumn]) -> list[ItemColumn]:
     return columns
 
 
-def item_columns(catalog: DataFrame, limit: int = MAX_ITEM_COLUMNS) -> list[ItemColumn]:
-    """Columns for the ``limit`` most widely reported items of a line-item catalog."""
-    commonest = catalog.orderBy(F.desc("symbol_count"), "line_item", "statement_type").limit(limit)
-    rows = commonest.select(*ItemColumn._fields).collect()
-    return _unique_names(ItemColumn(*row) for row in rows)
+def item_columns(parsed: DataFrame) -> list[ItemColumn]:
+    """A column for every line item in documents that were parsed with their reports kept.
 
+    The names become a schema, so the driver has to hold them in any case.
+    """
+    items = (
+        parsed.select(F.explode("reported_fields").alias("statement_type", "names"))
+        .select("statement_type", F.explode("names").alias("line_item"))
+        .where(is_line_item())
+        .distinct()
+    )
+    named = items.select("*", wide_column_name())
+    return _unique_names(ItemColumn(*row) for row in named.collect())
 
-def widen(fundamentals: DataFrame, columns: Sequence[ItemColumn]) -> DataFrame:
-    """Spread the reports that a build kept over ``columns``.
 
-    No item is lost to the limit on columns: the rest go into ``other_items`` as JSON, which is
-    null on rows that have none.
-    """
+def widen(fundamentals: DataFrame, columns: Sequence[ItemColumn]) -> DataFrame:
+    """Spread the reports that a build kept over ``columns``."""
     placed: dict[str, list[str]] = {statement: [] for statement in STATEMENT_TYPES}
     cells: dict[str, Column] = {}
     for statement, line_item, name in columns:
@@ -70,14 +73,5 @@ def widen(fundamentals: DataFrame, columns: Sequence[ItemColumn]) -> DataFrame:
         names = F.lit(placed[statement]).cast("array<string>")
         return F.transform(names, lambda name: F.col(statement)[name])
 
-    def left_over(statement: str) -> Column:
-        known = (*REPORT_FIELDS, *placed[statement])
-        rest = F.map_filter(statement, lambda name, _: ~name.isin(*known))
-        return F.when(F.size(rest) > 0, rest).alias(statement)
-
-    others = F.nullif(F.to_json(F.struct(*map(left_over, STATEMENT_TYPES))), F.lit("{}"))
-    return (
-        fundamentals.withColumn(OTHER_ITEMS, others)
-        .withColumns({statement: in_column_order(statement) for statement in STATEMENT_TYPES})
-        .select(*FUNDAMENTALS_COLUMNS, *cells.values(), OTHER_ITEMS)
-    )
+    ordered = fundamentals.withColumns({part: in_column_order(part) for part in STATEMENT_TYPES})
+    return ordered.select(*FUNDAMENTALS_COLUMNS, *cells.values())

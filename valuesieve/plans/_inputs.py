@@ -6,14 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from valuesieve.operators.periods import current_periods
 from valuesieve.operators.screening import screened_years
+from valuesieve.sources.table_folder import TableFolder
 from valuesieve.sources.tables import read_table
 
 
-def read_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current row of every stored period."""
-    return current_periods(read_table(spark, data_dir, "stored_periods"))
+def read_periods(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The current row of every period in ``stored_periods``, or in an update job's ``store``."""
+    if store is None:
+        return current_periods(read_table(spark, data_dir, "stored_periods"))
+    table = TableFolder.open(spark, store)
+    return table.read() if table.key else current_periods(table.read())
 
 
-def read_years(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_years(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The current row of every stored year, with its metrics and screen flags."""
-    return screened_years(read_periods(spark, data_dir))
+    return screened_years(read_periods(spark, data_dir, store))

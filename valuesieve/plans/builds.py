@@ -12,14 +12,15 @@ from valuesieve.columns import HEADLINE_COLUMNS, YEARLY
 from valuesieve.distributed.symbol_filters import only_symbols
 from valuesieve.functions.criteria import SCREEN_METRICS, VALUE_SCREEN, meets
 from valuesieve.operators import universe, wide
-from valuesieve.operators.fundamentals import build, with_skip_reason
-from valuesieve.plans.landing import read_price_folder, restore_folder, scan_documents
-from valuesieve.plans.statements import line_item_catalog
-from valuesieve.sources.folders import read_folder
+from valuesieve.operators.fundamentals import build, build_from_files, with_skip_reason
+from valuesieve.operators.metrics import with_metrics
+from valuesieve.operators.prices import with_period_price
+from valuesieve.operators.statements import parse_periods, period_rows
+from valuesieve.plans.landing import restore_folder, scan_documents
+from valuesieve.sources.folders import read_symbol_files
 from valuesieve.sources.outputs import Outputs
-from valuesieve.sources.price_text import has_price_columns, price_rows
-from valuesieve.sources.tables import DOCUMENT_SUFFIX, read_documents, read_table, symbol_files
-from valuesieve.workspace import materialize, small_table
+from valuesieve.sources.tables import DOCUMENT_SUFFIX, PRICE_SUFFIX, read_documents, read_table
+from valuesieve.workspace import materialize, small_table, stage
 
 
 def _export(outputs: Outputs, name: str, fundamentals: DataFrame) -> DataFrame:
@@ -38,11 +39,12 @@ def build_fundamentals(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def screen_value(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """From raw documents and prices, write the common stocks' years that pass the value screen."""
-    quotes = read_table(spark, data_dir, "daily_prices")
-    years = build(read_documents(spark, data_dir), quotes, frequencies=[YEARLY]).fundamentals
-    passing = universe.only_common_stocks(
-        years.where(meets(VALUE_SCREEN)), read_table(spark, data_dir, "tickers")
-    )
+    stocks = materialize(universe.common_stocks(read_table(spark, data_dir, "tickers")))
+    documents = only_symbols(read_documents(spark, data_dir), stocks)
+    years = stage(period_rows(parse_periods(documents, [YEARLY])))
+    # A symbol without quotes needs no check of its own, since a null price fails the screen.
+    priced = with_period_price(years, read_table(spark, data_dir, "daily_prices"))
+    passing = with_metrics(priced).where(meets(VALUE_SCREEN))
     columns = ("symbol", "period_end", F.year("period_end").alias("fiscal_year"), *SCREEN_METRICS)
     return Outputs(spark, out_dir).publish("value_stocks", passing.select(*columns))
 
@@ -52,15 +54,14 @@ def export_folders(
 ) -> DataFrame:
     """Turn a folder of ``<symbol>.json`` and one of ``<symbol>.csv`` into one CSV export.
 
-    The export is the table ``fundamentals_csv``, and is returned as read back. A price file with
-    the right header but no usable line gives null prices, not a reject.
+    The export is the table ``fundamentals_csv``, and is returned as read back. Every other symbol
+    that has a file, even an empty one, goes to the table ``export_rejects``.
     """
     outputs = Outputs(spark, out_dir)
-    documents = symbol_files(read_folder(spark, document_folder), DOCUMENT_SUFFIX)
-    price_files = read_price_folder(spark, price_folder)
-    priced = materialize(price_files.where(has_price_columns()).select("symbol"))
-    quotes = price_rows(price_files)
-    built = build(documents, quotes, priced_symbols=priced, expected_symbols=priced)
+    built = build_from_files(
+        read_symbol_files(spark, document_folder, DOCUMENT_SUFFIX),
+        read_symbol_files(spark, price_folder, PRICE_SUFFIX),
+    )
     outputs.publish("export_rejects", built.rejects)
     return _export(outputs, "fundamentals_csv", built.fundamentals)
 
@@ -93,20 +94,17 @@ def build_watchlist_fundamentals(
 
 
 def build_wide_fundamentals(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    max_item_columns: int = wide.MAX_ITEM_COLUMNS,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Export the fundamentals as CSV with a further column for every line item in the market.
 
     The table ``wide_columns`` says which column holds which statement's item.
     """
     outputs = Outputs(spark, out_dir)
-    columns = wide.item_columns(line_item_catalog(spark, data_dir), max_item_columns)
-    outputs.publish("wide_columns", small_table(spark, columns, wide.ITEM_COLUMN_SCHEMA))
     quotes = read_table(spark, data_dir, "daily_prices")
     built = build(read_documents(spark, data_dir), quotes, keep_reports=True)
+    columns = wide.item_columns(built.parsed)
+    outputs.publish("wide_columns", small_table(spark, columns, wide.ITEM_COLUMN_SCHEMA))
     outputs.publish("build_rejects", built.rejects)
     return _export(outputs, "wide_fundamentals_csv", wide.widen(built.fundamentals, columns))
 

@@ -13,10 +13,16 @@ from valuesieve.functions.conversion import utc_day
 from valuesieve.operators import downloads, freshness, universe
 from valuesieve.plans._inputs import read_periods
 from valuesieve.sources.documents import inspect_documents
-from valuesieve.sources.folders import read_folder, unpack_files
+from valuesieve.sources.folders import read_symbol_files, unpack_files
 from valuesieve.sources.outputs import Outputs
-from valuesieve.sources.price_text import price_rejects, price_rows, split_price_text
-from valuesieve.sources.symbol_store import SymbolStore
+from valuesieve.sources.price_text import (
+    PRICE_HISTORY,
+    price_lines,
+    price_rejects,
+    price_rows,
+    split_price_text,
+)
+from valuesieve.sources.symbol_store import SymbolStore, as_csv_series, csv_series_rows
 from valuesieve.sources.tables import (
     DOCUMENT_SUFFIX,
     PRICE_SUFFIX,
@@ -25,7 +31,7 @@ from valuesieve.sources.tables import (
     symbol_files,
 )
 from valuesieve.sources.tickers import read_ticker_list
-from valuesieve.workspace import materialize
+from valuesieve.workspace import materialize, stage
 
 
 def restore_folder(spark: SparkSession, data_dir: str, table: str, outputs: Outputs) -> str:
@@ -34,6 +40,13 @@ def restore_folder(spark: SparkSession, data_dir: str, table: str, outputs: Outp
     return unpack_files(read_table(spark, data_dir, table), folder)
 
 
+def restore_ticker_list(spark: SparkSession, data_dir: str, outputs: Outputs) -> str:
+    """Write the packed ticker list as CSV among the outputs; return its path."""
+    ticker_list = outputs.table("ticker_list", file_format="csv")
+    ticker_list.replace(read_table(spark, data_dir, "tickers"))
+    return ticker_list.live_writes()[0]
+
+
 def store_ticker_list(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
     """Write the common stocks of the CSV ticker list at ``csv_path`` to the table ``universe``."""
     stocks = universe.common_stocks(read_ticker_list(spark, csv_path))
@@ -48,9 +61,7 @@ def load_ticker_universe(
     The packed ticker list is restored as CSV and then loaded like any vendor's list.
     """
     outputs = Outputs(spark, out_dir)
-    ticker_list = outputs.table("ticker_list", file_format="csv")
-    ticker_list.replace(read_table(spark, data_dir, "tickers"))
-    return store_ticker_list(spark, ticker_list.live_writes()[0], outputs.folder)
+    return store_ticker_list(spark, restore_ticker_list(spark, data_dir, outputs), outputs.folder)
 
 
 def plan_downloads(
@@ -84,7 +95,8 @@ def plan_refreshes(
 
     ``today`` defaults to the day of the newest download, so that the plan depends on no clock.
     """
-    files = read_table(spark, data_dir, "document_files")
+    # An empty file is what a failed download leaves behind.
+    files = read_table(spark, data_dir, "document_files").where(F.col("body") != "")
     landed = symbol_files(files, DOCUMENT_SUFFIX, keep="landed_at")
     answered = read_table(spark, data_dir, "document_responses").where(downloads.is_successful())
     fetches = materialize(answered.select("symbol", "fetched_at").union(landed))
@@ -110,21 +122,17 @@ def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspect_documents(read_documents(spark, data_dir))
 
 
-def read_price_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The price files of a landing folder, each split by its own header."""
-    files = symbol_files(read_folder(spark, folder), PRICE_SUFFIX)
-    return split_price_text(files, has_footer=False)
-
-
 def scan_price_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the folder of saved price histories, whose headers may differ, into rows.
 
     Unusable files and lines go to the table ``price_file_rejects``.
     """
     outputs = Outputs(spark, out_dir)
-    files = read_price_folder(spark, restore_folder(spark, data_dir, "price_files", outputs))
-    outputs.publish("price_file_rejects", price_rejects(files))
-    return price_rows(files)
+    folder = restore_folder(spark, data_dir, "price_files", outputs)
+    files = read_symbol_files(spark, folder, PRICE_SUFFIX)
+    lines = stage(price_lines(split_price_text(files, has_footer=False)))
+    outputs.publish("price_file_rejects", price_rejects(lines))
+    return price_rows(lines)
 
 
 def parse_price_responses(
@@ -135,27 +143,28 @@ def parse_price_responses(
     Failed calls, unusable bodies and undated lines go to the table ``price_response_rejects``.
     """
     calls = read_table(spark, data_dir, "price_responses").dropDuplicates(["fetch_id"])
-    checked = downloads.check_price_responses(calls)
-    Outputs(spark, out_dir).publish("price_response_rejects", price_rejects(checked))
-    return price_rows(checked).drop("http_status")
+    lines = stage(downloads.response_lines(calls))
+    Outputs(spark, out_dir).publish("price_response_rejects", price_rejects(lines))
+    return price_rows(lines).drop("http_status")
 
 
 def land_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace each landed document by its symbol's latest successful download, verbatim.
 
-    A failed call never touches the store and goes to the table ``failed_document_calls``. Returns
-    the size and SHA-256 of every stored document, and the call that it came from.
+    A failed call never touches the store and goes to the table ``failed_document_calls``, and an
+    older call never displaces a newer one, even in a later run. Returns the size and SHA-256 of
+    every stored document, and the call that it came from.
     """
     outputs = Outputs(spark, out_dir)
-    store = SymbolStore(spark, outputs.path("landed_documents"))
+    store = SymbolStore(spark, outputs.path("landed_documents"), newest_by=downloads.RECENCY)
     if not store.exists():
         landed = symbol_files(read_table(spark, data_dir, "document_files"), DOCUMENT_SUFFIX)
-        store.replace_all(landed.withColumn("fetch_id", F.lit(None).cast("bigint")))
+        store.replace_all(landed.withColumns(downloads.not_downloaded()))
 
     responses = read_table(spark, data_dir, "document_responses")
     outputs.publish("failed_document_calls", downloads.failed_calls(responses))
     newest = downloads.latest_per_symbol(responses.where(downloads.is_successful()))
-    store.replace_symbols(newest.select("symbol", "body", "fetch_id"))
+    store.replace_symbols(newest.select("symbol", "body", *downloads.RECENCY))
     return store.read().select(
         "symbol",
         "fetch_id",
@@ -167,14 +176,13 @@ def land_documents(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def land_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save each symbol's latest usable price download as its CSV history, newest day first.
 
-    Symbols without such a download keep their history. Returns all histories as read back.
+    Symbols without such a download, or with a newer one from an earlier run, keep their history.
+    Returns all histories as read back.
     """
     outputs = Outputs(spark, out_dir)
-    checked = downloads.check_price_responses(read_table(spark, data_dir, "price_responses"))
-    outputs.publish("price_response_rejects", price_rejects(checked).distinct())
-
-    path = outputs.path("landed_prices")
-    store = SymbolStore(spark, path, file_format="csv", newest_first="price_date")
-    histories = price_rows(downloads.latest_usable(checked))
-    store.replace_symbols(histories.select("symbol", "price_date", "adjusted_close"))
-    return store.read()
+    rows = parse_price_responses(spark, data_dir, outputs.folder)
+    latest = downloads.latest_per_symbol(rows.select("symbol", *downloads.RECENCY).distinct())
+    histories = rows.join(latest.select("fetch_id"), "fetch_id", "left_semi")
+    store = SymbolStore(spark, outputs.path("landed_prices"), newest_by=downloads.RECENCY)
+    store.replace_symbols(as_csv_series(histories, "price_date", beside=downloads.RECENCY))
+    return csv_series_rows(store.read(), PRICE_HISTORY)

@@ -11,7 +11,7 @@ from valuesieve.operators.periods import current_periods
 from valuesieve.operators.prices import day_prices
 from valuesieve.operators.universe import watched_symbols
 from valuesieve.sources.outputs import Outputs
-from valuesieve.sources.symbol_store import SymbolStore
+from valuesieve.sources.symbol_store import SymbolStore, as_csv_series, csv_series_rows
 from valuesieve.sources.tables import read_table
 from valuesieve.workspace import task_count
 
@@ -62,11 +62,11 @@ def publish_price_store(
 
 def read_symbol_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save every stock's periods as a CSV time series and fetch those of the watched stocks."""
-    path = Outputs(spark, out_dir).path("symbol_tables")
-    store = SymbolStore(spark, path, file_format="csv", newest_first="period_end")
-    store.replace_all(current_periods(read_table(spark, data_dir, "stored_periods")))
-    watched = watched_symbols(read_table(spark, data_dir, "watchlists"))
-    return store.fetch(watched).select(*PERIOD_KEY, *STORED_FIGURES)
+    store = SymbolStore(spark, Outputs(spark, out_dir).path("symbol_tables"))
+    periods = current_periods(read_table(spark, data_dir, "stored_periods"))
+    store.replace_all(as_csv_series(periods, "period_end"))
+    series = store.fetch(watched_symbols(read_table(spark, data_dir, "watchlists")))
+    return csv_series_rows(series, periods.schema.toDDL()).select(*PERIOD_KEY, *STORED_FIGURES)
 
 
 def store_version_history(

@@ -1,4 +1,8 @@
-"""Screens over the stored fundamentals."""
+"""Screens over the stored fundamentals.
+
+``store`` names a table that a refresh or a repricing wrote, to screen it instead of the input
+table.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +11,6 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from valuesieve.functions.criteria import (
     SCREEN_METRICS,
@@ -36,21 +39,25 @@ def _quarter_ends(first: dt.date, last: dt.date) -> list[dt.date]:
     raise ValueError(f"No calendar quarter ends from {first} through {last}.")
 
 
-def screen_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def screen_flags(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Show the nine metrics of every company year and which value criteria it meets."""
     flags = (criterion.flag for criterion in VALUE_SCREEN)
     columns = ("symbol", "period_end", *SCREEN_METRICS, *flags, "criteria_met", "passes")
-    return read_years(spark, data_dir).select(*columns)
+    return read_years(spark, data_dir, store).select(*columns)
 
 
 def screen_by(
-    spark: SparkSession, data_dir: str, criteria: Sequence[Criterion], match: str = "all"
+    spark: SparkSession,
+    data_dir: str,
+    criteria: Sequence[Criterion],
+    match: str = "all",
+    store: str | None = None,
 ) -> DataFrame:
     """Find the symbols whose latest year meets all, or any, of the caller's own criteria.
 
     A criterion may name any stored figure or derived metric. Only what it needs is computed.
     """
-    years = screening.latest(read_years(spark, data_dir))
+    years = screening.latest(read_years(spark, data_dir, store))
     metrics = dict.fromkeys(criterion.metric for criterion in criteria)
     known = [name for name, kind in years.dtypes if kind == "double"]
     if unknown := [metric for metric in metrics if metric not in known]:
@@ -58,15 +65,16 @@ def screen_by(
     return years.where(meets(criteria, match)).select("symbol", "period_end", *metrics)
 
 
-def screen_selected(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def screen_selected(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, store: str | None = None
+) -> DataFrame:
     """Run every user's saved screen against each symbol's latest year.
 
     Screens that cannot be run go to the table ``invalid_screens`` with the reason.
     """
     screens = read_table(spark, data_dir, "saved_screens")
-    invalid = saved_screens.with_fault(screens).where(F.col("reason").isNotNull())
-    Outputs(spark, out_dir).publish("invalid_screens", invalid)
-    return saved_screens.run_screens(screens, screening.latest(read_years(spark, data_dir)))
+    Outputs(spark, out_dir).publish("invalid_screens", saved_screens.invalid_screens(screens))
+    return saved_screens.run_screens(screens, screening.latest(read_years(spark, data_dir, store)))
 
 
 def screen_as_of(

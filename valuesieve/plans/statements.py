@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from valuesieve.distributed.symbol_filters import without_symbols
 from valuesieve.operators import earnings, line_items, matrix, statements
 from valuesieve.operators.matrix import LAST_FISCAL_YEAR
 from valuesieve.operators.prices import MAX_PRICE_AGE_DAYS, with_period_price
@@ -39,7 +40,7 @@ def attach_period_price(
 
 
 def fiscal_calendar(
-    spark: SparkSession, data_dir: str, last_year: int = LAST_FISCAL_YEAR
+    spark: SparkSession, data_dir: str, last_year: int | None = LAST_FISCAL_YEAR
 ) -> DataFrame:
     """Derive each company's four quarter ends and annual report date per fiscal year."""
     return matrix.fiscal_calendar(read_documents(spark, data_dir), last_year)
@@ -49,7 +50,7 @@ def build_line_item_matrix(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    last_year: int = LAST_FISCAL_YEAR,
+    last_year: int | None = LAST_FISCAL_YEAR,
 ) -> DataFrame:
     """Write all statements with a row per year and line item and a column per quarter.
 
@@ -57,8 +58,11 @@ def build_line_item_matrix(
     """
     outputs = Outputs(spark, out_dir)
     documents = read_documents(spark, data_dir)
-    outputs.publish("matrix_rejects", matrix.documents_without_calendar(documents))
-    return outputs.publish("line_item_matrix", matrix.line_item_matrix(documents, last_year))
+    cells = outputs.publish("line_item_matrix", matrix.line_item_matrix(documents, last_year))
+    # Only the few documents that gave no row are parsed again, to learn why.
+    skipped = without_symbols(documents, cells)
+    outputs.publish("matrix_rejects", matrix.documents_without_calendar(skipped))
+    return cells
 
 
 def line_item_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,15 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuesieve.columns import DAY_KEY, PERIOD_KEY, STORED_FIGURES
-from valuesieve.distributed.symbol_filters import without_symbols
+from valuesieve.distributed.symbol_filters import only_symbols, without_symbols
 from valuesieve.functions.ratios import EQUITY
-from valuesieve.operators import downloads, prices
+from valuesieve.operators import downloads, matrix, prices
 from valuesieve.operators.fundamentals import build
 from valuesieve.operators.periods import as_appended_rows, current_periods
+from valuesieve.operators.rebasing import rebase
 from valuesieve.operators.screening import movements
 from valuesieve.operators.statements import period_rows
+from valuesieve.sources.documents import OK
 from valuesieve.sources.outputs import Outputs
-from valuesieve.sources.price_text import price_rejects, price_rows, split_price_text
+from valuesieve.sources.price_text import price_lines, price_rejects, price_rows, split_price_text
 from valuesieve.sources.table_folder import TableFolder
 from valuesieve.sources.tables import (
     PRICE_SUFFIX,
@@ -29,16 +31,28 @@ from valuesieve.sources.tables import (
     symbol_files,
     use_all_cores,
 )
-from valuesieve.workspace import materialize
+from valuesieve.workspace import materialize, small_table, stage
+
+_QUARTER = ("price_year", "price_quarter")
+
+
+def period_store(spark: SparkSession, data_dir: str, outputs: Outputs) -> TableFolder:
+    """The append-only store, under the name by which screens find it in the output folder."""
+    stored = read_table(spark, data_dir, "stored_periods").withColumn("origin", F.lit("stored"))
+    return outputs.seeded("stored_periods", stored)
+
+
+def append_built(store: TableFolder, fundamentals: DataFrame) -> None:
+    """Append built rows to the store, if there are any."""
+    rows = materialize(fundamentals.withColumn("origin", F.lit("built")))
+    if not rows.isEmpty():
+        store.add(as_appended_rows(rows, store.read()))
 
 
 def append_new_symbols(store: TableFolder, documents: DataFrame, quotes: DataFrame) -> DataFrame:
     """Build the landed symbols that ``store`` lacks and append them. Returns the rejects."""
-    stored = store.read()
-    built = build(without_symbols(documents, stored), quotes, few_symbols=True)
-    rows = materialize(built.fundamentals.withColumn("origin", F.lit("built")))
-    if not rows.isEmpty():
-        store.add(as_appended_rows(rows, stored))
+    built = build(without_symbols(documents, store.read()), quotes, few_symbols=True)
+    append_built(store, built.fundamentals)
     return built.rejects
 
 
@@ -48,15 +62,18 @@ def update_store(
     """Append the landed symbols that are not stored yet, leaving all stored symbols untouched.
 
     A further pass picks up documents that landed in the meantime and otherwise appends nothing.
-    Returns each period's current figures, its ``origin`` and how many ``copies`` the store holds.
+    With ``out_dir`` as their data folder, screens read the updated store. Returns each period's
+    current figures, its ``origin`` and how many ``copies`` the store holds.
     """
     outputs = Outputs(spark, out_dir)
-    stored = read_table(spark, data_dir, "stored_periods").withColumn("origin", F.lit("stored"))
-    store = outputs.seeded("period_store", stored)
-    for _ in range(passes):
-        quotes = read_table(spark, data_dir, "daily_prices")
-        rejects = append_new_symbols(store, read_documents(spark, data_dir), quotes)
-        outputs.publish("update_rejects", rejects)
+    store, rejects = period_store(spark, data_dir, outputs), outputs.table("update_rejects")
+    quotes = read_table(spark, data_dir, "daily_prices")
+    rejects.replace(append_new_symbols(store, read_documents(spark, data_dir), quotes))
+    for _ in range(passes - 1):
+        tried = store.read().select("symbol").union(rejects.read().select("symbol"))
+        late = without_symbols(read_documents(spark, data_dir), tried)
+        if not late.select("symbol").isEmpty():
+            rejects.add(append_new_symbols(store, late, quotes))
     return current_periods(store.read(), F.count("*").alias("copies")).select(
         *PERIOD_KEY, "origin", "copies", "filing_date", "price", "eps", "net_income", EQUITY
     )
@@ -72,16 +89,18 @@ class Refresh(NamedTuple):
 
 def refresh_periods(spark: SparkSession, data_dir: str, outputs: Outputs) -> Refresh:
     """Upsert the periods of each symbol's latest usable download into ``refreshed_periods``."""
-    columns = (*PERIOD_KEY, "outcome", "fetch_id", *STORED_FIGURES, "currency_symbol")
-    untouched = {"outcome": F.lit("kept"), "fetch_id": F.lit(None).cast("bigint")}
+    columns = (*PERIOD_KEY, "outcome", *downloads.RECENCY, *STORED_FIGURES, "currency_symbol")
+    untouched = {"outcome": F.lit("kept"), **downloads.not_downloaded()}
     stored = current_periods(read_table(spark, data_dir, "stored_periods")).withColumns(untouched)
     target = outputs.seeded("refreshed_periods", stored.select(*columns), key=PERIOD_KEY)
+    target.compact_if_costly()
     before = target.read()
 
     responses = use_all_cores(read_table(spark, data_dir, "document_responses"))
     checked = materialize(downloads.check_document_responses(responses))
     outputs.publish("document_response_rejects", downloads.unusable_calls(checked))
-    periods = materialize(period_rows(downloads.latest_usable(checked)))
+    newest = downloads.not_superseded(downloads.latest_usable(checked), before)
+    periods = materialize(period_rows(newest))
     priced = prices.with_period_price(periods, read_table(spark, data_dir, "daily_prices"))
 
     known = before.select(*PERIOD_KEY, F.lit("replaced").alias("outcome"))
@@ -93,7 +112,8 @@ def upsert_refreshed_periods(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Merge new downloads into the stored periods: replace, insert, and keep all the rest."""
-    return refresh_periods(spark, data_dir, Outputs(spark, out_dir)).after.drop("currency_symbol")
+    refreshed = refresh_periods(spark, data_dir, Outputs(spark, out_dir)).after
+    return refreshed.drop("fetched_at", "currency_symbol")
 
 
 def refresh_and_rescreen(
@@ -111,6 +131,7 @@ def reprice_store(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     stored = current_periods(read_table(spark, data_dir, "stored_periods"))
     target = Outputs(spark, out_dir).seeded("repriced_periods", stored, key=PERIOD_KEY)
+    target.compact_if_costly()
     before, key = target.read(), list(PERIOD_KEY)
 
     old_prices = before.select(*key, F.col("price").alias("old_price"))
@@ -127,31 +148,107 @@ def reprice_store(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return fresh.drop("price").join(after, key).select(*key, "old_price", "price", "outcome")
 
 
+def _offered_prices(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:
+    """The rows of all price files and responses; the rest goes to ``price_update_rejects``."""
+    files = symbol_files(read_table(spark, data_dir, "price_files"), PRICE_SUFFIX)
+    saved = price_lines(split_price_text(use_all_cores(files), has_footer=False))
+    downloaded = downloads.response_lines(read_table(spark, data_dir, "price_responses"))
+    lines = stage(downloaded.unionByName(saved, allowMissingColumns=True))
+    outputs.publish("price_update_rejects", price_rejects(lines).distinct())
+    return price_rows(lines)
+
+
+def _with_quarter(days: DataFrame) -> DataFrame:
+    return days.withColumns(dict(zip(_QUARTER, (F.year("price_date"), F.quarter("price_date")))))
+
+
+def days_to_update(days: DataFrame, updates: DataFrame) -> DataFrame:
+    """The part of a price table that holds the quarters, dates and symbols of ``updates``.
+
+    Folders of other years and quarters are not opened. The calendar bounds the collected dates.
+    """
+    dates = updates.select("price_date", *_QUARTER).distinct().collect()
+    for part in _QUARTER:
+        days = days.where(F.col(part).isin({date[part] for date in dates}))
+    listed = small_table(days.sparkSession, [date[:1] for date in dates], "price_date DATE")
+    on_dates = days.join(F.broadcast(listed), "price_date", "left_semi")
+    return only_symbols(on_dates, materialize(updates.select("symbol").distinct()))
+
+
 def merge_price_updates(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Upsert saved and downloaded prices into the table of day prices; downloads win over files.
 
-    ``origin`` and ``outcome`` describe the last merge that had an update for a row.
+    Neither a file nor an older download displaces a download, even in a later run. ``origin`` and
+    ``outcome`` describe the last merge that had an update for a row.
     """
     outputs = Outputs(spark, out_dir)
-    untouched = {"origin": F.lit("stored"), "outcome": F.lit("kept")}
+    untouched = {"origin": F.lit("stored"), "outcome": F.lit("kept"), **downloads.not_downloaded()}
     days = prices.day_prices(read_table(spark, data_dir, "daily_prices")).withColumns(untouched)
-    target = outputs.seeded("day_prices", days, key=DAY_KEY)
-
-    files = symbol_files(read_table(spark, data_dir, "price_files"), PRICE_SUFFIX)
-    files = split_price_text(files, has_footer=False)
-    responses = downloads.check_price_responses(read_table(spark, data_dir, "price_responses"))
-    offered = responses.unionByName(files, allowMissingColumns=True)
-    outputs.publish("price_update_rejects", price_rejects(offered).distinct())
-
-    known = target.read().select(*DAY_KEY, F.struct("price").alias("old")).hint("merge")
+    days = _with_quarter(days).hint("rebalance", *_QUARTER)
+    target = outputs.seeded("day_prices", days, key=(*DAY_KEY, *_QUARTER), partition_by=_QUARTER)
+    target.compact_if_costly()
+
+    offered = _with_quarter(_offered_prices(spark, data_dir, outputs))
+    call = F.struct(*downloads.RECENCY)
+    old = F.struct("price", call.alias("call")).alias("old")
+    known = days_to_update(target.read(), offered).select(*DAY_KEY, old)
     origin = F.when(F.col("fetch_id").isNull(), "file").otherwise("response")
     outcome = (
         F.when(F.col("old").isNull(), "inserted")
         .when(F.col("old.price") == F.col("price"), "kept")
         .otherwise("updated")
     )
-    updates = prices.winning_updates(price_rows(offered)).join(known, list(DAY_KEY), "left")
-    target.add(updates.select(*DAY_KEY, "price", origin.alias("origin"), outcome.alias("outcome")))
-    return target.read()
+    updates = (
+        _with_quarter(prices.winning_updates(offered))
+        .join(known.hint("merge"), list(DAY_KEY), "left")
+        .where(F.col("old").isNull() | (call >= F.col("old.call")))
+        .withColumns({"origin": origin, "outcome": outcome})
+    )
+    target.add(updates.select(*days.columns).hint("rebalance", *_QUARTER))
+    return target.read().select(*DAY_KEY, "price", "origin", "outcome")
+
+
+def rebase_price_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Join saved and downloaded prices to each history, carrying their adjustments back through it.
+
+    Downloads that share no date with their history, so that a jump may remain, go to the table
+    ``unlinked_downloads``, in which a saved file has a null ``fetch_id``.
+    """
+    outputs = Outputs(spark, out_dir)
+    offered = _offered_prices(spark, data_dir, outputs)
+    rebased = rebase(read_table(spark, data_dir, "daily_prices"), offered)
+    outputs.publish("unlinked_downloads", rebased.gaps)
+    return outputs.publish("rebased_prices", rebased.prices)
+
+
+def refresh_line_item_matrix(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Replace each downloaded company's matrix rows, under a calendar that follows its reports.
+
+    An older download never displaces a newer one, even in a later run.
+    """
+    outputs = Outputs(spark, out_dir)
+    target = outputs.table("refreshed_matrix", key=("symbol",))
+    if not target.exists():
+        documents = read_documents(spark, data_dir).withColumns(downloads.not_downloaded())
+        first_cells = target.replace(matrix.line_item_matrix(documents, None))
+        skipped = without_symbols(documents, first_cells)
+        outputs.publish("matrix_rejects", matrix.documents_without_calendar(skipped))
+    target.compact_if_costly()
+
+    responses = use_all_cores(read_table(spark, data_dir, "document_responses"))
+    verdict = F.coalesce(downloads.failure_reason(), "reason", F.lit(OK))
+    checked = stage(matrix.with_calendar_fault(responses).withColumn("verdict", verdict))
+    outputs.publish("matrix_response_rejects", downloads.unusable_calls(checked))
+    newest = downloads.not_superseded(downloads.latest_usable(checked), target.read())
+    newest = use_all_cores(materialize(newest.select("symbol", "body", *downloads.RECENCY)))
+    # A row without a line item marks each download, so that one without cells displaces all rows
+    # too.
+    cells = matrix.line_item_matrix(newest, None)
+    target.add(cells.unionByName(newest.drop("body"), allowMissingColumns=True))
+    return target.read().where(F.col("line_item").isNotNull()).drop("fetched_at")

@@ -1,73 +1,111 @@
 """Landing folders, with one small file per symbol, and their packed form, a table of files.
 
-Spark neither lists names that start with ``.`` or ``_`` nor opens names with a colon, so landing
-folders percent-encode such characters: the prices of ``_A:B`` lie in ``%5FA%3AB.csv``.
+Spark's file sources skip empty files and names that start with ``.`` or ``_``, and cannot open a
+name with a colon. Here every file counts and every name is verbatim, so tasks list and read the
+folders through Arrow's file systems.
 """
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from valuesieve.functions.files import symbol_before
 from valuesieve.sources.filesystem import SharedPath
+from valuesieve.workspace import materialize, task_count
 
-_ESCAPES = {"%": "%25", ":": "%3A", "/": "%2F", r"\x00": "%00", r"\A\.": "%2E", r"\A_": "%5F"}
+_FILES_PER_BATCH = 100
 
 
-def _encoded(name: Column) -> Column:
-    for pattern, escape in _ESCAPES.items():
-        name = F.regexp_replace(name, pattern, escape)
-    return name
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name``, ``landed_at`` and ``size`` of every file, as they are now. None is opened."""
+    uri = SharedPath(spark, folder).uri()
 
+    def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = FileSystem.from_uri(uri)
+        files = [entry for entry in system.get_file_info(FileSelector(root)) if entry.is_file]
+        columns = {
+            "file_name": pa.array((file.base_name for file in files), pa.string()),
+            "landed_at": pa.array((file.mtime for file in files), pa.timestamp("us", "UTC")),
+            "size": pa.array((file.size for file in files), pa.int64()),
+        }
+        yield from pa.table(columns).to_batches(10_000)
+
+    schema = "file_name STRING, landed_at TIMESTAMP, size BIGINT"
+    return materialize(spark.range(1, numPartitions=1).mapInArrow(list_files, schema))
+
+
+def list_symbol_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+    """``list_folder`` for the files named ``<symbol><suffix>``, with their ``symbol``."""
+    symbol = symbol_before(F.col("file_name"), suffix)
+    return list_folder(spark, folder).withColumn("symbol", symbol).where(symbol.isNotNull())
 
-def _decoded(name: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
+
+def with_bodies(files: DataFrame, folder: str) -> DataFrame:
+    """Add the ``body`` of each ``file_name``, unparsed, so that no content can fail the scan."""
+    uri = SharedPath(files.sparkSession, folder).uri()
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = FileSystem.from_uri(uri)
+
+        def content(name: str) -> bytes:
+            with system.open_input_file(f"{root}/{name}") as file:
+                return file.read()
+
+        for batch in batches:
+            for first in range(0, len(batch), _FILES_PER_BATCH):
+                part = batch.slice(first, _FILES_PER_BATCH)
+                bodies = [content(name) for name in part["file_name"].to_pylist()]
+                yield part.append_column("body", pa.array(bodies, pa.binary()))
+
+    dealt = files.repartition(task_count(files.sparkSession), "file_name")
+    read = dealt.mapInArrow(read_files, f"{files.schema.toDDL()}, body BINARY")
+    return read.withColumn("body", F.col("body").cast("string"))
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name``, ``landed_at``, ``size`` and UTF-8 ``body`` of each non-empty file.
+    """``file_name``, ``landed_at``, ``size`` and UTF-8 ``body`` of every file."""
+    return with_bodies(list_folder(spark, folder), folder)
 
-    Files are read whole and parsed later, so that no file's content can fail the scan. A query that
-    does not use ``body`` opens no file.
-    """
-    return (
-        spark.read.format("binaryFile")
-        .load(folder)
-        .select(
-            _decoded(F.substring_index("path", "/", -1)).alias("file_name"),
-            F.col("modificationTime").alias("landed_at"),
-            F.col("length").alias("size"),
-            F.col("content").cast("string").alias("body"),
-        )
-    )
+
+def read_symbol_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+    """``symbol`` and ``body`` of the files named ``<symbol><suffix>``. No other file is opened."""
+    return with_bodies(list_symbol_files(spark, folder, suffix), folder).select("symbol", "body")
 
 
 def unpack_files(files: DataFrame, folder: str) -> str:
-    """Restore a table of files as a new folder and return its path. Tasks write the files."""
+    """Restore a table of files as a new folder and return its path. Tasks write the files.
+
+    ``landed_at`` becomes the modification time on a mounted file system; others set their own.
+    """
     target = SharedPath(files.sparkSession, folder)
     if target.exists():
         raise FileExistsError(f"Will not unpack into the existing folder {folder}")
-    target.make_folder()
+    # Drafts lie in a subfolder, so that a lost or speculative task leaves no half file in a
+    # listing.
+    SharedPath(files.sparkSession, f"{folder}/.drafts").make_folder()
     uri = target.uri()
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)
-        # A hidden draft keeps a lost or speculative task from leaving half a file behind.
-        draft = f"{root}/.draft-{uuid.uuid4().hex}"
+        draft = f"{root}/.drafts/{uuid.uuid4().hex}"
         for batch in batches:
-            for name, content in zip(batch["name"].to_pylist(), batch["content"], strict=True):
+            for name, content, micros in zip(*batch.columns, strict=True):
+                if "/" in name.as_py():
+                    raise ValueError(f"{name.as_py()!r} is not the name of a file")
                 with system.open_output_stream(draft, compression=None) as stream:
                     stream.write(content.as_buffer())
-                system.move(draft, f"{root}/{name}")
-            yield batch.select(["name"])
+                if system.type_name == "local":
+                    os.utime(draft, ns=(micros.as_py() * 1000,) * 2)
+                system.move(draft, f"{root}/{name.as_py()}")
+            yield batch.select(["file_name"])
 
-    contents = files.select(
-        _encoded(F.col("file_name")).alias("name"), F.col("body").cast("binary").alias("content")
-    )
-    contents.mapInArrow(write_files, "name STRING").write.format("noop").mode("append").save()
+    contents = files.select("file_name", F.col("body").cast("binary"), F.unix_micros("landed_at"))
+    contents.mapInArrow(write_files, "file_name STRING").write.format("noop").mode("append").save()
     return folder

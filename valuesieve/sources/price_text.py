@@ -17,6 +17,9 @@ from valuesieve.sources.documents import OK
 DATE_HEADER = "Date"
 CLOSE_HEADER = "Adjusted_close"
 
+PRICE_HISTORY = "symbol STRING, price_date DATE, adjusted_close DOUBLE"
+
+MISSING_COLUMNS = "missing_columns"
 NO_PRICE_LINES = "no_price_lines"
 _SPLIT_COLUMNS = ("lines", "date_at", "close_at", "verdict")
 
@@ -46,37 +49,41 @@ def split_price_text(frame: DataFrame, *, has_footer: bool) -> DataFrame:
             (F.array_position(header, DATE_HEADER) - 1).cast("int").alias("date_at"),
             (F.array_position(header, CLOSE_HEADER) - 1).cast("int").alias("close_at"),
         )
-        .withColumn("verdict", verdict.otherwise("missing_columns"))
+        .withColumn("verdict", verdict.otherwise(MISSING_COLUMNS))
     )
 
 
-def has_price_columns() -> Column:
-    """Whether a split body names both columns, with or without a usable line."""
-    return F.col("verdict").isin(OK, NO_PRICE_LINES)
-
+def price_lines(split: DataFrame) -> DataFrame:
+    """A row for each data line and one more for each unusable body, in a single pass.
 
-def _lines(split: DataFrame) -> DataFrame:
+    ``reason`` says why a row is rejected and is null for a line with a valid date. Only rejected
+    lines keep their ``line_no`` and text.
+    """
     kept = split.drop(*_SPLIT_COLUMNS).columns
-    close = to_number(F.get("cells", F.col("close_at"))).alias("adjusted_close")
+    verdict, line = F.col("verdict"), F.col("line")
+    lines = F.when(verdict.isin(OK, NO_PRICE_LINES), F.col("lines")).otherwise(F.array())
+    entries = F.when(verdict == OK, lines).otherwise(F.concat(lines, F.array(F.lit(None))))
+    is_undated = line.isNotNull() & F.col("price_date").isNull()
     return (
-        split.where(has_price_columns())
-        .select(*kept, "date_at", "close_at", F.posexplode_outer("lines").alias("index", "line"))
-        .where(F.col("line").isNotNull())
+        split.select("*", F.posexplode_outer(entries).alias("index", "line"))
         .withColumn("cells", once(F.split("line", ",")))
         .withColumn("price_date", once(_day_in(F.col("cells"))))
-        .select(*kept, (F.col("index") + 1).alias("line_no"), "line", "price_date", close)
+        .select(
+            *kept,
+            "price_date",
+            to_number(F.get("cells", F.col("close_at"))).alias("adjusted_close"),
+            F.when(line.isNull(), verdict).when(is_undated, "bad_date").alias("reason"),
+            F.when(is_undated, F.col("index") + 1).alias("line_no"),
+            F.when(is_undated, line).alias("line"),
+        )
     )
 
 
-def price_rows(split: DataFrame) -> DataFrame:
+def price_rows(lines: DataFrame) -> DataFrame:
     """``price_date`` and ``adjusted_close`` of every line with a valid date, repeats included."""
-    return _lines(split).where(F.col("price_date").isNotNull()).drop("line_no", "line")
+    return lines.where(F.col("reason").isNull()).drop("reason", "line_no", "line")
 
 
-def price_rejects(split: DataFrame) -> DataFrame:
+def price_rejects(lines: DataFrame) -> DataFrame:
     """Unusable bodies, and data lines without a valid date, each with its ``reason``."""
-    bodies = split.where(F.col("verdict") != OK).withColumn("reason", F.col("verdict"))
-    lines = _lines(split).where(F.col("price_date").isNull()).drop("price_date", "adjusted_close")
-    return bodies.drop(*_SPLIT_COLUMNS).unionByName(
-        lines.withColumn("reason", F.lit("bad_date")), allowMissingColumns=True
-    )
+    return lines.where(F.col("reason").isNotNull()).drop("price_date", "adjusted_close")

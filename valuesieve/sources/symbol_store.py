@@ -1,75 +1,130 @@
-"""Tables that are replaced and fetched one symbol at a time."""
+"""One text per symbol, such as a document or a CSV time series, to be replaced and fetched alone.
+
+A file per symbol would mean millions of tiny files. Each task therefore packs its texts into one
+file, and a small table says where each lies. A fetch reads that table and the wanted bytes only.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from valuesieve.sources.table_folder import TableFolder
+from valuesieve.functions.evaluation import once
+from valuesieve.sources.filesystem import SharedPath
+from valuesieve.sources.table_folder import CSV_OPTIONS, CSV_READ_OPTIONS, TableFolder
 from valuesieve.workspace import task_count
 
-_MIN_BUCKETS = 32
+_PLACE = ("file", "offset", "size")
+_TEXTS_PER_BATCH = 100
+_RANGE_BYTES = 16 << 20
+_CSV_RECORD = r'(?:[^"\n]++|"[^"]*+")++'
 
 
 class SymbolStore:
-    """Each symbol's rows lie together in one file, in the folder that the symbol hashes to.
+    """Rows of ``symbol``, ``body`` and any small further columns, one for each symbol.
 
-    A folder per symbol would mean millions of tiny files. The number of buckets is fixed when the
-    store is created; by default it follows the session's number of shuffle partitions.
+    With ``newest_by``, a row replaces that of its symbol only if it is not older by those columns.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        *,
-        file_format: str = "parquet",
-        newest_first: str | None = None,
-        buckets: int | None = None,
-    ) -> None:
-        self.table = TableFolder(
-            spark, path, key=("bucket", "symbol"), partition_by=("bucket",), file_format=file_format
-        )
-        self._tasks = task_count(spark)
-        self._order = [F.desc(newest_first)] if newest_first else []
-        if self.table.exists():
-            self._buckets = self.table.schema()["bucket"].metadata["buckets"]
-        else:
-            self._buckets = buckets or max(_MIN_BUCKETS, self._tasks)
+    def __init__(self, spark: SparkSession, path: str, *, newest_by: Sequence[str] = ()) -> None:
+        self.index = TableFolder(spark, path, key=("symbol",), newest_by=newest_by)
+        self._texts = SharedPath(spark, f"{path}/texts")
 
     def exists(self) -> bool:
         """Whether the store has been written."""
-        return self.table.exists()
+        return self.index.exists()
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole store."""
-        self.table.replace(self._laid_out(rows))
+        self.index.replace(self._pack(rows))
 
     def replace_symbols(self, rows: DataFrame) -> None:
-        """Replace all rows of the symbols in ``rows`` without rewriting any other symbol."""
-        self.table.add(self._laid_out(rows))
+        """Replace the symbols in ``rows`` without rewriting any other."""
+        self.index.add(self._pack(rows))
 
     def compact(self) -> None:
-        """Rewrite the store with one ordered file per bucket."""
+        """Copy the current texts into new files, after which no earlier file is needed."""
         self.replace_all(self.read())
 
     def read(self) -> DataFrame:
         """The rows of all symbols."""
-        return self.table.read().drop("bucket")
+        return self._unpack(self.index.read())
 
     def fetch(self, symbols: DataFrame) -> DataFrame:
-        """The rows of the given symbols. Only their buckets are opened."""
-        wanted = symbols.agg(F.collect_set(self._bucket())).first()[0]
-        rows = self.table.read().where(F.col("bucket").isin(wanted)).drop("bucket")
-        return rows.join(symbols, "symbol", "left_semi")
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.hash("symbol"), self._buckets)
-
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        bucket = self._bucket().alias("bucket", metadata={"buckets": self._buckets})
+        """The rows of the given symbols."""
+        return self._unpack(self.index.read().join(symbols, "symbol", "left_semi"))
+
+    def _pack(self, rows: DataFrame) -> DataFrame:
+        """Each attempt of a task writes a file of its own, which counts once the index names it."""
+        self._texts.make_folder()
+        uri = self._texts.uri()
+
+        def write_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, root = FileSystem.from_uri(uri)
+            name = uuid.uuid4().hex
+            with system.open_output_stream(f"{root}/{name}", buffer_size=1 << 20) as stream:
+                for batch in batches:
+                    bodies = (body.as_buffer() for body in batch["body"])
+                    places = [(name, stream.tell(), stream.write(body)) for body in bodies]
+                    entries = batch.drop_columns("body")
+                    for column, values in zip(_PLACE, zip(*places), strict=True):
+                        entries = entries.append_column(column, pa.array(values))
+                    yield entries
+
+        schema = f"{rows.drop('body').schema.toDDL()}, file STRING, offset BIGINT, size BIGINT"
+        return rows.withColumn("body", F.col("body").cast("binary")).mapInArrow(write_texts, schema)
+
+    def _unpack(self, entries: DataFrame) -> DataFrame:
+        uri = self._texts.uri()
+
+        def read_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, root = FileSystem.from_uri(uri)
+            for batch in batches:
+                for first in range(0, len(batch), _TEXTS_PER_BATCH):
+                    part, bodies = batch.slice(first, _TEXTS_PER_BATCH), []
+                    for name, own in groupby(part.select(_PLACE).to_pylist(), itemgetter("file")):
+                        with system.open_input_file(f"{root}/{name}") as file:
+                            bodies += [file.read_at(at["size"], at["offset"]) for at in own]
+                    yield part.append_column("body", pa.array(bodies, pa.binary()))
+
+        stretch = F.floor(F.col("offset") / _RANGE_BYTES)
         return (
-            rows.select("*", bucket)
-            .repartitionById(min(self._tasks, self._buckets), F.col("bucket"))
-            .sortWithinPartitions("bucket", "symbol", *self._order)
+            entries.repartition(task_count(entries.sparkSession), "file", stretch)
+            .sortWithinPartitions("file", "offset")
+            .mapInArrow(read_texts, f"{entries.schema.toDDL()}, body BINARY")
+            .withColumn("body", F.col("body").cast("string"))
+            .drop(*_PLACE)
         )
+
+
+def as_csv_series(rows: DataFrame, newest_first: str, beside: Sequence[str] = ()) -> DataFrame:
+    """Each symbol's rows as one CSV ``body`` with a header.
+
+    The calendar, or the size of one download, must bound a symbol's rows. The columns ``beside``
+    have one value per symbol and stay outside the text.
+    """
+    columns = rows.drop(*beside).columns
+    line = F.to_csv(F.struct(*columns), CSV_OPTIONS).alias("line")
+    lines = F.sort_array(F.collect_list(F.struct(newest_first, line)), asc=False)["line"]
+    body = F.concat(F.concat_ws("\n", F.lit(",".join(columns)), lines), F.lit("\n"))
+    return rows.groupBy("symbol", *beside).agg(body.alias("body"))
+
+
+def csv_series_rows(series: DataFrame, schema: str) -> DataFrame:
+    """The rows that ``as_csv_series`` wrote. A header that differs from ``schema`` is an error."""
+    names = StructType.fromDDL(schema).names
+    header = ",".join(names) + "\n"
+    checked = F.when(F.col("body").startswith(header), F.substr("body", F.lit(len(header) + 1)))
+    text = checked.otherwise(F.raise_error(F.lit(f"A stored series lacks the header {header}")))
+    records = F.explode(F.regexp_extract_all(text, F.lit(_CSV_RECORD), 0)).alias("record")
+    cells = once(F.from_csv("record", schema, CSV_READ_OPTIONS)).alias("cells")
+    columns = ("symbol" if name == "symbol" else f"cells.{name}" for name in names)
+    return series.select("symbol", records).select("symbol", cells).select(*columns)

@@ -3,13 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from valuesieve.sources.table_folder import CSV_READ_OPTIONS
+from valuesieve.sources.tables import SCHEMAS
 
-# Headers that vendors' lists use for the two columns that matter.
-_VENDOR_HEADERS = {"Code": "code", "Type": "security_type"}
+# The headers that vendors' lists use for the columns of the table ``tickers``.
+_VENDOR_HEADERS = {
+    "Code": "code",
+    "Name": "security_name",
+    "Exchange": "exchange_code",
+    "Currency": "currency",
+    "Type": "security_type",
+}
+_REQUIRED = {"code", "security_type"}
 
 
 def read_ticker_list(spark: SparkSession, path: str) -> DataFrame:
-    """Read a ticker list by its header with every column as text, so ``NA`` or ``007`` survive."""
-    return spark.read.options(**CSV_READ_OPTIONS).csv(path).withColumnsRenamed(_VENDOR_HEADERS)
+    """Read a ticker list by its header with every column as text, so ``NA`` or ``007`` survive.
+
+    It must have a code and a type; other columns that it lacks are null.
+    """
+    listed = spark.read.options(**CSV_READ_OPTIONS).csv(path).withColumnsRenamed(_VENDOR_HEADERS)
+    if missing := _REQUIRED - set(listed.columns):
+        raise ValueError(f"The ticker list {path} lacks the columns {sorted(missing)}.")
+    return listed.to(StructType.fromDDL(SCHEMAS["tickers"]))

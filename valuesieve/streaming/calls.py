@@ -40,7 +40,7 @@ class DownloadBudget(StreamJob):
     ) -> None:
         super().__init__(spark, out_dir)
         self.budget = budget
-        self.days = self.keyed_table("daily_calls", key=("call_date",))
+        self.days = self.table("daily_calls", key=("call_date",))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
@@ -71,7 +71,7 @@ class PairedDownloads(StreamJob):
     def __init__(self, spark: SparkSession, out_dir: str | None = None, ways: int = 8) -> None:
         super().__init__(spark, out_dir)
         self.ways = ways
-        self.pairs = self.outputs.table("paired_downloads")
+        self.pairs = self.table("paired_downloads")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         def successes(dataset: str, prefix: str) -> DataFrame:

@@ -2,32 +2,57 @@
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuesieve.columns import HEADLINE_COLUMNS, PERIOD_KEY
+from valuesieve.columns import DAY_KEY, HEADLINE_COLUMNS, PERIOD_KEY
+from valuesieve.functions.conversion import finite
 from valuesieve.functions.ratios import EQUITY
 from valuesieve.operators import downloads
-from valuesieve.operators.fundamentals import build, quoted_symbols
+from valuesieve.operators.fundamentals import build
+from valuesieve.sources.filesystem import SharedPath
+from valuesieve.sources.outputs import Outputs
+from valuesieve.sources.price_text import PRICE_HISTORY
+from valuesieve.sources.symbol_store import SymbolStore, as_csv_series, csv_series_rows
 from valuesieve.sources.tables import DOCUMENT_SUFFIX, read_table, symbol_files
 from valuesieve.streaming.inbox import stream_table
 from valuesieve.streaming.job import StreamJob
 from valuesieve.workspace import materialize
 
 
+def _price_histories(quotes: DataFrame, outputs: Outputs) -> SymbolStore:
+    """The highest close per symbol and day, laid out by symbol anew only if the quotes changed."""
+    spark, files = quotes.sparkSession, sorted(quotes.inputFiles())
+    state = (files, SharedPath(spark, unquote(files[0])).modified_at()) if files else uuid.uuid4()
+    name = f"price_histories-{hashlib.sha256(str(state).encode()).hexdigest()[:16]}"
+    store = SymbolStore(spark, outputs.path(name))
+    if not store.exists():
+        # Undated quotes stay, since they too show that a symbol is priced.
+        close = F.max(finite(F.col("adjusted_close"))).alias("adjusted_close")
+        store.replace_all(as_csv_series(quotes.groupBy(*DAY_KEY).agg(close), "price_date"))
+    return store
+
+
 class DocumentBuilder(StreamJob):
-    """Appends the fundamentals of each landing file. A name lands once, so no state is kept."""
+    """Appends the fundamentals of each landing file. A name lands once, so no state is kept.
+
+    A batch reads the price histories of its own symbols and no others.
+    """
 
     def __init__(self, quotes: DataFrame, out_dir: str | None = None) -> None:
         super().__init__(quotes.sparkSession, out_dir)
-        self.quotes = quotes
-        self.priced = quoted_symbols(quotes)
-        self.fundamentals = self.outputs.table("streamed_fundamentals")
-        self.rejects = self.outputs.table("streamed_build_rejects")
+        self.histories = _price_histories(quotes, self.outputs)
+        self.fundamentals = self.table("streamed_fundamentals")
+        self.rejects = self.table("streamed_build_rejects")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         documents = symbol_files(batch, DOCUMENT_SUFFIX)
-        built = build(documents, self.quotes, priced_symbols=self.priced, few_symbols=True)
+        histories = self.histories.fetch(documents.select("symbol"))
+        built = build(documents, materialize(csv_series_rows(histories, PRICE_HISTORY)))
         self.rejects.add(built.rejects, batch_id)
         self.fundamentals.add(built.fundamentals, batch_id)
 
@@ -40,10 +65,10 @@ class PeriodRefresher(StreamJob):
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None) -> None:
         super().__init__(spark, out_dir)
-        self.periods = self.keyed_table(
+        self.periods = self.table(
             "downloaded_periods", key=("symbol",), newest_by=downloads.RECENCY
         )
-        self.rejects = self.outputs.table("streamed_document_rejects")
+        self.rejects = self.table("streamed_document_rejects")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         checked = materialize(downloads.check_document_responses(batch))

@@ -10,32 +10,35 @@ from pyspark.sql import functions as F
 from valuesieve.sources.filesystem import SharedPath
 from valuesieve.sources.outputs import Outputs
 from valuesieve.sources.tables import SCHEMAS, read_table, table_path
+from valuesieve.workspace import materialize
 
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 1000
 
 
-def _split_file(outputs: Outputs, table: str, rows: DataFrame) -> str:
-    """Deal the rows of one file, unchanged, into a folder of several. A restart reuses it."""
-    name = f"inbox/{table}"
-    inbox = outputs.table(name, partition_by=("part",))
-    if not inbox.exists():
-        part = F.monotonically_increasing_id() % MIN_BATCHES
-        if not inbox.replace(rows.withColumn("part", part)).inputFiles():
-            # One empty file gives one empty batch, in which the job creates its tables.
-            outputs.publish(name, rows)
-    return inbox.live_writes()[0]
+def _deal_out(outputs: Outputs, table: str, rows: DataFrame) -> str:
+    """Add the rows that the table's inbox lacks to it, unchanged, as several new files."""
+    spark, inbox = outputs.spark, outputs.path(f"inbox/{table}")
+    held = spark.read.schema(SCHEMAS[table])
+    if SharedPath(spark, inbox).exists():
+        rows = materialize(rows.exceptAll(held.parquet(inbox).drop("part")))
+    part = F.monotonically_increasing_id() % MIN_BATCHES
+    rows.withColumn("part", part).write.partitionBy("part").mode("append").parquet(inbox)
+    if not held.parquet(inbox).inputFiles():
+        # One empty file gives one empty batch, in which the job creates its tables.
+        rows.write.parquet(f"{inbox}/part=0")
+    return inbox
 
 
 def stream_table(outputs: Outputs, data_dir: str, table: str) -> DataFrame:
     """An input table as a stream of bounded batches, with its declared schema.
 
     A table that is a folder is read in place, and files that are added to it later join the stream.
-    A table that is a single file could only be one batch, so it is split among the outputs first.
+    Any other table changes as a whole, so its new rows are first copied to an inbox of the job.
     """
     spark, folder = outputs.spark, table_path(data_dir, table)
     if not SharedPath(spark, folder).is_folder():
-        folder = _split_file(outputs, table, read_table(spark, data_dir, table))
+        folder = _deal_out(outputs, table, read_table(spark, data_dir, table))
     files = spark.read.schema(SCHEMAS[table]).parquet(folder).inputFiles()
     files_per_batch = min(math.ceil(len(files) / MIN_BATCHES), MAX_FILES_PER_BATCH)
     return (

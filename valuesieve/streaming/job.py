@@ -49,12 +49,12 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None) -> None:
         self.outputs = Outputs(spark, out_dir)
-        self._keyed_tables: list[TableFolder] = []
+        self._tables: list[TableFolder] = []
 
-    def keyed_table(self, name: str, **layout: Any) -> TableFolder:
-        """A table of upserts, which the job compacts from time to time."""
-        self._keyed_tables.append(self.outputs.table(name, **layout))
-        return self._keyed_tables[-1]
+    def table(self, name: str, **layout: Any) -> TableFolder:
+        """A table of the job, whose many small writes it merges from time to time."""
+        self._tables.append(self.outputs.table(name, **layout))
+        return self._tables[-1]
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs on the stream itself and may hold state."""
@@ -89,7 +89,10 @@ class StreamJob(ABC):
         return self.result()
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % self.batches_per_compaction == 0:
+            for table in self._tables:
+                if table.key:
+                    table.compact()
+                else:
+                    table.fold_batches(batch_id)
         self.write_batch(batch, batch_id)
-        if (batch_id + 1) % self.batches_per_compaction == 0:
-            for table in self._keyed_tables:
-                table.compact()

@@ -28,15 +28,13 @@ class PriceUpserter(StreamJob):
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None) -> None:
         super().__init__(spark, out_dir)
-        self.prices = self.keyed_table(
-            "downloaded_prices", key=DAY_KEY, newest_by=downloads.RECENCY
-        )
-        self.rejects = self.outputs.table("streamed_price_rejects")
+        self.prices = self.table("downloaded_prices", key=DAY_KEY, newest_by=downloads.RECENCY)
+        self.rejects = self.table("streamed_price_rejects")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        checked = downloads.check_price_responses(batch)
-        self.rejects.add(price_rejects(checked).distinct(), batch_id)
-        self.prices.add(winning_updates(price_rows(checked)), batch_id)
+        lines = materialize(downloads.response_lines(batch))
+        self.rejects.add(price_rejects(lines).distinct(), batch_id)
+        self.prices.add(winning_updates(price_rows(lines)), batch_id)
 
     def result(self) -> DataFrame:
         return self.prices.read().select(*DAY_KEY, "price", "fetch_id", "fetched_at")
@@ -51,7 +49,7 @@ class LatestValuation(StreamJob):
         super().__init__(stored.sparkSession, out_dir)
         years = latest(current_periods(stored).where(F.col("frequency") == YEARLY))
         self.figures = materialize(years.select("symbol", "period_end", *PRICE_METRIC_INPUTS))
-        self.valuations = self.keyed_table("latest_valuations", key=("symbol",))
+        self.valuations = self.table("latest_valuations", key=("symbol",))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         newest = F.max(F.struct("price_date", F.col("adjusted_close").alias("price")))
@@ -80,7 +78,7 @@ class QuarterlyBars(StreamJob):
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None) -> None:
         super().__init__(spark, out_dir)
-        self.bars = self.keyed_table("quarterly_bars", key=("symbol", "quarter_start"))
+        self.bars = self.table("quarterly_bars", key=("symbol", "quarter_start"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         day_prices = (

@@ -2,17 +2,53 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from valuesieve.columns import PERIOD_KEY, YEARLY
-from valuesieve.distributed.symbol_filters import only_symbols
+from valuesieve.columns import YEARLY
 from valuesieve.functions.criteria import SCREEN_METRICS
-from valuesieve.operators.periods import current_periods
+from valuesieve.functions.evaluation import once
 from valuesieve.operators.screening import latest, screened_years
 from valuesieve.streaming.inbox import stream_table
 from valuesieve.streaming.job import StreamJob
 
+_YEARS = "period ARRAY<INT>, row_id ARRAY<BIGINT>, row ARRAY<STRING>"
+
+
+def changed_histories(appends: DataFrame) -> DataFrame:
+    """In each batch, the current rows of all periods of the symbols that it brings news of.
+
+    Those rows are the symbol's keyed state, which the calendar bounds. A batch touches no other
+    symbol's state, and repeated appends of a period are combined before they are shuffled.
+    """
+
+    def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            yield rows.sort_values("row_id").drop_duplicates(["symbol", "period"], keep="last")
+
+    def merge(_: tuple, news: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        current = {version[0]: version for version in zip(*state.get)} if state.exists else {}
+        for rows in news:
+            for version in zip(rows["period"], rows["row_id"], rows["row"], strict=True):
+                current[version[0]] = max(version, current.get(version[0], version))
+        periods, row_ids, rows = map(list, zip(*current.values(), strict=True))
+        state.update((periods, row_ids, rows))
+        yield pd.DataFrame({"row": rows})
+
+    period, whole_row = F.unix_date("period_end").alias("period"), F.to_json(F.struct("*"))
+    versions = appends.select("symbol", period, "row_id", whole_row.alias("row"))
+    return (
+        versions.mapInPandas(combine, versions.schema)
+        .groupBy("symbol")
+        .applyInPandasWithState(merge, "row STRING", _YEARS, "update", GroupStateTimeout.NoTimeout)
+        .select(once(F.from_json("row", appends.schema)).alias("row"))
+        .select("row.*")
+    )
+
 
 class CurrentScreen(StreamJob):
     """Screens again, on all their stored years, only the symbols that a batch brings news of.
@@ -20,19 +56,18 @@ class CurrentScreen(StreamJob):
     A symbol that no longer passes gets a failing verdict, which takes it off the list.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, out_dir: str | None = None) -> None:
         super().__init__(spark, out_dir)
-        self.years = self.keyed_table("current_years", key=PERIOD_KEY, newest_by=("row_id",))
-        self.verdicts = self.keyed_table("screen_verdicts", key=("symbol",))
+        self.verdicts = self.table("screen_verdicts", key=("symbol",))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.where(F.col("frequency") == YEARLY)
+        return changed_histories(stream.where(F.col("frequency") == YEARLY))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.years.add(current_periods(batch), batch_id)
-        histories = only_symbols(self.years.read(), arrived)
         columns = ("symbol", "period_end", "row_id", *SCREEN_METRICS, "passes")
-        self.verdicts.add(latest(screened_years(histories)).select(*columns), batch_id)
+        self.verdicts.add(latest(screened_years(batch)).select(*columns), batch_id)
 
     def result(self) -> DataFrame:
         return self.verdicts.read().where("passes").drop("passes")
