@@ -24,6 +24,15 @@ def test_a_job_takes_its_parameters_as_options_and_saves_its_result(spark, marke
     assert TableFolder(spark, f"{tmp_path}/fiscal_calendar").read().count() == 9
 
 
+def test_the_calendar_follows_the_reports_and_the_live_files_are_named(
+    spark, market, tmp_path, capsys
+):
+    data = market(document_files=[landed("A.json", document(["2026-03-31"]))])
+    main(["build_line_item_matrix", "--data-dir", data, "--out-dir", str(tmp_path), "--show", "0"])
+    folders = dict(line.split(": ") for line in capsys.readouterr().out.splitlines())
+    assert spark.read.parquet(folders["line_item_matrix"]).where("fiscal_year = 2026").count() == 16
+
+
 @pytest.mark.parametrize(("match", "finds_dear"), [("all", False), ("any", True)])
 def test_screening_by_own_criteria(spark, market, capsys, match, finds_dear):
     rows = [stored(1, "CHEAP", "2020-12-31"), stored(2, "DEAR", "2020-12-31", price=90.0)]

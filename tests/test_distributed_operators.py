@@ -75,15 +75,15 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, how):
 def test_symbols_are_listed_or_broadcast_only_within_limits(spark, monkeypatch, listed, broadcast):
     monkeypatch.setattr(symbol_filters, "MAX_LISTED_SYMBOLS", listed)
     monkeypatch.setattr(symbol_filters, "MAX_BROADCAST_SYMBOLS", broadcast)
-    too_many = broadcast < 2
-    if too_many:
-        monkeypatch.delattr(F, "broadcast")
     rows = small_table(spark, [("A",), ("B",), ("C",)], "symbol STRING")
     wanted = rows.where("symbol <> 'C'")
     assert tuples(symbol_filters.only_symbols(rows, wanted)) == [("A",), ("B",)]
     assert tuples(symbol_filters.without_symbols(rows, wanted)) == [("C",)]
-    pruned = symbol_filters.prune_to_symbols(rows, wanted)
-    assert tuples(pruned) == tuples(rows if too_many else wanted)
+    only = symbol_filters.SymbolFilter(wanted)
+    counts = only.aggregated(rows, lambda own: own.groupBy("symbol").count())
+    assert tuples(counts) == [("A", 1), ("B", 1)]
+    is_broadcast = "Broadcast" in counts._jdf.queryExecution().executedPlan().toString()
+    assert is_broadcast == (listed < 2 <= broadcast)
 
 
 def test_saved_screens_that_are_too_many_to_broadcast(spark, odd_market, monkeypatch):

@@ -7,6 +7,8 @@ import pytest
 
 from valuesieve import session
 from valuesieve.jobs import all_jobs
+from valuesieve.operators.downloads import response_lines
+from valuesieve.sources.tables import read_table
 from valuesieve.workspace import shared_folder
 
 JOBS = all_jobs()
@@ -72,6 +74,20 @@ def test_filters_and_column_choices_reach_the_scan(plan):
     assert read == {"row_id", "symbol", "frequency", "period_end", "price", "eps"}
 
 
+def test_quotes_are_reduced_without_sorting_them(plan):
+    assert "SortAggregate" not in plan("attach_period_price")
+
+
+def test_price_text_is_split_once_for_rows_and_rejects(spark, sample_market, plan, capsys):
+    response_lines(read_table(spark, sample_market, "price_responses")).explain("formatted")
+    assert capsys.readouterr().out.count("split(replace(body") == 1
+    assert "split(" not in plan("parse_price_responses")
+
+
+def test_entries_without_a_symbol_stay_out_of_the_scorecards_join(plan):
+    assert "IsNull(symbol)" in plan("watchlist_scorecard")
+
+
 def test_the_yearly_top_list_is_cut_before_its_shuffle(plan):
     assert re.search(r"row_number\(\), 25, Partial", plan("composite_value_rank"))
 

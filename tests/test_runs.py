@@ -18,6 +18,7 @@ from valuesieve.plans.resumable import ResumableBuild, resume_stopped_build
 from valuesieve.sources.database import Database
 from valuesieve.sources.table_folder import TableFolder
 from valuesieve.sources.tables import read_documents, read_table
+from valuesieve.workspace import materialize
 
 END = "2020-12-31"
 
@@ -99,12 +100,17 @@ def test_the_wide_table_tells_clashing_names_apart(spark, market, out, written):
     columns = {(part, item): name for part, item, name in tuples(written("wide_columns").read())}
     assert [years["A"][columns["Balance_Sheet", item]] for item in balance] == [1, 2, 3, 4, 5, 8]
     assert [years["B"][columns["Cash_Flow", i]] for i in ("inventory", "INVENTORY_CF")] == [6, 7]
-    assert [years["A"][name] for name in ("price", "netIncome", "other_items")] == [20, 10e6, None]
+    assert [years["A"][name] for name in ("price", "netIncome")] == [20, 10e6]
     assert years["B"]["inventory_bs"] is None
 
-    narrow = builds.build_wide_fundamentals(spark, data, max_item_columns=16)
-    rest = by("symbol", narrow.where("frequency = 'yearly'"))["B"]["other_items"]
-    assert json.loads(rest) == {"Cash_Flow": {"inventory": 6, "INVENTORY_CF": 7}}
+
+def test_every_item_gets_a_column_however_many_there_are(spark, market):
+    body, extra = document(), {f"item{n}": n for n in range(1100)}
+    body["Financials"]["Balance_Sheet"]["yearly"][END].update(extra)
+    data = market(document_files=[landed("A.json", body)], daily_prices=[quote("A", END, 20.0)])
+    year = by("frequency", builds.build_wide_fundamentals(spark, data))["yearly"]
+    assert year.items() >= (extra | {"totalAssets": 140e6}).items()
+    assert len(year) == len(FUNDAMENTALS_COLUMNS) + 15 + 1100
 
 
 def test_the_wide_table_holds_the_fundamentals(spark, odd_market):
@@ -157,9 +163,10 @@ def test_updates_append_only_new_symbols(spark, market, out, written):
     old, a, b = [("OLD", "stored", 1)], [("A", "built", 1)] * 2, [("B", "built", 1)] * 2
     assert update("OLD", "A") == a + old
     assert update("OLD", "A", "B") == a + b + old
-    assert len(written("period_store").live_writes()) == 3
-    by_id = by("row_id", written("period_store").read())
+    assert len(written("stored_periods").live_writes()) == 3
+    by_id = by("row_id", written("stored_periods").read())
     assert [by_id[row_id]["symbol"] for row_id in sorted(by_id)] == ["OLD", "A", "A", "B", "B"]
+    assert tuples(screens.screen_flags(spark, out), "symbol") == [("A",), ("B",), ("OLD",)]
 
 
 @pytest.mark.parametrize(
@@ -238,6 +245,48 @@ def test_loading_the_matrix_twice_sets_the_same_rows_aside(spark, market, out, w
     assert tuples(too_large, "line_item", "q4") == [("totalAssets", "10000000000000.00")]
 
 
+def test_a_line_item_of_any_length_is_loaded(spark, market):
+    body, name = document(), "x" * 40_000
+    body["Financials"]["Cash_Flow"]["yearly"][END][name] = "1.5"
+    loaded = sql_loads.replace_matrix_in_sql(spark, market(document_files=[landed("A.json", body)]))
+    assert (name, 1.5) in tuples(loaded, "line_item", "yearly")
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        landing.land_documents,
+        landing.land_prices,
+        updates.merge_price_updates,
+        updates.upsert_refreshed_periods,
+        updates.refresh_line_item_matrix,
+    ],
+)
+def test_an_older_response_in_a_later_run_changes_nothing(spark, market, out, job):
+    def run(fetch_id):
+        body = document(years={END: {"net_income": fetch_id}})
+        data = market(
+            document_responses=[call(fetch_id, "A", body)],
+            price_responses=[call(fetch_id, "A", price_text({END: fetch_id}, footer=True))],
+            price_files=[landed("A.csv", price_text({END: 5}))],
+        )
+        return tuples(job(spark, data, out))
+
+    newer = run(9)
+    assert newer == run(1) != run(10)
+
+
+def test_a_small_price_update_meets_only_its_own_days(spark, sample_market, out, written):
+    updates.merge_price_updates(spark, sample_market, out)
+    days = written("day_prices").read()
+    one_day = materialize(days.where("price_date = '2020-06-01'").limit(1))
+    # Corrupted for the test, so that reading any other quarter would fail.
+    for file in Path(out, "day_prices").rglob("*.parquet"):
+        if "price_year=2020/price_quarter=2" not in str(file):
+            file.write_text("corrupted")
+    assert rows_of(updates.days_to_update(days, one_day)) == rows_of(one_day)
+
+
 def test_invalid_saved_screens_are_recorded(spark, market, out, written):
     sound = {"metric": "pe", "comparison": "<=", "threshold": 10.0}
     saved = {

@@ -1,19 +1,19 @@
 """Tables, stores, folders and databases: exact round trips and behaviour under failure."""
 
-import csv
 import datetime as dt
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.compare import tuples
-from tests.markets import AWKWARD_SYMBOLS, day
+from tests.markets import AWKWARD_SYMBOLS, START, day
 from valuesieve.operators.universe import landed_symbols
-from valuesieve.sources.database import Database
+from valuesieve.sources.database import Database, run_with
 from valuesieve.sources.folders import read_folder, unpack_files
-from valuesieve.sources.symbol_store import SymbolStore
+from valuesieve.sources.symbol_store import SymbolStore, as_csv_series, csv_series_rows
 from valuesieve.sources.table_folder import TableFolder
 from valuesieve.workspace import small_table
 
@@ -77,6 +77,38 @@ def test_a_repeated_batch_counts_once(spark, tmp_path, rows):
     assert tuples(table.read()) == [("A", 0), ("A", 1)]
 
 
+def test_folding_keeps_each_batch_once_even_if_one_is_repeated(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr("valuesieve.sources.table_folder._WRITES_PER_BLOCK", 3)
+    table = TableFolder(spark, str(tmp_path))
+    for batch_id in (0, 0, 1, 2):
+        table.add(rows(("A", batch_id)), batch_id)
+    table.fold_batches(next_batch=2)
+    for batch_id in (2, 3):
+        table.add(rows(("A", batch_id)), batch_id)
+    table.fold_batches(next_batch=4)
+    assert len(table.live_writes()) == 2
+    assert tuples(table.read()) == [("A", n) for n in range(4)]
+
+
+def test_upserts_that_are_too_large_to_broadcast_are_compacted(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr("valuesieve.sources.table_folder.MAX_BROADCAST_KEYS", 1)
+    table, live = TableFolder(spark, str(tmp_path), key=["symbol"]), []
+    for symbol in "ABC":
+        table.add(rows((symbol, 1)))
+        table.compact_if_costly()
+        live.append(len(table.live_writes()))
+    assert live == [1, 2, 1]
+
+
+def test_a_plain_read_never_unites_a_replaced_export_with_its_successor(spark, tmp_path, rows):
+    table = TableFolder(spark, str(tmp_path), file_format="csv")
+    for n in (1, 2):
+        table.replace(rows(("A", n)))
+    plain = spark.read.schema("symbol STRING, n INT").option("header", True)
+    assert tuples(plain.csv(table.path)) == []
+    assert tuples(plain.csv(table.live_writes())) == [("A", 2)]
+
+
 def test_csv_gives_back_exactly_what_was_written(spark, tmp_path):
     instant = dt.datetime(2024, 7, 1, 1, 2, 3, 456789, dt.UTC)
     texts = [*AWKWARD_SYMBOLS, "", None, "lone\rreturn", '"', "back\\"]
@@ -86,40 +118,49 @@ def test_csv_gives_back_exactly_what_was_written(spark, tmp_path):
     assert tuples(table.replace(frame)) == tuples(frame)
 
 
-def test_a_symbol_store_opens_only_the_buckets_that_it_needs(spark, tmp_path, rows):
-    store = SymbolStore(spark, str(tmp_path), file_format="csv", newest_first="n", buckets=7)
-    store.replace_all(rows(*((f"S{symbol}", n) for n in (2, 1, 3) for symbol in range(40))))
-
-    for file in tmp_path.rglob("*.csv"):
-        header, *lines = csv.reader(file.read_text().splitlines())
-        assert header == ["symbol", "n"]
-        assert lines == sorted(lines, key=lambda line: (line[0], -int(line[1])))
-        if ["S5", "1"] not in lines:
-            file.write_text("corrupted for the test, so that reading this file would fail")
-
-    reopened = SymbolStore(spark, str(tmp_path), file_format="csv")
-    assert tuples(reopened.fetch(rows(("S5", 0)))) == [("S5", 1), ("S5", 2), ("S5", 3)]
-    reopened.replace_symbols(rows(("S5", 8)))
-    assert tuples(reopened.fetch(rows(("S5", 0), ("S5", 0)))) == [("S5", 8)]
-
-
-def test_compacting_a_symbol_store_keeps_its_rows(spark, tmp_path, rows):
+def test_a_symbol_store_reads_only_the_bytes_of_the_wanted_symbols(spark, tmp_path, rows):
+    store = SymbolStore(spark, str(tmp_path))
+    series = rows(*((f"S{symbol}", n) for n in (2, 1, 3) for symbol in range(400)))
+    store.replace_all(as_csv_series(series, "n"))
+    wanted = sorted(f"S{symbol}" for symbol in range(0, 400, 2))
+    for symbol, name, offset, size in tuples(store.index.read()):
+        if symbol not in wanted:
+            # Corrupted for the test, so that reading these bytes would show.
+            with open(tmp_path / "texts" / name, "r+b") as file:
+                file.seek(offset)
+                file.write(b"?" * size)
+
+    fetched = store.fetch(rows(*((symbol, 0) for symbol in [*wanted, "S0", "unknown"])))
+    assert tuples(fetched) == [(s, f"symbol,n\n{s},3\n{s},2\n{s},1\n") for s in wanted]
+    with pytest.raises(PySparkException, match="lacks the header"):
+        csv_series_rows(store.read(), "symbol STRING, n INT").collect()
+
+
+def test_series_come_back_exactly_also_after_compaction(spark, tmp_path):
+    schema, texts = "symbol STRING, n DOUBLE, text STRING", [*AWKWARD_SYMBOLS, "", None, '"', "b\\"]
+    values = [(symbol, 0.1 + 0.2, text) for symbol in AWKWARD_SYMBOLS for text in texts]
+    first, news = (small_table(spark, own, schema) for own in (values, [("NA", None, None)]))
     store = SymbolStore(spark, str(tmp_path))
-    store.replace_all(rows(("A", 1), ("B", 2), ("B", 3)))
-    store.replace_symbols(rows(("B", 4)))
+    store.replace_all(as_csv_series(first, "n"))
+    store.replace_symbols(as_csv_series(news, "n"))
     store.compact()
-    assert len(store.table.live_writes()) == 1
-    assert tuples(store.read()) == [("A", 1), ("B", 4)]
+    assert len(store.index.live_writes()) == 1
+    expected = first.where("symbol <> 'NA'").union(news)
+    assert tuples(csv_series_rows(store.read(), schema)) == tuples(expected)
 
 
 def test_files_survive_unpacking_whatever_their_names(spark, tmp_path):
-    contents = [(f"{symbol}.json", f"\ufeff{symbol}\r\n") for symbol in AWKWARD_SYMBOLS]
-    contents += [("A.gz", "plain"), ("é" * 100, "long"), ("../outside", "stays inside")]
-    files = small_table(spark, contents, "file_name STRING, body STRING")
+    schema = "file_name STRING, landed_at TIMESTAMP, body STRING"
+    contents = [(f"{symbol}.json", START, f"\N{BOM}{symbol}\r\n") for symbol in AWKWARD_SYMBOLS]
+    contents += [("A.gz", START, "plain"), ("é" * 100, START, "long"), (".keep", START, "")]
+    files = small_table(spark, contents, schema)
     folder = unpack_files(files, str(tmp_path / "landing folder"))
-    assert tuples(read_folder(spark, folder), "file_name", "body") == tuples(files)
+    assert tuples(read_folder(spark, folder).drop("size")) == tuples(files)
     with pytest.raises(FileExistsError):
         unpack_files(files, folder)
+    with pytest.raises(PySparkException, match="not the name of a file"):
+        unpack_files(small_table(spark, [("../outside", START, "")], schema), f"{tmp_path}/other")
+    assert not (tmp_path / "outside").exists()
 
 
 def test_symbols_are_listed_from_a_real_folder(spark, tmp_path):
@@ -139,6 +180,19 @@ def test_sql_tables_are_created_appended_to_and_replaced(spark, rows):
     assert tuples(database.read("Stocks", "n")) == [("É", 2)]
 
 
+def test_an_embedded_database_is_freed_after_its_job(spark, rows):
+    used = []
+
+    def load(database):
+        used.append(database)
+        database.append(rows(("A", 1)), "Stocks")
+        return database.read("Stocks", "n")
+
+    assert tuples(run_with(spark, None, load)) == [("A", 1)]
+    with pytest.raises(Py4JJavaError, match="not found"):
+        Database(spark, used[0].url.removesuffix(";create=true")).has_table("Stocks")
+
+
 def test_rows_that_a_retried_task_inserts_twice_never_reach_the_table(spark, rows, monkeypatch):
     insert, retries = Database._insert, [rows(("A", 1))]
 

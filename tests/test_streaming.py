@@ -8,8 +8,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_same_rows, rows_of, specified, tuples
-from tests.markets import TABLES, call, day, document, quote, stored
+from tests.markets import TABLES, call, day, document, landed, price_text, quote, stored
 from valuesieve.jobs import all_jobs
+from valuesieve.sources.symbol_store import SymbolStore
 from valuesieve.sources.tables import table_path
 from valuesieve.streaming import calls, documents, prices, screen
 from valuesieve.streaming.job import StreamJob
@@ -96,3 +97,39 @@ def test_calls_pair_up_to_exactly_an_hour_in_either_order(spark, data, tmp_path)
     deliver(data, "price_responses", *near)
     pairs = calls.stream_paired_downloads(spark, data, str(tmp_path))
     assert tuples(pairs, "price_fetch_id") == [(2,), (3,)]
+
+
+def test_a_table_in_a_single_file_may_change_between_runs(spark, market, tmp_path):
+    log = [call(n, "AB"[n], price_text({"2020-01-02": n}, footer=True)) for n in range(2)]
+    for count in (1, 2, 2):
+        data = market(price_responses=log[:count])
+        assert prices.stream_price_upserts(spark, data, str(tmp_path)).count() == count
+    assert spark.read.parquet(f"{tmp_path}/inbox/price_responses").count() == 2
+
+
+def test_a_batch_of_documents_reads_only_its_own_price_histories(spark, data, tmp_path):
+    deliver(data, "daily_prices", *(quote(f"S{n}", "2020-12-31", float(n)) for n in range(3000)))
+    deliver(data, "document_files")
+    assert documents.stream_build_documents(spark, data, str(tmp_path)).isEmpty()
+    (store,) = tmp_path.glob("price_histories-*")
+    arriving = {f"S{n}": n for n in range(0, 3000, 20)}
+    for symbol, name, offset, size in tuples(SymbolStore(spark, str(store)).index.read()):
+        if symbol not in arriving:
+            # Corrupted for the test, so that reading any other history would fail.
+            with open(store / "texts" / name, "r+b") as file:
+                file.seek(offset)
+                file.write(b"?" * size)
+
+    deliver(data, "document_files", *(landed(f"{symbol}.json", document()) for symbol in arriving))
+    built = documents.stream_build_documents(spark, data, str(tmp_path))
+    assert dict(tuples(built, "symbol", "price")) == arriving
+
+
+def test_a_batch_of_periods_screens_only_its_own_symbols(spark, data, tmp_path):
+    first_years = (stored(n, f"S{n}", "2019-12-31", eps=1.6) for n in range(900))
+    deliver(data, "stored_periods", *first_years)
+    assert screen.stream_current_screen(spark, data, str(tmp_path)).isEmpty()
+    deliver(data, "stored_periods", *(stored(900 + n, f"S{n}", "2020-12-31") for n in range(150)))
+    assert screen.stream_current_screen(spark, data, str(tmp_path)).count() == 150
+    last_write = screen.CurrentScreen(spark, str(tmp_path)).verdicts.live_writes()[-1]
+    assert spark.read.parquet(last_write).count() == 150
