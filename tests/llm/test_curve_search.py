@@ -53,6 +53,15 @@ def test_copies_tie_to_the_smaller_id_and_unusable_vectors_take_no_part(spark):
     ]
 
 
+def test_a_crowd_of_equal_queries_does_not_widen_the_reach(spark):
+    others = np.random.default_rng(0).normal(size=(100, 2)).tolist()
+    vectors = frame(spark, list(enumerate(others + [[1.0, 2.0]] * 3000)), VECTORS)
+    search = nearest_neighbours(vectors, vectors, k=2, window_rows=16)
+    assert search.reach < 50
+    found = search.neighbours.where("query_id > 101").groupBy("vec_id").count()
+    assert dict(found.collect()) == {100: 2998, 101: 2998}
+
+
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_tables_with_fewer_vectors_than_asked_for(spark, count):
     vectors = frame(spark, [(i, [1.0, i - 1.0]) for i in range(count)], VECTORS)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from valuesieve.distributed.ranking import with_rank
+from valuesieve.distributed.skew import salted_join
 from valuesieve.llm.frames import lot, numbers
 from valuesieve.llm.hilbert import ShiftedCurves
 from valuesieve.workspace import materialize, small_table
@@ -54,14 +55,12 @@ class _Vectors:
         self.units = self.values / self.norms[:, None]
 
     def nearest(self, queries: _Vectors, k: int) -> Iterator[pa.RecordBatch]:
-        """Each query's ``k`` nearest of these vectors, other than the one with its own id."""
+        """Each query's ``k`` nearest of these vectors."""
         for first in range(0, len(queries.ids), _QUERIES_AT_ONCE):
-            part = slice(first, first + _QUERIES_AT_ONCE)
-            is_other = queries.ids[part, None] != self.ids
-            rough = np.where(is_other, queries.units[part] @ self.units.T, -np.inf)
+            rough = queries.units[first : first + _QUERIES_AT_ONCE] @ self.units.T
             last = max(len(self.ids) - k, 0)
             bar = np.partition(rough, last, axis=1)[:, last, None] - _ROUNDING
-            asked, found = np.nonzero(is_other & (rough >= bar))
+            asked, found = np.nonzero(rough >= bar)
             asked += first
             dots = (queries.values[asked] * self.values[found]).sum(axis=1)
             scores = dots / (queries.norms[asked] * self.norms[found])
@@ -120,6 +119,19 @@ def _distances_along(places: DataFrame, pairs: DataFrame) -> np.ndarray:
     return np.sort([row.gap for row in least.collect()])
 
 
+def _visits(placed: DataFrame, reach: int, window_rows: int) -> DataFrame:
+    """On every curve, each vector in its own ``window`` and each query in all within ``reach``."""
+    span = F.when(F.col("is_query"), reach).otherwise(0)
+    first = F.floor(F.greatest(F.col("place") - span, F.lit(0)) / window_rows)
+    last = F.floor((F.col("place") + span) / window_rows)
+    window = F.col("along") * F.size("places") + F.col("curve")
+    return (
+        placed.select("*", F.posexplode("places").alias("curve", "place"))
+        .withColumn("along", F.explode(F.sequence(first, last)))
+        .select("id", "vector", "is_query", window.alias("window"))
+    )
+
+
 def _search_windows(visits: DataFrame, k: int, dimensions: int) -> DataFrame:
     """Hold one window's vectors at a time and stream its queries past them."""
 
@@ -167,10 +179,13 @@ def nearest_neighbours(
     # Of equal vectors only the k + 1 smallest ids can be in any result; they stand for the others.
     copy_number = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     numbered = _usable(vectors, vec_id, vector).withColumn("copy", copy_number)
+    # Equal queries are searched once, for one neighbour more, since each must leave itself out.
+    asked = materialize(_usable(queries, vec_id, vector))
+    searched = asked.groupBy("vector").agg(F.min("id").alias("searched_id"))
     entries = materialize(
         numbered.where(F.col("copy") <= k + 1)
         .select("id", "vector", F.lit(False).alias("is_query"))
-        .union(_usable(queries, vec_id, vector).withColumn("is_query", F.lit(True)))
+        .union(searched.select("searched_id", "vector", F.lit(True)))
     )
     is_query = F.col("is_query")
     n_vectors, n_queries, dimensions = entries.agg(
@@ -185,20 +200,17 @@ def nearest_neighbours(
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _Vectors(batch, dimensions).nearest(probes, k)
+            yield from _Vectors(batch, dimensions).nearest(probes, k + 1)
 
-    answers = _rerank(entries.where(~is_query).mapInArrow(brute_force, _PAIRS), k)
+    is_other = F.col("query_id") != F.col("vec_id")
+    answers = _rerank(entries.where(~is_query).mapInArrow(brute_force, _PAIRS).where(is_other), k)
     gaps = _distances_along(places, materialize(answers))
     reach = int(gaps[math.ceil(recall * len(gaps)) - 1]) if len(gaps) else 0
 
-    span = F.when(is_query, reach).otherwise(0)
-    first = F.floor(F.greatest(F.col("place") - span, F.lit(0)) / window_rows)
-    last = F.floor((F.col("place") + span) / window_rows)
-    visits = (
-        entries.join(places, ["id", "is_query"])
-        .select(*entries.columns, F.posexplode("places").alias("curve", "place"))
-        .withColumn("along", F.explode(F.sequence(first, last)))
-        .select(*entries.columns, (F.col("along") * curves + F.col("curve")).alias("window"))
-    )
-    found = float(np.mean(gaps <= reach)) if len(gaps) else 1.0
-    return Search(_rerank(_search_windows(visits, k, dimensions), k), reach, found)
+    visits = _visits(entries.join(places, ["id", "is_query"]), reach, window_rows)
+    found = _rerank(_search_windows(visits, k + 1, dimensions), k + 1)
+    members = salted_join(asked, searched, ["vector"], spread_by="id").drop("vector")
+    found = found.withColumnRenamed("query_id", "searched_id")
+    pairs = salted_join(members, found, ["searched_id"], spread_by="id")
+    neighbours = _rerank(pairs.withColumnRenamed("id", "query_id").where(is_other), k)
+    return Search(neighbours, reach, float(np.mean(gaps <= reach)) if len(gaps) else 1.0)
