@@ -1,8 +1,10 @@
 import zlib
 
+import numpy as np
 import pytest
 
 from tests.llm.corpora import by_id, frame, prose, table, with_clashes
+from valuesieve.llm import language
 from valuesieve.llm.jobs import predict_languages
 from valuesieve.llm.language import identify_languages, train_language_model
 
@@ -35,6 +37,12 @@ def test_close_languages_are_told_apart_within_their_family(spark, model):
     assert {row.lang: row.lang_family for row in found} == families
 
 
+def test_a_long_text_has_the_same_features_when_counted_in_parts(monkeypatch):
+    whole = language.gram_features(prose(0, 300).encode())
+    monkeypatch.setattr(language, "_BYTES_AT_ONCE", 100)
+    assert np.array_equal(language.gram_features(prose(0, 300).encode()), whole)
+
+
 def test_an_unknown_script_scores_like_a_toss_up(spark, model):
     found = identify_languages(frame(spark, [(1, "日本語のテキストです")]), model).first()
     assert found.lang_pred in SYLLABLES

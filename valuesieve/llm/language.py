@@ -42,6 +42,7 @@ FAMILIES = {
 _FEATURE_BITS = 16
 _GRAM_MASKS = np.array([[0xFFFF], [0xFFFFFF], [0xFFFFFFFF]], np.uint32)
 _GRAM_MULTIPLIERS = np.array([[0x9E3779B1], [0x85EBCA77], [0xC2B2AE3D]], np.uint32)
+_BYTES_AT_ONCE = 1 << 16
 _PENALTY = 10.0
 _MAX_EPOCHS = 30
 _TOLERANCE = 0.02
@@ -55,10 +56,17 @@ Side = tuple[str, ...]
 def gram_features(text: bytes) -> Features:
     """The slots of a text's byte 2-, 3- and 4-grams and the square roots of their shares."""
     spaced = b" " + fold(text).replace(b"\n", b" ") + b" "
-    loads = np.ndarray(len(spaced) - 1, "<u4", spaced + b"  ", strides=(1,)).copy()
-    hashed = (loads & _GRAM_MASKS) * _GRAM_MULTIPLIERS >> 32 - _FEATURE_BITS
-    slots, counts = np.unique(hashed, return_counts=True)
-    return slots, np.sqrt(counts / hashed.size, dtype=np.float32)
+    loads = np.ndarray(len(spaced) - 1, "<u4", spaced + b"  ", strides=(1,))
+    parts = (
+        (loads[at : at + _BYTES_AT_ONCE] & _GRAM_MASKS) * _GRAM_MULTIPLIERS >> 32 - _FEATURE_BITS
+        for at in range(0, len(loads), _BYTES_AT_ONCE)
+    )
+    if len(loads) <= _BYTES_AT_ONCE:
+        slots, counts = np.unique(next(parts), return_counts=True)
+    else:
+        tally = sum(np.bincount(part.ravel(), minlength=1 << _FEATURE_BITS) for part in parts)
+        slots, counts = np.flatnonzero(tally), tally[tally > 0]
+    return slots, np.sqrt(counts / (len(_GRAM_MASKS) * len(loads)), dtype=np.float32)
 
 
 def fit_svm(examples: list[Features], signs: list[int]) -> np.ndarray:

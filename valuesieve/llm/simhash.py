@@ -35,7 +35,7 @@ def simhashes(texts: list[bytes], shingle_words: int) -> np.ndarray:
     opens_shingle[words.bounds[:-1][words.counts() > 0]] = True
     firsts = np.flatnonzero(opens_shingle)
     ends = words.starts[firsts + np.minimum(remaining[firsts], shingle_words)] - 1
-    shingles = map(words.data.__getitem__, map(slice, words.starts[firsts].tolist(), ends.tolist()))
+    shingles = map(words.data.__getitem__, map(slice, words.starts[firsts].data, ends.data))
     hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_HASH_SEED)), "<u8", len(firsts))
 
     owners = words.owners()[firsts]
