@@ -37,10 +37,11 @@ def model(spark):
         ("<div>a<p>b</p>c</div></div>d", ["a", "b", "c", "d"]),
         ('<title>t</title><script>x="</p><p>"</script><style>p{}</style><!-- c -->a', ["a"]),
         ("<p>a<svg><title>icon</title></svg> b<![if x]><button>c</button><p>d<a hr", ["a b", "d"]),
+        ("<div><button><div>x</div>y</div><p>a", ["a"]),
         ("a &#" + "9" * 5000 + ";", ["a \N{REPLACEMENT CHARACTER}"]),
         ("<div>" * 50_000 + "deep", ["deep"]),
     ],
-    ids=range(6),
+    ids=range(7),
 )
 def test_blocks(html, texts):
     assert [block.text for block in read_page(html).blocks] == texts

@@ -84,7 +84,7 @@ class _BlockReader(HTMLParser):
         self._in_link, self._link_chars = False, 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag in _UNREAD:
+        if tag in _UNREAD or self._unread and tag in _BLOCKS:
             self._unread.append(tag)
         elif tag == "body":
             self._unread.clear()
@@ -105,13 +105,14 @@ class _BlockReader(HTMLParser):
             self._end_block()
 
     def handle_endtag(self, tag: str) -> None:
-        if self._unread:
-            if tag in _UNREAD and tag in self._unread:
-                while self._unread.pop() != tag:
-                    pass
-        elif tag == "a":
+        if tag == "a":
             self._in_link = False
+        elif tag in reversed(self._unread):
+            while self._unread.pop() != tag:
+                pass
         elif self._open.get(tag):
+            # An unclosed button or image ends with the block around it.
+            self._unread.clear()
             self._end_block()
             while self._leave() != tag:
                 pass
