@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from typing import NamedTuple
 
@@ -11,21 +12,23 @@ from valuesieve.llm.html_blocks import HEADINGS, Element, Page
 # Tags, and words in classes, ids and roles, with which pages mark their furniture and their
 # content.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs byline comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr "
-    "header hidden login masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo rail related replies reply respond share side sidebar signup social "
-    "sponsor sponsored subscribe tags toolbar widget".split()
+_FURNITURE_NAME = re.compile(
+    r"\b(?:ads?|adbox|adslot|alert|foot|gdpr|nav|navbar|pager|rail|side|tags)\b"
+    # These also count within a longer word, as in "commentlist".
+    r"|advert|banner|breadcrumb|byline|comment(?!ary)|complementary|consent|contentinfo|cookie"
+    r"|copyright|dialog|disqus|footer|header|hidden|login|masthead|menu|modal|navigation"
+    r"|newsletter|notice|pagination|popup|promo|related|replies|reply|respond|share|sidebar"
+    r"|signup|social|sponsor|subscribe|toolbar|widget"
 )
 _CONTENT_TAGS = frozenset(("article", "main"))
 _CONTENT_NAMES = frozenset("article body content entry main post story text".split())
 # Elements that are part of a text rather than a place for one.
 _TEXT_PARTS = HEADINGS | frozenset(
-    "blockquote caption dd dl dt figcaption figure hgroup li ol p pre ul".split()
+    "blockquote caption dd dl dt figcaption figure hgroup li ol p pre table tbody tfoot th thead "
+    "tr ul".split()
 )
-_FURNITURE_DISCOUNT = 0.01
-_CONTENT_BONUS = 10
+_FURNITURE_DISCOUNT = 0.005
+_CONTENT_BONUS, _HEADLINE_BONUS = 10, 30
 _FAR = 3
 
 
@@ -45,14 +48,17 @@ class Ancestry(NamedTuple):
 def ancestries(page: Page) -> dict[Element, Ancestry]:
     body, *elements = page.elements
     found = {body: Ancestry(frozenset(), None, None, body)}
+    parents = {element.parent for element in elements}
     for element in elements:
         tags, furniture, content, container = found[element.parent]
         tag, names = element.tag, element.names
-        if tag in _FURNITURE_TAGS or not _FURNITURE_NAMES.isdisjoint(names):
+        if tag in _FURNITURE_TAGS or names and _FURNITURE_NAME.search(" ".join(names)):
             furniture = element
         elif tag in _CONTENT_TAGS or not _CONTENT_NAMES.isdisjoint(names):
             content = element
-        container = container if tag in _TEXT_PARTS else element
+        # A cell that holds blocks of its own lays out the page; any other belongs to a data table.
+        if tag not in _TEXT_PARTS and (tag != "td" or element in parents):
+            container = element
         found[element] = Ancestry(tags | {f"in {tag}"}, furniture, content, container)
     return found
 
@@ -87,8 +93,27 @@ def _steps_up(page: Page, anchor: Element) -> dict[Element, int]:
     return steps
 
 
+def _core(
+    page: Page, ancestry: dict[Element, Ancestry], home: Element, above_home: dict[Element, int]
+) -> Element:
+    """The container with the most prose; marked content and the headline's own count more."""
+    prose: Counter[Element] = Counter()
+    for block in page.blocks:
+        own = ancestry[block.element]
+        is_near = own.container is home or home.depth > 0 and above_home[block.element] == 0
+        weight = _FURNITURE_DISCOUNT if own.furniture else 1
+        weight *= (_CONTENT_BONUS if own.content else 1) * (_HEADLINE_BONUS if is_near else 1)
+        if block.element.tag not in HEADINGS:
+            prose[own.container] += weight * (len(block.text) - block.link_chars)
+    return max(prose, key=prose.get, default=home)
+
+
 def observations(page: Page) -> list[Observation]:
-    """The features of each block, and the kind of step that leads to it from the block before."""
+    """The features of each block, and the kind of step that leads to it from the block before.
+
+    Places are measured from two anchors: the ``home`` of the headline and the ``core`` of the
+    prose.
+    """
     ancestry = ancestries(page)
     headline = _headline(page, ancestry)
     home = page.elements[0]
@@ -97,16 +122,9 @@ def observations(page: Page) -> list[Observation]:
         if home.tag == "header" or "header" in home.names:
             home = home.parent
 
-    prose: Counter[Element] = Counter()
-    for block in page.blocks:
-        own = ancestry[block.element]
-        weight = _FURNITURE_DISCOUNT if own.furniture else 1
-        weight *= _CONTENT_BONUS ** ((own.content is not None) + (own.container is home))
-        if block.element.tag not in HEADINGS:
-            prose[own.container] += weight * (len(block.text) - block.link_chars)
-    core = max(prose, key=prose.get, default=home)
-    around_core = set(_lineage(core))
-    above_core, above_home = _steps_up(page, core), _steps_up(page, home)
+    above_home = _steps_up(page, home)
+    core = _core(page, ancestry, home, above_home)
+    around_core, above_core = set(_lineage(core)), _steps_up(page, core)
 
     found, before = [], None
     for number, block in enumerate(page.blocks):
@@ -117,17 +135,20 @@ def observations(page: Page) -> list[Observation]:
         from_core, from_home = min(above_core[element], _FAR), min(above_home[element], _FAR)
         side = "none" if headline is None else (number > headline) - (number < headline)
         kind = "heading" if element.tag in HEADINGS else element.tag
+        links = -(-4 * block.link_chars // len(text))
         features = [
             f"tag {element.tag}",
             f"marks {mark} {content is not None}",
             f"{mark} {side}",
+            f"outside {from_core > 0} {from_home > 0}",
             f"core {from_core} {container is core} {mark}",
             f"home {from_home} {container is home} {side} {home.depth > 0} {mark}",
             f"place {from_core} {from_home} {kind} {mark}",
             f"like core {(container.tag, container.names) == (core.tag, core.names)} {mark}",
             f"container {container.tag} {from_core} {mark}",
             f"size {min(len(text).bit_length(), 10)}",
-            f"links {-(-4 * block.link_chars // len(text))}",
+            f"links {links}",
+            f"links {links} {kind} {side}",
             f"stop {text[-1] in '.!?'} copyright {'©' in text}",
             *tags,
             *container.names,
@@ -138,6 +159,6 @@ def observations(page: Page) -> list[Observation]:
             step = "nested"
         else:
             step = "beside" if container.parent is before.parent else "away"
-        found.append(Observation(features, step))
+        found.append(Observation(features, f"{step} {mark}"))
         before = container
     return found

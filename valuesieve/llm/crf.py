@@ -22,7 +22,9 @@ _NEUTRAL = (0.0, 0.0, 0.0, 0.0)
 _EPOCHS, _MIN_STEPS = 6, 3000
 _RATE = 0.5
 _WEIGHT_DECAY = 1e-4
-_DROPOUT = 0.1
+# Transitions are held small, so that a long run of one label cannot drag a clear exception along.
+_TRANSITION_DECAY = 3e-3
+_DROPOUT = 0.2
 _MAX_SCORE = 60.0
 
 
@@ -99,5 +101,5 @@ def fit_chain_model(
         errors = pair_marginals(transitions[own_steps] + np.outer(emissions, [0, 1, 0, 1])) - pairs
         by_weight = shown * (errors[:, 1] + errors[:, 3])[positions]
         weight_descent.step_rows(own_slots, by_weight + _WEIGHT_DECAY * weights[own_slots])
-        transition_descent.step_rows(own_steps, errors + _WEIGHT_DECAY * transitions[own_steps])
+        transition_descent.step_rows(own_steps, errors + _TRANSITION_DECAY * transitions[own_steps])
     return ChainModel(dict(zip(slots, weights.tolist())), dict(zip(steps, transitions.tolist())))

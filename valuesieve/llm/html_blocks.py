@@ -28,7 +28,7 @@ _ENDS = {
     "tr": {"td", "th", "tr"},
 }
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Python refuses to read a number of thousands of digits; HTML reads it as the replacement
 # character.
