@@ -8,11 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from valuesieve.columns import PERIOD_KEY
+from valuesieve.columns import PERIOD_KEY, YEARLY
 from valuesieve.functions.conversion import utc_day
 from valuesieve.functions.fiscal import month_index
 from valuesieve.operators.daily import screen_days
-from valuesieve.operators.periods import current_periods, latest_appends
+from valuesieve.operators.periods import latest_appends
 from valuesieve.operators.prices import last_day, traded_days
 from valuesieve.operators.screening import latest, screened_years
 from valuesieve.workspace import materialize
@@ -26,13 +26,20 @@ def passing_as_known(stored: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
     """
     dates_since = F.filter(F.lit(sorted(dates)), lambda date: date >= utc_day(F.col("loaded_at")))
     # Of a period's appends between two dates only the last is ever seen, so no more are multiplied.
-    seen = latest_appends(stored.withColumn("since", F.size(dates_since)), (*PERIOD_KEY, "since"))
+    years = stored.where(F.col("frequency") == YEARLY).withColumn("since", F.size(dates_since))
+    seen = latest_appends(years, (*PERIOD_KEY, "since")).repartition("symbol")
+    # Rows multiply only after that shuffle, and just a view's last year and its base go further.
+    known = latest_appends(
+        seen.withColumn("as_of_date", F.explode(dates_since)), (*PERIOD_KEY, "as_of_date")
+    )
+    newest_first = Window.partitionBy("symbol", "as_of_date").orderBy(F.desc("period_end"))
     views = (
-        seen.withColumn("as_of_date", F.explode(dates_since))
+        known.withColumn("age", F.row_number().over(newest_first))
+        .where(F.col("age") <= 2)
         .withColumn("symbol", F.struct("as_of_date", "symbol"))
-        .drop("as_of_date", "since")
+        .drop("as_of_date", "since", "age")
     )
-    passing = latest(screened_years(current_periods(views))).where("passes")
+    passing = latest(screened_years(views)).where("passes")
     return passing.select("symbol.*", *passing.drop("symbol").columns)
 
 
