@@ -2,6 +2,7 @@
 
 import datetime as dt
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -15,7 +16,7 @@ from valuesieve.sources.database import Database, run_with
 from valuesieve.sources.folders import read_folder, unpack_files
 from valuesieve.sources.symbol_store import SymbolStore, as_csv_series, csv_series_rows
 from valuesieve.sources.table_folder import TableFolder
-from valuesieve.workspace import small_table
+from valuesieve.workspace import small_table, stage, staging_scope
 
 
 @pytest.fixture
@@ -109,6 +110,14 @@ def test_a_plain_read_never_unites_a_replaced_export_with_its_successor(spark, t
     assert tuples(plain.csv(table.live_writes())) == [("A", 2)]
 
 
+def test_a_scope_removes_only_what_was_staged_within_it(rows):
+    outside = stage(rows(("A", 1)))
+    with staging_scope():
+        files = stage(outside).inputFiles()
+    assert files and not any(Path(urlparse(file).path).exists() for file in files)
+    assert tuples(outside) == [("A", 1)]
+
+
 def test_csv_gives_back_exactly_what_was_written(spark, tmp_path):
     instant = dt.datetime(2024, 7, 1, 1, 2, 3, 456789, dt.UTC)
     texts = [*AWKWARD_SYMBOLS, "", None, "lone\rreturn", '"', "back\\"]

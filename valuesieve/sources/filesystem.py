@@ -29,6 +29,10 @@ class SharedPath:
     def modified_at(self) -> int:
         return self._system.getFileStatus(self._path).getModificationTime()
 
+    def delete(self) -> None:
+        self._system.cancelDeleteOnExit(self._path)
+        self._system.delete(self._path, True)
+
     def delete_on_exit(self) -> None:
         self._system.deleteOnExit(self._path)
 

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from valuesieve.sources.outputs import Outputs
 from valuesieve.sources.table_folder import TableFolder
+from valuesieve.workspace import staging_scope
 
 # State without a watermark keeps growing, so it belongs on disk and not on the executors' heaps.
 STATE_SETTINGS = {
@@ -95,4 +96,5 @@ class StreamJob(ABC):
                     table.compact()
                 else:
                     table.fold_batches(batch_id)
-        self.write_batch(batch, batch_id)
+        with staging_scope():
+            self.write_batch(batch, batch_id)

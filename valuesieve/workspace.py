@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from valuesieve.sources.filesystem import SharedPath
 
+_staged: ContextVar[list[SharedPath]] = ContextVar("staged")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -45,15 +49,30 @@ def materialize(frame: DataFrame) -> DataFrame:
 def stage(frame: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet, so that each reader scans only what it needs.
 
-    The files are in a new folder of their own, which goes when the application ends.
+    The files are in a new folder of their own, which goes with the application or
+    ``staging_scope``.
     """
     spark = frame.sparkSession
     folder = output_folder(spark, None)
     frame.write.parquet(folder)
-    SharedPath(spark, folder).delete_on_exit()
+    made = SharedPath(spark, folder)
+    made.delete_on_exit()
+    _staged.get([]).append(made)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """Remove the folders that ``stage`` makes within the block, for jobs that never end."""
+    token = _staged.set([])
+    try:
+        yield
+    finally:
+        for folder in _staged.get():
+            folder.delete()
+        _staged.reset(token)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use where the number must be fixed before the data is seen."""
     shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
