@@ -8,6 +8,7 @@ from tests.compare import by, tuples
 from tests.markets import day, document, price_text
 from valuesieve.plans import builds, folder_runs, landing, screens
 from valuesieve.sources.table_folder import TableFolder
+from valuesieve.sources.tables import read_table, symbol_files
 
 END = "2020-12-31"
 PASSING = json.dumps(document(years={END: {}, "2019-12-31": {"eps": 1.6}}))
@@ -52,6 +53,21 @@ def test_an_export_keeps_names_verbatim_and_reports_empty_files(spark, tmp_path,
     assert written("export_rejects") == [(name, "missing_document") for name in ("BLANK", "EMPTY")]
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "suffix", "rejects"),
+    [
+        (builds.export_fundamentals_csv, "document_files", ".json", "export_rejects"),
+        (landing.scan_price_files, "price_files", ".csv", "price_file_rejects"),
+    ],
+)
+def test_all_empty_files_are_rejected(
+    spark, large_market, tmp_path, written, job, table, suffix, rejects
+):
+    job(spark, large_market, f"{tmp_path}/out")
+    empty = tuples(symbol_files(read_table(spark, large_market, table).where("body = ''"), suffix))
+    assert set() < {row[0] for row in empty} <= {row[0] for row in written(rejects)}
+
+
 def test_packed_folders_are_the_input_of_other_jobs(spark, tmp_path, paths, written):
     out = f"{tmp_path}/out"
     for _ in range(2):

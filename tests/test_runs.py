@@ -276,6 +276,16 @@ def test_an_older_response_in_a_later_run_changes_nothing(spark, market, out, jo
     assert newer == run(1) != run(10)
 
 
+def test_merged_prices_are_the_quotes_of_later_jobs(spark, market):
+    data = market(
+        document_files=[landed("A.json", document())],
+        daily_prices=[quote("A", END, 20.0)],
+        price_files=[landed("A.csv", price_text({END: 5}))],
+    )
+    updates.merge_price_updates(spark, data, data)
+    assert tuples(builds.build_fundamentals(spark, data), "price") == [(5,), (5,)]
+
+
 def test_a_small_price_update_meets_only_its_own_days(spark, sample_market, out, written):
     updates.merge_price_updates(spark, sample_market, out)
     days = written("day_prices").read()

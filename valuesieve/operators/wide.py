@@ -48,7 +48,7 @@ def _unique_names(items: Iterable[ItemColumn]) -> list[ItemColumn]:
 def item_columns(parsed: DataFrame) -> list[ItemColumn]:
     """A column for every line item in documents that were parsed with their reports kept.
 
-    The names become a schema, so the driver has to hold them in any case.
+    The names become a schema, so they have to be collected.
     """
     items = (
         parsed.select(F.explode("reported_fields").alias("statement_type", "names"))

@@ -25,6 +25,7 @@ from valuesieve.sources.outputs import Outputs
 from valuesieve.sources.price_text import price_lines, price_rejects, price_rows, split_price_text
 from valuesieve.sources.table_folder import TableFolder
 from valuesieve.sources.tables import (
+    MERGED_PRICES,
     PRICE_SUFFIX,
     read_documents,
     read_table,
@@ -187,7 +188,7 @@ def merge_price_updates(
     untouched = {"origin": F.lit("stored"), "outcome": F.lit("kept"), **downloads.not_downloaded()}
     days = prices.day_prices(read_table(spark, data_dir, "daily_prices")).withColumns(untouched)
     days = _with_quarter(days).hint("rebalance", *_QUARTER)
-    target = outputs.seeded("day_prices", days, key=(*DAY_KEY, *_QUARTER), partition_by=_QUARTER)
+    target = outputs.seeded(MERGED_PRICES, days, key=(*DAY_KEY, *_QUARTER), partition_by=_QUARTER)
     target.compact_if_costly()
 
     offered = _with_quarter(_offered_prices(spark, data_dir, outputs))

@@ -16,6 +16,7 @@ from valuesieve.sources.table_folder import TableFolder
 
 DOCUMENT_SUFFIX = ".json"
 PRICE_SUFFIX = ".csv"
+MERGED_PRICES = "day_prices"
 
 _FILES = "file_name STRING, landed_at TIMESTAMP, body STRING"
 _RESPONSES = "fetch_id BIGINT, symbol STRING, fetched_at TIMESTAMP, http_status INT, body STRING"
@@ -48,11 +49,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with its declared schema."""
+    """An input table with its declared schema. Merged day prices stand in for the raw quotes."""
+    schema = StructType.fromDDL(SCHEMAS[name])
     if TableFolder(spark, f"{data_dir}/{name}").exists():
-        written = TableFolder.open(spark, f"{data_dir}/{name}").read()
-        return written.select(*StructType.fromDDL(SCHEMAS[name]).names)
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+        return TableFolder.open(spark, f"{data_dir}/{name}").read().select(*schema.names)
+    if name == "daily_prices" and TableFolder(spark, f"{data_dir}/{MERGED_PRICES}").exists():
+        merged = TableFolder.open(spark, f"{data_dir}/{MERGED_PRICES}").read()
+        return merged.withColumnRenamed("price", "adjusted_close").to(schema)
+    return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
 def symbol_files(files: DataFrame, suffix: str, keep: str = "body") -> DataFrame:
