@@ -9,6 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 ID_TYPE = np.dtype("<u4")
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -30,6 +31,7 @@ def _splits_before_spaces(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not definition["normalizer"]
+        and all(byte in definition["model"]["vocab"] for byte in ByteLevel.alphabet())
         and not definition["model"].get("continuing_subword_prefix")
         and not definition["model"].get("end_of_word_suffix")
         and all(
