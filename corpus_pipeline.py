@@ -21,7 +21,7 @@ MIN_LANGUAGE_SCORE = 0.6
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are in none of the corpus's languages, and fill in a missing ``lang``.
+    """Drop texts that are not clearly in one of the corpus's languages; fill in a null ``lang``.
 
     Null texts and those without a letter go, and so does everything if no document has a ``lang``.
     """
