@@ -62,6 +62,10 @@ def test_a_match_across_two_documents_does_not_count(spark):
     assert_matches_brute_force(spark, rows, window=4)
 
 
+def test_a_passage_is_never_cut_across_two_documents(spark):
+    assert_matches_brute_force(spark, [(1, "a b"), (2, "c d"), (3, "a b"), (4, "c d")], window=1)
+
+
 def test_layout_is_kept_and_untouched_texts_stay_as_they_are(spark):
     rows = [(1, " a  b\tc "), (2, "x\ny a b c\n\nz"), (3, "a b c rest"), (4, None)]
     found = by_id(remove_repeated_passages(frame(spark, rows), window=3))

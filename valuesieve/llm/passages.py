@@ -233,10 +233,12 @@ def _cut_passages(shard: _Shard, links: pa.Table) -> pa.Table:
         np.r_[np.add.reduceat(windows, joined), own_windows].tolist(),
         strict=True,
     )
+    # Only windows of a single word follow each other without a gap from one document to the next.
+    longest = _PASSAGE_WINDOWS if shard.window > 1 else 1
     pieces = [
-        (target, first + done, min(count - done, _PASSAGE_WINDOWS))
+        (target, first + done, min(count - done, longest))
         for target, first, count in wanted
-        for done in range(0, count, _PASSAGE_WINDOWS)
+        for done in range(0, count, longest)
     ]
     shards, firsts, counts = np.array(pieces, np.int64).reshape(-1, 3).T
     return pa.table(
