@@ -20,7 +20,7 @@ from valuesieve.sources.price_text import (
     price_rows,
     split_price_text,
 )
-from valuesieve.workspace import materialize, stage
+from valuesieve.workspace import materialize, stage, together
 
 
 @dataclass(frozen=True)
@@ -56,11 +56,22 @@ def with_skip_reason(verdicts: DataFrame, priced_symbols: DataFrame) -> DataFram
     return joined.withColumn("reason", reason).drop("verdict", "is_priced")
 
 
+def _finish(
+    parsed: DataFrame, periods: DataFrame, priced_symbols: DataFrame, expected: DataFrame | None
+) -> Build:
+    verdicts = parsed.select("symbol", "verdict")
+    if expected is not None:
+        verdicts = verdicts.join(expected.select("symbol"), "symbol", "full")
+    reports = [name for name in STATEMENT_TYPES if name in periods.columns]
+    rows = with_metrics(periods.join(priced_symbols, "symbol"))
+    outcomes = with_skip_reason(verdicts, priced_symbols)
+    return Build(rows.select(*FUNDAMENTALS_COLUMNS, *reports), outcomes, parsed)
+
+
 def build(
     documents: DataFrame,
     quotes: DataFrame,
     *,
-    priced_symbols: DataFrame | None = None,
     expected_symbols: DataFrame | None = None,
     frequencies: Sequence[str] = FREQUENCIES,
     keep_reports: bool = False,
@@ -68,27 +79,15 @@ def build(
 ) -> Build:
     """Build every symbol that has a usable document and prices. A bad symbol affects no other.
 
-    ``documents`` has one ``body`` per ``symbol``. ``priced_symbols`` defaults to the symbols of
-    ``quotes``. ``expected_symbols`` without a document are reported among the rejects. Set
-    ``few_symbols`` if the documents are a small part of the market, to skip the rest's quotes.
+    ``documents`` has one ``body`` per ``symbol``. ``expected_symbols`` without a document are
+    reported among the rejects. Set ``few_symbols`` if the documents are a small part of the market,
+    to skip the rest's quotes.
     """
     parsed = stage(parse_periods(documents, frequencies, keep_reports=keep_reports))
     only = SymbolFilter(parsed) if few_symbols else None
-    if priced_symbols is None:
-        quoted = only.aggregated(quotes, _quoted_symbols) if only else _quoted_symbols(quotes)
-        priced_symbols = materialize(quoted)
-    verdicts = parsed.select("symbol", "verdict")
-    if expected_symbols is not None:
-        verdicts = verdicts.join(expected_symbols.select("symbol"), "symbol", "full")
-
+    quoted = only.aggregated(quotes, _quoted_symbols) if only else _quoted_symbols(quotes)
     priced = with_period_price(period_rows(parsed), quotes, only=only)
-    priced = priced.join(priced_symbols, "symbol")
-    reports = STATEMENT_TYPES if keep_reports else ()
-    return Build(
-        fundamentals=with_metrics(priced).select(*FUNDAMENTALS_COLUMNS, *reports),
-        outcomes=with_skip_reason(verdicts, priced_symbols),
-        parsed=parsed,
-    )
+    return _finish(parsed, priced, materialize(quoted), expected_symbols)
 
 
 def build_from_files(documents: DataFrame, price_files: DataFrame) -> Build:
@@ -96,8 +95,14 @@ def build_from_files(documents: DataFrame, price_files: DataFrame) -> Build:
 
     A price file with the right header but no usable line gives null prices, not a reject.
     """
-    lines = stage(price_lines(split_price_text(price_files, has_footer=False)))
-    has_columns = F.bool_or(~F.col("reason").eqNullSafe(MISSING_COLUMNS)).alias("has_columns")
-    files = materialize(lines.groupBy("symbol").agg(has_columns))
-    priced = files.where("has_columns").select("symbol")
-    return build(documents, price_rows(lines), priced_symbols=priced, expected_symbols=files)
+
+    def read_prices() -> tuple[DataFrame, DataFrame]:
+        lines = stage(price_lines(split_price_text(price_files, has_footer=False)))
+        has_columns = F.bool_or(~F.col("reason").eqNullSafe(MISSING_COLUMNS)).alias("has_columns")
+        return price_rows(lines), materialize(lines.groupBy("symbol").agg(has_columns))
+
+    parsed, (quotes, files) = together(
+        documents.sparkSession, lambda: stage(parse_periods(documents)), read_prices
+    )
+    priced = with_period_price(period_rows(parsed), quotes)
+    return _finish(parsed, priced, files.where("has_columns").select("symbol"), files)

@@ -16,11 +16,11 @@ from valuesieve.operators.fundamentals import build, build_from_files, with_skip
 from valuesieve.operators.metrics import with_metrics
 from valuesieve.operators.prices import with_period_price
 from valuesieve.operators.statements import parse_periods, period_rows
-from valuesieve.plans.landing import restore_folder, scan_documents
+from valuesieve.plans.landing import restore_both_folders, scan_documents
 from valuesieve.sources.folders import read_symbol_files
 from valuesieve.sources.outputs import Outputs
 from valuesieve.sources.tables import DOCUMENT_SUFFIX, PRICE_SUFFIX, read_documents, read_table
-from valuesieve.workspace import materialize, small_table, stage
+from valuesieve.workspace import materialize, small_table, stage, together
 
 
 def _export(outputs: Outputs, name: str, fundamentals: DataFrame) -> DataFrame:
@@ -33,8 +33,11 @@ def build_fundamentals(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Write the whole market's joined statements with prices, ratios, EPS growth and PEG."""
     outputs = Outputs(spark, out_dir)
     built = build(read_documents(spark, data_dir), read_table(spark, data_dir, "daily_prices"))
-    outputs.publish("build_rejects", built.rejects)
-    return outputs.publish("fundamentals", built.fundamentals)
+    return together(
+        spark,
+        lambda: outputs.publish("fundamentals", built.fundamentals),
+        lambda: outputs.publish("build_rejects", built.rejects),
+    )[0]
 
 
 def screen_value(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -58,12 +61,17 @@ def export_folders(
     that has a file, even an empty one, goes to the table ``export_rejects``.
     """
     outputs = Outputs(spark, out_dir)
-    built = build_from_files(
-        read_symbol_files(spark, document_folder, DOCUMENT_SUFFIX),
-        read_symbol_files(spark, price_folder, PRICE_SUFFIX),
+    documents, price_files = together(
+        spark,
+        lambda: read_symbol_files(spark, document_folder, DOCUMENT_SUFFIX),
+        lambda: read_symbol_files(spark, price_folder, PRICE_SUFFIX),
     )
-    outputs.publish("export_rejects", built.rejects)
-    return _export(outputs, "fundamentals_csv", built.fundamentals)
+    built = build_from_files(documents, price_files)
+    return together(
+        spark,
+        lambda: _export(outputs, "fundamentals_csv", built.fundamentals),
+        lambda: outputs.publish("export_rejects", built.rejects),
+    )[0]
 
 
 def export_fundamentals_csv(
@@ -71,9 +79,7 @@ def export_fundamentals_csv(
 ) -> DataFrame:
     """Unpack both landing folders and export their fundamentals and ratios as CSV."""
     outputs = Outputs(spark, out_dir)
-    documents = restore_folder(spark, data_dir, "document_files", outputs)
-    prices = restore_folder(spark, data_dir, "price_files", outputs)
-    return export_folders(spark, documents, prices, outputs.folder)
+    return export_folders(spark, *restore_both_folders(spark, data_dir, outputs), outputs.folder)
 
 
 def build_watchlist_fundamentals(

@@ -13,7 +13,7 @@ from valuesieve.operators.fundamentals import build_from_files
 from valuesieve.operators.metrics import newer
 from valuesieve.operators.periods import current_periods
 from valuesieve.operators.screening import screened_years
-from valuesieve.plans.landing import restore_folder, restore_ticker_list
+from valuesieve.plans.landing import restore_both_folders, restore_ticker_list
 from valuesieve.plans.updates import append_built, period_store
 from valuesieve.sources.folders import list_symbol_files, read_folder, with_bodies
 from valuesieve.sources.outputs import Outputs
@@ -27,7 +27,7 @@ _FOLDERS = {DOCUMENTS: ("document_files", DOCUMENT_SUFFIX), PRICES: ("price_file
 
 def _restored(spark: SparkSession, data_dir: str, outputs: Outputs) -> list[str]:
     """The paths of the document folder, price folder and ticker CSV that the tables stand for."""
-    folders = [restore_folder(spark, data_dir, table, outputs) for table, _ in _FOLDERS.values()]
+    folders = restore_both_folders(spark, data_dir, outputs)
     return [*folders, restore_ticker_list(spark, data_dir, outputs)]
 
 

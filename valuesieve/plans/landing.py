@@ -31,7 +31,7 @@ from valuesieve.sources.tables import (
     symbol_files,
 )
 from valuesieve.sources.tickers import read_ticker_list
-from valuesieve.workspace import materialize, stage
+from valuesieve.workspace import materialize, stage, together
 
 
 def restore_folder(spark: SparkSession, data_dir: str, table: str, outputs: Outputs) -> str:
@@ -40,6 +40,15 @@ def restore_folder(spark: SparkSession, data_dir: str, table: str, outputs: Outp
     return unpack_files(read_table(spark, data_dir, table), folder)
 
 
+def restore_both_folders(spark: SparkSession, data_dir: str, outputs: Outputs) -> list[str]:
+    """``restore_folder`` for the documents and for the price files."""
+    return together(
+        spark,
+        lambda: restore_folder(spark, data_dir, "document_files", outputs),
+        lambda: restore_folder(spark, data_dir, "price_files", outputs),
+    )
+
+
 def restore_ticker_list(spark: SparkSession, data_dir: str, outputs: Outputs) -> str:
     """Write the packed ticker list as CSV among the outputs; return its path."""
     ticker_list = outputs.table("ticker_list", file_format="csv")

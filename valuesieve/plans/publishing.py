@@ -13,7 +13,7 @@ from valuesieve.operators.universe import watched_symbols
 from valuesieve.sources.outputs import Outputs
 from valuesieve.sources.symbol_store import SymbolStore, as_csv_series, csv_series_rows
 from valuesieve.sources.tables import read_table
-from valuesieve.workspace import task_count
+from valuesieve.workspace import task_count, together
 
 
 def _publish_by_quarter(
@@ -54,9 +54,12 @@ def publish_price_store(
     """
     outputs = Outputs(spark, out_dir)
     quotes = read_table(spark, data_dir, "daily_prices")
-    outputs.publish("undated_quotes", quotes.where(F.col("price_date").isNull()))
     days = day_prices(quotes, F.count("*").alias("quote_rows"))
-    store = _publish_by_quarter(outputs, "price_store", days, "price_date", "price")
+    store, _ = together(
+        spark,
+        lambda: _publish_by_quarter(outputs, "price_store", days, "price_date", "price"),
+        lambda: outputs.publish("undated_quotes", quotes.where(F.col("price_date").isNull())),
+    )
     return store.select(*DAY_KEY, "price_year", "price_quarter", "price", "quote_rows")
 
 

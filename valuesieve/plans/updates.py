@@ -32,7 +32,7 @@ from valuesieve.sources.tables import (
     symbol_files,
     use_all_cores,
 )
-from valuesieve.workspace import materialize, small_table, stage
+from valuesieve.workspace import materialize, small_table, stage, together
 
 _QUARTER = ("price_year", "price_quarter")
 
@@ -188,10 +188,14 @@ def merge_price_updates(
     untouched = {"origin": F.lit("stored"), "outcome": F.lit("kept"), **downloads.not_downloaded()}
     days = prices.day_prices(read_table(spark, data_dir, "daily_prices")).withColumns(untouched)
     days = _with_quarter(days).hint("rebalance", *_QUARTER)
-    target = outputs.seeded(MERGED_PRICES, days, key=(*DAY_KEY, *_QUARTER), partition_by=_QUARTER)
+    layout = {"key": (*DAY_KEY, *_QUARTER), "partition_by": _QUARTER}
+    target, offered = together(
+        spark,
+        lambda: outputs.seeded(MERGED_PRICES, days, **layout),
+        lambda: _with_quarter(_offered_prices(spark, data_dir, outputs)),
+    )
     target.compact_if_costly()
 
-    offered = _with_quarter(_offered_prices(spark, data_dir, outputs))
     call = F.struct(*downloads.RECENCY)
     old = F.struct("price", call.alias("call")).alias("old")
     known = days_to_update(target.read(), offered).select(*DAY_KEY, old)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -73,6 +75,14 @@ def staging_scope() -> Iterator[None]:
         _staged.reset(token)
 
 
+def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that each fills the cores that the others leave idle."""
+    in_session = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(copy_context().run, in_session(step)) for step in steps]
+    return [step.result() for step in started]
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use where the number must be fixed before the data is seen."""
     shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
