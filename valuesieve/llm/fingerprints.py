@@ -77,7 +77,7 @@ def _signatures(subsets: int, min_terms: int) -> Column:
         signature = F.xxhash64(members["term"])
         return F.when(F.col("touched").bitwiseAND(1 << i) != 0, signature).otherwise(0)
 
-    whole = F.when(F.size("kept") >= min_terms, F.xxhash64("kept.term")).otherwise(F.col("backup"))
+    whole = F.coalesce(F.when(F.size("kept") >= min_terms, F.xxhash64("kept.term")), "head.backup")
     return F.array(whole, *map(of_subset, range(subsets)))
 
 
@@ -86,39 +86,42 @@ def imatch_signatures(
     lexicon: Lexicon,
     *,
     key: Sequence[str] = ("doc_id",),
+    carry: Sequence[str] = (),
     text: str = "text",
     min_terms: int = 5,
 ) -> DataFrame:
-    """The ``key`` columns and ``signatures``: one for the whole lexicon, then one for each subset.
+    """``key``, ``carry`` and ``signatures``: one for the whole lexicon, then one for each subset.
 
     A subset that holds none of the document's terms gives 0. With fewer than ``min_terms`` lexicon
     terms, the first signature is taken over all terms, so that short or unusual documents do not
     all collide. Null texts and those without terms share one fingerprint. Rows with the same key,
-    null included, count as one document with the terms of all. Other columns are ignored.
+    null included, count as one document with the terms of all. Columns in ``carry`` travel once per
+    document instead of with each term, and all others are ignored.
     """
     slots = [f"key_{i}" for i in range(len(key))]
     terms = F.sort_array(_distinct_terms(F.coalesce(F.col(text), F.lit(""))))
     entries = (
-        docs.select(*key, terms)
-        .toDF(*slots, "terms")
-        .withColumn("backup", F.xxhash64("terms"))
-        .select(*slots, "backup", F.posexplode_outer("terms").alias("at", "term"))
+        docs.select(*key, terms, F.struct(F.lit(0), *carry))
+        .toDF(*slots, "terms", "carried")
+        .withColumn("head", F.struct(F.xxhash64("terms").alias("backup"), "carried"))
+        .select(*slots, "head", F.posexplode_outer("terms").alias("at", "term"))
+        .withColumn("head", F.when(F.coalesce("at", F.lit(0)) == 0, F.col("head")))
     )
     strategy = "broadcast" if lexicon.size <= MAX_BROADCAST_TERMS else "merge"
     in_lexicon = F.col("member_of").isNotNull()
     kept = F.collect_set(F.when(in_lexicon, F.struct("term", "member_of")))
     gathered = (
         entries.join(lexicon.terms.hint(strategy), "term", "left")
-        # The first entry stands for a document that has no term in the lexicon.
-        .where(in_lexicon | (F.coalesce("at", F.lit(0)) == 0))
+        .where(in_lexicon | F.col("head").isNotNull())
         .groupBy(*slots)
         .agg(
             F.sort_array(kept).alias("kept"),
             F.bit_or("member_of").alias("touched"),
-            F.min("backup").alias("backup"),
+            F.min("head").alias("head"),
         )
     )
     names = [F.col(slot).alias(name) for slot, name in zip(slots, key, strict=True)]
+    names += [F.col("head.carried")[name].alias(name) for name in carry]
     return gathered.select(*names, _signatures(lexicon.subsets, min_terms).alias("signatures"))
 
 
