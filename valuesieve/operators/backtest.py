@@ -13,7 +13,7 @@ from valuesieve.functions.conversion import utc_day
 from valuesieve.functions.fiscal import month_index
 from valuesieve.operators.daily import screen_days
 from valuesieve.operators.periods import latest_appends
-from valuesieve.operators.prices import last_day, traded_days
+from valuesieve.operators.prices import traded_days
 from valuesieve.operators.screening import latest, screened_years
 from valuesieve.workspace import materialize
 
@@ -54,7 +54,8 @@ def monthly_returns(
     """
     month = month_index(F.col("price_date"))
     by_month = traded_days(quotes).groupBy("symbol", month.alias("month"))
-    closes = materialize(by_month.agg(*last_day()))
+    close = F.max("price_date").alias("price_date"), F.max_by("price", "price_date").alias("price")
+    closes = materialize(by_month.agg(*close))
     last_month = closes.agg(F.max("month")).first()[0]
 
     by_day = Window.partitionBy("symbol").orderBy("price_date")

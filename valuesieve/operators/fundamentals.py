@@ -12,7 +12,7 @@ from valuesieve.columns import FREQUENCIES, FUNDAMENTALS_COLUMNS, STATEMENT_TYPE
 from valuesieve.distributed.symbol_filters import SymbolFilter
 from valuesieve.operators.metrics import with_metrics
 from valuesieve.operators.prices import with_period_price
-from valuesieve.operators.statements import parse_periods, period_rows
+from valuesieve.operators.statements import parse_periods
 from valuesieve.sources.documents import MALFORMED_JSON, MISSING_DOCUMENT, OK
 from valuesieve.sources.price_text import (
     MISSING_COLUMNS,
@@ -27,7 +27,7 @@ from valuesieve.workspace import materialize, stage, together
 class Build:
     """The built rows, and one outcome per symbol: its ``reason`` for a skip, null if built.
 
-    ``parsed`` holds the documents as ``parse_periods`` left them.
+    ``parsed`` holds what ``parse_periods`` says of each document besides its periods.
     """
 
     fundamentals: DataFrame
@@ -56,6 +56,17 @@ def with_skip_reason(verdicts: DataFrame, priced_symbols: DataFrame) -> DataFram
     return joined.withColumn("reason", reason).drop("verdict", "is_priced")
 
 
+def staged_periods(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents of ``parse_periods`` and their periods, as two views of one flat table."""
+    facts = parsed.drop("symbol", "periods").columns
+    is_first = F.coalesce("place", F.lit(0)) == 0
+    flat = parsed.select("*", F.posexplode_outer("periods").alias("place", "period"))
+    once_each = F.when(is_first, F.struct(*facts)).alias("facts")
+    staged = stage(flat.select("symbol", once_each, "period.*"))
+    documents = staged.where("facts.verdict IS NOT NULL").select("symbol", "facts.*")
+    return documents, staged.where("period_end IS NOT NULL").drop("facts")
+
+
 def _finish(
     parsed: DataFrame, periods: DataFrame, priced_symbols: DataFrame, expected: DataFrame | None
 ) -> Build:
@@ -83,10 +94,12 @@ def build(
     reported among the rejects. Set ``few_symbols`` if the documents are a small part of the market,
     to skip the rest's quotes.
     """
-    parsed = stage(parse_periods(documents, frequencies, keep_reports=keep_reports))
+    parsed, periods = staged_periods(
+        parse_periods(documents, frequencies, keep_reports=keep_reports)
+    )
     only = SymbolFilter(parsed) if few_symbols else None
     quoted = only.aggregated(quotes, _quoted_symbols) if only else _quoted_symbols(quotes)
-    priced = with_period_price(period_rows(parsed), quotes, only=only)
+    priced = with_period_price(periods, quotes, only=only)
     return _finish(parsed, priced, materialize(quoted), expected_symbols)
 
 
@@ -101,8 +114,8 @@ def build_from_files(documents: DataFrame, price_files: DataFrame) -> Build:
         has_columns = F.bool_or(~F.col("reason").eqNullSafe(MISSING_COLUMNS)).alias("has_columns")
         return price_rows(lines), materialize(lines.groupBy("symbol").agg(has_columns))
 
-    parsed, (quotes, files) = together(
-        documents.sparkSession, lambda: stage(parse_periods(documents)), read_prices
+    (parsed, periods), (quotes, files) = together(
+        documents.sparkSession, lambda: staged_periods(parse_periods(documents)), read_prices
     )
-    priced = with_period_price(period_rows(parsed), quotes)
+    priced = with_period_price(periods, quotes)
     return _finish(parsed, priced, files.where("has_columns").select("symbol"), files)

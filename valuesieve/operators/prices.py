@@ -45,11 +45,6 @@ def traded_days(quotes: DataFrame) -> DataFrame:
     return day_prices(traded_quotes(quotes))
 
 
-def last_day() -> tuple[Column, Column]:
-    """Aggregates for the latest ``price_date`` of some day prices and its ``price``."""
-    return F.max("price_date").alias("price_date"), F.max_by("price", "price_date").alias("price")
-
-
 def with_period_price(
     periods: DataFrame,
     quotes: DataFrame,
@@ -66,17 +61,23 @@ def with_period_price(
     # Periods end on few dates, and only a symbol's last day before each of them can be an answer.
     # That leaves a small part of the quotes to shuffle. The calendar bounds the broadcast.
     next_ends = (
-        periods.select("period_end")
-        .distinct()
+        periods.select(F.explode(F.collect_set("period_end")).alias("period_end"))
         .select("period_end", F.explode(lookback).alias("price_date"))
         .groupBy("price_date")
         .agg(F.min("period_end").alias("next_end"))
     )
 
     def last_days(quotes: DataFrame) -> DataFrame:
-        near = quotes.join(F.broadcast(next_ends), "price_date")
-        days = day_prices(near, F.min("next_end").alias("next_end"))
-        return days.groupBy("symbol", "next_end").agg(*last_day()).drop("next_end")
+        # One maximum per day of the lookback keeps this a hash aggregate, which sorts no quotes.
+        age = F.datediff("next_end", "price_date")
+        highs = (F.expr(f"max(IF(age = {days}, close, NULL))") for days in range(max_age_days + 1))
+        return (
+            quotes.join(F.broadcast(next_ends), "price_date")
+            .withColumns({"age": age, "close": finite(F.col("adjusted_close"))})
+            .groupBy("symbol", "next_end")
+            .agg(F.max("price_date").alias("price_date"), F.array(*highs).alias("highs"))
+            .select("symbol", "price_date", F.get("highs", age).alias("price"))
+        )
 
     days = only.aggregated(quotes, last_days) if only else last_days(quotes)
     return asof_join(

@@ -12,15 +12,20 @@ from valuesieve.columns import HEADLINE_COLUMNS, YEARLY
 from valuesieve.distributed.symbol_filters import only_symbols
 from valuesieve.functions.criteria import SCREEN_METRICS, VALUE_SCREEN, meets
 from valuesieve.operators import universe, wide
-from valuesieve.operators.fundamentals import build, build_from_files, with_skip_reason
+from valuesieve.operators.fundamentals import (
+    build,
+    build_from_files,
+    staged_periods,
+    with_skip_reason,
+)
 from valuesieve.operators.metrics import with_metrics
 from valuesieve.operators.prices import with_period_price
-from valuesieve.operators.statements import parse_periods, period_rows
+from valuesieve.operators.statements import parse_periods
 from valuesieve.plans.landing import restore_both_folders, scan_documents
 from valuesieve.sources.folders import read_symbol_files
 from valuesieve.sources.outputs import Outputs
 from valuesieve.sources.tables import DOCUMENT_SUFFIX, PRICE_SUFFIX, read_documents, read_table
-from valuesieve.workspace import materialize, small_table, stage, together
+from valuesieve.workspace import materialize, small_table, together
 
 
 def _export(outputs: Outputs, name: str, fundamentals: DataFrame) -> DataFrame:
@@ -44,7 +49,7 @@ def screen_value(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """From raw documents and prices, write the common stocks' years that pass the value screen."""
     stocks = materialize(universe.common_stocks(read_table(spark, data_dir, "tickers")))
     documents = only_symbols(read_documents(spark, data_dir), stocks)
-    years = stage(period_rows(parse_periods(documents, [YEARLY])))
+    _, years = staged_periods(parse_periods(documents, [YEARLY]))
     # A symbol without quotes needs no check of its own, since a null price fails the screen.
     priced = with_period_price(years, read_table(spark, data_dir, "daily_prices"))
     passing = with_metrics(priced).where(meets(VALUE_SCREEN))

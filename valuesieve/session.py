@@ -25,6 +25,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One build generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Otherwise each stream's cloned session has its own class loader and compiles all code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
