@@ -25,10 +25,11 @@ _FILES_PER_BATCH = 100
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name``, ``landed_at`` and ``size`` of every file, as they are now. None is opened."""
-    uri = SharedPath(spark, folder).uri()
+    uri = F.lit(SharedPath(spark, folder).uri()).alias("uri")
 
-    def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = FileSystem.from_uri(uri)
+    def list_files(requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (request,) = requests
+        system, root = FileSystem.from_uri(request["uri"][0].as_py())
         files = [entry for entry in system.get_file_info(FileSelector(root)) if entry.is_file]
         columns = {
             "file_name": pa.array((file.base_name for file in files), pa.string()),
@@ -38,7 +39,7 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
         yield from pa.table(columns).to_batches(10_000)
 
     schema = "file_name STRING, landed_at TIMESTAMP, size BIGINT"
-    return materialize(spark.range(1, numPartitions=1).mapInArrow(list_files, schema))
+    return materialize(spark.range(1, numPartitions=1).select(uri).mapInArrow(list_files, schema))
 
 
 def list_symbol_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
