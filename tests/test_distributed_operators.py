@@ -71,6 +71,16 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, how):
     assert max(sizes) < 0.35 * sum(sizes)
 
 
+def test_a_left_join_spreads_a_hot_null_key_and_matches_it_with_nothing(spark):
+    rows = small_table(spark, enumerate([None] * 2000 + ["A"]), "id INT, symbol STRING")
+    lookup = small_table(spark, [(None, 1), ("A", 2)], "symbol STRING, n INT")
+    options = {"spread_by": "id", "how": "left", "rows_per_task": 50}
+    joined = skew.salted_join(rows, lookup, ["symbol"], **options)
+    assert dict(joined.groupBy("n").count().collect()) == {None: 2000, 2: 1}
+    sizes = [size for _, size in tuples(joined.groupBy(F.spark_partition_id()).count())]
+    assert max(sizes) < 0.35 * sum(sizes)
+
+
 @pytest.mark.parametrize(("listed", "broadcast"), [(2, 2), (1, 2), (1, 1)])
 def test_symbols_are_listed_or_broadcast_only_within_limits(spark, monkeypatch, listed, broadcast):
     monkeypatch.setattr(symbol_filters, "MAX_LISTED_SYMBOLS", listed)

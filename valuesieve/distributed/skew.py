@@ -41,11 +41,14 @@ def with_salt(
     """Add a ``salt`` from 1 up that deals a hot key's rows out by ``spread_by``; 0 for others.
 
     It depends on a row's content alone, so a task that runs again sends each row the same way.
+    A null key is dealt out like any other.
     """
     if hot is None:
         return rows.withColumn("salt", F.lit(0))
     salt = F.coalesce(F.pmod(F.hash(spread_by), F.col("ways")) + 1, F.lit(0))
-    return rows.join(hot, list(key), "left").withColumn("salt", salt).drop("ways")
+    listed = hot.withColumnsRenamed({name: f"hot_{name}" for name in key})
+    is_listed = [F.col(name).eqNullSafe(F.col(f"hot_{name}")) for name in key]
+    return rows.join(listed, is_listed, "left").withColumn("salt", salt).drop(*listed.columns)
 
 
 def salted_join(
