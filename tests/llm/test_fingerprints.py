@@ -47,6 +47,24 @@ def test_signatures_agree_exactly_where_the_terms_of_a_subset_do(
         assert [a == b for a, b in zip(own, others, strict=True)] == expected
 
 
+def test_common_terms_and_empty_texts_are_salted_when_the_lexicon_is_shuffled(
+    spark, lexicon, monkeypatch
+):
+    text = F.when(F.col("id") < 120, F.get(F.lit(TEXTS), F.col("id").cast("int")))
+    text = text.when(F.col("id") % 2 == 0, "ka")
+    docs = spark.range(160_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+
+    def checksum():
+        signed = imatch_signatures(docs, lexicon)
+        return signed.agg(F.count("*"), F.bit_xor(F.xxhash64("doc_id", "signatures")))
+
+    broadcast = checksum().collect()
+    monkeypatch.setattr(fingerprints, "MAX_BROADCAST_TERMS", 0)
+    shuffled = checksum()
+    assert shuffled.collect() == broadcast
+    assert "salt" in plan_of(shuffled)
+
+
 def test_order_case_repeats_and_terms_outside_the_band_do_not_matter(spark, lexicon):
     variant = ", ".join(reversed(TEXTS[0].upper().split())) + f" ka unheard {TEXTS[0]}"
     original, changed = signatures_of(spark, lexicon, [TEXTS[0], variant])

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from valuesieve.distributed.skew import salted_join
 from valuesieve.llm.frames import lot
 from valuesieve.workspace import materialize
 
@@ -71,6 +72,14 @@ def build_lexicon(
     return Lexicon(terms, terms.count(), subsets)
 
 
+def _look_up(entries: DataFrame, lexicon: Lexicon, key: Sequence[str]) -> DataFrame:
+    """Add each term's ``member_of``. In a shuffle, common terms are dealt out by document."""
+    if lexicon.size <= MAX_BROADCAST_TERMS:
+        return entries.join(F.broadcast(lexicon.terms), "term", "left")
+    owned = entries.withColumn("owner", F.xxhash64(*key))
+    return salted_join(owned, lexicon.terms, ["term"], spread_by="owner", how="left")
+
+
 def _signatures(subsets: int, min_terms: int) -> Column:
     def of_subset(i: int) -> Column:
         members = F.filter("kept", lambda entry: entry["member_of"].bitwiseAND(1 << i) != 0)
@@ -107,11 +116,10 @@ def imatch_signatures(
         .select(*slots, "head", F.posexplode_outer("terms").alias("at", "term"))
         .withColumn("head", F.when(F.coalesce("at", F.lit(0)) == 0, F.col("head")))
     )
-    strategy = "broadcast" if lexicon.size <= MAX_BROADCAST_TERMS else "merge"
     in_lexicon = F.col("member_of").isNotNull()
     kept = F.collect_set(F.when(in_lexicon, F.struct("term", "member_of")))
     gathered = (
-        entries.join(lexicon.terms.hint(strategy), "term", "left")
+        _look_up(entries, lexicon, slots)
         .where(in_lexicon | F.col("head").isNotNull())
         .groupBy(*slots)
         .agg(
