@@ -96,6 +96,13 @@ def test_ties_repeated_rows_and_null_ids_pack_alike_under_any_partitioning(spark
     assert sum(sequence_lengths(first)) == 90
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_thousands_of_equal_rows_are_spread_over_the_groups(spark, doc_id):
+    pieces = pack_pieces(token_pieces(frame(spark, [(doc_id, "a b c")] * 3000)), 10).collect()
+    assert sum(sequence_lengths(pieces)) == 3000 * 4
+    assert np.bincount([piece.sequence_id % 10 for piece in pieces]).max() < 400
+
+
 def test_an_empty_table(no_docs):
     assert pack_pieces(token_pieces(no_docs), group_count(no_docs)).collect() == []
 

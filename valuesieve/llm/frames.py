@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from valuesieve.distributed.skew import hot_keys
 from valuesieve.functions.evaluation import once
+from valuesieve.workspace import materialize
 
 # Working arrays take some tens of times the size of their text.
 SLICE_BYTES = 1 << 20
+ROW_TAG = "row_tag"
+_UNTAGGED_ROWS_PER_ID = 500
 
 
 def text_bytes(text: str) -> Column:
@@ -29,6 +33,17 @@ def lot(*values: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / F.lit(float(1 << 53))
 
 
+def with_row_tags(rows: DataFrame) -> DataFrame:
+    """Add a ``row_tag`` that, hashed with ``doc_id``, deals out any table evenly.
+
+    It is 0 unless hundreds of rows share an id, null included. Their content may be equal too, so
+    then every row gets a number of its own, which is stored so that retries agree.
+    """
+    if hot_keys(rows.select("doc_id"), ["doc_id"], _UNTAGGED_ROWS_PER_ID) is None:
+        return rows.withColumn(ROW_TAG, F.lit(0).cast("long"))
+    return materialize(rows.withColumn(ROW_TAG, F.monotonically_increasing_id()))
+
+
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive runs of whole texts with about ``slice_bytes`` each."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from valuesieve.llm import mixing, packing, quality, toxicity
 from valuesieve.llm.curve_search import nearest_neighbours
 from valuesieve.llm.extraction import extract_main_text, label_by_markup, train_extractor
+from valuesieve.llm.frames import ROW_TAG
 from valuesieve.llm.language import identify_languages, train_language_model
 from valuesieve.llm.passages import remove_repeated_passages
 from valuesieve.llm.simhash import simhash_groups
@@ -63,9 +64,9 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay all documents out in sequences of 2048 tokens, with a checksum of each piece's ids."""
     docs = read_corpus_table(spark, data_dir, "documents")
     pieces = packing.token_pieces(docs).select(
-        "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens"
+        "doc_id", ROW_TAG, "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens"
     )
-    return packing.pack_pieces(pieces, packing.group_count(docs))
+    return packing.pack_pieces(pieces, packing.group_count(docs)).drop(ROW_TAG)
 
 
 def extract_pages(

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from valuesieve.llm.frames import text_slices
+from valuesieve.llm.frames import ROW_TAG, text_slices, with_row_tags
 from valuesieve.llm.tokens import ID_TYPE, Encoder, read_tokenizer
 
 GROUP_BYTES = 8 << 20
@@ -24,7 +24,7 @@ _ROW_BYTES = 64
 # The more text is encoded at once, the more of its words are repeats.
 _ENCODED_BYTES = 4 << 20
 _PIECE = "start BIGINT, length BIGINT, doc_tokens BIGINT, token_ids BINARY"
-_IDENTITY = ("doc_id", "start", "length")
+_IDENTITY = ("doc_id", ROW_TAG, "start", "length")
 _PLACE = "sequence_id BIGINT, offset BIGINT"
 
 
@@ -59,14 +59,15 @@ def first_fit_decreasing(sizes: Sequence[int], capacity: int) -> np.ndarray:
     return places
 
 
-def _cut(doc_ids: pa.Array, encoded: list[bytes], max_tokens: int) -> pa.RecordBatch:
+def _cut(docs: pa.RecordBatch, encoded: list[bytes], max_tokens: int) -> pa.RecordBatch:
     width = ID_TYPE.itemsize
     totals = np.array([len(ids) // width for ids in encoded])
     cuts = [(row, at) for row, total in enumerate(totals) for at in range(0, total, max_tokens)]
     rows, starts = np.array(cuts).T
     return pa.record_batch(
         {
-            "doc_id": doc_ids.take(rows),
+            "doc_id": docs["doc_id"].take(rows),
+            ROW_TAG: docs[ROW_TAG].take(rows),
             "start": starts,
             "length": np.minimum(totals[rows] - starts, max_tokens),
             "doc_tokens": totals[rows],
@@ -88,6 +89,7 @@ def token_pieces(
 
     A piece has ``doc_id``, ``start``, ``length``, ``doc_tokens`` and its ``token_ids`` as
     little-endian 32-bit integers. A null or empty text gives one piece with just the end id.
+    Its ``row_tag`` tells documents apart where hundreds share an id, and is otherwise 0.
     """
     tokenizer_json = read_tokenizer(tokenizer_path)
     end = np.array(end_id, ID_TYPE).tobytes()
@@ -98,11 +100,12 @@ def token_pieces(
             encoder = encoder or Encoder(tokenizer_json)
             for rows in text_slices(batch["text"], _ENCODED_BYTES):
                 encoded = [ids + end for ids in encoder.encode(batch["text"][rows].to_pylist())]
-                yield _cut(batch["doc_id"][rows], encoded, max_tokens)
+                yield _cut(batch[rows], encoded, max_tokens)
 
     valid = F.make_valid_utf8(F.coalesce(F.col(text), F.lit(""))).cast("binary")
     texts = docs.select(F.col(doc_id).alias("doc_id"), valid.alias("text"))
-    return texts.mapInArrow(cut, f"doc_id {texts.dtypes[0][1]}, {_PIECE}")
+    schema = f"doc_id {texts.dtypes[0][1]}, {ROW_TAG} BIGINT, {_PIECE}"
+    return with_row_tags(texts).mapInArrow(cut, schema)
 
 
 def group_count(docs: DataFrame, *, text: str = "text", group_bytes: int = GROUP_BYTES) -> int:
@@ -118,21 +121,23 @@ def pack_pieces(
 
     ``pieces`` needs ``doc_id``, ``start`` and ``length``. A sequence is filled without gaps from 0.
     Pieces of equal length are placed by id and start. Repeated rows and null ids are packed like
-    any other. The result does not depend on how ``pieces`` is partitioned.
+    any other, and a ``row_tag`` column spreads them over the groups. The result does not depend on
+    how ``pieces`` is partitioned.
     """
     place = StructType.fromDDL(_PLACE)
     names = pieces.drop(*place.names).columns
     # Grouped maps cannot take every column name, so those that only pass through are numbered.
     plain = (name if name in _IDENTITY else f"column_{i}" for i, name in enumerate(names))
     pieces = pieces.drop(*place.names).toDF(*plain)
+    identity = [name for name in _IDENTITY if name in names]
 
     def pack(group: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+        rows = rows.sort_by([(name, "ascending") for name in identity])
         bins, offsets = first_fit_decreasing(rows["length"].to_pylist(), max_tokens).T
         rows = rows.append_column("sequence_id", pa.array(bins * groups + group[0].as_py()))
         return rows.append_column("offset", pa.array(offsets))
 
-    group = F.pmod(F.xxhash64(F.lit(seed), *_IDENTITY), F.lit(groups))
+    group = F.pmod(F.xxhash64(F.lit(seed), *identity), F.lit(groups))
     packed = pieces.groupBy(group).applyInArrow(pack, StructType([*pieces.schema, *place]))
     return packed.toDF(*names, *place.names)
 
