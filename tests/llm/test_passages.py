@@ -1,7 +1,9 @@
 import hashlib
 import random
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, by_id, frame, plan_of, prose, table, with_clashes
 from valuesieve.llm import passages
@@ -51,6 +53,23 @@ def test_near_copies_under_crowded_anchors_and_with_many_automata(spark, monkeyp
     assert_matches_brute_force(spark, rows, shard_bytes=15_000)
 
 
+@pytest.mark.parametrize("crowded_windows", [0, 30, 10**6])
+def test_common_windows_are_linked_across_blocks_of_shards(spark, monkeypatch, crowded_windows):
+    monkeypatch.setattr(passages, "_CROWDED_WINDOWS", crowded_windows)
+    monkeypatch.setattr(passages, "_SHARDS_PER_BLOCK", 3)
+    draw = random.Random(2)
+    rows = [(i, " ".join(draw.choices("abc", k=40))) for i in draw.sample(range(500), 80)]
+    assert_matches_brute_force(spark, rows, window=7, shard_bytes=600)
+
+
+def test_thousands_of_equal_rows_are_spread_over_the_shards(spark, as_on_a_cluster):
+    docs = frame(spark, [(5, "a b c d")] * 3000 + [(None, "a b c d e")] * 1000)
+    cleaned = remove_repeated_passages(docs, window=3, shard_bytes=8000)
+    found = cleaned.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row.text for row in found) == {"a b c d": 1, "e": 1, "": 3998}
+    assert max(Counter(row.task for row in found).values()) < 1500
+
+
 def test_odd_texts_and_their_copies(spark):
     long_words = " ".join(letter * 70_000 for letter in "abcdefghijklmnopqrstuv")
     texts = [*ODD_TEXTS, long_words] * 2 + [long_words.replace("kk ", "kK ")]
@@ -82,6 +101,12 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     assert sorted(row.n_words for row in found) == [3, 3, 4]
 
 
+def test_linking_across_blocks_does_not_read_the_text_again(spark, corpus, monkeypatch):
+    monkeypatch.setattr(passages, "_SHARDS_PER_BLOCK", 2)
+    docs = spark.read.parquet(f"{corpus}/documents.parquet")
+    assert plan_of(remove_repeated_passages(docs, shard_bytes=300_000)).count("FileScan") == 1
+
+
 def test_an_empty_table(no_docs):
     assert remove_repeated_passages(no_docs).collect() == []
 

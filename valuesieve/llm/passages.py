@@ -12,7 +12,8 @@ The corpus is dealt into shards of a few megabytes, and its text is shuffled onl
 4. Each shard compiles its passages into automata and streams all its documents through them. Only
    what these match, byte for byte, is removed.
 
-A shard sends each distinct window once, and a window is linked to by one other at most, so neither
+A shard sends each distinct window once. Common windows are linked within blocks of shards first,
+and then only each block's earliest goes on. A window is linked to by two others at most, so neither
 a common phrase nor a much-copied document loads a task with its occurrences.
 """
 
@@ -31,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from valuesieve.llm.frames import numbers
+from valuesieve.llm.frames import ROW_TAG, numbers, with_row_tags
 from valuesieve.llm.words import Words, gram_hashes, word_extents
 
 SHARD_BYTES = 4 << 20
@@ -41,6 +42,7 @@ _ROW_BYTES = 64
 _WORD_BITS = 32
 # An anchor with more windows than this sends them out one by one instead of to a single task.
 _CROWDED_WINDOWS = 2000
+_SHARDS_PER_BLOCK = 10_000
 # An automaton takes about 80 bytes for each byte of its passages and recurses along the longest.
 _AUTOMATON_BYTES = 1 << 20
 _PASSAGE_WINDOWS = 200
@@ -48,7 +50,7 @@ _LONG_WORD_BYTES = 65
 _LONG_WORD = re.compile(rb"\S{%d,}" % _LONG_WORD_BYTES)
 
 _ANCHORS = "anchor BIGINT, shard BIGINT, windows BIGINT"
-_CANDIDATES = "route BIGINT, doc_id BIGINT, position BIGINT, hashes ARRAY<BIGINT>"
+_CANDIDATES = "route BIGINT, crowded BOOLEAN, doc_id BIGINT, position BIGINT, hashes ARRAY<BIGINT>"
 _LINKS = "source BIGINT, target BIGINT, windows BIGINT"
 _PASSAGES = "shard BIGINT, doc_id BIGINT, position BIGINT, passage BINARY"
 _REPORT = (
@@ -149,6 +151,14 @@ def _link_windows(candidates: pa.Table) -> pa.Table:
     return pa.table({"source": sources[firsts], "target": targets[firsts], "windows": windows})
 
 
+def _earliest_crowded(candidates: pa.Table) -> pa.Table:
+    """Each block's first occurrence of every crowded window, routed by the window alone."""
+    crowded = candidates.filter(candidates["crowded"])
+    in_turn = crowded.sort_by([("doc_id", "ascending"), ("position", "ascending")])
+    earliest = in_turn.take(np.unique(in_turn["route"], return_index=True)[1])
+    return earliest.set_column(0, "route", pc.list_flatten(earliest["hashes"]))
+
+
 def _automata(passages: list[bytes]) -> Iterator[ahocorasick.Automaton]:
     """Automata of bounded size that report a passage by its first index in ``passages``."""
     firsts, counts = _runs(np.cumsum([len(passage) for passage in passages]) // _AUTOMATON_BYTES)
@@ -210,11 +220,13 @@ def _hash_candidates(shard: _Shard, shared: pa.Table) -> pa.Table:
 
     starts = starts[among(shared)]
     starts = np.sort(starts[np.unique(hashes[starts], return_index=True)[1]])
-    routes = np.where(among(shared.filter(shared["crowded"])), hashes[starts], anchors[starts])
+    crowded = among(shared.filter(shared["crowded"]))
+    routes = np.where(crowded, hashes[starts], anchors[starts])
     firsts, _ = _runs(routes, _drift(starts))
     return pa.table(
         {
             "route": routes[firsts],
+            "crowded": crowded[firsts],
             "doc_id": shard.doc_ids(starts[firsts]),
             "position": shard.base + starts[firsts],
             "hashes": pa.ListArray.from_arrays(np.r_[firsts, len(starts)], hashes[starts]),
@@ -224,7 +236,7 @@ def _hash_candidates(shard: _Shard, shared: pa.Table) -> pa.Table:
 
 def _cut_passages(shard: _Shard, links: pa.Table) -> pa.Table:
     """The shard's passages that recur later, each addressed to the shard where it does."""
-    sources, targets, windows = numbers(links.sort_by("source"), "source", "target", "windows")
+    sources, targets, windows = numbers(links.sort_by("target"), "source", "target", "windows")
     joined, _ = _runs(sources - (np.cumsum(windows) - windows), targets - sources)
     own_firsts, own_windows = shard.own_passages()
     wanted = zip(
@@ -281,6 +293,22 @@ def _shared_anchors(anchors: DataFrame) -> DataFrame:
     return anchors.withColumns(totals).where("shared").select("anchor", "shard", "crowded")
 
 
+def _links(candidates: DataFrame, shards: int) -> DataFrame:
+    """For every window but the first of its kind, a link addressed to an earlier one's shard."""
+
+    def by_route(step: Callable, rows: DataFrame, schema: str) -> DataFrame:
+        return rows.groupBy(F.pmod("route", F.lit(shards))).applyInArrow(step, schema)
+
+    block = F.floor(F.shiftright("position", _WORD_BITS) / _SHARDS_PER_BLOCK)
+    salt = F.when(F.col("crowded"), block).otherwise(0)
+    in_blocks = candidates.withColumn("route", F.col("route").bitwiseXOR(salt))
+    links = by_route(_link_windows, in_blocks, _LINKS)
+    if shards > _SHARDS_PER_BLOCK:
+        earliest = by_route(_earliest_crowded, in_blocks, _CANDIDATES)
+        links = links.union(by_route(_link_windows, earliest, _LINKS))
+    return links.withColumn("shard", F.shiftright("source", _WORD_BITS))
+
+
 def _named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
@@ -300,8 +328,8 @@ def remove_repeated_passages(
     ``n_removed`` and ``removed_spans`` (word numbers from 0, the end excluded) added or replaced.
 
     A text that loses nothing stays as it is, even if null. Otherwise the kept words keep the white
-    space before them. A null id comes after all others, and rows that share an id are put in a
-    fixed order, so that a repeated row is a copy like any other. A collision of 64-bit hashes can
+    space before them. A null id comes after all others, and rows that share an id are put in
+    some order, so that a repeated row is a copy like any other. A collision of 64-bit hashes can
     leave a repeat in place but never removes other text.
     """
     others = [name for name in docs.columns if name != text]
@@ -312,8 +340,9 @@ def remove_repeated_passages(
     )
     size = rows.agg(F.sum(F.coalesce(F.length("text"), F.lit(0)) + _ROW_BYTES)).first()[0]
     shards = max(math.ceil((size or 0) / shard_bytes), 1)
+    shard = F.pmod(F.xxhash64("doc_id", "text", ROW_TAG), F.lit(shards))
     # All four steps read the same columns in one plan, which lets Spark reuse this shuffle.
-    dealt = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)))
+    dealt = with_row_tags(rows).withColumn("shard", shard).drop(ROW_TAG)
 
     def with_shards(step: Callable, inputs: DataFrame, schema: StructType | str) -> DataFrame:
         corpus = dealt.toDF(*dealt.columns).groupBy("shard")
@@ -324,12 +353,7 @@ def remove_repeated_passages(
         lambda own: _list_anchors(_Shard(own, window)), _ANCHORS
     )
     candidates = with_shards(_hash_candidates, _shared_anchors(anchors), _CANDIDATES)
-    links = (
-        candidates.groupBy(F.pmod("route", F.lit(shards)))
-        .applyInArrow(_link_windows, _LINKS)
-        .withColumn("shard", F.shiftright("source", _WORD_BITS))
-    )
-    passages = with_shards(_cut_passages, links, _PASSAGES)
+    passages = with_shards(_cut_passages, _links(candidates, shards), _PASSAGES)
     report = StructType.fromDDL(_REPORT)
     schema = StructType([rows.schema["others"], rows.schema["text"], *report])
     cleaned = with_shards(_remove_repeats, passages, schema)
