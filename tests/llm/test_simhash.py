@@ -5,6 +5,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, frame, prose, table, with_clashes
+from valuesieve.llm import simhash
 from valuesieve.llm.jobs import group_near_duplicates
 from valuesieve.llm.simhash import drop_near_duplicates, hamming_links, simhash_groups
 
@@ -26,19 +27,33 @@ def plain_components(prints):
     return names
 
 
+def points_of(spark, prints):
+    signed = [(i, value - (value >> 63 << 64)) for i, value in enumerate(prints)]
+    return frame(spark, signed, "node INT, fingerprint BIGINT")
+
+
+@pytest.mark.parametrize("crowded_points", [3, 2000])
 @pytest.mark.parametrize(("distance", "segments"), [(1, 4), (2, 16), (2, 32), (3, 8)])
-def test_the_grid_loses_no_link(spark, distance, segments):
+def test_the_grid_loses_no_link(spark, monkeypatch, distance, segments, crowded_points):
+    monkeypatch.setattr(simhash, "_CROWDED_POINTS", crowded_points)
     draw, prints = random.Random(0), [0, 2**64 - 1, 0x0123456789ABCDEF]
     while len(set(prints)) < 300:
         prints.append(draw.choice(prints) ^ 1 << draw.randrange(64))
     prints = sorted(set(prints))
-    signed = [(i, value - (value >> 63 << 64)) for i, value in enumerate(prints)]
-    links = hamming_links(frame(spark, signed, "node INT, fingerprint BIGINT"), distance, segments)
+    links = hamming_links(points_of(spark, prints), distance, segments)
     pairs = combinations(range(len(prints)), 2)
     expected = [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= distance]
     assert sorted(map(tuple, links.collect())) == expected
 
 
+def test_points_that_all_share_one_cell_are_not_compared_pairwise(spark):
+    draw = random.Random(0)
+    # Each of these hex digits has two bits set.
+    prints = {int("".join(draw.choices("3569ac", k=16)), 16) for _ in range(4000)}
+    met = simhash.grid_candidates(points_of(spark, prints), max_distance=2, segments=16)
+    assert met.where("node < neighbour").count() < len(prints)
+
+
 def test_odd_texts(odd_docs):
     found = by_id(simhash_groups(with_clashes(odd_docs, "fingerprint", "node", "cell")))
     prints = dict(enumerate(map(plain_simhash, ODD_TEXTS)))

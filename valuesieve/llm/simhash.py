@@ -5,6 +5,9 @@ each. Flipping a bit moves the point by one step, so the Manhattan distance of t
 bound on the Hamming distance of their fingerprints. Points within ``k`` steps are found on the unit
 grid: each visits the cells within half that range, and two such balls meet in at least one cell.
 The pairs that meet are verified bit by bit.
+
+A cell in which thousands of points meet is split further. Fingerprints at most ``k`` bits apart
+agree in one of any ``k + 1`` disjoint sets of bits, so only such points need to be compared.
 """
 
 from __future__ import annotations
@@ -17,13 +20,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from valuesieve.distributed.components import connected_components
-from valuesieve.distributed.skew import salted_join
+from valuesieve.distributed.skew import hot_keys, salted_join
 from valuesieve.llm.frames import from_texts
 from valuesieve.llm.words import Words
 from valuesieve.workspace import materialize
 
 BITS = 64
 _HASH_SEED = 42
+_CROWDED_POINTS = 2000
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 
 
@@ -66,6 +70,28 @@ def _visits(points: DataFrame, steps: int, segments: int) -> DataFrame:
     )
 
 
+def _split_cells(visits: DataFrame, crowded: DataFrame, max_distance: int) -> DataFrame:
+    """Replace each visit to a ``crowded`` cell by one to a smaller cell for each set of bits."""
+    sets = max_distance + 1
+    masks = [sum(1 << bit for bit in range(first, BITS, sets)) for first in range(sets)]
+    own_masks = F.when(F.col("ways").isNotNull(), F.lit(np.array(masks, np.uint64).view(np.int64)))
+    smaller = F.xxhash64("cell", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    return (
+        visits.join(crowded, "cell", "left")
+        .withColumn("mask", F.explode_outer(own_masks))
+        .select("node", "fingerprint", smaller.alias("cell"))
+    )
+
+
+def grid_candidates(points: DataFrame, max_distance: int, segments: int) -> DataFrame:
+    """Each ``node`` and ``fingerprint`` with every ``neighbour`` and ``other`` that it meets."""
+    radii = max_distance - max_distance // 2, max_distance // 2
+    own, others = (_visits(points, steps, segments) for steps in radii)
+    if (crowded := hot_keys(own, ["cell"], _CROWDED_POINTS)) is not None:
+        own, others = (_split_cells(side, crowded, max_distance) for side in (own, others))
+    return own.join(others.toDF("neighbour", "other", "cell").hint("merge"), "cell")
+
+
 def hamming_links(points: DataFrame, max_distance: int, segments: int = 16) -> DataFrame:
     """Each pair ``node`` < ``neighbour`` with fingerprints at most ``max_distance`` bits apart.
 
@@ -75,11 +101,9 @@ def hamming_links(points: DataFrame, max_distance: int, segments: int = 16) -> D
     """
     if segments not in (2, 4, 8, 16, 32):
         raise ValueError("segments must be 2, 4, 8, 16 or 32")
-    others = _visits(points, max_distance // 2, segments).toDF("neighbour", "other", "cell")
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other")))
     return (
-        _visits(points, max_distance - max_distance // 2, segments)
-        .join(others.hint("merge"), "cell")
+        grid_candidates(points, max_distance, segments)
         .where((F.col("node") < F.col("neighbour")) & (distance <= max_distance))
         .select("node", "neighbour")
         .distinct()
