@@ -40,8 +40,9 @@ def model(spark):
         ("<div><button><div>x</div>y</div><p>a", ["a"]),
         ("a &#" + "9" * 5000 + ";", ["a \N{REPLACEMENT CHARACTER}"]),
         ("<div>" * 50_000 + "deep", ["deep"]),
+        ("<svg>" + "<div>" * 50_000 + "</b>" * 50_000 + "</svg>after", ["after"]),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_blocks(html, texts):
     assert [block.text for block in read_page(html).blocks] == texts

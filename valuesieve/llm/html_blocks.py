@@ -80,14 +80,16 @@ class _BlockReader(HTMLParser):
         self._element = self.page.elements[0]
         self._open: Counter[str] = Counter()
         self._unread: list[str] = []
+        self._open_unread: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._in_link, self._link_chars = False, 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in _UNREAD or self._unread and tag in _BLOCKS:
             self._unread.append(tag)
+            self._open_unread[tag] += 1
         elif tag == "body":
-            self._unread.clear()
+            self._leave_unread()
         elif self._unread:
             return
         elif tag in _BLOCKS:
@@ -107,12 +109,11 @@ class _BlockReader(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self._in_link = False
-        elif tag in reversed(self._unread):
-            while self._unread.pop() != tag:
-                pass
+        elif self._open_unread.get(tag):
+            self._leave_unread(tag)
         elif self._open.get(tag):
             # An unclosed button or image ends with the block around it.
-            self._unread.clear()
+            self._leave_unread()
             self._end_block()
             while self._leave() != tag:
                 pass
@@ -139,6 +140,14 @@ class _BlockReader(HTMLParser):
         super().close()
         self._end_block()
 
+    def _leave_unread(self, tag: str | None = None) -> None:
+        """Close the unread elements up to the innermost ``tag``, or else all of them."""
+        while self._unread:
+            left = self._unread.pop()
+            self._open_unread[left] -= 1
+            if left == tag:
+                return
+
     def _leave(self) -> str:
         left, self._element = self._element, self._element.parent
         self._open[left.tag] -= 1
