@@ -12,17 +12,33 @@ from valuesieve.sources.filesystem import SharedPath
 INPUT_BYTES_PER_SHUFFLE_TASK = 32 << 20
 MAX_SHUFFLE_TASKS = 200_000
 
+# Batch work wants throughput rather than short pauses, and room for much generated code.
+_JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-XX:InitialRAMPercentage=10",
+    "-XX:MetaspaceSize=512m",
+    "-XX:ReservedCodeCacheSize=512m",
+)
+
 SETTINGS = {
+    "spark.driver.extraJavaOptions": " ".join(_JVM_OPTIONS),
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Shuffled prices compress so well that the default floor of 1 MB would leave cores idle.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Every adaptive step renders the whole plan for a web page that is switched off.
+    "spark.sql.ui.explainMode": "simple",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The default batch of 4096 rows would hold up to 800 MB of document bodies per task.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Recording the Python call site of every Column operation slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.dataFrameQueryContext.enabled": "false",
     # One build generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Otherwise each stream's cloned session has its own class loader and compiles all code anew.
