@@ -40,7 +40,11 @@ def only_symbols(rows: DataFrame, symbols: DataFrame) -> DataFrame:
     return SymbolFilter(symbols).rows(rows)
 
 
+def pending_symbols(documents: DataFrame, done: DataFrame) -> DataFrame:
+    """The documents' symbols that are not in ``done``. No body is read."""
+    return documents.select("symbol").join(done.select("symbol").distinct(), "symbol", "anti")
+
+
 def without_symbols(documents: DataFrame, done: DataFrame) -> DataFrame:
     """The documents whose symbols are not in ``done``, found from their names alone."""
-    pending = documents.select("symbol").join(done.select("symbol").distinct(), "symbol", "anti")
-    return only_symbols(documents, materialize(pending))
+    return only_symbols(documents, materialize(pending_symbols(documents, done)))

@@ -94,13 +94,18 @@ def build(
     reported among the rejects. Set ``few_symbols`` if the documents are a small part of the market,
     to skip the rest's quotes.
     """
-    parsed, periods = staged_periods(
-        parse_periods(documents, frequencies, keep_reports=keep_reports)
+
+    def find_quoted() -> tuple[SymbolFilter | None, DataFrame]:
+        only = SymbolFilter(materialize(documents.select("symbol"))) if few_symbols else None
+        quoted = only.aggregated(quotes, _quoted_symbols) if only else _quoted_symbols(quotes)
+        return only, materialize(quoted)
+
+    (parsed, periods), (only, quoted) = together(
+        documents.sparkSession,
+        lambda: staged_periods(parse_periods(documents, frequencies, keep_reports=keep_reports)),
+        find_quoted,
     )
-    only = SymbolFilter(parsed) if few_symbols else None
-    quoted = only.aggregated(quotes, _quoted_symbols) if only else _quoted_symbols(quotes)
-    priced = with_period_price(periods, quotes, only=only)
-    return _finish(parsed, priced, materialize(quoted), expected_symbols)
+    return _finish(parsed, with_period_price(periods, quotes, only=only), quoted, expected_symbols)
 
 
 def build_from_files(documents: DataFrame, price_files: DataFrame) -> Build:

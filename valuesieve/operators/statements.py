@@ -2,11 +2,13 @@
 
 All four records of a period lie in the same document, so they are matched where that document is
 parsed. The join needs no shuffle, and its work per row is bounded by the size of one document.
+Its expressions take thousands of calls into the JVM to build, so jobs and batches share them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,13 +53,15 @@ _FIGURES = {
 }
 
 
-def _greatest_key_first(records: Column) -> Column:
+@cache
+def _greatest_key_first(part: str, frequency: str) -> Column:
     def descending(left: Column, right: Column) -> Column:
         return (left["key"] < right["key"]).cast("int") - (left["key"] > right["key"]).cast("int")
 
-    return F.array_sort(F.map_entries(records), descending)["value"]
+    return F.array_sort(F.map_entries(section(part, frequency)), descending)["value"]
 
 
+@cache
 def _records_by_date(frequency: str) -> Column:
     """One struct per date that a statement names, with each part's first record of that date."""
 
@@ -83,7 +87,7 @@ def _match_records(
     parsed = parse_documents(documents, record_types, frequencies).select("*", *also)
     kept = parsed.drop("body", "document").columns
     records = {
-        f"{part}_{frequency}": _greatest_key_first(section(part, frequency))
+        f"{part}_{frequency}": _greatest_key_first(part, frequency)
         for part in PARTS
         for frequency in frequencies
     }
@@ -150,6 +154,12 @@ def _typed_period(match: Column, extras: Sequence[str]) -> Column:
     )
 
 
+@cache
+def _complete_periods(extras: tuple[str, ...]) -> Column:
+    complete = F.filter("matches", lambda match: _obstacle(match).isNull())
+    return F.transform(complete, lambda match: _typed_period(match, extras))
+
+
 def parse_periods(
     documents: DataFrame, frequencies: Sequence[str] = FREQUENCIES, *, keep_reports: bool = False
 ) -> DataFrame:
@@ -163,10 +173,9 @@ def parse_periods(
     record_types = _RECORD_TYPES | EVERY_LINE_ITEM if keep_reports else _RECORD_TYPES
     extras = STATEMENT_TYPES if keep_reports else ()
     also = [reported_fields().alias("reported_fields")] if keep_reports else []
-    complete = F.filter("matches", lambda match: _obstacle(match).isNull())
     return (
         _match_records(documents, frequencies, record_types, *also)
-        .withColumn("periods", F.transform(complete, lambda match: _typed_period(match, extras)))
+        .withColumn("periods", _complete_periods(extras))
         .drop("year_end_month", "matches")
     )
 

@@ -6,13 +6,14 @@ the last one ended, write only the rows that they touch, and can be repeated wit
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuesieve.columns import DAY_KEY, PERIOD_KEY, STORED_FIGURES
-from valuesieve.distributed.symbol_filters import only_symbols, without_symbols
+from valuesieve.distributed.symbol_filters import SymbolFilter, pending_symbols, without_symbols
 from valuesieve.functions.ratios import EQUITY
 from valuesieve.operators import downloads, matrix, prices
 from valuesieve.operators.fundamentals import build
@@ -50,11 +51,19 @@ def append_built(store: TableFolder, fundamentals: DataFrame) -> None:
         store.add(as_appended_rows(rows, store.read()))
 
 
-def append_new_symbols(store: TableFolder, documents: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Build the landed symbols that ``store`` lacks and append them. Returns the rejects."""
+def append_new_symbols(
+    store: TableFolder,
+    documents: DataFrame,
+    quotes: DataFrame,
+    record_rejects: Callable[[DataFrame], object],
+) -> None:
+    """Build the landed symbols that ``store`` lacks, append them and record the skipped ones."""
     built = build(without_symbols(documents, store.read()), quotes, few_symbols=True)
-    append_built(store, built.fundamentals)
-    return built.rejects
+    together(
+        store.spark,
+        lambda: append_built(store, built.fundamentals),
+        lambda: record_rejects(built.rejects),
+    )
 
 
 def update_store(
@@ -69,12 +78,12 @@ def update_store(
     outputs = Outputs(spark, out_dir)
     store, rejects = period_store(spark, data_dir, outputs), outputs.table("update_rejects")
     quotes = read_table(spark, data_dir, "daily_prices")
-    rejects.replace(append_new_symbols(store, read_documents(spark, data_dir), quotes))
+    append_new_symbols(store, read_documents(spark, data_dir), quotes, rejects.replace)
     for _ in range(passes - 1):
         tried = store.read().select("symbol").union(rejects.read().select("symbol"))
-        late = without_symbols(read_documents(spark, data_dir), tried)
-        if not late.select("symbol").isEmpty():
-            rejects.add(append_new_symbols(store, late, quotes))
+        landed = read_documents(spark, data_dir)
+        if not pending_symbols(landed, tried).isEmpty():
+            append_new_symbols(store, without_symbols(landed, tried), quotes, rejects.add)
     return current_periods(store.read(), F.count("*").alias("copies")).select(
         *PERIOD_KEY, "origin", "copies", "filing_date", "price", "eps", "net_income", EQUITY
     )
@@ -168,12 +177,15 @@ def days_to_update(days: DataFrame, updates: DataFrame) -> DataFrame:
 
     Folders of other years and quarters are not opened. The calendar bounds the collected dates.
     """
-    dates = updates.select("price_date", *_QUARTER).distinct().collect()
+    dates, symbols = together(
+        days.sparkSession,
+        updates.select("price_date", *_QUARTER).distinct().collect,
+        lambda: SymbolFilter(materialize(updates.select("symbol").distinct())),
+    )
     for part in _QUARTER:
         days = days.where(F.col(part).isin({date[part] for date in dates}))
     listed = small_table(days.sparkSession, [date[:1] for date in dates], "price_date DATE")
-    on_dates = days.join(F.broadcast(listed), "price_date", "left_semi")
-    return only_symbols(on_dates, materialize(updates.select("symbol").distinct()))
+    return symbols.rows(days.join(F.broadcast(listed), "price_date", "left_semi"))
 
 
 def merge_price_updates(

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -131,6 +131,7 @@ def unreadable_reason() -> Column:
     return F.when(is_empty, MISSING_DOCUMENT).when(F.col("document").isNull(), MALFORMED_JSON)
 
 
+@cache
 def verdict() -> Column:
     """``ok`` if fundamentals can be built from the document, else the first reason why not."""
     filled = (
