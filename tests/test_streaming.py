@@ -99,6 +99,15 @@ def test_calls_pair_up_to_exactly_an_hour_in_either_order(spark, data, tmp_path)
     assert tuples(pairs, "price_fetch_id") == [(2,), (3,)]
 
 
+def test_calls_pair_exactly_once_at_every_time_of_day(spark, data, tmp_path):
+    calls_around_the_clock = [call(n, "A", "x", seconds=3000 * n) for n in range(40)]
+    deliver(data, "document_responses", *calls_around_the_clock)
+    deliver(data, "price_responses", *calls_around_the_clock)
+    pairs = calls.stream_paired_downloads(spark, data, str(tmp_path))
+    expected = [(a, b) for a in range(40) for b in range(40) if abs(a - b) <= 1]
+    assert sorted(tuples(pairs, "document_fetch_id", "price_fetch_id")) == expected
+
+
 def test_a_table_in_a_single_file_may_change_between_runs(spark, market, tmp_path):
     log = [call(n, "AB"[n], price_text({"2020-01-02": n}, footer=True)) for n in range(2)]
     for count in (1, 2, 2):

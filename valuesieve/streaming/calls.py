@@ -14,6 +14,7 @@ from valuesieve.streaming.inbox import stream_table
 from valuesieve.streaming.job import StreamJob
 
 PAIRING_SECONDS = 3600
+_SLOT_SECONDS = 12 * PAIRING_SECONDS
 
 
 def _once_each(calls: DataFrame) -> DataFrame:
@@ -64,8 +65,9 @@ class DownloadBudget(StreamJob):
 class PairedDownloads(StreamJob):
     """Pairs a symbol's successful document and price calls that lie at most an hour apart.
 
-    The join is keyed by symbol and two-hour slot, so a call meets only calls near it in time. Price
-    calls are further dealt out ``ways`` ways, for the symbol that is polled without pause.
+    The join is keyed by symbol and half day, so a call meets only calls near it in time, and only a
+    document call close to the edge is held in two slots. Price calls are further dealt out ``ways``
+    ways, since any symbol may come to be polled without pause.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None, ways: int = 8) -> None:
@@ -80,12 +82,12 @@ class PairedDownloads(StreamJob):
             return once.toDF("symbol", f"{prefix}_fetch_id", f"{prefix}_at")
 
         def slot(instant: str, shift: int = 0) -> Column:
-            return F.floor((F.unix_seconds(instant) + shift) / (2 * PAIRING_SECONDS))
+            return F.floor((F.unix_seconds(instant) + shift) / _SLOT_SECONDS)
 
         slots = F.array(slot("document_at", -PAIRING_SECONDS), slot("document_at", PAIRING_SECONDS))
         documents = (
             successes(DOCUMENTS, "document")
-            .withColumn("slot", F.explode(slots))
+            .withColumn("slot", F.explode(F.array_distinct(slots)))
             .withColumn("way", F.explode(F.lit(list(range(self.ways)))))
         )
         prices = successes(PRICES, "price").withColumns(
