@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import frame, table, with_clashes
-from valuesieve.llm.curve_search import nearest_neighbours
+from valuesieve.llm.curve_search import nearest_neighbours, window_size
 from valuesieve.llm.hilbert import hilbert_keys
 from valuesieve.llm.jobs import search_embeddings
 
@@ -28,6 +28,11 @@ def test_the_curve_visits_every_cell_by_single_steps(axes, bits):
     assert (np.abs(np.diff(cells[np.argsort(keys)], axis=0)).sum(axis=1) == 1).all()
 
 
+def test_windows_grow_with_the_reach_but_not_beyond_a_tasks_memory():
+    assert [window_size(reach, 1024, 64) for reach in (0, 2000, 20_000)] == [1024, 1024, 10_000]
+    assert 1024 < window_size(10**9, 1024, 4096) < window_size(10**9, 1024, 64) < 30_000
+
+
 def test_clustered_vectors_need_only_a_short_reach(spark):
     random = np.random.default_rng(0)
     vectors = np.tile(random.normal(size=(300, 32)), (20, 1)) + random.normal(0, 0.15, (6000, 32))

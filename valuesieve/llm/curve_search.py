@@ -27,6 +27,8 @@ from valuesieve.llm.hilbert import ShiftedCurves
 from valuesieve.workspace import materialize, small_table
 
 _QUERIES_AT_ONCE = 256
+# The most numbers, of components and of scores, that a window may grow to hold in a task.
+_WINDOW_NUMBERS = 8 << 20
 # Matrix products round differently from place to place, so near ties are scored again.
 _ROUNDING = 1e-12
 _PAIRS = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
@@ -119,6 +121,11 @@ def _distances_along(places: DataFrame, pairs: DataFrame) -> np.ndarray:
     return np.sort([row.gap for row in least.collect()])
 
 
+def window_size(reach: int, least_rows: int, dimensions: int) -> int:
+    """Rows per window. Windows grow with the reach, since a query is copied to each within it."""
+    return max(min(reach // 2, _WINDOW_NUMBERS // (dimensions + _QUERIES_AT_ONCE)), least_rows)
+
+
 def _visits(placed: DataFrame, reach: int, window_rows: int) -> DataFrame:
     """On every curve, each vector in its own ``window`` and each query in all within ``reach``."""
     span = F.when(F.col("is_query"), reach).otherwise(0)
@@ -136,17 +143,17 @@ def _search_windows(visits: DataFrame, k: int, dimensions: int) -> DataFrame:
     """Hold one window's vectors at a time and stream its queries past them."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, held = None, []
+        current, held, residents = None, [], None
         for batch in batches:
             windows, is_query = numbers(batch, "window", "is_query")
             cuts = (np.flatnonzero(np.diff(2 * windows + is_query)) + 1).tolist()
             for first, end in zip([0, *cuts], [*cuts, len(windows)], strict=True):
                 if windows[first] != current:
-                    current, held = windows[first], []
+                    current, held, residents = windows[first], [], None
                 if not is_query[first]:
                     held.append(batch[first:end])
                 elif held:
-                    residents = _Vectors(pa.Table.from_batches(held), dimensions)
+                    residents = residents or _Vectors(pa.Table.from_batches(held), dimensions)
                     yield from residents.nearest(_Vectors(batch[first:end], dimensions), k)
 
     in_turn = visits.repartition("window").sortWithinPartitions("window", "is_query")
@@ -207,7 +214,8 @@ def nearest_neighbours(
     gaps = _distances_along(places, materialize(answers))
     reach = int(gaps[math.ceil(recall * len(gaps)) - 1]) if len(gaps) else 0
 
-    visits = _visits(entries.join(places, ["id", "is_query"]), reach, window_rows)
+    placed = entries.join(places, ["id", "is_query"])
+    visits = _visits(placed, reach, window_size(reach, window_rows, dimensions))
     found = _rerank(_search_windows(visits, k + 1, dimensions), k + 1)
     members = salted_join(asked, searched, ["vector"], spread_by="id").drop("vector")
     found = found.withColumnRenamed("query_id", "searched_id")
