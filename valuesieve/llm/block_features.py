@@ -22,6 +22,7 @@ _FURNITURE_NAME = re.compile(
 )
 _CONTENT_TAGS = frozenset(("article", "main"))
 _CONTENT_NAMES = frozenset("article body content entry main post story text".split())
+_HEADING_NAMES = frozenset(("heading", "headline", "title"))
 # Elements that are part of a text rather than a place for one.
 _TEXT_PARTS = HEADINGS | frozenset(
     "blockquote caption dd dl dt figcaption figure hgroup li ol p pre table tbody tfoot th thead "
@@ -56,18 +57,23 @@ def ancestries(page: Page) -> dict[Element, Ancestry]:
             furniture = element
         elif tag in _CONTENT_TAGS or not _CONTENT_NAMES.isdisjoint(names):
             content = element
-        # A cell that holds blocks of its own lays out the page; any other belongs to a data table.
-        if tag not in _TEXT_PARTS and (tag != "td" or element in parents):
+        # A cell or div that holds blocks of its own lays out the page; any other is a paragraph.
+        if tag not in _TEXT_PARTS and (tag not in ("div", "td") or element in parents):
             container = element
         found[element] = Ancestry(tags | {f"in {tag}"}, furniture, content, container)
     return found
 
 
+def _is_heading(element: Element) -> bool:
+    return element.tag in HEADINGS or not _HEADING_NAMES.isdisjoint(element.names)
+
+
 def _headline(page: Page, ancestry: dict[Element, Ancestry]) -> int | None:
     """The number of the heading that most looks like the page's own."""
     best, best_merit = None, 0
     for number, block in enumerate(page.blocks):
-        if (tag := block.element.tag) in ("h1", "h2"):
+        tag, names = block.element.tag, block.element.names
+        if tag in ("h1", "h2") or tag == "div" and not _HEADING_NAMES.isdisjoint(names):
             own = ancestry[block.element]
             merit = 2 * (tag == "h1") + 2 * (block.text in page.title) + (own.content is not None)
             merit += 2 * (own.furniture is None) - 2 * (block.link_chars > 0)
@@ -125,6 +131,9 @@ def observations(page: Page) -> list[Observation]:
     above_home = _steps_up(page, home)
     core = _core(page, ancestry, home, above_home)
     around_core, above_core = set(_lineage(core)), _steps_up(page, core)
+    # The tag that says how far the article reaches, however deep its sections are nested.
+    scope = next((own for own in _lineage(core) if own.tag in _CONTENT_TAGS), None)
+    is_undivided = all(ancestry[block.element].container is core for block in page.blocks)
 
     found, before = [], None
     for number, block in enumerate(page.blocks):
@@ -134,8 +143,10 @@ def observations(page: Page) -> list[Observation]:
         mark = "outer" if furniture in around_core else "furniture" if furniture else "plain"
         from_core, from_home = min(above_core[element], _FAR), min(above_home[element], _FAR)
         side = "none" if headline is None else (number > headline) - (number < headline)
-        kind = "heading" if element.tag in HEADINGS else element.tag
+        kind = "heading" if _is_heading(element) else element.tag
         links = -(-4 * block.link_chars // len(text))
+        in_scope = scope and above_core[element] <= above_core[scope] and scope.tag
+        is_like_core = (container.tag, container.names) == (core.tag, core.names)
         features = [
             f"tag {element.tag}",
             f"marks {mark} {content is not None}",
@@ -144,7 +155,11 @@ def observations(page: Page) -> list[Observation]:
             f"core {from_core} {container is core} {mark}",
             f"home {from_home} {container is home} {side} {home.depth > 0} {mark}",
             f"place {from_core} {from_home} {kind} {mark}",
-            f"like core {(container.tag, container.names) == (core.tag, core.names)} {mark}",
+            f"like core {is_like_core} {mark}",
+            f"twin {is_like_core and container.parent is core.parent} {bool(core.names)} {mark}",
+            f"scope {in_scope} {mark}",
+            f"marked itself {furniture is element}",
+            f"undivided {is_undivided} {mark} {links > 2}",
             f"container {container.tag} {from_core} {mark}",
             f"size {min(len(text).bit_length(), 10)}",
             f"links {links}",

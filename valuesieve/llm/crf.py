@@ -77,7 +77,10 @@ def pair_marginals(scores: np.ndarray) -> np.ndarray:
 def fit_chain_model(
     chains: Sequence[Sequence[Observation]], labellings: Sequence[Sequence[bool]], seed: int = 0
 ) -> ChainModel:
-    """Raise the conditional likelihood by Adagrad. Features of a single chain are left out."""
+    """Raise the conditional likelihood by Adagrad. Features of a single chain are left out.
+
+    The model is the mean over the later half of the steps, so the last few chains cannot sway it.
+    """
     seen = Counter(name for chain in chains for name in {n for own, _ in chain for n in own})
     slots = {name: i for i, name in enumerate(sorted(n for n in seen if seen[n] > 1))}
     steps = {step: i for i, step in enumerate(sorted({s for chain in chains for _, s in chain}))}
@@ -93,7 +96,9 @@ def fit_chain_model(
     weight_descent, transition_descent = Adagrad(weights, _RATE), Adagrad(transitions, _RATE / 3)
     random = np.random.default_rng(seed)
     epochs = max(_EPOCHS, _MIN_STEPS // max(len(examples), 1))
-    for i in np.concatenate([random.permutation(len(examples)) for _ in range(epochs)]):
+    order = np.concatenate([random.permutation(len(examples)) for _ in range(epochs)])
+    mean_weights, mean_transitions = weights.copy(), transitions.copy()
+    for averaged, i in enumerate(order, 1 - len(order) // 2):
         positions, own_slots, own_steps, pairs = examples[i]
         # Hiding features at random keeps the model from leaning on any one of them.
         shown = (random.random(len(own_slots)) > _DROPOUT) / (1 - _DROPOUT)
@@ -102,4 +107,9 @@ def fit_chain_model(
         by_weight = shown * (errors[:, 1] + errors[:, 3])[positions]
         weight_descent.step_rows(own_slots, by_weight + _WEIGHT_DECAY * weights[own_slots])
         transition_descent.step_rows(own_steps, errors + _TRANSITION_DECAY * transitions[own_steps])
-    return ChainModel(dict(zip(slots, weights.tolist())), dict(zip(steps, transitions.tolist())))
+        if averaged > 0:
+            mean_weights += (weights - mean_weights) / averaged
+            mean_transitions += (transitions - mean_transitions) / averaged
+    return ChainModel(
+        dict(zip(slots, mean_weights.tolist())), dict(zip(steps, mean_transitions.tolist()))
+    )
