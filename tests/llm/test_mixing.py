@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, by_id, frame, prose, with_clashes
+from valuesieve.llm import mixing
 from valuesieve.llm.jobs import MIXED_DIMENSIONS, mix_sources, mixture_of
 from valuesieve.llm.mixing import attainable, draw_mixture, fit_mixture, rake, tempered_targets
 from valuesieve.llm.topics import document_profiles
@@ -67,10 +68,48 @@ def test_nulls_unnamed_values_repeats_and_clashing_columns(spark):
     assert [row.cell for row in drawn] == ["clash"] * len(rows)
 
 
-def test_tempering_pools_the_smallest_values(spark):
+def test_tempering_gives_every_value_its_own_target(spark):
     rows = [(1, "a", "x", 100), (2, "b", "x", 16), (3, "c", "x", 5), (4, None, "x", 4)]
-    targets = tempered_targets(frame(spark, rows, SIZES), ["source"], exponent=0.5, named_values=2)
-    assert targets == {"source": {"a": 10, "b": 4, None: 3}}
+    targets = tempered_targets(frame(spark, rows, SIZES), ["source"], exponent=0.5)
+    wanted = {"a": 10, "b": 4, "c": 5**0.5, None: 2}
+    assert dict(targets["source"].collect()) == pytest.approx(wanted)
+
+
+def test_many_small_sources_are_all_weighted_up_alike(spark):
+    rows = [(0, "hot", "x", 999), *((i, f"s{i}", "x", 2) for i in range(1, 1000))]
+    docs = frame(spark, rows, SIZES)
+    found = by_id(draw_mixture(docs, fit_mixture(docs, tempered_targets(docs, ["source"]))))
+    scale = 3 * 999 / 2 / (999**0.7 + 999 * 2**0.7)
+    wanted = {i: scale * size**0.7 / size for i, _, _, size in rows}
+    assert {i: row.probability for i, row in found.items()} == pytest.approx(wanted)
+
+
+def test_targets_may_span_millions_of_combinations(spark):
+    docs = frame(spark, [(i, str(i), str(i), 10) for i in range(2100)], SIZES)
+    even = {str(i): 1 for i in range(2100)}
+    drawn = draw_mixture(docs, fit_mixture(docs, {"source": even, "lang": even})).collect()
+    assert [row.probability for row in drawn] == pytest.approx([0.5] * 2100)
+
+
+def test_fitting_by_joins_agrees_with_fitting_in_memory(spark, monkeypatch):
+    sizes = {"a": 900, "": 500, None: 300, "unnamed": 200, "barred": 50}
+    cells = [(source, lang, size) for source, size in sizes.items() for lang in ("x", None)]
+    rows = [(i, *cell) for i, cell in enumerate([*cells, ("a", "x", 30), ("scarce", "x", 2)])]
+    docs = with_clashes(frame(spark, rows, SIZES), "key_0", "lot", "row", "salt", "weight")
+    sources = {"a": 1, "": 1, None: 1, "scarce": 1, "barred": 0, "absent": 1}
+    targets = {"lang": {"x": 1, None: 1}, "source": sources}
+
+    def outcome():
+        mixture = fit_mixture(docs, targets)
+        drawn = by_id(draw_mixture(docs, mixture))
+        report = {(row.dimension, row.category): row.expected for row in mixture.report.collect()}
+        return {i: row.probability for i, row in drawn.items()} | report
+
+    in_memory = outcome()
+    assert in_memory["source", "scarce"] == pytest.approx(2)
+    monkeypatch.setattr(mixing, "IN_MEMORY_ROWS", 0)
+    monkeypatch.delattr(mixing, "rake")
+    assert outcome() == pytest.approx(in_memory)
 
 
 def test_topics_follow_the_vocabulary(spark):

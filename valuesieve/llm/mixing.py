@@ -5,57 +5,95 @@ proportional fitting (Deming and Stephan, 1940) then finds one factor per catego
 product of a cell's factors, taken as its documents' chance of being drawn, gives every category
 its share. No chance exceeds 1, so no document is repeated.
 
-Targets map each column to weights for its values, as text. The key ``None`` stands for null and all
-unnamed values together, so the number of cells is bounded by the targets and not by the data.
+Targets map each column to weights for its values, as text: a mapping, or a DataFrame of
+``category`` and ``weight``. ``None`` stands for null and all unnamed values together. Categories
+and occupied cells are kept as DataFrames, so there may be any number of them.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from valuesieve.distributed.skew import salted_join
 from valuesieve.llm.frames import lot, numbers
-from valuesieve.workspace import small_table
+from valuesieve.workspace import materialize, small_table
 
-Targets = Mapping[str, Mapping[str | None, float]]
+Weights = Mapping[str | None, float] | DataFrame
+Targets = Mapping[str, Weights]
 
-MAX_CELLS = 4_000_000
+# Tables up to this size are broadcast and raked in memory. Joins give larger ones the same result.
+IN_MEMORY_ROWS = 200_000
 _MAX_SWEEPS = 500
 _TOLERANCE = 1e-9
 # Keeps the factors of a cell finite where it is taken whole and still falls short.
 _MAX_PRODUCT = 1e6
-_REPORT = "dimension STRING, category STRING, available DOUBLE, target DOUBLE, expected DOUBLE"
+# A value's key is the value behind a mark, which leaves the empty key for ``None``.
+_MARK, _UNNAMED = "=", ""
+
+
+@dataclass(frozen=True)
+class _Table:
+    """``size`` stored rows, one for each value of ``key``."""
+
+    rows: DataFrame
+    key: list[str]
+    size: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, *key: str) -> _Table:
+        stored = materialize(rows)
+        return cls(stored, list(key), stored.count())
+
+    def add_to(self, rows: DataFrame) -> DataFrame:
+        """Left join onto ``rows``. In a shuffle, common keys are dealt out by the rows' ``lot``."""
+        if self.size <= IN_MEMORY_ROWS:
+            return rows.join(F.broadcast(self.rows), self.key, "left")
+        return salted_join(rows, self.rows, self.key, spread_by="lot", how="left")
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """The fitted ``probability`` of each ``cell``, and a report in tokens on every category.
+    """The fitted ``probability`` of each cell, and a report in tokens on every category.
 
     In the report, ``expected`` differs from ``target`` where the corpus cannot meet the targets.
     """
 
     targets: Targets
-    cells: DataFrame
+    weights: Mapping[str, _Table]
+    cells: _Table
     report: DataFrame
 
 
-def _categories(weights: Mapping[str | None, float]) -> list[str | None]:
-    return [None, *(value for value in weights if value is not None)]
+def _key(column: str) -> Column:
+    return F.coalesce(F.concat(F.lit(_MARK), F.col(column).cast("string")), F.lit(_UNNAMED))
+
+
+def _keys(columns: Iterable[str], names: Iterable[str]) -> list[Column]:
+    return [_key(column).alias(name) for column, name in zip(columns, names, strict=True)]
+
+
+def _weight_table(spark: SparkSession, given: Weights, key: str) -> _Table:
+    schema = "category STRING, weight DOUBLE"
+    if not isinstance(given, DataFrame):
+        given = small_table(spark, [(value, float(own)) for value, own in given.items()], schema)
+    rows = given.select("category", "weight").union(small_table(spark, [(None, 0.0)], schema))
+    weights = rows.groupBy(_key("category").alias(key)).agg(F.sum("weight").alias("weight"))
+    return _Table.of(weights, key)
 
 
-def _cell(targets: Targets) -> Column:
-    cell = F.lit(0).cast("long")
-    for column, weights in targets.items():
-        named = _categories(weights)[1:]
-        place = F.array_position(F.lit(named).cast("array<string>"), F.col(column).cast("string"))
-        cell = cell * (len(named) + 1) + F.coalesce(place, F.lit(0))
-    return cell
+def _pool_unnamed(rows: DataFrame, weights: Mapping[str, _Table]) -> DataFrame:
+    for key, table in weights.items():
+        category = F.when(F.col("weight").isNotNull(), F.col(key)).otherwise(_UNNAMED)
+        rows = table.add_to(rows).withColumn(key, category).drop("weight")
+    return rows
 
 
 def _token_count(tokens: str) -> Column:
@@ -90,28 +128,97 @@ def rake(
     return np.minimum(products, 1)
 
 
+def _fit_in_memory(cells: _Table, weights: Mapping[str, _Table], budget: float) -> DataFrame:
+    found = cells.rows.toArrow().sort_by([(key, "ascending") for key in weights])
+    (sizes,) = numbers(found, "size")
+    categories, goals = [], []
+    for key, table in weights.items():
+        named = table.rows.toArrow().sort_by(key)
+        own = pc.index_in(found[key], named[key]).to_numpy()
+        categories.append(own)
+        available = np.bincount(own, sizes, table.size)
+        goals.append(attainable(*numbers(named, "weight"), available, budget))
+    shares = pa.array(rake(sizes, categories, goals))
+    return cells.rows.sparkSession.createDataFrame(found.append_column("probability", shares))
+
+
+def _attainable_goals(cells: DataFrame, weights: DataFrame, key: str, budget: float) -> DataFrame:
+    """``attainable`` as the ``goal`` of each category of a table."""
+    sums = cells.groupBy(key).agg(F.sum("size").alias("available"))
+    margins = materialize(weights.join(sums, key, "left").fillna(0.0, "available"))
+    weight, available = F.col("weight"), F.col("available")
+    level = 0.0
+    while True:
+        exhausted = weight * level > available
+        taken, open_weight = margins.agg(
+            F.sum(F.when(exhausted, available)), F.sum(F.when(~exhausted, weight))
+        ).first()
+        raised = (budget - (taken or 0)) / open_weight if open_weight else level
+        if raised <= level:
+            return margins.select(key, F.least(weight * level, available).alias("goal"))
+        level = raised
+
+
+def _fit_by_joins(cells: _Table, weights: Mapping[str, _Table], budget: float) -> DataFrame:
+    """The steps of ``rake``, with only single numbers leaving the executors."""
+    goals = {
+        key: _Table.of(_attainable_goals(cells.rows, table.rows, key, budget), key)
+        for key, table in weights.items()
+    }
+    product, goal, reached = F.col("product"), F.col("goal"), F.col("reached")
+    share = F.least(product, F.lit(1.0))
+    factor = F.when(reached > 0, goal / reached).otherwise(1.0).alias("factor")
+    scaled = F.least(product * F.col("factor"), F.lit(_MAX_PRODUCT))
+
+    rows = cells.rows.withColumns({"lot": lot(*weights), "product": F.lit(1.0)})
+    for table in goals.values():
+        wanted = F.when(goal > 0, product).otherwise(0.0)
+        rows = table.add_to(rows).withColumn("product", wanted).drop("goal")
+    for _ in range(_MAX_SWEEPS):
+        rows, largest_gap = materialize(rows), 0.0
+        for key, table in goals.items():
+            sums = rows.groupBy(key).agg(F.sum(F.col("size") * share).alias("reached"))
+            factors = materialize(table.rows.join(sums, key, "left").select(key, factor))
+            rows = _Table(factors, [key], table.size).add_to(rows)
+            rows = rows.withColumn("product", scaled).drop("factor")
+            (gap,) = factors.agg(F.max(F.abs(F.col("factor") - 1))).first()
+            largest_gap = max(largest_gap, gap)
+        if largest_gap < _TOLERANCE:
+            break
+    return materialize(rows.select(*weights, "size", share.alias("probability")))
+
+
+def _report(
+    fitted: DataFrame, column: str, weights: _Table, tokens_per_weight: float
+) -> DataFrame:
+    (key,) = weights.key
+    sums = fitted.groupBy(key).agg(
+        F.sum("size").alias("available"),
+        F.sum(F.col("size") * F.col("probability")).alias("expected"),
+    )
+    margins = weights.rows.join(sums, key, "left").fillna(0.0)
+    return margins.select(
+        F.lit(column).alias("dimension"),
+        F.when(F.col(key) != _UNNAMED, F.substr(key, F.lit(len(_MARK) + 1))).alias("category"),
+        "available",
+        (F.col("weight") * tokens_per_weight).alias("target"),
+        "expected",
+    )
+
+
 def tempered_targets(
-    docs: DataFrame,
-    columns: Sequence[str],
-    *,
-    tokens: str = "n_tokens",
-    exponent: float = 0.7,
-    named_values: int = 150,
+    docs: DataFrame, columns: Sequence[str], *, tokens: str = "n_tokens", exponent: float = 0.7
 ) -> Targets:
     """Targets that flatten each column's token shares by raising them to ``exponent``.
 
-    The ``named_values`` largest values get a target each. Null and all smaller values share one.
+    Every value, null included, gets a target of its own.
     """
-    total = docs.agg(F.sum(_token_count(tokens))).first()[0] or 0
-    targets = {}
-    for column in columns:
-        value = F.col(column).cast("string")
-        sums = docs.where(value.isNotNull()).groupBy(value).agg(F.sum(_token_count(tokens)))
-        largest = sums.toDF("value", "tokens").orderBy(F.desc("tokens"), "value")
-        sizes = dict(largest.limit(named_values).collect())
-        sizes[None] = max(total - sum(sizes.values()), 0)
-        targets[column] = {value: size and size**exponent for value, size in sizes.items()}
-    return targets
+    size = F.sum(_token_count(tokens))
+    weight = F.when(size > 0, F.pow(size, exponent)).otherwise(0.0).alias("weight")
+    return {
+        column: docs.groupBy(F.col(column).cast("string").alias("category")).agg(weight)
+        for column in columns
+    }
 
 
 def fit_mixture(
@@ -123,49 +230,47 @@ def fit_mixture(
     the other dimensions allow. Where the targets contradict each other, the last dimension
     is met best. Null and negative token counts are 0, and repeated rows each count.
     """
-    names = [_categories(weights) for weights in targets.values()]
-    shape = [len(values) for values in names]
-    if not targets or math.prod(shape) > MAX_CELLS:
-        raise ValueError(f"The targets must span between 1 and {MAX_CELLS} combinations.")
-    weights = [
-        np.array([given.get(value, 0) for value in values], np.float64)
-        for given, values in zip(targets.values(), names, strict=True)
-    ]
-    if not 0 < token_share <= 1 or not all((own >= 0).all() for own in weights):
+    if not targets:
+        raise ValueError("The targets must name at least one column.")
+    weights = {
+        f"key_{i}": _weight_table(docs.sparkSession, given, f"key_{i}")
+        for i, given in enumerate(targets.values())
+    }
+    spans = [table.rows.agg(F.min("weight"), F.sum("weight")).first() for table in weights.values()]
+    if not 0 < token_share <= 1 or not all(0 <= least <= total for least, total in spans):
         raise ValueError("token_share must lie in (0, 1] and no weight may be negative.")
 
-    sums = docs.groupBy(_cell(targets)).agg(F.sum(_token_count(tokens)).cast("double"))
-    cells, sizes = numbers(sums.toDF("cell", "size").toArrow().sort_by("cell"), "cell", "size")
-    categories = np.unravel_index(cells, shape)
-    budget = token_share * sizes.sum()
-
-    def margins(amounts: np.ndarray) -> list[np.ndarray]:
-        return [np.bincount(own, amounts, count) for own, count in zip(categories, shape)]
-
-    available = margins(sizes)
-    shares = rake(sizes, categories, [attainable(*own, budget) for own in zip(weights, available)])
-    wanted = [budget * own / (own.sum() or 1) for own in weights]
-    report = [
-        (column, *row)
-        for column, *own in zip(targets, names, available, wanted, margins(sizes * shares))
-        for row in zip(*own, strict=True)
+    sums = docs.groupBy(*_keys(targets, weights)).agg(F.sum(_token_count(tokens)).alias("size"))
+    pooled = _pool_unnamed(materialize(sums).withColumn("lot", lot(*weights)), weights)
+    size = F.sum("size").cast("double").alias("size")
+    cells = _Table.of(pooled.groupBy(*weights).agg(size), *weights)
+    budget = token_share * (cells.rows.agg(size).first()[0] or 0)
+
+    is_small = all(table.size <= IN_MEMORY_ROWS for table in (cells, *weights.values()))
+    fitted = (_fit_in_memory if is_small else _fit_by_joins)(cells, weights, budget)
+    reports = [
+        _report(fitted, column, table, budget / (total or 1))
+        for column, table, (_, total) in zip(targets, weights.values(), spans, strict=True)
     ]
-    spark = docs.sparkSession
-    fitted = spark.createDataFrame(pa.table({"cell": cells, "probability": shares}))
-    return Mixture(targets, fitted, small_table(spark, report, _REPORT))
+    chances = _Table(fitted.drop("size"), cells.key, cells.size)
+    return Mixture(targets, weights, chances, reduce(lambda a, b: a.union(b), reports))
 
 
 def draw_mixture(
     docs: DataFrame, mixture: Mixture, *, doc_id: str = "doc_id", seed: int = 0
 ) -> DataFrame:
-    """Add each row's ``probability`` and whether it is ``selected``, without a shuffle.
+    """Add each row's ``probability`` and whether it is ``selected``.
 
     The draw depends only on the id and ``seed``, so retries and repeated rows agree, and rows with
     a null id share one lot. A cell that the fit did not see has probability 0. Columns with those
-    two names are replaced.
+    two names are replaced. Rows are shuffled only if the mixture is too large to broadcast.
     """
-    rows, cells = docs.drop("probability", "selected"), F.broadcast(mixture.cells)
-    joined = rows.join(cells, _cell(mixture.targets) == cells["cell"], "left")
-    probability = F.coalesce(cells["probability"], F.lit(0.0))
-    selected = lot(F.lit("mixture"), F.lit(seed), rows[doc_id]) < probability
-    return joined.select(rows["*"], probability.alias("probability"), selected.alias("selected"))
+    rows = docs.drop("probability", "selected").select(
+        F.struct("*").alias("row"),
+        lot(F.lit("mixture"), F.lit(seed), doc_id).alias("lot"),
+        *_keys(mixture.targets, mixture.weights),
+    )
+    joined = mixture.cells.add_to(_pool_unnamed(rows, mixture.weights))
+    probability = F.coalesce("probability", F.lit(0.0))
+    selected = F.col("lot") < probability
+    return joined.select("row.*", probability.alias("probability"), selected.alias("selected"))
