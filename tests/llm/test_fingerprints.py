@@ -71,6 +71,28 @@ def test_order_case_repeats_and_terms_outside_the_band_do_not_matter(spark, lexi
     assert original == changed
 
 
+@pytest.mark.parametrize("broadcast_digests", [0, 10**6])
+def test_a_text_that_fills_a_third_of_the_rows_leaves_the_lexicon_as_it_was(
+    spark, lexicon, monkeypatch, broadcast_digests
+):
+    monkeypatch.setattr(fingerprints, "MAX_BROADCAST_DIGESTS", broadcast_digests, raising=False)
+    crowded = build_lexicon(frame(spark, list(enumerate(TEXTS + [TEXTS[0]] * 59))))
+    assert set(crowded.terms.collect()) == set(lexicon.terms.collect())
+
+
+def test_near_copies_that_fill_a_third_of_the_rows_keep_a_graded_likeness(spark):
+    near_copies = [f"{TEXTS[0]} extra{i}" for i in range(60)]
+    rewritten = " ".join([TEXTS[0], *(f"other{i}" for i in range(30))])
+    docs = frame(spark, list(enumerate([*TEXTS, *near_copies, rewritten])))
+    signed = imatch_signatures(docs, build_lexicon(docs))
+    original = signed.where("doc_id = 0").select(F.col("signatures").alias("original"))
+    near = likeness(F.col("signatures"), F.col("original"))
+    found = dict(signed.crossJoin(original).select("doc_id", near).collect())
+    assert min(found[i] for i in range(120, 180)) > 0.4
+    assert 0 < found[180] < sum(found[i] for i in range(120, 180)) / 60
+    assert max(found[i] for i in range(1, 120)) < 0.2
+
+
 def test_likeness_ignores_subsets_that_are_empty_on_both_sides(spark):
     own, others = F.lit([5, 0, 7, 0, -1]), F.lit([6, 0, 7, 8, -1])
     row = spark.range(1).select(likeness(own, others), as_hex(F.lit([-1, 10]))).first()

@@ -21,6 +21,7 @@ from valuesieve.llm.frames import lot
 from valuesieve.workspace import materialize
 
 MAX_BROADCAST_TERMS = 2_000_000
+MAX_BROADCAST_DIGESTS = 2_000_000
 _SIGNATURE_DIGITS = 16
 
 
@@ -31,6 +32,8 @@ class Lexicon:
     terms: DataFrame
     size: int
     subsets: int
+    shrink: float
+    seed: int
 
 
 def _distinct_terms(text: Column) -> Column:
@@ -39,6 +42,24 @@ def _distinct_terms(text: Column) -> Column:
     return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
 
 
+def _distinct_texts(docs: DataFrame, text: str) -> DataFrame:
+    """Each ``text`` once. While few digests repeat, only the texts that have one are shuffled."""
+    texts = docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("digest"))
+    repeated = materialize(texts.groupBy("digest").count().where("count > 1").select("digest"))
+    if repeated.count() > MAX_BROADCAST_DIGESTS:
+        return texts.select("text").distinct()
+    single = texts.join(F.broadcast(repeated), "digest", "left_anti").select("text")
+    copies = texts.join(F.broadcast(repeated), "digest", "left_semi").select("text")
+    return single.union(copies.distinct())
+
+
+def _member_of(term: Column, subsets: int, shrink: float, seed: int) -> Column:
+    return sum(
+        F.shiftleft((lot(F.lit(seed), F.lit(i), term) < shrink ** (i + 1)).cast("long"), i)
+        for i in range(subsets)
+    )
+
+
 def build_lexicon(
     docs: DataFrame,
     *,
@@ -51,25 +72,24 @@ def build_lexicon(
 ) -> Lexicon:
     """The terms whose ``ln(documents / documents with the term)`` lies within the band.
 
-    Every row counts, repeated or null. A term of a single document is left out. Subset ``i``, from
-    0, keeps each term with probability ``shrink ** (i + 1)``. However large the corpus, there are
-    at most ``exp(max_idf)`` times as many terms as an average document has.
+    Equal texts count as one document, null included, so copies cannot push their own terms out of
+    the band. A term of a single document is left out. Subset ``i``, from 0, keeps each term with
+    probability ``shrink ** (i + 1)``. However large the corpus, there are at most ``exp(max_idf)``
+    times as many terms as an average document has.
     """
     if not 1 <= subsets <= 63:
         raise ValueError("subsets must lie between 1 and 63")
-    idf = F.log(F.lit(docs.count()) / F.col("count"))
-    member_of = sum(
-        F.shiftleft((lot(F.lit(seed), F.lit(i), "term") < shrink ** (i + 1)).cast("long"), i)
-        for i in range(subsets)
-    )
+    texts = _distinct_texts(docs, text)
+    idf = F.log(F.lit(texts.count()) / F.col("count"))
+    member_of = _member_of(F.col("term"), subsets, shrink, seed)
     terms = materialize(
-        docs.select(F.explode(_distinct_terms(F.col(text))).alias("term"))
+        texts.select(F.explode(_distinct_terms(F.col("text"))).alias("term"))
         .groupBy("term")
         .count()
         .where((F.col("count") > 1) & idf.between(min_idf, max_idf))
         .select("term", member_of.alias("member_of"))
     )
-    return Lexicon(terms, terms.count(), subsets)
+    return Lexicon(terms, terms.count(), subsets, shrink, seed)
 
 
 def _look_up(entries: DataFrame, lexicon: Lexicon, key: Sequence[str]) -> DataFrame:
@@ -80,14 +100,29 @@ def _look_up(entries: DataFrame, lexicon: Lexicon, key: Sequence[str]) -> DataFr
     return salted_join(owned, lexicon.terms, ["term"], spread_by="owner", how="left")
 
 
-def _signatures(subsets: int, min_terms: int) -> Column:
+def _widen(gathered: DataFrame, lexicon: Lexicon, min_terms: int) -> DataFrame:
+    """Let a document with fewer than ``min_terms`` lexicon terms keep all of its terms."""
+
+    def entry(term: Column) -> Column:
+        member_of = _member_of(term, lexicon.subsets, lexicon.shrink, lexicon.seed)
+        return F.struct(term.alias("term"), member_of.alias("member_of"))
+
+    entries = F.transform(F.sort_array(F.array_distinct(F.flatten("terms"))), entry)
+    touched = F.aggregate("kept.member_of", F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b))
+    return (
+        gathered.withColumn("sparse", F.size("kept") < min_terms)
+        .withColumn("kept", F.when(F.col("sparse"), entries).otherwise(F.col("kept")))
+        .withColumn("touched", F.when(F.col("sparse"), touched).otherwise(F.col("touched")))
+    )
+
+
+def _signatures(subsets: int) -> Column:
     def of_subset(i: int) -> Column:
         members = F.filter("kept", lambda entry: entry["member_of"].bitwiseAND(1 << i) != 0)
         signature = F.xxhash64(members["term"])
         return F.when(F.col("touched").bitwiseAND(1 << i) != 0, signature).otherwise(0)
 
-    whole = F.coalesce(F.when(F.size("kept") >= min_terms, F.xxhash64("kept.term")), "head.backup")
-    return F.array(whole, *map(of_subset, range(subsets)))
+    return F.array(F.xxhash64("kept.term"), *map(of_subset, range(subsets)))
 
 
 def imatch_signatures(
@@ -102,17 +137,18 @@ def imatch_signatures(
     """``key``, ``carry`` and ``signatures``: one for the whole lexicon, then one for each subset.
 
     A subset that holds none of the document's terms gives 0. With fewer than ``min_terms`` lexicon
-    terms, the first signature is taken over all terms, so that short or unusual documents do not
-    all collide. Null texts and those without terms share one fingerprint. Rows with the same key,
-    null included, count as one document with the terms of all. Columns in ``carry`` travel once per
-    document instead of with each term, and all others are ignored.
+    terms, all signatures are taken over all terms, so that short, unusual or very common documents
+    neither collide nor lose their graded likeness. Null texts and those without terms share one
+    fingerprint. Rows with the same key, null included, count as one document with the terms of all.
+    Columns in ``carry`` travel once per document instead of with each term, and all others are
+    ignored.
     """
     slots = [f"key_{i}" for i in range(len(key))]
     terms = F.sort_array(_distinct_terms(F.coalesce(F.col(text), F.lit(""))))
     entries = (
         docs.select(*key, terms, F.struct(F.lit(0), *carry))
         .toDF(*slots, "terms", "carried")
-        .withColumn("head", F.struct(F.xxhash64("terms").alias("backup"), "carried"))
+        .withColumn("head", F.struct("terms", "carried"))
         .select(*slots, "head", F.posexplode_outer("terms").alias("at", "term"))
         .withColumn("head", F.when(F.coalesce("at", F.lit(0)) == 0, F.col("head")))
     )
@@ -125,12 +161,14 @@ def imatch_signatures(
         .agg(
             F.sort_array(kept).alias("kept"),
             F.bit_or("member_of").alias("touched"),
-            F.min("head").alias("head"),
+            F.collect_set("head.terms").alias("terms"),
+            F.min("head.carried").alias("carried"),
         )
     )
     names = [F.col(slot).alias(name) for slot, name in zip(slots, key, strict=True)]
-    names += [F.col("head.carried")[name].alias(name) for name in carry]
-    return gathered.select(*names, _signatures(lexicon.subsets, min_terms).alias("signatures"))
+    names += [F.col("carried")[name].alias(name) for name in carry]
+    signatures = _signatures(lexicon.subsets).alias("signatures")
+    return _widen(gathered, lexicon, min_terms).select(*names, signatures)
 
 
 def likeness(signatures: Column, others: Column) -> Column:
