@@ -28,6 +28,12 @@ def text_bytes(text: str) -> Column:
     return F.coalesce(F.col(text), F.lit("")).cast("binary")
 
 
+def encodable_texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """``doc_id`` and the ``text`` as valid UTF-8 bytes, as tokenizers need it; null is empty."""
+    valid = F.make_valid_utf8(F.coalesce(F.col(text), F.lit(""))).cast("binary")
+    return docs.select(F.col(doc_id).alias("doc_id"), valid.alias("text"))
+
+
 def lot(*values: Column | str) -> Column:
     """A number in [0, 1) that looks random but depends only on ``values``, so retries agree."""
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / F.lit(float(1 << 53))

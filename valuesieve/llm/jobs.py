@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuesieve.llm import mixing, packing, quality, toxicity
+from valuesieve.llm import alignment, best_fit, mixing, packing, quality, toxicity
 from valuesieve.llm.curve_search import nearest_neighbours
 from valuesieve.llm.extraction import extract_main_text, label_by_markup, train_extractor
 from valuesieve.llm.frames import ROW_TAG
@@ -19,7 +19,7 @@ from valuesieve.llm.simhash import simhash_groups
 from valuesieve.llm.topics import document_profiles
 from valuesieve.llm.training import with_sampled_labels
 from valuesieve.sources.tables import table_path
-from valuesieve.workspace import materialize
+from valuesieve.workspace import materialize, stage
 
 MIXED_DIMENSIONS = ("topic", "lang", "source")
 
@@ -133,3 +133,20 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose SimHashes are linked by steps of at most two bits."""
     groups = simhash_groups(read_corpus_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def pack_best_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay all documents out in few sequences of 1024 tokens, cutting only those that are longer."""
+    pieces = best_fit.cut_documents(read_corpus_table(spark, data_dir, "documents"))
+    summed = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+    return best_fit.pack_certified(summed).pieces
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align every document's two tokenizations, and say how usual its links are in the corpus."""
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = alignment.align_tokens(read_corpus_table(spark, data_dir, "documents"))
+    aligned = stage(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return alignment.score_links(aligned, alignment.count_pairs(aligned)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import json
 import os
+from abc import ABC, abstractmethod
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 ID_TYPE = np.dtype("<u4")
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
+DEFAULT_PIECE_MODEL = "piece_bpe_32k.model"
+_PIECE_SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 _REMEMBERED_WORDS = 400_000
 _WORDS_PER_CALL = 200
 
@@ -23,6 +27,12 @@ def read_tokenizer(path: str | None = None) -> str:
     return file.read_text(encoding="utf-8")
 
 
+def read_piece_model(path: str | None = None) -> bytes:
+    """A SentencePiece model; by default the BPE with byte fallback in ``TOKENIZER_DIR``."""
+    file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_PIECE_MODEL)
+    return file.read_bytes()
+
+
 def _splits_before_spaces(definition: dict) -> bool:
     """Whether a text's ids are those of its parts, when it is cut between a word and a space."""
     splitter = definition["pre_tokenizer"] or {}
@@ -59,20 +69,12 @@ def _cut_after_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     return parts, np.searchsorted(offsets, text_starts)
 
 
-class Encoder:
-    """Gives the ids of ``Tokenizer.encode`` without added special tokens, as ``ID_TYPE`` bytes."""
+class WordwiseEncoder(ABC):
+    """Gives a tokenizer's ids as ``ID_TYPE`` bytes, word by word where that changes none."""
 
-    def __init__(self, tokenizer_json: str) -> None:
-        # Spark already runs one task per core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = _splits_before_spaces(json.loads(tokenizer_json))
+    def __init__(self, by_word: bool) -> None:
+        self._by_word = by_word
         self._known: dict[bytes, bytes] = {}
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text, which must be valid UTF-8."""
@@ -91,6 +93,43 @@ class Encoder:
         edges = np.frombuffer(offsets, np.int64)[firsts].tolist()
         return [data[first:end].to_pybytes() for first, end in zip(edges, edges[1:])]
 
+    @abstractmethod
+    def spellings(self) -> list[bytes]:
+        """The bytes that each id stands for."""
+
+    @abstractmethod
+    def _encode_each(self, texts: list[str]) -> list[bytes]: ...
+
+    @abstractmethod
+    def _encode_words(self, parts: list[bytes]) -> dict[bytes, bytes]: ...
+
+
+class Encoder(WordwiseEncoder):
+    """The ids of ``Tokenizer.encode`` without added special tokens.
+
+    With ``plain_specials``, the string of a special token inside a text is ordinary text.
+    """
+
+    def __init__(self, tokenizer_json: str, *, plain_specials: bool = False) -> None:
+        super().__init__(_splits_before_spaces(json.loads(tokenizer_json)))
+        # Spark already runs one task per core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._tokenizer.encode_special_tokens = plain_specials
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+
+    def spellings(self) -> list[bytes]:
+        # The byte-level alphabet keeps the visible bytes and moves the rest, in order, above 255.
+        letters = sorted(map(ord, ByteLevel.alphabet()))
+        moved = sorted(set(range(256)).difference(letters))
+        restored = dict(zip(letters[-len(moved) :], moved, strict=True))
+        entries = map(self._tokenizer.id_to_token, range(len(self._token_bytes)))
+        return [(entry or "").translate(restored).encode("latin-1", "replace") for entry in entries]
+
     def _encode_each(self, texts: list[str]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
@@ -110,3 +149,43 @@ class Encoder:
         own_ids = map(ids.__getitem__, map(slice, edges.tolist(), edges[1:].tolist()))
         alone = self._encode_each([part.decode() for part in single])
         return dict(zip(joinable + single, [*own_ids, *alone], strict=True))
+
+
+class PieceEncoder(WordwiseEncoder):
+    """The ids of a SentencePiece model. Texts must come with the space that it puts before them."""
+
+    def __init__(self, model: bytes) -> None:
+        self._model = SentencePieceProcessor(model_proto=model)
+        self._pieces = self._model.id_to_piece(list(range(self._model.vocab_size())))
+        self._line_feed = self._model.piece_to_id("<0x0A>")
+        spaced = " a  \n b "
+        super().__init__(
+            self._model.is_byte(self._line_feed)
+            and self._model.normalize(spaced) == f" {spaced}".replace(" ", _PIECE_SPACE)
+            and not any({_PIECE_SPACE, "\n"} & {*own.lstrip(_PIECE_SPACE)} for own in self._pieces)
+        )
+
+    def spellings(self) -> list[bytes]:
+        return [
+            bytes.fromhex(piece[3:5])
+            if self._model.is_byte(number)
+            else piece.replace(_PIECE_SPACE, " ").encode()
+            for number, piece in enumerate(self._pieces)
+        ]
+
+    def _encode_each(self, texts: list[str]) -> list[bytes]:
+        bare = (text.removeprefix(" ") for text in texts)
+        return [np.array(self._model.encode(text), ID_TYPE).tobytes() for text in bare]
+
+    def _encode_words(self, parts: list[bytes]) -> dict[bytes, bytes]:
+        """No piece holds a line feed, so line feeds keep the parts of one call apart."""
+        found = {}
+        for first in range(0, len(parts), _WORDS_PER_CALL):
+            some = parts[first : first + _WORDS_PER_CALL]
+            (ids,) = self._encode_each([b"\n".join([b"", *some, b""]).decode()])
+            feeds = np.flatnonzero(np.frombuffer(ids, ID_TYPE) == self._line_feed)
+            between = feeds[np.cumsum([0, *(part.count(b"\n") + 1 for part in some)])]
+            starts, ends = (between[:-1] + 1) * ID_TYPE.itemsize, between[1:] * ID_TYPE.itemsize
+            own_ids = map(ids.__getitem__, map(slice, starts.tolist(), ends.tolist()))
+            found.update(zip(some, own_ids, strict=True))
+        return found
