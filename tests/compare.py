@@ -30,6 +30,27 @@ def tuples(frame, *columns) -> list[tuple]:
     return sorted((tuple(row.values()) for row in rows), key=_sortable)
 
 
+def measured(frame, node_name: str, metric: str) -> int:
+    """Run a DataFrame and add up a metric of the nodes whose names start with ``node_name``."""
+
+    def total(node) -> int:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return total(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return total(node.plan())
+        own = node.metrics().apply(metric).value() if name.startswith(node_name) else 0
+        return own + sum(total(node.children().apply(i)) for i in range(node.children().size()))
+
+    frame.collect()
+    return total(frame._jdf.queryExecution().executedPlan())
+
+
+def rows_read(frame) -> int:
+    """How many rows the Parquet reader could not skip."""
+    return measured(frame, "Scan parquet", "numOutputRows")
+
+
 def run_sql(data_dir: str, query: str) -> list[dict]:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")

@@ -69,3 +69,15 @@ def empty_market(tmp_path_factory):
 def market(tmp_path_factory):
     """Write a data folder from rows given per table; other tables are empty."""
     return lambda **tables: write_market(tmp_path_factory.mktemp("market"), **tables)
+
+
+@pytest.fixture
+def land(tmp_path):
+    """Write texts as files, given by their paths below the test's folder."""
+
+    def write(files):
+        for name, text in files.items():
+            (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / name).write_bytes(text.encode())
+
+    return write

@@ -69,3 +69,12 @@ def test_connection_settings_come_from_the_caller(spark, market, tmp_path):
     connection = ["--jdbc-url", url, "--jdbc-properties", f"{tmp_path}/login.json"]
     main(["append_fundamentals_to_sql", "--data-dir", data, *connection])
     assert Database(spark, url, login).read("Fundamentals", "period_end").count() == 2
+
+
+def test_item_filters_come_from_the_caller_and_a_build_reports(spark, market, tmp_path, capsys):
+    data = market(document_files=[landed("A.json", document())], daily_prices=[quote("A", None, 1)])
+    main(["screen_line_items", "--data-dir", data, "--out-dir", str(tmp_path)])
+    assert '"documents_read": 1' in capsys.readouterr().out
+    debt_share = "Balance_Sheet totalLiab Balance_Sheet totalAssets > -0.5".split()
+    main(["screen_item_store", "--store-path", f"{tmp_path}/item_store", "--item", *debt_share])
+    assert capsys.readouterr().out.count("0.428571") == 2

@@ -92,8 +92,11 @@ def test_symbols_are_listed_or_broadcast_only_within_limits(spark, monkeypatch,
     only = symbol_filters.SymbolFilter(wanted)
     counts = only.aggregated(rows, lambda own: own.groupBy("symbol").count())
     assert tuples(counts) == [("A", 1), ("B", 1)]
-    is_broadcast = "Broadcast" in counts._jdf.queryExecution().executedPlan().toString()
-    assert is_broadcast == (listed < 2 <= broadcast)
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert ("BroadcastHashJoin [symbol" in plan) == (listed < 2 <= broadcast)
+    # Beyond the limit, the only broadcast is that of the Bloom filter.
+    assert plan.count("BroadcastHashJoin") == (listed < 2)
+    assert ("_word" in plan) == (broadcast < 2)
 
 
 def test_saved_screens_that_are_too_many_to_broadcast(spark, odd_market, monkeypatch):

@@ -7,6 +7,9 @@ import pytest
 from tests.compare import by, tuples
 from tests.markets import day, document, price_text
 from valuesieve.plans import builds, folder_runs, landing, screens
+from valuesieve.sources.folders import read_symbol_files
+from valuesieve.sources.outputs import Outputs
+from valuesieve.sources.price_text import price_file_lines, price_rejects
 from valuesieve.sources.table_folder import TableFolder
 from valuesieve.sources.tables import read_table, symbol_files
 
@@ -14,16 +17,6 @@ END = "2020-12-31"
 PASSING = json.dumps(document(years={END: {}, "2019-12-31": {"eps": 1.6}}))
 
 
-@pytest.fixture
-def land(tmp_path):
-    def write(files):
-        for name, text in files.items():
-            (tmp_path / name).parent.mkdir(exist_ok=True)
-            (tmp_path / name).write_bytes(text.encode())
-
-    return write
-
-
 @pytest.fixture
 def paths(tmp_path, land):
     codes = ("_U", "_U", "LATE", "EMPTY")
@@ -97,3 +90,40 @@ def test_a_newly_landed_company_reaches_the_screens(spark, tmp_path, paths, land
     assert written("stored_periods")[:-3] == stored
     assert [symbol for symbol, _ in written("update_rejects")] == ["BLANK", "EMPTY"]
     assert ("LATE",) in tuples(screens.screen_flags(spark, out).where("passes"), "symbol")
+
+
+@pytest.fixture
+def broken_links(tmp_path, land):
+    land({"documents/P.json": PASSING, "prices/D.csv": price_text({END: 20})})
+    for name in ("documents/D.json", "prices/P.csv"):
+        (tmp_path / name).symlink_to(tmp_path / "nowhere")
+    return {("D", "unreadable_document"), ("P", "unreadable_prices")}
+
+
+def test_an_unreadable_file_loses_only_its_symbol(spark, tmp_path, paths, written, broken_links):
+    out = f"{tmp_path}/out"
+    exported = builds.export_folders(spark, *paths[:2], out)
+    assert set(tuples(exported, "symbol")) == {("A%41",), ("_U",)}
+    assert broken_links < set(written("export_rejects"))
+    assert Outputs(spark, out).last_report() == {
+        "table": "fundamentals_csv",
+        "documents_read": 4,
+        "symbols_built": 2,
+        "symbols_skipped": 4,
+        "rows_built": 6,
+        "rows_priced": 4,
+    }
+    passing = folder_runs.update_and_screen(spark, *paths, f"{out}/stored_periods", out)
+    assert tuples(passing, "symbol") == [("_U",)]
+    assert broken_links < set(written("update_rejects"))
+
+
+def test_unreadable_files_are_neither_packed_nor_scanned(
+    spark, tmp_path, paths, written, broken_links
+):
+    packed = by("file_name", folder_runs.pack_folders(spark, *paths, f"{tmp_path}/out"))
+    assert len(packed) == 9 and {"D.csv", "P.json"} < set(packed)
+    unreadable = [row[:2] for row in written("unreadable_files")]
+    assert unreadable == [("documents", "D.json"), ("prices", "P.csv")]
+    lines = price_file_lines(read_symbol_files(spark, paths[1], ".csv"))
+    assert ("P", "unreadable_prices") in tuples(price_rejects(lines), "symbol", "reason")

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from tests.compare import tuples
 from tests.markets import AWKWARD_SYMBOLS, START, day
 from valuesieve.operators.universe import landed_symbols
+from valuesieve.sources.csv_series import as_csv_series, csv_series_rows
 from valuesieve.sources.database import Database, run_with
 from valuesieve.sources.folders import read_folder, unpack_files
-from valuesieve.sources.symbol_store import SymbolStore, as_csv_series, csv_series_rows
 from valuesieve.sources.table_folder import TableFolder
 from valuesieve.workspace import small_table, stage, staging_scope
 
@@ -78,17 +78,11 @@ def test_a_repeated_batch_counts_once(spark, tmp_path, rows):
     assert tuples(table.read()) == [("A", 0), ("A", 1)]
 
 
-def test_folding_keeps_each_batch_once_even_if_one_is_repeated(spark, tmp_path, rows, monkeypatch):
-    monkeypatch.setattr("valuesieve.sources.table_folder._WRITES_PER_BLOCK", 3)
-    table = TableFolder(spark, str(tmp_path))
-    for batch_id in (0, 0, 1, 2):
-        table.add(rows(("A", batch_id)), batch_id)
-    table.fold_batches(next_batch=2)
-    for batch_id in (2, 3):
-        table.add(rows(("A", batch_id)), batch_id)
-    table.fold_batches(next_batch=4)
-    assert len(table.live_writes()) == 2
-    assert tuples(table.read()) == [("A", n) for n in range(4)]
+def test_a_row_without_the_required_value_removes_its_key(spark, tmp_path, rows):
+    table = TableFolder(spark, str(tmp_path), key=["symbol"], required="n")
+    table.replace(rows(("A", 1), ("A", 2), ("B", 3)))
+    table.add(rows(("A", None), ("C", None)))
+    assert tuples(TableFolder.open(spark, str(tmp_path)).read()) == [("B", 3)]
 
 
 def test_upserts_that_are_too_large_to_broadcast_are_compacted(spark, tmp_path, rows, monkeypatch):
@@ -127,33 +121,22 @@ def test_csv_gives_back_exactly_what_was_written(spark, tmp_path):
     assert tuples(table.replace(frame)) == tuples(frame)
 
 
-def test_a_symbol_store_reads_only_the_bytes_of_the_wanted_symbols(spark, tmp_path, rows):
-    store = SymbolStore(spark, str(tmp_path))
-    series = rows(*((f"S{symbol}", n) for n in (2, 1, 3) for symbol in range(400)))
-    store.replace_all(as_csv_series(series, "n"))
-    wanted = sorted(f"S{symbol}" for symbol in range(0, 400, 2))
-    for symbol, name, offset, size in tuples(store.index.read()):
-        if symbol not in wanted:
-            # Corrupted for the test, so that reading these bytes would show.
-            with open(tmp_path / "texts" / name, "r+b") as file:
-                file.seek(offset)
-                file.write(b"?" * size)
-
-    fetched = store.fetch(rows(*((symbol, 0) for symbol in [*wanted, "S0", "unknown"])))
-    assert tuples(fetched) == [(s, f"symbol,n\n{s},3\n{s},2\n{s},1\n") for s in wanted]
+def test_a_series_has_a_header_and_its_newest_row_first(rows):
+    series = as_csv_series(rows(*((symbol, n) for n in (2, 1, 3) for symbol in "AB")), "n")
+    assert tuples(series) == [(s, f"symbol,n\n{s},3\n{s},2\n{s},1\n") for s in "AB"]
     with pytest.raises(PySparkException, match="lacks the header"):
-        csv_series_rows(store.read(), "symbol STRING, n INT").collect()
+        csv_series_rows(series, "symbol STRING, other INT").collect()
 
 
 def test_series_come_back_exactly_also_after_compaction(spark, tmp_path):
     schema, texts = "symbol STRING, n DOUBLE, text STRING", [*AWKWARD_SYMBOLS, "", None, '"', "b\\"]
     values = [(symbol, 0.1 + 0.2, text) for symbol in AWKWARD_SYMBOLS for text in texts]
     first, news = (small_table(spark, own, schema) for own in (values, [("NA", None, None)]))
-    store = SymbolStore(spark, str(tmp_path))
-    store.replace_all(as_csv_series(first, "n"))
-    store.replace_symbols(as_csv_series(news, "n"))
+    store = TableFolder(spark, str(tmp_path), key=["symbol"], cluster_by="symbol")
+    store.replace(as_csv_series(first, "n"))
+    store.add(as_csv_series(news, "n"))
     store.compact()
-    assert len(store.index.live_writes()) == 1
+    assert len(store.live_writes()) == 1
     expected = first.where("symbol <> 'NA'").union(news)
     assert tuples(csv_series_rows(store.read(), schema)) == tuples(expected)
 
@@ -164,7 +147,7 @@ def test_files_survive_unpacking_whatever_their_names(spark, tmp_path):
     contents += [("A.gz", START, "plain"), ("é" * 100, START, "long"), (".keep", START, "")]
     files = small_table(spark, contents, schema)
     folder = unpack_files(files, str(tmp_path / "landing folder"))
-    assert tuples(read_folder(spark, folder).drop("size")) == tuples(files)
+    assert tuples(read_folder(spark, folder), *files.columns) == tuples(files)
     with pytest.raises(FileExistsError):
         unpack_files(files, folder)
     with pytest.raises(PySparkException, match="not the name of a file"):

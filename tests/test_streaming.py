@@ -7,10 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.compare import assert_same_rows, rows_of, specified, tuples
+from tests.compare import assert_same_rows, rows_of, rows_read, specified, tuples
 from tests.markets import TABLES, call, day, document, landed, price_text, quote, stored
+from valuesieve.distributed.symbol_filters import only_symbols
 from valuesieve.jobs import all_jobs
-from valuesieve.sources.symbol_store import SymbolStore
 from valuesieve.sources.tables import table_path
 from valuesieve.streaming import calls, documents, prices, screen
 from valuesieve.streaming.job import StreamJob
@@ -116,22 +116,30 @@ def test_a_table_in_a_single_file_may_change_between_runs(spark, market, tmp_pat
     assert spark.read.parquet(f"{tmp_path}/inbox/price_responses").count() == 2
 
 
-def test_a_batch_of_documents_reads_only_its_own_price_histories(spark, data, tmp_path):
-    deliver(data, "daily_prices", *(quote(f"S{n}", "2020-12-31", float(n)) for n in range(3000)))
-    deliver(data, "document_files")
-    assert documents.stream_build_documents(spark, data, str(tmp_path)).isEmpty()
-    (store,) = tmp_path.glob("price_histories-*")
-    arriving = {f"S{n}": n for n in range(0, 3000, 20)}
-    for symbol, name, offset, size in tuples(SymbolStore(spark, str(store)).index.read()):
-        if symbol not in arriving:
-            # Corrupted for the test, so that reading any other history would fail.
-            with open(store / "texts" / name, "r+b") as file:
-                file.seek(offset)
-                file.write(b"?" * size)
+def test_a_batch_of_documents_reads_few_other_price_histories(spark, data, tmp_path, monkeypatch):
+    def counted(histories, symbols):
+        read.append(rows_read(only_symbols(histories, symbols)))
+        return only_symbols(histories, symbols)
 
+    read, arriving = [], {f"S{n}": n for n in range(0, 30_000, 3000)}
+    monkeypatch.setattr(documents, "only_symbols", counted)
+    deliver(data, "daily_prices", *(quote(f"S{n}", "2020-12-31", float(n)) for n in range(30_000)))
     deliver(data, "document_files", *(landed(f"{symbol}.json", document()) for symbol in arriving))
     built = documents.stream_build_documents(spark, data, str(tmp_path))
     assert dict(tuples(built, "symbol", "price")) == arriving
+    assert 0 < sum(read) < 0.05 * 30_000
+
+
+def test_a_restart_sees_a_change_to_any_price_file(spark, data, tmp_path):
+    for symbol in "AB":
+        deliver(data, "daily_prices", quote(symbol, "2020-12-31", 20.0))
+    deliver(data, "document_files", landed("A.json", document()))
+    documents.stream_build_documents(spark, data, str(tmp_path))
+    dearer = pa.Table.from_pylist([quote("B", "2020-12-31", 30.0)])
+    pq.write_table(dearer, Path(table_path(data, "daily_prices"), "1.parquet"))
+    deliver(data, "document_files", landed("B.json", document()))
+    built = documents.stream_build_documents(spark, data, str(tmp_path))
+    assert dict(tuples(built, "symbol", "price")) == {"A": 20, "B": 30}
 
 
 def test_a_batch_of_periods_screens_only_its_own_symbols(spark, data, tmp_path):

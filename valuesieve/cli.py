@@ -14,15 +14,20 @@ from pyspark.sql import DataFrame
 
 from valuesieve.functions.criteria import Criterion
 from valuesieve.jobs import all_jobs
+from valuesieve.operators.open_items import Item, ItemFilter
 from valuesieve.plans.builds import export_folders
 from valuesieve.plans.folder_runs import pack_folders, update_and_screen
+from valuesieve.plans.item_screens import screen_item_store
 from valuesieve.plans.landing import store_ticker_list
+from valuesieve.plans.publishing import bands_from_stores
+from valuesieve.plans.rebuilds import rebuild_from_downloads
 from valuesieve.plans.screens import screen_by
 from valuesieve.session import create_session, size_shuffles
 from valuesieve.sources.database import Database
 from valuesieve.sources.outputs import Outputs
+from valuesieve.streaming.folders import build_landed_files
 
-_MAIN_INPUTS = ("data_dir", "document_folder", "csv_path")
+_MAIN_INPUTS = ("data_dir", "document_folder", "csv_path", "store_dir", "store_path")
 # On the command line, calendars run as far as the reports do and an update makes one pass.
 _OWN_DEFAULTS = {"last_year": None, "passes": 1}
 _CONVERTERS = {int: int, float: float, str: str, dt.date: dt.date.fromisoformat}
@@ -30,7 +35,8 @@ _CONVERTERS = {int: int, float: float, str: str, dt.date: dt.date.fromisoformat}
 
 def _commands() -> dict[str, Callable[..., DataFrame]]:
     from_files = (export_folders, pack_folders, update_and_screen, store_ticker_list)
-    with_own_inputs = (*from_files, screen_by)
+    from_stores = (bands_from_stores, screen_item_store, screen_by)
+    with_own_inputs = (*from_files, rebuild_from_downloads, build_landed_files, *from_stores)
     return {job.__name__: job for job in with_own_inputs} | all_jobs()
 
 
@@ -44,6 +50,14 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
         elif name == "criteria":
             parts = ("METRIC", "COMPARISON", "THRESHOLD")
             parser.add_argument("--where", nargs=3, metavar=parts, action="append", required=True)
+        elif name == "filters":
+            parser.add_argument(
+                "--item",
+                nargs="+",
+                action="append",
+                required=parameter.default is parameter.empty,
+                help="STATEMENT NAME [STATEMENT NAME] COMPARISON THRESHOLD; two items are a ratio",
+            )
         elif name != "spark":
             required = parameter.default is parameter.empty
             default = None if required else _OWN_DEFAULTS.get(name, parameter.default)
@@ -70,16 +84,25 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _item_filter(words: Sequence[str]) -> ItemFilter:
+    if len(words) not in (4, 6):
+        raise ValueError("--item takes one or two items, a comparison and a threshold.")
+    divisor = Item(*words[2:4]) if len(words) == 6 else None
+    return ItemFilter(Item(*words[:2]), words[-2], float(words[-1]), per=divisor)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that ``arguments`` name and print its first rows and where its tables lie."""
     parser = _parser()
     options = vars(parser.parse_args(arguments))
     job, show, save_to = options.pop("job"), options.pop("show"), options.pop("save_to", None)
-    if filters := options.pop("where", None):
-        try:
-            options["criteria"] = [Criterion(name, sign, float(x)) for name, sign, x in filters]
-        except ValueError as error:
-            parser.error(str(error))
+    try:
+        if limits := options.pop("where", None):
+            options["criteria"] = [Criterion(name, sign, float(x)) for name, sign, x in limits]
+        if filters := options.pop("item", None):
+            options["filters"] = list(map(_item_filter, filters))
+    except ValueError as error:
+        parser.error(str(error))
 
     spark = create_session()
     size_shuffles(spark, next(options[name] for name in _MAIN_INPUTS if name in options))
@@ -93,5 +116,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if show:
         result.show(show, truncate=False)
     if out_dir := save_to or options.get("out_dir"):
-        for name, folders in Outputs(spark, out_dir).live_folders().items():
+        outputs = Outputs(spark, out_dir)
+        for name, folders in outputs.live_folders().items():
             print(f"{name}: {' '.join(folders)}")
+        if report := outputs.last_report():
+            print(f"last build: {json.dumps(report)}")

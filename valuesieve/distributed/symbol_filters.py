@@ -1,38 +1,96 @@
-"""Restricting large tables to some symbols, in the cheapest way that their number allows."""
+"""Restricting large tables to some symbols, in the cheapest way that their number allows.
+
+A short list goes to the Parquet reader itself, which skips row groups by their Bloom filters and
+dictionaries. A longer one is broadcast, and of one too long for that a Bloom filter is. In every
+case the reader also gets a few ranges that cover the list, to compare with its statistics: a day's
+downloads or one exchange's codes lie close together, however many they are.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import operator
+from collections.abc import Callable, Iterable
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from valuesieve.distributed.bloom import MAX_USEFUL_KEYS, BloomFilter
 from valuesieve.workspace import materialize
 
-MAX_LISTED_SYMBOLS = 100
+MAX_LISTED_SYMBOLS = 2_000
 MAX_BROADCAST_SYMBOLS = 200_000
+MAX_RANGES = 8
+_PREFIX_BYTES = 2
+_COMPARED_BYTES = 16
 
+Range = tuple[str, str]
 
-class SymbolFilter:
-    """Keeps the rows of materialized, distinct ``symbols``, whose number changes only the cost."""
 
-    def __init__(self, symbols: DataFrame) -> None:
-        self._symbols = symbols.select("symbol")
-        self._count = symbols.count()
+def covering_ranges(ranges: Iterable[Range], most: int = MAX_RANGES) -> list[Range]:
+    """At most ``most`` ranges that cover disjoint ``ranges`` and leave out the widest gaps."""
 
-    def rows(self, rows: DataFrame) -> DataFrame:
-        """The rows of the symbols; if these are few, ``rows`` are not shuffled."""
-        if self._count <= MAX_LISTED_SYMBOLS:
-            # A literal list reaches the Parquet reader, which can then skip whole row groups.
-            return rows.where(F.col("symbol").isin([row.symbol for row in self._symbols.collect()]))
+    def place(text: str) -> int:
+        return int.from_bytes(text.encode()[:_COMPARED_BYTES].ljust(_COMPARED_BYTES, b"\0"))
+
+    ranges = sorted(ranges)
+    gaps = {at: place(ranges[at][0]) - place(ranges[at - 1][1]) for at in range(1, len(ranges))}
+    cuts = sorted({0, *sorted(gaps, key=gaps.get, reverse=True)[: most - 1], len(ranges)})
+    return [(ranges[first][0], ranges[end - 1][1]) for first, end in zip(cuts, cuts[1:])]
+
+
+def _is_within(column: str, ranges: list[Range]) -> Column:
+    return reduce(operator.or_, (F.col(column).between(*own) for own in ranges), F.lit(False))
+
+
+def _is_listed(column: str, values: list[str]) -> Column:
+    """Like ``isin``, but with one call into the JVM for the whole list."""
+    literals = ", ".join(f"string(X'{value.encode().hex()}')" for value in values)
+    return F.expr(f"{column} IN ({literals or 'NULL'})")
+
+
+class SymbolFilter:
+    """Keeps the rows of materialized, distinct ``symbols``, whose number changes only the cost.
+
+    ``column`` holds the symbols, or names made from them, both here and in the filtered rows.
+    """
+
+    def __init__(self, symbols: DataFrame, column: str = "symbol") -> None:
+        self._column, self._symbols = column, symbols.select(column).dropna()
+        first = [value for (value,) in self._symbols.take(MAX_LISTED_SYMBOLS + 1)]
+        self._is_listed = len(first) <= MAX_LISTED_SYMBOLS
+        extents = [(value, value, 1) for value in first] if self._is_listed else self._extents()
+        self._count = sum(count for _, _, count in extents)
+        in_range = _is_within(column, covering_ranges(extent[:2] for extent in extents))
+        self._pushed = _is_listed(column, first) & in_range if self._is_listed else in_range
+        needs_bloom = MAX_BROADCAST_SYMBOLS < self._count <= MAX_USEFUL_KEYS
+        self._bloom = BloomFilter(self._symbols, column, self._count) if needs_bloom else None
+
+    def _extents(self) -> list[tuple[str, str, int]]:
+        """The first, the last and the number of the symbols for each of at most 65,536 prefixes."""
+        prefix = F.substring(F.col(self._column).cast("binary"), 1, _PREFIX_BYTES)
+        extent = F.min(self._column), F.max(self._column), F.count("*")
+        return [row[1:] for row in self._symbols.groupBy(prefix).agg(*extent).collect()]
+
+    def _candidates(self, rows: DataFrame) -> DataFrame:
+        rows = rows.where(self._pushed)
+        return self._bloom.candidates(rows) if self._bloom else rows
+
+    def _confirmed(self, candidates: DataFrame) -> DataFrame:
+        if self._is_listed:
+            return candidates
         strategy = "broadcast" if self._count <= MAX_BROADCAST_SYMBOLS else "merge"
-        return rows.join(self._symbols.hint(strategy), "symbol", "left_semi")
+        return candidates.join(self._symbols.hint(strategy), self._column, "left_semi")
+
+    def rows(self, rows: DataFrame) -> DataFrame:
+        """The rows of the symbols. Hardly any other row is shuffled, and for few symbols none."""
+        return self._confirmed(self._candidates(rows))
 
     def aggregated(self, rows: DataFrame, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """A per-symbol ``aggregate`` of the symbols' rows, for which no raw row is shuffled."""
         if self._count <= MAX_BROADCAST_SYMBOLS:
             return aggregate(self.rows(rows))
-        return self.rows(aggregate(rows))
+        return self._confirmed(aggregate(self._candidates(rows)))
 
 
 def only_symbols(rows: DataFrame, symbols: DataFrame) -> DataFrame:

@@ -48,6 +48,32 @@ def value_days(periods: DataFrame, days: DataFrame, carry: Sequence[str] = ()) -
     return with_price_metrics(days.where(F.col("period_end").isNotNull()))
 
 
+def valuation_bands(periods: DataFrame, days: DataFrame) -> DataFrame:
+    """Each stock's last P/E and P/B, and the lowest, median and highest positive ones of its past.
+
+    Days are valued as in ``value_days``. Every step is keyed by the symbol alone, so two inputs
+    that are bucketed alike are not shuffled at all. A day meets only its own stock's years.
+    """
+    by_age = Window.partitionBy("symbol").orderBy(F.desc("period_end"))
+    displaced_on = F.min("filing_date").over(by_age.rowsBetween(Window.unboundedPreceding, -1))
+    years = filed(periods.where(F.col("frequency") == YEARLY)).select(
+        "symbol", "filing_date", displaced_on.alias("displaced_on"), *PRICE_METRIC_INPUTS
+    )
+    day = F.col("price_date")
+    in_force = (day >= F.col("filing_date")) & ~(day >= F.col("displaced_on")).eqNullSafe(True)
+    valued = with_price_metrics(days.where("price > 0").join(years, "symbol").where(in_force))
+    bands = [F.count("*").alias("valued_days"), F.max(day).alias("price_date")]
+    for name in ("pe", "pb"):
+        positive = F.when(F.col(name) > 0, F.col(name))
+        bands += [
+            F.max_by(name, day).alias(name),
+            F.min(positive).alias(f"low_{name}"),
+            F.median(positive).alias(f"median_{name}"),
+            F.max(positive).alias(f"high_{name}"),
+        ]
+    return valued.groupBy("symbol").agg(*bands)
+
+
 def screen_days(years: DataFrame, days: DataFrame) -> DataFrame:
     """Whether each day that has a filed year ``passes`` the value screen at that day's price."""
     moving = [rule for rule in VALUE_SCREEN if rule.metric in (*PRICE_METRICS, "peg")]

@@ -67,12 +67,16 @@ def response_lines(responses: DataFrame) -> DataFrame:
     return price_lines(_failure_as_verdict(split_price_text(flagged, has_footer=True)))
 
 
-def not_superseded(latest: DataFrame, applied: DataFrame) -> DataFrame:
-    """Those of the symbols' ``latest`` responses that are no older than any ``applied`` before."""
+def not_superseded(latest: DataFrame, applied: DataFrame, *, again: bool = True) -> DataFrame:
+    """Those of the symbols' ``latest`` responses that are no older than any ``applied`` before.
+
+    Without ``again``, a response that has itself been applied is left out too.
+    """
     turn = F.struct(*RECENCY)
     held = applied.where(F.col("fetch_id").isNotNull()).groupBy("symbol").agg(F.max(turn))
     joined = latest.join(held.toDF("symbol", "held"), "symbol", "left")
-    return joined.where(F.col("held").isNull() | (turn >= F.col("held"))).drop("held")
+    is_due = turn >= F.col("held") if again else turn > F.col("held")
+    return joined.where(F.col("held").isNull() | is_due).drop("held")
 
 
 def latest_usable(checked: DataFrame) -> DataFrame:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from valuesieve.columns import FREQUENCIES, FUNDAMENTALS_COLUMNS, STATEMENT_TYPES
@@ -13,47 +14,82 @@ from valuesieve.distributed.symbol_filters import SymbolFilter
 from valuesieve.operators.metrics import with_metrics
 from valuesieve.operators.prices import with_period_price
 from valuesieve.operators.statements import parse_periods
-from valuesieve.sources.documents import MALFORMED_JSON, MISSING_DOCUMENT, OK
+from valuesieve.sources.documents import MALFORMED_JSON, MISSING_DOCUMENT, OK, UNREADABLE_DOCUMENT
 from valuesieve.sources.price_text import (
     MISSING_COLUMNS,
-    price_lines,
+    UNREADABLE_PRICES,
+    price_file_lines,
     price_rows,
-    split_price_text,
 )
 from valuesieve.workspace import materialize, stage, together
 
 
 @dataclass(frozen=True)
 class Build:
-    """The built rows, and one outcome per symbol: its ``reason`` for a skip, null if built.
+    """The built rows, and what was found of every symbol, built or not.
 
-    ``parsed`` holds what ``parse_periods`` says of each document besides its periods.
+    ``checks`` holds each symbol's ``verdict`` on its document and ``price_verdict`` on its prices,
+    null where it has none. ``parsed`` holds what ``parse_periods`` says of each document besides
+    its periods.
     """
 
     fundamentals: DataFrame
-    outcomes: DataFrame
+    checks: DataFrame
     parsed: DataFrame
 
+    @property
+    def outcomes(self) -> DataFrame:
+        """Each symbol with its ``reason`` for a skip, null if it was built."""
+        return self.checks.select("symbol", _skip_reason().alias("reason"))
+
     @property
     def rejects(self) -> DataFrame:
         """The skipped symbols with their reasons."""
         return self.outcomes.where(F.col("reason").isNotNull())
 
 
+class BuildMeter:
+    """Counts the symbols and rows of a build while they are written, with no job of its own."""
+
+    def __init__(self, built: Build) -> None:
+        self._symbols, self._rows = Observation(), Observation()
+        checks = built.checks.observe(
+            self._symbols,
+            F.count_if(F.col("verdict") != UNREADABLE_DOCUMENT).alias("documents_read"),
+            F.count_if(_skip_reason().isNull()).alias("symbols_built"),
+            F.count(_skip_reason()).alias("symbols_skipped"),
+        )
+        rows = F.count("period_end").alias("rows_built"), F.count("price").alias("rows_priced")
+        fundamentals = built.fundamentals.observe(self._rows, *rows)
+        self.built = replace(built, fundamentals=fundamentals, checks=checks)
+
+    def counts(self) -> dict[str, int]:
+        """Waits until both the rows of ``built`` and its outcomes or rejects have been written."""
+        return self._symbols.get | self._rows.get
+
+
 def _quoted_symbols(quotes: DataFrame) -> DataFrame:
     return quotes.select("symbol").distinct()
 
 
-def with_skip_reason(verdicts: DataFrame, priced_symbols: DataFrame) -> DataFrame:
-    """Replace a document's ``verdict``, null without a document, by the ``reason`` to skip it."""
-    verdict = F.coalesce("verdict", F.lit(MISSING_DOCUMENT))
-    reason = (
-        F.when(verdict.isin(MISSING_DOCUMENT, MALFORMED_JSON), verdict)
-        .when(F.col("is_priced").isNull(), "missing_prices")
+def _as_priced(symbols: DataFrame) -> DataFrame:
+    return symbols.withColumn("price_verdict", F.lit(OK))
+
+
+def _skip_reason() -> Column:
+    verdict, prices = F.coalesce("verdict", F.lit(MISSING_DOCUMENT)), F.col("price_verdict")
+    return (
+        F.when(verdict.isin(MISSING_DOCUMENT, MALFORMED_JSON, UNREADABLE_DOCUMENT), verdict)
+        .when(prices == UNREADABLE_PRICES, prices)
+        .when(~prices.eqNullSafe(OK), "missing_prices")
         .when(verdict != OK, verdict)
     )
-    joined = verdicts.join(priced_symbols.withColumn("is_priced", F.lit(True)), "symbol", "left")
-    return joined.withColumn("reason", reason).drop("verdict", "is_priced")
+
+
+def with_skip_reason(verdicts: DataFrame, priced_symbols: DataFrame) -> DataFrame:
+    """Replace a document's ``verdict``, null without a document, by the ``reason`` to skip it."""
+    checks = verdicts.join(_as_priced(priced_symbols), "symbol", "left")
+    return checks.withColumn("reason", _skip_reason()).drop("verdict", "price_verdict")
 
 
 def staged_periods(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -68,15 +104,19 @@ def staged_periods(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _finish(
-    parsed: DataFrame, periods: DataFrame, priced_symbols: DataFrame, expected: DataFrame | None
+    parsed: DataFrame,
+    periods: DataFrame,
+    price_verdicts: DataFrame,
+    expected: DataFrame | None = None,
+    also: Sequence[str] = (),
 ) -> Build:
     verdicts = parsed.select("symbol", "verdict")
     if expected is not None:
         verdicts = verdicts.join(expected.select("symbol"), "symbol", "full")
-    reports = [name for name in STATEMENT_TYPES if name in periods.columns]
+    priced_symbols = price_verdicts.where(F.col("price_verdict") == OK).select("symbol")
     rows = with_metrics(periods.join(priced_symbols, "symbol"))
-    outcomes = with_skip_reason(verdicts, priced_symbols)
-    return Build(rows.select(*FUNDAMENTALS_COLUMNS, *reports), outcomes, parsed)
+    checks = verdicts.join(price_verdicts, "symbol", "left")
+    return Build(rows.select(*FUNDAMENTALS_COLUMNS, *also), checks, parsed)
 
 
 def build(
@@ -105,22 +145,46 @@ def build(
         lambda: staged_periods(parse_periods(documents, frequencies, keep_reports=keep_reports)),
         find_quoted,
     )
-    return _finish(parsed, with_period_price(periods, quotes, only=only), quoted, expected_symbols)
+    priced = with_period_price(periods, quotes, only=only)
+    reports = STATEMENT_TYPES if keep_reports else ()
+    return _finish(parsed, priced, _as_priced(quoted), expected_symbols, reports)
+
+
+def build_at_prices(documents: DataFrame, *histories: DataFrame) -> list[Build]:
+    """A ``build`` for each table of quotes, from one parse. Rows also have their ``price_date``."""
+    (parsed, periods), *quoted = together(
+        documents.sparkSession,
+        lambda: staged_periods(parse_periods(documents)),
+        *(partial(materialize, _as_priced(_quoted_symbols(quotes))) for quotes in histories),
+    )
+    return [
+        _finish(parsed, with_period_price(periods, quotes), symbols, also=["price_date"])
+        for quotes, symbols in zip(histories, quoted, strict=True)
+    ]
 
 
 def build_from_files(documents: DataFrame, price_files: DataFrame) -> Build:
     """``build`` with the prices of saved files. Every symbol that has either file is reported.
 
-    A price file with the right header but no usable line gives null prices, not a reject.
+    A null ``body`` stands for a file that could not be read, and loses only its own symbol. A price
+    file with the right header but no usable line gives null prices, not a reject.
     """
 
-    def read_prices() -> tuple[DataFrame, DataFrame]:
-        lines = stage(price_lines(split_price_text(price_files, has_footer=False)))
-        has_columns = F.bool_or(~F.col("reason").eqNullSafe(MISSING_COLUMNS)).alias("has_columns")
-        return price_rows(lines), materialize(lines.groupBy("symbol").agg(has_columns))
+    def read_documents() -> tuple[DataFrame, DataFrame]:
+        parsed = parse_periods(documents.withColumn("is_unread", F.col("body").isNull()))
+        verdict = F.when(F.col("is_unread"), UNREADABLE_DOCUMENT).otherwise(F.col("verdict"))
+        return staged_periods(parsed.withColumn("verdict", verdict).drop("is_unread"))
 
-    (parsed, periods), (quotes, files) = together(
-        documents.sparkSession, lambda: staged_periods(parse_periods(documents)), read_prices
-    )
-    priced = with_period_price(periods, quotes)
-    return _finish(parsed, priced, files.where("has_columns").select("symbol"), files)
+    def read_prices() -> tuple[DataFrame, DataFrame]:
+        lines, reason = stage(price_file_lines(price_files)), F.col("reason")
+        verdict = (
+            F.when(F.bool_or(reason == UNREADABLE_PRICES), UNREADABLE_PRICES)
+            .when(F.bool_or(reason == MISSING_COLUMNS), MISSING_COLUMNS)
+            .otherwise(OK)
+        )
+        verdicts = lines.groupBy("symbol").agg(verdict.alias("price_verdict"))
+        return price_rows(lines), materialize(verdicts)
+
+    spark = documents.sparkSession
+    (parsed, periods), (quotes, files) = together(spark, read_documents, read_prices)
+    return _finish(parsed, with_period_price(periods, quotes), files, expected=files)

@@ -25,11 +25,13 @@ def current_periods(stored: DataFrame, *also: Column) -> DataFrame:
     return latest_appends(stored, PERIOD_KEY, *also)
 
 
+def with_load_stamps(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Add ``loaded_at``, and a new ``row_id`` above all that ``stored`` holds."""
+    highest = 0 if stored is None else stored.agg(F.max("row_id")).first()[0] or 0
+    row_id = F.monotonically_increasing_id() + (highest + 1)
+    return rows.withColumns({"row_id": row_id, "loaded_at": F.current_timestamp()})
+
+
 def as_appended_rows(fundamentals: DataFrame, stored: DataFrame) -> DataFrame:
-    """Built rows in the layout of ``stored``, with new row ids above all that it holds."""
-    highest = stored.agg(F.max("row_id")).first()[0] or 0
-    stamps = {
-        "row_id": F.monotonically_increasing_id() + (highest + 1),
-        "loaded_at": F.current_timestamp(),
-    }
-    return fundamentals.withColumns(stamps).select(*stored.columns)
+    """Built rows in the layout of ``stored``, ready to be appended to it."""
+    return with_load_stamps(fundamentals, stored).select(*stored.columns)

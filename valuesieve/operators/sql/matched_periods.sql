@@ -10,7 +10,8 @@ WITH winners AS (
 )
 SELECT
     doc_id, v.symbol, v.fetch_id, v.year_end_month, frequency, period_end, b.filed, b.currency,
-    b.record_key AS balance_key, c.record_key AS cash_key, e.record_key AS earnings_key,
+    b.record_key AS balance_key, c.record_key AS cash_key, i.record_key AS income_key,
+    e.record_key AS earnings_key,
     CASE
         WHEN b.part IS NULL THEN 'no_balance_sheet'
         WHEN c.part IS NULL THEN 'no_cash_flow'

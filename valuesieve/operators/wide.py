@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from valuesieve.columns import BALANCE_SHEET, FUNDAMENTALS_COLUMNS, STATEMENT_TYPES
 from valuesieve.operators.line_items import is_line_item, wide_column_name
-from valuesieve.sources.table_folder import BLOCK_COLUMN, WRITE_COLUMN
+from valuesieve.sources.table_folder import WRITE_COLUMN
 
 ITEM_COLUMN_SCHEMA = "statement_type STRING, line_item STRING, column_name STRING"
 
@@ -27,7 +27,7 @@ class ItemColumn(NamedTuple):
 
 def _unique_names(items: Iterable[ItemColumn]) -> list[ItemColumn]:
     """Make names plain words that differ from each other and the fixed columns, ignoring case."""
-    taken = {name.casefold() for name in (*FUNDAMENTALS_COLUMNS, BLOCK_COLUMN, WRITE_COLUMN)}
+    taken = {name.casefold() for name in (*FUNDAMENTALS_COLUMNS, WRITE_COLUMN)}
     names: dict[tuple[str, str], str] = {}
     columns = []
     for item in sorted(items, key=lambda item: (item.column_name.casefold(), item)):

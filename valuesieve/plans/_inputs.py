@@ -11,11 +11,12 @@ from valuesieve.sources.tables import read_table
 
 
 def read_periods(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """The current row of every period in ``stored_periods``, or in an update job's ``store``."""
+    """The current row of every period in ``stored_periods``, or in the ``store`` of any job."""
     if store is None:
         return current_periods(read_table(spark, data_dir, "stored_periods"))
     table = TableFolder.open(spark, store)
-    return table.read() if table.key else current_periods(table.read())
+    is_append_log = "row_id" in table.schema().names and not table.key
+    return current_periods(table.read()) if is_append_log else table.read()
 
 
 def read_years(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

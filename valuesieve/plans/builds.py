@@ -1,18 +1,22 @@
 """Jobs that build the fundamentals table from documents and prices.
 
 A symbol that cannot be built never stops a run. It goes to a table of rejects with its reason.
+Each build also reports how many documents it read, symbols it skipped and rows it priced.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuesieve.columns import HEADLINE_COLUMNS, YEARLY
-from valuesieve.distributed.symbol_filters import only_symbols
 from valuesieve.functions.criteria import SCREEN_METRICS, VALUE_SCREEN, meets
 from valuesieve.operators import universe, wide
 from valuesieve.operators.fundamentals import (
+    Build,
+    BuildMeter,
     build,
     build_from_files,
     staged_periods,
@@ -28,27 +32,38 @@ from valuesieve.sources.tables import DOCUMENT_SUFFIX, PRICE_SUFFIX, read_docume
 from valuesieve.workspace import materialize, small_table, together
 
 
-def _export(outputs: Outputs, name: str, fundamentals: DataFrame) -> DataFrame:
-    """Write CSV. Most readers cannot tell an empty cell from a missing one, so both are null."""
-    rows = fundamentals.withColumn("currency_symbol", F.nullif("currency_symbol", F.lit("")))
-    return outputs.publish(name, rows, file_format="csv")
+def publish_build(outputs: Outputs, built: Build, name: str, rejects: str, **layout) -> DataFrame:
+    """Replace two tables by a build's rows and rejects, report on it and return the rows."""
+    meter = BuildMeter(built)
+    rows, _ = together(
+        outputs.spark,
+        lambda: outputs.publish(name, meter.built.fundamentals, **layout),
+        lambda: outputs.publish(rejects, meter.built.rejects),
+    )
+    outputs.record(name, meter.counts())
+    return rows
+
+
+def as_exported(built: Build) -> Build:
+    """Most readers of CSV cannot tell an empty cell from a missing one, so both are null."""
+    rows = built.fundamentals.withColumn("currency_symbol", F.nullif("currency_symbol", F.lit("")))
+    return replace(built, fundamentals=rows)
+
+
+def _export(outputs: Outputs, built: Build, name: str, rejects: str) -> DataFrame:
+    return publish_build(outputs, as_exported(built), name, rejects, file_format="csv")
 
 
 def build_fundamentals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the whole market's joined statements with prices, ratios, EPS growth and PEG."""
-    outputs = Outputs(spark, out_dir)
     built = build(read_documents(spark, data_dir), read_table(spark, data_dir, "daily_prices"))
-    return together(
-        spark,
-        lambda: outputs.publish("fundamentals", built.fundamentals),
-        lambda: outputs.publish("build_rejects", built.rejects),
-    )[0]
+    return publish_build(Outputs(spark, out_dir), built, "fundamentals", "build_rejects")
 
 
 def screen_value(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """From raw documents and prices, write the common stocks' years that pass the value screen."""
     stocks = materialize(universe.common_stocks(read_table(spark, data_dir, "tickers")))
-    documents = only_symbols(read_documents(spark, data_dir), stocks)
+    documents = read_documents(spark, data_dir, only=stocks)
     _, years = staged_periods(parse_periods(documents, [YEARLY]))
     # A symbol without quotes needs no check of its own, since a null price fails the screen.
     priced = with_period_price(years, read_table(spark, data_dir, "daily_prices"))
@@ -63,7 +78,7 @@ def export_folders(
     """Turn a folder of ``<symbol>.json`` and one of ``<symbol>.csv`` into one CSV export.
 
     The export is the table ``fundamentals_csv``, and is returned as read back. Every other symbol
-    that has a file, even an empty one, goes to the table ``export_rejects``.
+    that has a file, even an empty or unreadable one, goes to the table ``export_rejects``.
     """
     outputs = Outputs(spark, out_dir)
     documents, price_files = together(
@@ -72,11 +87,7 @@ def export_folders(
         lambda: read_symbol_files(spark, price_folder, PRICE_SUFFIX),
     )
     built = build_from_files(documents, price_files)
-    return together(
-        spark,
-        lambda: _export(outputs, "fundamentals_csv", built.fundamentals),
-        lambda: outputs.publish("export_rejects", built.rejects),
-    )[0]
+    return _export(outputs, built, "fundamentals_csv", "export_rejects")
 
 
 def export_fundamentals_csv(
@@ -94,14 +105,14 @@ def build_watchlist_fundamentals(
     outputs = Outputs(spark, out_dir)
     watched = materialize(universe.watched_symbols(read_table(spark, data_dir, "watchlists")))
     built = build(
-        only_symbols(read_documents(spark, data_dir), watched),
+        read_documents(spark, data_dir, only=watched),
         read_table(spark, data_dir, "daily_prices"),
         expected_symbols=watched,
         few_symbols=True,
     )
-    outputs.publish("watchlist_rejects", built.rejects)
     rows = built.fundamentals.select(*HEADLINE_COLUMNS).join(watched, "symbol")
-    return _export(outputs, "watchlist_fundamentals_csv", rows)
+    built = replace(built, fundamentals=rows)
+    return _export(outputs, built, "watchlist_fundamentals_csv", "watchlist_rejects")
 
 
 def build_wide_fundamentals(
@@ -116,8 +127,8 @@ def build_wide_fundamentals(
     built = build(read_documents(spark, data_dir), quotes, keep_reports=True)
     columns = wide.item_columns(built.parsed)
     outputs.publish("wide_columns", small_table(spark, columns, wide.ITEM_COLUMN_SCHEMA))
-    outputs.publish("build_rejects", built.rejects)
-    return _export(outputs, "wide_fundamentals_csv", wide.widen(built.fundamentals, columns))
+    built = replace(built, fundamentals=wide.widen(built.fundamentals, columns))
+    return _export(outputs, built, "wide_fundamentals_csv", "build_rejects")
 
 
 def quarantine_symbols(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -9,18 +9,19 @@ from valuesieve.functions.criteria import SCREEN_METRICS
 from valuesieve.functions.files import symbol_before
 from valuesieve.operators import universe
 from valuesieve.operators.downloads import DOCUMENTS, PRICES
-from valuesieve.operators.fundamentals import build_from_files
+from valuesieve.operators.fundamentals import BuildMeter, build_from_files
 from valuesieve.operators.metrics import newer
 from valuesieve.operators.periods import current_periods
 from valuesieve.operators.screening import screened_years
 from valuesieve.plans.landing import restore_both_folders, restore_ticker_list
 from valuesieve.plans.updates import append_built, period_store
-from valuesieve.sources.folders import list_symbol_files, read_folder, with_bodies
+from valuesieve.sources.folders import read_folder, with_bodies
+from valuesieve.sources.listing import list_symbol_files
 from valuesieve.sources.outputs import Outputs
 from valuesieve.sources.table_folder import TableFolder
-from valuesieve.sources.tables import DOCUMENT_SUFFIX, PRICE_SUFFIX, SCHEMAS, read_table
+from valuesieve.sources.tables import DOCUMENT_SUFFIX, PRICE_SUFFIX, SCHEMAS, read_as_given
 from valuesieve.sources.tickers import read_ticker_list
-from valuesieve.workspace import materialize, small_table
+from valuesieve.workspace import materialize, small_table, stage
 
 _FOLDERS = {DOCUMENTS: ("document_files", DOCUMENT_SUFFIX), PRICES: ("price_files", PRICE_SUFFIX)}
 
@@ -37,16 +38,23 @@ def pack_folders(
     """Pack two landing folders and a ticker CSV into input tables, which replace earlier ones.
 
     ``out_dir`` then serves as the data folder of other jobs. Returns an inventory of the packed
-    files, empty and hidden ones included, with their digests and their symbols' listings.
+    files, empty and hidden ones included, with their digests and their symbols' listings. Files
+    that cannot be read go to the table ``unreadable_files``.
     """
     outputs = Outputs(spark, out_dir)
     tickers = outputs.publish("tickers", read_ticker_list(spark, csv_path))
     listings = tickers.groupBy(F.col("code").alias("symbol")).agg(F.count("*").alias("listings"))
 
-    def packed(name: str, folder: str) -> DataFrame:
+    documents = read_folder(spark, document_folder).withColumn("folder", F.lit(DOCUMENTS))
+    prices = read_folder(spark, price_folder).withColumn("folder", F.lit(PRICES))
+    read, is_read = stage(documents.union(prices)), F.col("read_error").isNull()
+    outputs.publish("unreadable_files", read.where(~is_read).select("folder", "path", "read_error"))
+
+    def packed(name: str) -> DataFrame:
         table, suffix = _FOLDERS[name]
-        outputs.publish(table, read_folder(spark, folder).drop("size"))
-        return read_table(spark, out_dir, table).select(
+        own = read.where(is_read & (F.col("folder") == name))
+        outputs.publish(table, own.select("file_name", "landed_at", "body"), cluster_by="file_name")
+        return read_as_given(spark, out_dir, table).select(
             F.lit(name).alias("folder"),
             "file_name",
             symbol_before(F.col("file_name"), suffix).alias("symbol"),
@@ -55,7 +63,7 @@ def pack_folders(
             F.sha2("body", 256).alias("body_sha256"),
         )
 
-    files = materialize(packed(DOCUMENTS, document_folder).union(packed(PRICES, price_folder)))
+    files = materialize(packed(DOCUMENTS).union(packed(PRICES)))
     is_stray = F.col("symbol").isNull()
     named = files.where(~is_stray).join(listings, "symbol", "left")
     inventory = files.where(is_stray).unionByName(named, allowMissingColumns=True)
@@ -98,9 +106,10 @@ def update_and_screen(
         with_bodies(files.join(stored, "symbol", "left_anti"), folder).select("symbol", "body")
         for files, folder in ((documents, document_folder), (prices, price_folder))
     )
-    built = build_from_files(*new_files)
-    outputs.publish("update_rejects", built.rejects)
-    append_built(store, built.fundamentals)
+    meter = BuildMeter(build_from_files(*new_files))
+    outputs.publish("update_rejects", meter.built.rejects)
+    append_built(store, meter.built.fundamentals)
+    outputs.record(store_path, meter.counts())
 
     years = screened_years(current_periods(store.read()))
     passing = years.withColumn("is_latest", newer("period_end").isNull()).where("passes")

@@ -12,20 +12,25 @@ from pyspark.sql import functions as F
 from valuesieve.functions.conversion import utc_day
 from valuesieve.operators import downloads, freshness, universe
 from valuesieve.plans._inputs import read_periods
+from valuesieve.sources.csv_series import as_csv_series
 from valuesieve.sources.documents import inspect_documents
 from valuesieve.sources.folders import read_symbol_files, unpack_files
+from valuesieve.sources.listing import named_by_symbol
 from valuesieve.sources.outputs import Outputs
 from valuesieve.sources.price_text import (
-    PRICE_HISTORY,
-    price_lines,
+    CLOSE_HEADER,
+    DATE_HEADER,
+    price_file_lines,
     price_rejects,
     price_rows,
-    split_price_text,
 )
-from valuesieve.sources.symbol_store import SymbolStore, as_csv_series, csv_series_rows
+from valuesieve.sources.table_folder import TableFolder
 from valuesieve.sources.tables import (
     DOCUMENT_SUFFIX,
+    LANDED_DOCUMENTS,
+    LANDED_PRICES,
     PRICE_SUFFIX,
+    read_as_given,
     read_documents,
     read_table,
     symbol_files,
@@ -139,11 +144,17 @@ def scan_price_files(spark: SparkSession, data_dir: str, out_dir: str | None = N
     outputs = Outputs(spark, out_dir)
     folder = restore_folder(spark, data_dir, "price_files", outputs)
     files = read_symbol_files(spark, folder, PRICE_SUFFIX)
-    lines = stage(price_lines(split_price_text(files, has_footer=False)))
+    lines = stage(price_file_lines(files))
     outputs.publish("price_file_rejects", price_rejects(lines))
     return price_rows(lines)
 
 
+def _response_rows(outputs: Outputs, responses: DataFrame) -> DataFrame:
+    lines = stage(downloads.response_lines(responses.dropDuplicates(["fetch_id"])))
+    outputs.publish("price_response_rejects", price_rejects(lines))
+    return price_rows(lines).drop("http_status")
+
+
 def parse_price_responses(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -151,10 +162,48 @@ def parse_price_responses(
 
     Failed calls, unusable bodies and undated lines go to the table ``price_response_rejects``.
     """
-    calls = read_table(spark, data_dir, "price_responses").dropDuplicates(["fetch_id"])
-    lines = stage(downloads.response_lines(calls))
-    Outputs(spark, out_dir).publish("price_response_rejects", price_rejects(lines))
-    return price_rows(lines).drop("http_status")
+    return _response_rows(Outputs(spark, out_dir), read_table(spark, data_dir, "price_responses"))
+
+
+def landing_table(outputs: Outputs, name: str) -> TableFolder:
+    """Each symbol's ``body`` and ``landed_at``, and the call that it came from, if any.
+
+    A download displaces a file and any older download. Jobs whose data folder is ``outputs`` read
+    the table in place of the files.
+    """
+    return outputs.table(name, key=("symbol",), newest_by=downloads.RECENCY, cluster_by="symbol")
+
+
+def land(table: TableFolder, texts: DataFrame) -> None:
+    """Upsert files, which have a ``landed_at``, or else downloads. No other symbol is rewritten."""
+    if "landed_at" in texts.columns:
+        texts = texts.withColumns(downloads.not_downloaded())
+    else:
+        texts = texts.withColumn("landed_at", F.col("fetched_at"))
+    if table.exists():
+        table.compact_if_costly()
+    table.add(texts.select("symbol", "body", "landed_at", *downloads.RECENCY))
+
+
+def _not_yet_landed(latest: DataFrame, table: TableFolder) -> DataFrame:
+    return downloads.not_superseded(latest, table.read(), again=False) if table.exists() else latest
+
+
+def land_document_responses(outputs: Outputs, responses: DataFrame) -> None:
+    """Land each symbol's latest successful download verbatim, and record the failed calls."""
+    table = landing_table(outputs, LANDED_DOCUMENTS)
+    outputs.publish("failed_document_calls", downloads.failed_calls(responses))
+    latest = downloads.latest_per_symbol(responses.where(downloads.is_successful()))
+    land(table, _not_yet_landed(latest, table))
+
+
+def land_price_responses(outputs: Outputs, responses: DataFrame) -> None:
+    """Land each symbol's latest usable download as a price file, and record what is unusable."""
+    table, rows = landing_table(outputs, LANDED_PRICES), _response_rows(outputs, responses)
+    latest = downloads.latest_per_symbol(rows.select("symbol", *downloads.RECENCY).distinct())
+    lines = rows.join(_not_yet_landed(latest, table).select("fetch_id"), "fetch_id", "left_semi")
+    lines = lines.withColumnsRenamed({"price_date": DATE_HEADER, "adjusted_close": CLOSE_HEADER})
+    land(table, as_csv_series(lines, DATE_HEADER, [DATE_HEADER, CLOSE_HEADER]))
 
 
 def land_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -165,15 +214,11 @@ def land_documents(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     every stored document, and the call that it came from.
     """
     outputs = Outputs(spark, out_dir)
-    store = SymbolStore(spark, outputs.path("landed_documents"), newest_by=downloads.RECENCY)
+    store = landing_table(outputs, LANDED_DOCUMENTS)
     if not store.exists():
-        landed = symbol_files(read_table(spark, data_dir, "document_files"), DOCUMENT_SUFFIX)
-        store.replace_all(landed.withColumns(downloads.not_downloaded()))
-
-    responses = read_table(spark, data_dir, "document_responses")
-    outputs.publish("failed_document_calls", downloads.failed_calls(responses))
-    newest = downloads.latest_per_symbol(responses.where(downloads.is_successful()))
-    store.replace_symbols(newest.select("symbol", "body", *downloads.RECENCY))
+        files = read_as_given(spark, data_dir, "document_files")
+        land(store, named_by_symbol(files, DOCUMENT_SUFFIX))
+    land_document_responses(outputs, read_table(spark, data_dir, "document_responses"))
     return store.read().select(
         "symbol",
         "fetch_id",
@@ -189,9 +234,6 @@ def land_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     Returns all histories as read back.
     """
     outputs = Outputs(spark, out_dir)
-    rows = parse_price_responses(spark, data_dir, outputs.folder)
-    latest = downloads.latest_per_symbol(rows.select("symbol", *downloads.RECENCY).distinct())
-    histories = rows.join(latest.select("fetch_id"), "fetch_id", "left_semi")
-    store = SymbolStore(spark, outputs.path("landed_prices"), newest_by=downloads.RECENCY)
-    store.replace_symbols(as_csv_series(histories, "price_date", beside=downloads.RECENCY))
-    return csv_series_rows(store.read(), PRICE_HISTORY)
+    land_price_responses(outputs, read_table(spark, data_dir, "price_responses"))
+    histories = landing_table(outputs, LANDED_PRICES).read().select("symbol", "body")
+    return price_rows(price_file_lines(histories))

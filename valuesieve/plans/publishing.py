@@ -6,69 +6,107 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuesieve.columns import DAY_KEY, PERIOD_KEY, STORED_FIGURES
+from valuesieve.distributed.symbol_filters import only_symbols
+from valuesieve.operators import daily
 from valuesieve.operators.history import version_history
 from valuesieve.operators.periods import current_periods
 from valuesieve.operators.prices import day_prices
 from valuesieve.operators.universe import watched_symbols
+from valuesieve.sources.csv_series import as_csv_series, csv_series_rows
+from valuesieve.sources.filesystem import SharedPath
 from valuesieve.sources.outputs import Outputs
-from valuesieve.sources.symbol_store import SymbolStore, as_csv_series, csv_series_rows
+from valuesieve.sources.table_folder import TableFolder
 from valuesieve.sources.tables import read_table
-from valuesieve.workspace import task_count, together
+from valuesieve.workspace import materialize, together
+
+FUNDAMENTALS_STORE = "fundamentals_store"
+PRICE_STORE = "price_store"
+MIN_BUCKETS = 4
+# A bucket is spread over some dozens of quarters, whose files should not be tiny.
+INPUT_BYTES_PER_BUCKET = 4 << 30
+
+
+def bucket_count(spark: SparkSession, data_dir: str) -> int:
+    """A power of two that fits the whole data folder, so that its two stores get the same."""
+    needed = SharedPath(spark, data_dir).total_bytes() // INPUT_BYTES_PER_BUCKET
+    return max(1 << needed.bit_length(), MIN_BUCKETS)
 
 
 def _publish_by_quarter(
-    outputs: Outputs, name: str, rows: DataFrame, day: str, prefix: str
+    outputs: Outputs, name: str, rows: DataFrame, day: str, prefix: str, buckets: int
 ) -> DataFrame:
-    """Write folders by calendar year and quarter, with files ordered by symbol, newest first.
+    """Write folders by calendar year and quarter, each with one file per bucket of symbols.
 
-    Ranges split a large quarter over many tasks and give each of its files symbols of its own, so
-    a reader of one stock skips the other files by their statistics.
+    A reader of one stock opens only its bucket. Spark sorts buckets in rising order only, so the
+    negated day number ``newest_first`` is stored to order each symbol's rows by.
     """
     folders = {f"{prefix}_year": F.year(day), f"{prefix}_quarter": F.quarter(day)}
-    laid_out = (
-        rows.withColumns(folders)
-        .repartitionByRange(task_count(rows.sparkSession), *folders, "symbol")
-        .sortWithinPartitions(*folders, "symbol", F.desc(day))
-    )
-    return outputs.publish(name, laid_out, partition_by=tuple(folders))
+    rows = rows.withColumns({"newest_first": -F.unix_date(day), **folders})
+    layout = {"partition_by": tuple(folders), "buckets": buckets, "sort_by": ("newest_first",)}
+    return outputs.publish(name, rows, **layout)
 
 
 def publish_fundamentals_store(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Compact the append-only periods into a store to be read by stock, year and quarter."""
     superseded = (F.count("*") - 1).alias("superseded")
     current = current_periods(read_table(spark, data_dir, "stored_periods"), superseded)
-    outputs = Outputs(spark, out_dir)
-    store = _publish_by_quarter(outputs, "fundamentals_store", current, "period_end", "period")
+    outputs, buckets = Outputs(spark, out_dir), buckets or bucket_count(spark, data_dir)
+    store = _publish_by_quarter(
+        outputs, FUNDAMENTALS_STORE, current, "period_end", "period", buckets
+    )
     figures = ("row_id", "superseded", "price", "eps", "net_income")
     return store.select(*PERIOD_KEY, "period_year", "period_quarter", *figures)
 
 
 def publish_price_store(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Publish one price per stock and day, to be read by stock, year and quarter.
 
     Quotes without a date go to the table ``undated_quotes``.
     """
-    outputs = Outputs(spark, out_dir)
+    outputs, buckets = Outputs(spark, out_dir), buckets or bucket_count(spark, data_dir)
     quotes = read_table(spark, data_dir, "daily_prices")
     days = day_prices(quotes, F.count("*").alias("quote_rows"))
     store, _ = together(
         spark,
-        lambda: _publish_by_quarter(outputs, "price_store", days, "price_date", "price"),
+        lambda: _publish_by_quarter(outputs, PRICE_STORE, days, "price_date", "price", buckets),
         lambda: outputs.publish("undated_quotes", quotes.where(F.col("price_date").isNull())),
     )
     return store.select(*DAY_KEY, "price_year", "price_quarter", "price", "quote_rows")
 
 
+def bands_from_stores(spark: SparkSession, store_dir: str, symbol: str | None = None) -> DataFrame:
+    """Set the last P/E and P/B of all stocks, or of one, against their own past, from the stores.
+
+    The two published stores are joined bucket by bucket, and one stock reads only its own bucket.
+    """
+    paths = (f"{store_dir}/{name}" for name in (FUNDAMENTALS_STORE, PRICE_STORE))
+    is_wanted = F.lit(True) if symbol is None else F.col("symbol") == symbol
+    periods, days = (TableFolder.open(spark, path).read().where(is_wanted) for path in paths)
+    return daily.valuation_bands(periods, days)
+
+
+def valuation_bands(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish both stores and show from them how cheap each stock is by its own past."""
+    folder, buckets = Outputs(spark, out_dir).folder, bucket_count(spark, data_dir)
+    together(
+        spark,
+        lambda: publish_fundamentals_store(spark, data_dir, folder, buckets),
+        lambda: publish_price_store(spark, data_dir, folder, buckets),
+    )
+    return bands_from_stores(spark, folder)
+
+
 def read_symbol_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save every stock's periods as a CSV time series and fetch those of the watched stocks."""
-    store = SymbolStore(spark, Outputs(spark, out_dir).path("symbol_tables"))
+    store = Outputs(spark, out_dir).table("symbol_tables", cluster_by="symbol")
     periods = current_periods(read_table(spark, data_dir, "stored_periods"))
-    store.replace_all(as_csv_series(periods, "period_end"))
-    series = store.fetch(watched_symbols(read_table(spark, data_dir, "watchlists")))
+    store.replace(as_csv_series(periods, "period_end"))
+    watched = materialize(watched_symbols(read_table(spark, data_dir, "watchlists")))
+    series = only_symbols(store.read(), watched)
     return csv_series_rows(series, periods.schema.toDDL()).select(*PERIOD_KEY, *STORED_FIGURES)
 
 

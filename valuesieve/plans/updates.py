@@ -16,18 +16,20 @@ from valuesieve.columns import DAY_KEY, PERIOD_KEY, STORED_FIGURES
 from valuesieve.distributed.symbol_filters import SymbolFilter, pending_symbols, without_symbols
 from valuesieve.functions.ratios import EQUITY
 from valuesieve.operators import downloads, matrix, prices
-from valuesieve.operators.fundamentals import build
+from valuesieve.operators.fundamentals import BuildMeter, build
 from valuesieve.operators.periods import as_appended_rows, current_periods
 from valuesieve.operators.rebasing import rebase
 from valuesieve.operators.screening import movements
 from valuesieve.operators.statements import period_rows
 from valuesieve.sources.documents import OK
 from valuesieve.sources.outputs import Outputs
-from valuesieve.sources.price_text import price_lines, price_rejects, price_rows, split_price_text
+from valuesieve.sources.price_text import price_file_lines, price_rejects, price_rows
 from valuesieve.sources.table_folder import TableFolder
 from valuesieve.sources.tables import (
     MERGED_PRICES,
     PRICE_SUFFIX,
+    REBASED_PRICES,
+    read_as_given,
     read_documents,
     read_table,
     symbol_files,
@@ -56,14 +58,15 @@ def append_new_symbols(
     documents: DataFrame,
     quotes: DataFrame,
     record_rejects: Callable[[DataFrame], object],
-) -> None:
-    """Build the landed symbols that ``store`` lacks, append them and record the skipped ones."""
-    built = build(without_symbols(documents, store.read()), quotes, few_symbols=True)
+) -> dict[str, int]:
+    """Build and append the landed symbols that ``store`` lacks, and return the build's counts."""
+    meter = BuildMeter(build(without_symbols(documents, store.read()), quotes, few_symbols=True))
     together(
         store.spark,
-        lambda: append_built(store, built.fundamentals),
-        lambda: record_rejects(built.rejects),
+        lambda: append_built(store, meter.built.fundamentals),
+        lambda: record_rejects(meter.built.rejects),
     )
+    return meter.counts()
 
 
 def update_store(
@@ -72,18 +75,21 @@ def update_store(
     """Append the landed symbols that are not stored yet, leaving all stored symbols untouched.
 
     A further pass picks up documents that landed in the meantime and otherwise appends nothing.
-    With ``out_dir`` as their data folder, screens read the updated store. Returns each period's
-    current figures, its ``origin`` and how many ``copies`` the store holds.
+    Downloads that were landed in either folder count as documents. With ``out_dir`` as their data
+    folder, screens read the updated store. Returns each period's current figures, its ``origin``
+    and how many ``copies`` the store holds.
     """
     outputs = Outputs(spark, out_dir)
     store, rejects = period_store(spark, data_dir, outputs), outputs.table("update_rejects")
     quotes = read_table(spark, data_dir, "daily_prices")
-    append_new_symbols(store, read_documents(spark, data_dir), quotes, rejects.replace)
+    landed = read_documents(spark, data_dir, landing_dir=out_dir)
+    outputs.record("stored_periods", append_new_symbols(store, landed, quotes, rejects.replace))
     for _ in range(passes - 1):
         tried = store.read().select("symbol").union(rejects.read().select("symbol"))
-        landed = read_documents(spark, data_dir)
+        landed = read_documents(spark, data_dir, landing_dir=out_dir)
         if not pending_symbols(landed, tried).isEmpty():
-            append_new_symbols(store, without_symbols(landed, tried), quotes, rejects.add)
+            counts = append_new_symbols(store, without_symbols(landed, tried), quotes, rejects.add)
+            outputs.record("stored_periods", counts)
     return current_periods(store.read(), F.count("*").alias("copies")).select(
         *PERIOD_KEY, "origin", "copies", "filing_date", "price", "eps", "net_income", EQUITY
     )
@@ -160,8 +166,8 @@ def reprice_store(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def _offered_prices(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:
     """The rows of all price files and responses; the rest goes to ``price_update_rejects``."""
-    files = symbol_files(read_table(spark, data_dir, "price_files"), PRICE_SUFFIX)
-    saved = price_lines(split_price_text(use_all_cores(files), has_footer=False))
+    files = symbol_files(read_as_given(spark, data_dir, "price_files"), PRICE_SUFFIX)
+    saved = price_file_lines(use_all_cores(files))
     downloaded = downloads.response_lines(read_table(spark, data_dir, "price_responses"))
     lines = stage(downloaded.unionByName(saved, allowMissingColumns=True))
     outputs.publish("price_update_rejects", price_rejects(lines).distinct())
@@ -233,13 +239,15 @@ def rebase_price_history(
     """Join saved and downloaded prices to each history, carrying their adjustments back through it.
 
     Downloads that share no date with their history, so that a jump may remain, go to the table
-    ``unlinked_downloads``, in which a saved file has a null ``fetch_id``.
+    ``unlinked_downloads``, in which a saved file has a null ``fetch_id``. Jobs whose data folder
+    is ``out_dir`` read the result in place of the quotes. This one always starts from the quotes,
+    so no run adjusts a price twice.
     """
     outputs = Outputs(spark, out_dir)
     offered = _offered_prices(spark, data_dir, outputs)
-    rebased = rebase(read_table(spark, data_dir, "daily_prices"), offered)
+    rebased = rebase(read_as_given(spark, data_dir, "daily_prices"), offered)
     outputs.publish("unlinked_downloads", rebased.gaps)
-    return outputs.publish("rebased_prices", rebased.prices)
+    return outputs.publish(REBASED_PRICES, rebased.prices)
 
 
 def refresh_line_item_matrix(

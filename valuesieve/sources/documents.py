@@ -20,6 +20,7 @@ from valuesieve.functions.fiscal import month_number
 OK = "ok"
 MISSING_DOCUMENT = "missing_document"
 MALFORMED_JSON = "malformed_json"
+UNREADABLE_DOCUMENT = "unreadable_document"
 
 EARNINGS = "Earnings"
 PARTS = (*STATEMENT_TYPES, EARNINGS)

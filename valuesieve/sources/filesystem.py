@@ -17,6 +17,10 @@ class SharedPath:
         """The path with its scheme, for readers that do not know Spark's default file system."""
         return self._system.makeQualified(self._path).toUri().toASCIIString()
 
+    def absolute(self) -> str:
+        """The path with its scheme but without escapes, as Spark's catalog takes it."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 

@@ -1,112 +1,154 @@
-"""Landing folders, with one small file per symbol, and their packed form, a table of files.
+"""Reading and filling landing folders, which hold one small file per symbol.
 
-Spark's file sources skip empty files and names that start with ``.`` or ``_``, and cannot open a
-name with a colon. Here every file counts and every name is verbatim, so tasks list and read the
-folders through Arrow's file systems.
+Tasks open the files through Arrow's file systems, so that every name is verbatim and a file that
+cannot be read costs only its own row.
 """
 
 from __future__ import annotations
 
+import math
 import os
+import sys
+import time
 import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSystem, FileType
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from valuesieve.functions.files import symbol_before
 from valuesieve.sources.filesystem import SharedPath
-from valuesieve.workspace import materialize, task_count
+from valuesieve.sources.listing import SHARD_PREFIX, list_folder, list_symbol_files
+from valuesieve.workspace import task_count
 
-_FILES_PER_BATCH = 100
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Opening a file takes about as long as reading so many bytes.
+OPEN_COST_BYTES = 32 << 10
+_BATCH_BYTES = 8 << 20
+_TASKS_PER_LANE = 64
+_RETRY_PAUSES = (0.1, 1.0)
+_LASTING_ERRORS = (FileNotFoundError, IsADirectoryError, NotADirectoryError, PermissionError)
 
-def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name``, ``landed_at`` and ``size`` of every file, as they are now. None is opened."""
-    uri = F.lit(SharedPath(spark, folder).uri()).alias("uri")
 
-    def list_files(requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (request,) = requests
-        system, root = FileSystem.from_uri(request["uri"][0].as_py())
-        files = [entry for entry in system.get_file_info(FileSelector(root)) if entry.is_file]
-        columns = {
-            "file_name": pa.array((file.base_name for file in files), pa.string()),
-            "landed_at": pa.array((file.mtime for file in files), pa.timestamp("us", "UTC")),
-            "size": pa.array((file.size for file in files), pa.int64()),
-        }
-        yield from pa.table(columns).to_batches(10_000)
+def deal_by_size(files: DataFrame) -> DataFrame:
+    """Partition listed files so that the tasks have equally much to read, give or take one file.
 
-    schema = "file_name STRING, landed_at TIMESTAMP, size BIGINT"
-    return materialize(spark.range(1, numPartitions=1).select(uri).mapInArrow(list_files, schema))
-
-
-def list_symbol_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
-    """``list_folder`` for the files named ``<symbol><suffix>``, with their ``symbol``."""
-    symbol = symbol_before(F.col("file_name"), suffix)
-    return list_folder(spark, folder).withColumn("symbol", symbol).where(symbol.isNotNull())
+    Names are hashed into lanes, and each lane is cut along its running total, so that no task
+    needs to see more than one lane of the listing.
+    """
+    tasks = task_count(files.sparkSession)
+    lanes = math.ceil(tasks / _TASKS_PER_LANE)
+    cuts = tasks // lanes
+    lane = F.pmod(F.xxhash64("file_name"), F.lit(lanes))
+    cost = F.coalesce("size", F.lit(0)) + OPEN_COST_BYTES
+    whole_lane = Window.partitionBy(lane)
+    middle = F.sum(cost).over(whole_lane.orderBy("file_name")) - cost / 2
+    task = lane * cuts + F.floor(cuts * middle / F.sum(cost).over(whole_lane))
+    dealt = files.withColumn("_task", task.cast("int"))
+    return dealt.repartitionById(lanes * cuts, F.col("_task")).drop("_task")
+
+
+def read_file(system: FileSystem, root: str, path: str) -> tuple[bytes | None, str | None]:
+    """A file's content, or else the error. One that may pass is given a few more tries.
+
+    If the folder itself cannot be reached, the fault is not the file's, and the task fails.
+    """
+    for pause in (*_RETRY_PAUSES, None):
+        try:
+            with system.open_input_file(f"{root}/{path}") as file:
+                return file.read(), None
+        except OSError as error:
+            if pause is not None and not isinstance(error, _LASTING_ERRORS):
+                time.sleep(pause)
+            elif system.get_file_info(root).type != FileType.Directory:
+                raise
+            else:
+                return None, f"{type(error).__name__}: {error}"
+
+
+def _read_batch(system: FileSystem, root: str, files: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    outcomes, held = [], 0
+    for end, file in enumerate(files.select(["path", "size"]).to_pylist(), 1):
+        # Opening a pipe or a device could wait for ever.
+        if file["size"] is None:
+            outcomes.append((None, "Not found, or not a regular file"))
+        else:
+            outcomes.append(read_file(system, root, file["path"]))
+            held += file["size"]
+        if held >= _BATCH_BYTES or end == len(files):
+            bodies, errors = zip(*outcomes, strict=True)
+            part = files[end - len(outcomes) : end]
+            part = part.append_column("body", pa.array(bodies, pa.binary()))
+            yield part.append_column("read_error", pa.array(errors, pa.string()))
+            outcomes, held = [], 0
 
 
 def with_bodies(files: DataFrame, folder: str) -> DataFrame:
-    """Add the ``body`` of each ``file_name``, unparsed, so that no content can fail the scan."""
+    """Add the unparsed ``body`` of each listed file, or a null and the ``read_error``."""
     uri = SharedPath(files.sparkSession, folder).uri()
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)
-
-        def content(name: str) -> bytes:
-            with system.open_input_file(f"{root}/{name}") as file:
-                return file.read()
-
         for batch in batches:
-            for first in range(0, len(batch), _FILES_PER_BATCH):
-                part = batch.slice(first, _FILES_PER_BATCH)
-                bodies = [content(name) for name in part["file_name"].to_pylist()]
-                yield part.append_column("body", pa.array(bodies, pa.binary()))
+            yield from _read_batch(system, root, batch)
 
-    dealt = files.repartition(task_count(files.sparkSession), "file_name")
-    read = dealt.mapInArrow(read_files, f"{files.schema.toDDL()}, body BINARY")
+    schema = f"{files.schema.toDDL()}, body BINARY, read_error STRING"
+    read = deal_by_size(files).mapInArrow(read_files, schema)
     return read.withColumn("body", F.col("body").cast("string"))
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name``, ``landed_at``, ``size`` and UTF-8 ``body`` of every file."""
+    """The listing of a folder with the UTF-8 ``body`` or the ``read_error`` of every file."""
     return with_bodies(list_folder(spark, folder), folder)
 
 
 def read_symbol_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
-    """``symbol`` and ``body`` of the files named ``<symbol><suffix>``. No other file is opened."""
+    """``symbol`` and ``body``, null if unreadable, of the files named ``<symbol><suffix>``."""
     return with_bodies(list_symbol_files(spark, folder, suffix), folder).select("symbol", "body")
 
 
-def unpack_files(files: DataFrame, folder: str) -> str:
-    """Restore a table of files as a new folder and return its path. Tasks write the files.
+def deliver_files(files: DataFrame, folder: str) -> int:
+    """Write a table of files into the shards of a folder, and return how many were new.
 
-    ``landed_at`` becomes the modification time on a mounted file system; others set their own.
+    Each file appears whole, and none is overwritten. ``landed_at`` becomes the modification time on
+    a mounted file system; others set their own.
     """
-    target = SharedPath(files.sparkSession, folder)
-    if target.exists():
-        raise FileExistsError(f"Will not unpack into the existing folder {folder}")
-    # Drafts lie in a subfolder, so that a lost or speculative task leaves no half file in a
-    # listing.
-    SharedPath(files.sparkSession, f"{folder}/.drafts").make_folder()
-    uri = target.uri()
+    spark = files.sparkSession
+    # Drafts lie in a subfolder, so that no listing holds a half file of a lost or speculative task.
+    SharedPath(spark, f"{folder}/.drafts").make_folder()
+    uri = SharedPath(spark, folder).uri()
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)
-        draft = f"{root}/.drafts/{uuid.uuid4().hex}"
+        draft, written = f"{root}/.drafts/{uuid.uuid4().hex}", 0
         for batch in batches:
-            for name, content, micros in zip(*batch.columns, strict=True):
-                if "/" in name.as_py():
-                    raise ValueError(f"{name.as_py()!r} is not the name of a file")
-                with system.open_output_stream(draft, compression=None) as stream:
-                    stream.write(content.as_buffer())
-                if system.type_name == "local":
-                    os.utime(draft, ns=(micros.as_py() * 1000,) * 2)
-                system.move(draft, f"{root}/{name.as_py()}")
-            yield batch.select(["file_name"])
-
-    contents = files.select("file_name", F.col("body").cast("binary"), F.unix_micros("landed_at"))
-    contents.mapInArrow(write_files, "file_name STRING").write.format("noop").mode("append").save()
+            names, shards, times = (column.to_pylist() for column in batch.columns[:3])
+            for name, shard, micros, body in zip(names, shards, times, batch["body"], strict=True):
+                if "/" in name:
+                    raise ValueError(f"{name!r} is not the name of a file")
+                place = f"{root}/{SHARD_PREFIX}{shard}"
+                if system.get_file_info(f"{place}/{name}").type == FileType.NotFound:
+                    with system.open_output_stream(draft, compression=None) as stream:
+                        stream.write(body.as_buffer())
+                    if system.type_name == "local":
+                        os.utime(draft, ns=(micros * 1000,) * 2)
+                    system.create_dir(place)
+                    system.move(draft, f"{place}/{name}")
+                    written += 1
+        yield pa.record_batch({"written": [written]})
+
+    shard = F.pmod(F.xxhash64("file_name"), F.lit(task_count(spark)))
+    body = F.col("body").cast("binary")
+    contents = files.select("file_name", shard, F.unix_micros("landed_at"), body)
+    return sum(task.written for task in contents.mapInArrow(write_files, "written LONG").collect())
+
+
+def unpack_files(files: DataFrame, folder: str) -> str:
+    """Restore a table of files as a new landing folder and return its path."""
+    if SharedPath(files.sparkSession, folder).exists():
+        raise FileExistsError(f"Will not unpack into the existing folder {folder}")
+    deliver_files(files, folder)
     return folder

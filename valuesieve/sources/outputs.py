@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import json
+import logging
+import time
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +14,9 @@ from valuesieve.sources.filesystem import SharedPath
 from valuesieve.sources.table_folder import TableFolder
 from valuesieve.workspace import output_folder
 
+_REPORTS = "_reports"
+_log = logging.getLogger(__name__)
+
 
 class Outputs:
     """Named tables under ``out_dir``, or under a new folder in the shared one."""
@@ -41,3 +48,16 @@ class Outputs:
         """For each table, the folders that hold its current files."""
         names = sorted(SharedPath(self.spark, self.folder).child_names())
         return {name: folders for name in names if (folders := self.table(name).live_writes())}
+
+    def record(self, table: str, counts: Mapping[str, int]) -> None:
+        """Log what a build wrote to ``table``, and keep it as a small JSON file."""
+        report = json.dumps({"table": table, **counts})
+        _log.info("Built %s", report)
+        SharedPath(self.spark, self.path(f"{_REPORTS}/{time.time_ns()}.json")).create_text(report)
+
+    def last_report(self) -> dict[str, Any] | None:
+        """What was last recorded here, if anything."""
+        names = SharedPath(self.spark, self.path(_REPORTS)).child_names()
+        if last := max((name for name in names if name.endswith(".json")), default=None):
+            return json.loads(SharedPath(self.spark, self.path(f"{_REPORTS}/{last}")).read_text())
+        return None

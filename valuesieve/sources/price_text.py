@@ -17,10 +17,9 @@ from valuesieve.sources.documents import OK
 DATE_HEADER = "Date"
 CLOSE_HEADER = "Adjusted_close"
 
-PRICE_HISTORY = "symbol STRING, price_date DATE, adjusted_close DOUBLE"
-
 MISSING_COLUMNS = "missing_columns"
 NO_PRICE_LINES = "no_price_lines"
+UNREADABLE_PRICES = "unreadable_prices"
 _SPLIT_COLUMNS = ("lines", "date_at", "close_at", "verdict")
 
 
@@ -79,6 +78,13 @@ def price_lines(split: DataFrame) -> DataFrame:
     )
 
 
+def price_file_lines(files: DataFrame) -> DataFrame:
+    """``price_lines`` of saved files, of which one that could not be read has a null ``body``."""
+    flagged = files.withColumn("failure", F.when(F.col("body").isNull(), UNREADABLE_PRICES))
+    split, verdict = split_price_text(flagged, has_footer=False), F.coalesce("failure", "verdict")
+    return price_lines(split.withColumn("verdict", verdict).drop("failure"))
+
+
 def price_rows(lines: DataFrame) -> DataFrame:
     """``price_date`` and ``adjusted_close`` of every line with a valid date, repeats included."""
     return lines.where(F.col("reason").isNull()).drop("reason", "line_no", "line")

@@ -2,33 +2,29 @@
 
 ::
 
-    fundamentals/_writes/write_block=00000/
+    fundamentals/_writes/
         write=00000000-full/...        replaced by the next full write
         write=00000001-full/...
-        write=00000002-added-7/...     rows of micro-batch 7
-        write=00000003-added-8/...
-        write=00000004-folded-2/...    takes the place of the writes from number 2 on
+        write=00000002-added/...       appended or upserted rows
+        write=00000003-added-7/...     those of micro-batch 7
 
 The underscore hides the writes from a plain read of the table's folder, which would unite them.
-A write counts once its schema file is in place. A job that dies halfway therefore leaves the table
-as it was, a job may read the table that it is updating, and an upsert costs only its changed rows.
-A table has one writer at a time.
+A write counts once its schema file is in place, so a job that dies halfway leaves the table as it
+was, and a job may read the table that it is updating. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-import math
 import re
-from collections.abc import Iterator, Sequence
-from dataclasses import KW_ONLY, dataclass
-from itertools import takewhile
-from typing import NamedTuple
+from collections.abc import Sequence
+from dataclasses import KW_ONLY, dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from valuesieve.sources import layouts
 from valuesieve.sources.filesystem import SharedPath
 
 # RFC 4180 CSV that keeps spaces and line breaks inside values.
@@ -46,32 +42,22 @@ CSV_READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\ufffe", "enforceSchema": "false
 MAX_BROADCAST_KEYS = 500_000
 MAX_UPSERTS = 16
 WRITE_COLUMN = "write"
-BLOCK_COLUMN = "write_block"
-# Writes are filed in blocks, so that finding the live ones does not list all that were ever made.
-_WRITES_PER_BLOCK = 1000
-_WRITE_NAME = re.compile(rf"{WRITE_COLUMN}=(\d+)-(full|added|folded)(?:-(\d+))?")
-_LAYOUT = ("key", "newest_by", "partition_by", "file_format")
+_WRITE_NAME = re.compile(rf"{WRITE_COLUMN}=(?P<number>\d+)-(?P<kind>full|added)(?P<batch>-\d+)?")
 
 
-class _Write(NamedTuple):
-    """``mark`` is the micro-batch of an added write, or the first write that a folded one holds."""
-
-    folder: str
-    number: int
-    kind: str
-    mark: int | None
-
-    @property
-    def is_batch(self) -> bool:
-        return self.kind == "added" and self.mark is not None
+def with_join_hint(keys: DataFrame) -> DataFrame:
+    """Keys compress too well for Spark to tell from file sizes whether they fit a broadcast."""
+    return keys.hint("broadcast" if keys.count() <= MAX_BROADCAST_KEYS else "merge")
 
 
 @dataclass(frozen=True)
 class TableFolder:
     """A Parquet or CSV table at ``path``.
 
-    With a ``key``, added rows replace all earlier rows of their key. With ``newest_by`` as well,
-    they do so only if they are not older by those columns, so the order of writes is irrelevant.
+    With a ``key``, added rows replace all earlier rows of their key, and one that is null in the
+    ``required`` column only removes them. With ``newest_by``, they do so only if they are not older
+    by those columns, so the order of writes is irrelevant. ``cluster_by``, or ``buckets`` and
+    ``sort_by``, choose one of the ``layouts``.
     """
 
     spark: SparkSession
@@ -79,7 +65,11 @@ class TableFolder:
     _: KW_ONLY
     key: Sequence[str] = ()
     newest_by: Sequence[str] = ()
+    required: str | None = None
     partition_by: Sequence[str] = ()
+    cluster_by: str | None = None
+    buckets: int = 0
+    sort_by: Sequence[str] = ()
     file_format: str = "parquet"
 
     @classmethod
@@ -102,16 +92,14 @@ class TableFolder:
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not affect the result."""
         first, *later = self._required_writes()
-        if not (self.key and later):
-            return self._load([first, *later]).drop(WRITE_COLUMN)
-        if self.newest_by:
-            return self._newest_per_key([first, *later])
-        base = self._load([first]).drop(WRITE_COLUMN)
-        changed = self._load(later).select(*self.key)
-        # Keys compress too well for Spark to tell from file sizes whether they fit a broadcast.
-        strategy = "broadcast" if changed.count() <= MAX_BROADCAST_KEYS else "merge"
-        unchanged = base.join(changed.hint(strategy), list(self.key), "left_anti")
-        return unchanged.select(*base.columns).unionByName(self._newest_per_key(later))
+        if self.key and later:
+            rows = self._upserted(first, later)
+        elif self.buckets and not later:
+            layout = self.buckets, self.partition_by, self.sort_by
+            rows = layouts.read_bucketed(self.spark, first, self.schema(), *layout)
+        else:
+            rows = self._load([first, *later])
+        return (rows.dropna(subset=self.required) if self.required else rows).drop(WRITE_COLUMN)
 
     def compact(self) -> None:
         """Fold all added rows into one full write, which makes reading a plain scan again."""
@@ -124,44 +112,27 @@ class TableFolder:
         if len(later) > MAX_UPSERTS or later and self._load(later).count() > MAX_BROADCAST_KEYS:
             self.compact()
 
-    def fold_batches(self, next_batch: int) -> None:
-        """Merge the latest micro-batches of a table without a key, leaving its other rows alone.
-
-        What an attempt at ``next_batch`` has written is left out, since that batch runs again.
-        """
-        live = list(self._live())
-        batches = list(takewhile(lambda write: write.is_batch, live))
-        since = live[len(batches)].number + 1 if len(batches) < len(live) else 0
-        folders = [write.folder for write in batches if write.mark < next_batch]
-        if len(folders) > 1:
-            rows = self._load(folders).drop(WRITE_COLUMN).hint("rebalance", *self.partition_by)
-            self._write(rows, f"folded-{since}")
-
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return any(self._live())
+        return bool(self.live_writes())
 
     def schema(self) -> StructType:
         """The declared schema, with which all files are read."""
         return StructType.fromJson(self._description(self._required_writes()[-1])["schema"])
 
+    def written_at(self) -> int:
+        """When the last write finished, in milliseconds."""
+        return self._schema_file(self._required_writes()[-1]).modified_at()
+
     def live_writes(self) -> list[str]:
         """The folders that make up the table, oldest first. No reader needs any other."""
-        return [write.folder for write in self._live()][::-1]
-
-    def _live(self) -> Iterator[_Write]:
-        batches, folded_since = set(), math.inf
-        for write in self._newest_first():
-            if write.number >= folded_since or write.is_batch and write.mark in batches:
-                continue
-            if self._schema_file(write.folder).exists():
-                yield write
-                if write.kind == "full":
-                    return
-                if write.kind == "folded":
-                    folded_since = write.mark
-                elif write.is_batch:
-                    batches.add(write.mark)
+        live: dict[str, str] = {}
+        for name in self._newest_first():
+            if self._schema_file(folder := f"{self._root}/{name[0]}").exists():
+                live.setdefault(name["batch"] or name["number"], folder)
+                if name["kind"] == "full":
+                    break
+        return sorted(live.values())
 
     def _required_writes(self) -> list[str]:
         if writes := self.live_writes():
@@ -172,14 +143,9 @@ class TableFolder:
     def _root(self) -> str:
         return f"{self.path}/_writes"
 
-    def _newest_first(self) -> Iterator[_Write]:
-        def children(folder: str) -> list[str]:
-            return sorted(SharedPath(self.spark, folder).child_names(), reverse=True)
-
-        for block in (f"{self._root}/{name}" for name in children(self._root)):
-            for name in filter(None, map(_WRITE_NAME.fullmatch, children(block))):
-                number, kind, mark = name.groups()
-                yield _Write(f"{block}/{name[0]}", int(number), kind, mark and int(mark))
+    def _newest_first(self) -> list[re.Match]:
+        names = sorted(SharedPath(self.spark, self._root).child_names(), reverse=True)
+        return list(filter(None, map(_WRITE_NAME.fullmatch, names)))
 
     def _schema_file(self, folder: str) -> SharedPath:
         return SharedPath(self.spark, f"{folder}/_schema.json")
@@ -188,28 +154,42 @@ class TableFolder:
         return json.loads(self._schema_file(folder).read_text())
 
     def _write(self, rows: DataFrame, suffix: str) -> DataFrame:
-        number = next((write.number + 1 for write in self._newest_first()), 0)
-        block = f"{BLOCK_COLUMN}={number // _WRITES_PER_BLOCK:05d}"
-        folder = f"{self._root}/{block}/{WRITE_COLUMN}={number:08d}-{suffix}"
-        options = CSV_OPTIONS if self.file_format == "csv" else {}
-        writer = rows.write.format(self.file_format).options(**options)
-        writer.partitionBy(*self.partition_by).save(folder)
-        layout = {option: getattr(self, option) for option in _LAYOUT}
+        number = next((int(name["number"]) + 1 for name in self._newest_first()), 0)
+        folder = f"{self._root}/{WRITE_COLUMN}={number:08d}-{suffix}"
+        self._save(rows, folder)
+        layout = {field.name: getattr(self, field.name) for field in fields(self) if field.kw_only}
         description = {"schema": rows.schema.jsonValue(), "layout": layout}
         self._schema_file(folder).create_text(json.dumps(description))
         return self._load([folder]).drop(WRITE_COLUMN)
 
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        writer = rows.write
+        if self.cluster_by:
+            writer = layouts.clustered_writer(rows, self.cluster_by)
+        elif self.buckets:
+            writer = layouts.bucketed_writer(rows, self.buckets, self.partition_by, self.sort_by)
+        options = CSV_OPTIONS if self.file_format == "csv" else {}
+        writer = writer.format(self.file_format).options(**options).partitionBy(*self.partition_by)
+        if self.buckets:
+            layouts.save_bucketed(self.spark, writer, folder)
+        else:
+            writer.save(folder)
+
     def _load(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(self._description(folders[-1])["schema"])
         options = CSV_READ_OPTIONS if self.file_format == "csv" else {}
         reader = self.spark.read.format(self.file_format).options(basePath=self._root, **options)
         rows = reader.schema(schema.add(WRITE_COLUMN, "string")).load(list(folders))
-        return rows.select(*schema.names) if self.partition_by else rows.drop(BLOCK_COLUMN)
+        return rows.select(*schema.names) if self.partition_by else rows
 
-    def _newest_per_key(self, folders: Sequence[str]) -> DataFrame:
-        rows = self._load(folders)
-        if len(folders) > 1:
+    def _upserted(self, first: str, later: Sequence[str]) -> DataFrame:
+        """While the later writes are small, only rows that share a key with them are shuffled."""
+        base, rivals, key = self._load([first]), self._load(later), list(self.key)
+        changed = with_join_hint(rivals.select(*key))
+        if self.newest_by:
+            rivals = rivals.unionByName(base.join(changed, key, "left_semi"))
+        if self.newest_by or len(later) > 1:
             newest_first = (F.desc(column) for column in (*self.newest_by, WRITE_COLUMN))
-            age = F.rank().over(Window.partitionBy(*self.key).orderBy(*newest_first))
-            rows = rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-        return rows.drop(WRITE_COLUMN)
+            age = F.rank().over(Window.partitionBy(*key).orderBy(*newest_first))
+            rivals = rivals.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        return base.join(changed, key, "left_anti").select(*base.columns).unionByName(rivals)

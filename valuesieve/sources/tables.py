@@ -1,22 +1,34 @@
 """The input tables, each a Parquet file or folder named ``<table>.parquet`` in one data folder.
 
 A table that a job has written into the data folder under the plain name ``<table>`` takes its
-place, so the output folder of a packing or an update is the data folder of the screens.
+place, so the output folder of a packing or an update is the data folder of the screens. Likewise,
+landed downloads there replace their symbols' files, and merged or rebased prices the raw quotes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from valuesieve.columns import AMOUNTS
+from valuesieve.distributed.symbol_filters import SymbolFilter
 from valuesieve.functions.files import symbol_before
-from valuesieve.sources.table_folder import TableFolder
+from valuesieve.sources.filesystem import SharedPath
+from valuesieve.sources.table_folder import TableFolder, with_join_hint
 
 DOCUMENT_SUFFIX = ".json"
 PRICE_SUFFIX = ".csv"
 MERGED_PRICES = "day_prices"
+REBASED_PRICES = "rebased_prices"
+LANDED_DOCUMENTS = "landed_documents"
+LANDED_PRICES = "landed_prices"
+_LANDINGS = {
+    "document_files": (LANDED_DOCUMENTS, DOCUMENT_SUFFIX),
+    "price_files": (LANDED_PRICES, PRICE_SUFFIX),
+}
 
 _FILES = "file_name STRING, landed_at TIMESTAMP, body STRING"
 _RESPONSES = "fetch_id BIGINT, symbol STRING, fetched_at TIMESTAMP, http_status INT, body STRING"
@@ -48,17 +60,55 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with its declared schema. Merged day prices stand in for the raw quotes."""
+def read_as_given(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table with its declared schema, untouched by any download."""
     schema = StructType.fromDDL(SCHEMAS[name])
     if TableFolder(spark, f"{data_dir}/{name}").exists():
         return TableFolder.open(spark, f"{data_dir}/{name}").read().select(*schema.names)
-    if name == "daily_prices" and TableFolder(spark, f"{data_dir}/{MERGED_PRICES}").exists():
-        merged = TableFolder.open(spark, f"{data_dir}/{MERGED_PRICES}").read()
-        return merged.withColumnRenamed("price", "adjusted_close").to(schema)
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
+def as_quotes(days: DataFrame) -> DataFrame:
+    """Day prices in the form of ``daily_prices``."""
+    schema = StructType.fromDDL(SCHEMAS["daily_prices"])
+    return days.withColumnRenamed("price", "adjusted_close").to(schema)
+
+
+def _existing(spark: SparkSession, paths: Iterable[str]) -> list[TableFolder]:
+    return [TableFolder.open(spark, path) for path in paths if TableFolder(spark, path).exists()]
+
+
+def _read_files(spark: SparkSession, data_dir: str, name: str, landing_dir: str) -> DataFrame:
+    """The given files under the landed downloads; without given ones, all that has landed."""
+    landing, suffix = _LANDINGS[name]
+    found = _existing(spark, dict.fromkeys([f"{landing_dir}/{landing}", f"{data_dir}/{landing}"]))
+    if not found:
+        return read_as_given(spark, data_dir, name)
+    landed = found[0].read()
+    as_files = F.concat("symbol", F.lit(suffix)).alias("file_name"), "landed_at", "body"
+    given = table_path(data_dir, name), f"{data_dir}/{name}"
+    if not any(SharedPath(spark, place).exists() for place in given):
+        return landed.dropna(subset="landed_at").select(*as_files)
+    downloaded = landed.dropna(subset="fetch_id").select(*as_files)
+    replaced = with_join_hint(downloaded.select("file_name"))
+    untouched = read_as_given(spark, data_dir, name).join(replaced, "file_name", "left_anti")
+    return untouched.union(downloaded)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table with its declared schema, as the downloads in its folder have left it.
+
+    Of merged and rebased prices, those that were written last count.
+    """
+    if name in _LANDINGS:
+        return _read_files(spark, data_dir, name, data_dir)
+    if name == "daily_prices":
+        paths = (f"{data_dir}/{table}" for table in (REBASED_PRICES, MERGED_PRICES))
+        if written := _existing(spark, paths):
+            return as_quotes(max(written, key=TableFolder.written_at).read())
+    return read_as_given(spark, data_dir, name)
+
+
 def symbol_files(files: DataFrame, suffix: str, keep: str = "body") -> DataFrame:
     """``symbol`` and one more column of the files named ``<symbol><suffix>``; others are stray."""
     symbol = symbol_before(F.col("file_name"), suffix)
@@ -74,7 +124,20 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 4 * scan.rdd.getNumPartitions() <= cores else scan
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``symbol`` and ``body`` of every landed company document, ready to be parsed."""
-    files = read_table(spark, data_dir, "document_files")
+def read_documents(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    only: DataFrame | None = None,
+    landing_dir: str | None = None,
+) -> DataFrame:
+    """``symbol`` and ``body`` of every landed company document, ready to be parsed.
+
+    ``only`` are materialized, distinct symbols, whose file names are handed to the reader.
+    ``landing_dir`` is where downloads were landed, if not in the data folder.
+    """
+    files = _read_files(spark, data_dir, "document_files", landing_dir or data_dir)
+    if only is not None:
+        names = only.select(F.concat("symbol", F.lit(DOCUMENT_SUFFIX)).alias("file_name"))
+        files = SymbolFilter(names, "file_name").rows(files)
     return use_all_cores(symbol_files(files, DOCUMENT_SUFFIX))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 from urllib.parse import unquote
 
@@ -10,37 +9,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuesieve.columns import DAY_KEY, HEADLINE_COLUMNS, PERIOD_KEY
+from valuesieve.distributed.symbol_filters import only_symbols
 from valuesieve.functions.conversion import finite
 from valuesieve.functions.ratios import EQUITY
 from valuesieve.operators import downloads
 from valuesieve.operators.fundamentals import build
-from valuesieve.sources.filesystem import SharedPath
 from valuesieve.sources.outputs import Outputs
-from valuesieve.sources.price_text import PRICE_HISTORY
-from valuesieve.sources.symbol_store import SymbolStore, as_csv_series, csv_series_rows
+from valuesieve.sources.table_folder import TableFolder
 from valuesieve.sources.tables import DOCUMENT_SUFFIX, read_table, symbol_files
 from valuesieve.streaming.inbox import stream_table
 from valuesieve.streaming.job import StreamJob
 from valuesieve.workspace import materialize
 
 
-def _price_histories(quotes: DataFrame, outputs: Outputs) -> SymbolStore:
-    """The highest close per symbol and day, laid out by symbol anew only if the quotes changed."""
-    spark, files = quotes.sparkSession, sorted(quotes.inputFiles())
-    state = (files, SharedPath(spark, unquote(files[0])).modified_at()) if files else uuid.uuid4()
-    name = f"price_histories-{hashlib.sha256(str(state).encode()).hexdigest()[:16]}"
-    store = SymbolStore(spark, outputs.path(name))
-    if not store.exists():
-        # Undated quotes stay, since they too show that a symbol is priced.
-        close = F.max(finite(F.col("adjusted_close"))).alias("adjusted_close")
-        store.replace_all(as_csv_series(quotes.groupBy(*DAY_KEY).agg(close), "price_date"))
-    return store
+def _edition(rows: DataFrame) -> str:
+    """A name that changes with the path, size or time of any file that ``rows`` come from."""
+    if not (paths := list(map(unquote, rows.inputFiles()))):
+        return uuid.uuid4().hex
+    files = rows.sparkSession.read.format("binaryFile").load(paths)
+    return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
+
+
+def _price_histories(quotes: DataFrame, outputs: Outputs) -> TableFolder:
+    """Each symbol's ``days`` with their highest closes, laid out anew if the quotes changed."""
+    # Undated quotes stay, since they too show that a symbol is priced.
+    close = F.max(finite(F.col("adjusted_close"))).alias("adjusted_close")
+    days = F.collect_list(F.struct("price_date", "adjusted_close")).alias("days")
+    histories = quotes.groupBy(*DAY_KEY).agg(close).groupBy("symbol").agg(days)
+    return outputs.seeded(f"price_histories-{_edition(quotes)}", histories, cluster_by="symbol")
 
 
 class DocumentBuilder(StreamJob):
     """Appends the fundamentals of each landing file. A name lands once, so no state is kept.
 
-    A batch reads the price histories of its own symbols and no others.
+    A batch reads only the row groups that hold its own symbols' price histories.
     """
 
     def __init__(self, quotes: DataFrame, out_dir: str | None = None) -> None:
@@ -51,8 +53,8 @@ class DocumentBuilder(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         documents = symbol_files(batch, DOCUMENT_SUFFIX)
-        histories = self.histories.fetch(documents.select("symbol"))
-        built = build(documents, materialize(csv_series_rows(histories, PRICE_HISTORY)))
+        histories = only_symbols(self.histories.read(), materialize(documents.select("symbol")))
+        built = build(documents, materialize(histories.select("symbol", F.inline("days"))))
         self.rejects.add(built.rejects, batch_id)
         self.fundamentals.add(built.fundamentals, batch_id)
 

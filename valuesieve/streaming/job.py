@@ -53,7 +53,7 @@ class StreamJob(ABC):
         self._tables: list[TableFolder] = []
 
     def table(self, name: str, **layout: Any) -> TableFolder:
-        """A table of the job, whose many small writes it merges from time to time."""
+        """A table of the job, whose many small upserts it merges from time to time."""
         self._tables.append(self.outputs.table(name, **layout))
         return self._tables[-1]
 
@@ -94,7 +94,5 @@ class StreamJob(ABC):
             for table in self._tables:
                 if table.key:
                     table.compact()
-                else:
-                    table.fold_batches(batch_id)
         with staging_scope():
             self.write_batch(batch, batch_id)
