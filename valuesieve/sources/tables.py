@@ -7,7 +7,9 @@ landed downloads there replace their symbols' files, and merged or rebased price
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,6 +111,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_as_given(spark, data_dir, name)
 
 
+def edition(rows: DataFrame) -> str:
+    """A name that changes with the path, size or time of any file that ``rows`` come from."""
+    if not (paths := list(map(unquote, rows.inputFiles()))):
+        return uuid.uuid4().hex
+    files = rows.sparkSession.read.format("binaryFile").load(paths)
+    return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
+
+
 def symbol_files(files: DataFrame, suffix: str, keep: str = "body") -> DataFrame:
     """``symbol`` and one more column of the files named ``<symbol><suffix>``; others are stray."""
     symbol = symbol_before(F.col("file_name"), suffix)

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,27 +13,19 @@ from valuesieve.operators import downloads
 from valuesieve.operators.fundamentals import build
 from valuesieve.sources.outputs import Outputs
 from valuesieve.sources.table_folder import TableFolder
-from valuesieve.sources.tables import DOCUMENT_SUFFIX, read_table, symbol_files
+from valuesieve.sources.tables import DOCUMENT_SUFFIX, edition, read_table, symbol_files
 from valuesieve.streaming.inbox import stream_table
 from valuesieve.streaming.job import StreamJob
 from valuesieve.workspace import materialize
 
 
-def _edition(rows: DataFrame) -> str:
-    """A name that changes with the path, size or time of any file that ``rows`` come from."""
-    if not (paths := list(map(unquote, rows.inputFiles()))):
-        return uuid.uuid4().hex
-    files = rows.sparkSession.read.format("binaryFile").load(paths)
-    return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
-
-
 def _price_histories(quotes: DataFrame, outputs: Outputs) -> TableFolder:
     """Each symbol's ``days`` with their highest closes, laid out anew if the quotes changed."""
     # Undated quotes stay, since they too show that a symbol is priced.
     close = F.max(finite(F.col("adjusted_close"))).alias("adjusted_close")
     days = F.collect_list(F.struct("price_date", "adjusted_close")).alias("days")
     histories = quotes.groupBy(*DAY_KEY).agg(close).groupBy("symbol").agg(days)
-    return outputs.seeded(f"price_histories-{_edition(quotes)}", histories, cluster_by="symbol")
+    return outputs.seeded(f"price_histories-{edition(quotes)}", histories, cluster_by="symbol")
 
 
 class DocumentBuilder(StreamJob):
