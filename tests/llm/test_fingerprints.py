@@ -1,6 +1,6 @@
 import math
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,6 +22,24 @@ def term_ids(text):
     return {xxh64_intdigest(word.encode(), 42) for word in text.split()}
 
 
+def as_signed(value):
+    return value - (value >> 63 << 64)
+
+
+def plain_signatures(terms, cuts):
+    """Each subset's terms, with the cuts that lie among them, hashed one after the other."""
+    ordered = sorted({*map(as_signed, terms), *cuts})
+    subsets = [ordered]
+    for first, end in pairwise(cuts):
+        from_first = ordered[ordered.index(first) :] + ordered
+        subsets.append(from_first[: from_first.index(end)])
+    for members in subsets:
+        digest = 42
+        for term in members:
+            digest = xxh64_intdigest(term.to_bytes(8, "little", signed=True), digest)
+        yield as_signed(digest) if set(members) - set(cuts) else 0
+
+
 def signatures_of(spark, lexicon, texts):
     found = by_id(imatch_signatures(frame(spark, list(enumerate(texts))), lexicon))
     return [found[i].signatures for i in range(len(texts))]
@@ -38,13 +56,30 @@ def test_signatures_agree_exactly_where_the_terms_of_a_subset_do(
     spark, lexicon, monkeypatch, broadcast_terms
 ):
     monkeypatch.setattr(fingerprints, "MAX_BROADCAST_TERMS", broadcast_terms)
-    masks = {row.term % 2**64: 2 * row.member_of + 1 for row in lexicon.terms.collect()}
-    texts = [" ".join(TEXTS[0].split()[cut:]) for cut in range(0, 60, 4)]
-    signed = list(zip(map(term_ids, texts), signatures_of(spark, lexicon, texts), strict=True))
-    for (terms, own), (other_terms, others) in combinations(signed, 2):
-        differing = [masks.get(term, 0) for term in terms ^ other_terms]
-        expected = [not any(mask >> i & 1 for mask in differing) for i in range(len(own))]
-        assert [a == b for a, b in zip(own, others, strict=True)] == expected
+    band = {row.term % 2**64 for row in lexicon.terms.collect()}
+    subsets = [band] + [
+        {term for term in band if (term - first) % 2**64 < (end - first) % 2**64}
+        for first, end in pairwise(lexicon.cuts())
+    ]
+    assert [len(own) / len(band) for own in subsets[1:]] == pytest.approx(lexicon.shares, abs=0.04)
+    texts = [" ".join(TEXTS[0].split()[cut:]) for cut in (*range(0, 60, 4), 149, 150)]
+    found = list(zip(map(term_ids, texts), signatures_of(spark, lexicon, texts), strict=True))
+    for (terms, own), (other_terms, others) in combinations(found, 2):
+        expected = [subset.isdisjoint(terms ^ other_terms) for subset in subsets]
+        assert [a == b for a, b in zip(own, others, strict=True)][: len(subsets)] == expected
+    wide_cuts = lexicon.cuts(fingerprints.MIN_SHARE_OF_ALL_TERMS)
+    for terms, own in found:
+        of_band = plain_signatures(terms & band, lexicon.cuts())
+        assert own == [*of_band, *plain_signatures(terms, wide_cuts)]
+
+
+def test_one_more_word_leaves_a_text_alike_with_any_number_of_band_terms(spark, lexicon):
+    band = {row.term % 2**64 for row in lexicon.terms.collect()}
+    words = [word for word in dict.fromkeys(TEXTS[0].split()) if term_ids(word) <= band]
+    unheard = " ".join(f"rare{i}" for i in range(100))
+    found = signatures_of(spark, lexicon, [" ".join([unheard, *words[:n]]) for n in range(12)])
+    pairs = frame(spark, pairwise(found), "own ARRAY<BIGINT>, longer ARRAY<BIGINT>")
+    assert pairs.agg(F.min(likeness(F.col("own"), F.col("longer")))).first()[0] > 0.4
 
 
 def test_common_terms_and_empty_texts_are_salted_when_the_lexicon_is_shuffled(
@@ -65,10 +100,11 @@ def test_common_terms_and_empty_texts_are_salted_when_the_lexicon_is_shuffled(
     assert "salt" in plan_of(shuffled)
 
 
-def test_order_case_repeats_and_terms_outside_the_band_do_not_matter(spark, lexicon):
+def test_order_case_repeats_and_other_terms_do_not_change_the_band(spark, lexicon):
     variant = ", ".join(reversed(TEXTS[0].upper().split())) + f" ka unheard {TEXTS[0]}"
-    original, changed = signatures_of(spark, lexicon, [TEXTS[0], variant])
-    assert original == changed
+    texts = [TEXTS[0], variant, variant.replace("unheard", "")]
+    original, changed, reordered = signatures_of(spark, lexicon, texts)
+    assert original[:25] == changed[:25] and original != changed and original == reordered
 
 
 @pytest.mark.parametrize("broadcast_digests", [0, 10**6])

@@ -5,36 +5,53 @@ its sorted distinct lexicon terms (Chowdhury et al., 2002), so it ignores word o
 words and typing errors. As one changed lexicon term changes it, further signatures are taken over
 random subsets of the lexicon (Kolcz et al., 2004). These shrink geometrically: the larger an edit,
 the fewer subsets escape it, which grades likeness for short and long documents alike.
+
+Short, unusual and very common texts have hardly any lexicon term. Every fingerprint therefore ends
+with a second block of signatures, taken in the same way over all of the text's terms.
 """
 
 from __future__ import annotations
 
 import math
+import random
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from valuesieve.distributed.skew import salted_join
-from valuesieve.llm.frames import lot
+from valuesieve.functions.evaluation import once
 from valuesieve.workspace import materialize
 
 MAX_BROADCAST_TERMS = 2_000_000
 MAX_BROADCAST_DIGESTS = 2_000_000
+# A smaller share of all terms often holds nothing but a stop word, on which any two texts agree.
+MIN_SHARE_OF_ALL_TERMS = 1 / 64
 _SIGNATURE_DIGITS = 16
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """``size`` rows of ``term`` and ``member_of``, whose bit ``i`` is set for subset ``i``."""
+    """``size`` rows of ``term``, a 64-bit hash, and the ``shares`` that the subsets keep."""
 
     terms: DataFrame
     size: int
-    subsets: int
-    shrink: float
+    shares: Sequence[float]
     seed: int
 
+    def cuts(self, min_share: float = 0.0) -> list[int]:
+        """Subset ``i`` holds the terms from cut ``i`` up to the next, going round at the end.
+
+        Terms are hashes, so a range of them is a random subset, and a slice of any sorted array.
+        The ranges follow each other, which puts every term in about equally many.
+        """
+        widths = (int(share * 2**64) for share in self.shares if share >= min_share)
+        first = random.Random(self.seed).getrandbits(64)
+        return [cut % 2**64 - 2**63 for cut in accumulate(widths, initial=first)]
+
 
 def _distinct_terms(text: Column) -> Column:
     """The 64-bit ids of a text's runs of letters and digits in lower case."""
@@ -42,22 +59,16 @@ def _distinct_terms(text: Column) -> Column:
     return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
 
 
-def _distinct_texts(docs: DataFrame, text: str) -> DataFrame:
-    """Each ``text`` once. While few digests repeat, only the texts that have one are shuffled."""
+def _distinct_texts(docs: DataFrame, text: str) -> tuple[DataFrame, int]:
+    """Each ``text`` once, and their number. While few repeat, only those are shuffled."""
     texts = docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("digest"))
-    repeated = materialize(texts.groupBy("digest").count().where("count > 1").select("digest"))
-    if repeated.count() > MAX_BROADCAST_DIGESTS:
-        return texts.select("text").distinct()
-    single = texts.join(F.broadcast(repeated), "digest", "left_anti").select("text")
-    copies = texts.join(F.broadcast(repeated), "digest", "left_semi").select("text")
-    return single.union(copies.distinct())
-
-
-def _member_of(term: Column, subsets: int, shrink: float, seed: int) -> Column:
-    return sum(
-        F.shiftleft((lot(F.lit(seed), F.lit(i), term) < shrink ** (i + 1)).cast("long"), i)
-        for i in range(subsets)
-    )
+    repeated = materialize(texts.groupBy("digest").count().where("count > 1"))
+    groups, members = repeated.agg(F.count("*"), F.sum("count")).first()
+    count, digests = docs.count() - (members or 0) + groups, F.broadcast(repeated.drop("count"))
+    if groups > MAX_BROADCAST_DIGESTS:
+        return texts.select("text").distinct(), count
+    single = texts.join(digests, "digest", "left_anti").select("text")
+    return single.union(texts.join(digests, "digest", "left_semi").select("text").distinct()), count
 
 
 def build_lexicon(
@@ -73,58 +84,57 @@ def build_lexicon(
     """The terms whose ``ln(documents / documents with the term)`` lies within the band.
 
     Equal texts count as one document, null included, so copies cannot push their own terms out of
-    the band. A term of a single document is left out. Subset ``i``, from 0, keeps each term with
-    probability ``shrink ** (i + 1)``. However large the corpus, there are at most ``exp(max_idf)``
-    times as many terms as an average document has.
+    the band. A term of a single document is left out, and an empty table gives no terms. Subset
+    ``i``, from 0, keeps each term with probability ``shrink ** (i + 1)``. However large the corpus,
+    there are at most ``exp(max_idf)`` times as many terms as an average document has.
     """
-    if not 1 <= subsets <= 63:
-        raise ValueError("subsets must lie between 1 and 63")
-    texts = _distinct_texts(docs, text)
-    idf = F.log(F.lit(texts.count()) / F.col("count"))
-    member_of = _member_of(F.col("term"), subsets, shrink, seed)
+    if not (subsets >= 1 and 0 < shrink < 1 and shrink**subsets > 2**-60):
+        raise ValueError("shrink must lie between 0 and 1 and leave every subset a share")
+    texts, count = _distinct_texts(docs, text)
+    idf = F.log(F.lit(count) / F.col("count"))
     terms = materialize(
         texts.select(F.explode(_distinct_terms(F.col("text"))).alias("term"))
         .groupBy("term")
         .count()
         .where((F.col("count") > 1) & idf.between(min_idf, max_idf))
-        .select("term", member_of.alias("member_of"))
+        .select("term")
     )
-    return Lexicon(terms, terms.count(), subsets, shrink, seed)
+    return Lexicon(terms, terms.count(), [shrink ** (i + 1) for i in range(subsets)], seed)
 
 
 def _look_up(entries: DataFrame, lexicon: Lexicon, key: Sequence[str]) -> DataFrame:
-    """Add each term's ``member_of``. In a shuffle, common terms are dealt out by document."""
+    """Mark the terms that are ``in_band``. In a shuffle, common terms are dealt out by document."""
+    terms = lexicon.terms.withColumn("in_band", F.lit(True))
     if lexicon.size <= MAX_BROADCAST_TERMS:
-        return entries.join(F.broadcast(lexicon.terms), "term", "left")
+        return entries.join(F.broadcast(terms), "term", "left")
     owned = entries.withColumn("owner", F.xxhash64(*key))
-    return salted_join(owned, lexicon.terms, ["term"], spread_by="owner", how="left")
+    return salted_join(owned, terms, ["term"], spread_by="owner", how="left")
 
 
-def _widen(gathered: DataFrame, lexicon: Lexicon, min_terms: int) -> DataFrame:
-    """Let a document with fewer than ``min_terms`` lexicon terms keep all of its terms."""
+def _signed(rows: DataFrame, terms: str, cuts: list[int]) -> DataFrame:
+    """Replace an array of distinct ``terms`` by the signature of all and that of each subset.
 
-    def entry(term: Column) -> Column:
-        member_of = _member_of(term, lexicon.subsets, lexicon.shrink, lexicon.seed)
-        return F.struct(term.alias("term"), member_of.alias("member_of"))
-
-    entries = F.transform(F.sort_array(F.array_distinct(F.flatten("terms"))), entry)
-    touched = F.aggregate("kept.member_of", F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b))
+    The cuts are sorted in among the terms, where their places mark off the subsets.
+    """
+    places, size = F.col("places"), F.size(terms)
+
+    def of_subset(i: int, first: int, end: int) -> Column:
+        start, stop = places[i], places[i + 1]
+        members = F.slice(terms, start, stop - start)
+        if end < first:
+            members = F.concat(F.slice(terms, start, size), F.slice(terms, 1, stop - 1))
+        own_cuts = sum((cut - first) % 2**64 < (end - first) % 2**64 for cut in cuts)
+        return F.when(F.pmod(stop - start, size) > own_cuts, F.xxhash64(members))
+
+    of_all = F.when(size > len(cuts), F.xxhash64(terms))
+    signatures = [of_all, *(of_subset(i, *ends) for i, ends in enumerate(pairwise(cuts)))]
     return (
-        gathered.withColumn("sparse", F.size("kept") < min_terms)
-        .withColumn("kept", F.when(F.col("sparse"), entries).otherwise(F.col("kept")))
-        .withColumn("touched", F.when(F.col("sparse"), touched).otherwise(F.col("touched")))
+        rows.withColumn(terms, once(F.sort_array(F.concat(terms, F.lit(np.array(cuts))))))
+        .withColumn("places", once(F.array(*(F.array_position(terms, cut) for cut in cuts))))
+        .withColumn(terms, F.array(*(own.otherwise(0) for own in signatures)))
     )
 
 
-def _signatures(subsets: int) -> Column:
-    def of_subset(i: int) -> Column:
-        members = F.filter("kept", lambda entry: entry["member_of"].bitwiseAND(1 << i) != 0)
-        signature = F.xxhash64(members["term"])
-        return F.when(F.col("touched").bitwiseAND(1 << i) != 0, signature).otherwise(0)
-
-    return F.array(F.xxhash64("kept.term"), *map(of_subset, range(subsets)))
-
-
 def imatch_signatures(
     docs: DataFrame,
     lexicon: Lexicon,
@@ -132,16 +142,15 @@ def imatch_signatures(
     key: Sequence[str] = ("doc_id",),
     carry: Sequence[str] = (),
     text: str = "text",
-    min_terms: int = 5,
 ) -> DataFrame:
-    """``key``, ``carry`` and ``signatures``: one for the whole lexicon, then one for each subset.
-
-    A subset that holds none of the document's terms gives 0. With fewer than ``min_terms`` lexicon
-    terms, all signatures are taken over all terms, so that short, unusual or very common documents
-    neither collide nor lose their graded likeness. Null texts and those without terms share one
-    fingerprint. Rows with the same key, null included, count as one document with the terms of all.
-    Columns in ``carry`` travel once per document instead of with each term, and all others are
-    ignored.
+    """``key``, ``carry`` and ``signatures``, which have one layout for all documents.
+
+    First come those of the lexicon terms: one for all and one for each subset. Those of all terms
+    follow. A signature over no term is 0, so all texts without terms, null included, are alike.
+    A text of any length is read whole, and an empty table gives an empty one.
+
+    Rows with the same key, null included, count as one document with the terms of all. Columns in
+    ``carry`` travel once per document instead of with each term, and all others are ignored.
     """
     slots = [f"key_{i}" for i in range(len(key))]
     terms = F.sort_array(_distinct_terms(F.coalesce(F.col(text), F.lit(""))))
@@ -152,31 +161,33 @@ def imatch_signatures(
         .select(*slots, "head", F.posexplode_outer("terms").alias("at", "term"))
         .withColumn("head", F.when(F.coalesce("at", F.lit(0)) == 0, F.col("head")))
     )
-    in_lexicon = F.col("member_of").isNotNull()
-    kept = F.collect_set(F.when(in_lexicon, F.struct("term", "member_of")))
     gathered = (
         _look_up(entries, lexicon, slots)
-        .where(in_lexicon | F.col("head").isNotNull())
+        .where(F.col("in_band") | F.col("head").isNotNull())
         .groupBy(*slots)
         .agg(
-            F.sort_array(kept).alias("kept"),
-            F.bit_or("member_of").alias("touched"),
-            F.collect_set("head.terms").alias("terms"),
+            F.collect_set(F.when(F.col("in_band"), F.col("term"))).alias("band"),
+            F.array_distinct(F.flatten(F.collect_set("head.terms"))).alias("terms"),
             F.min("head.carried").alias("carried"),
         )
     )
+    signed = _signed(gathered, "band", lexicon.cuts())
+    signed = _signed(signed, "terms", lexicon.cuts(MIN_SHARE_OF_ALL_TERMS))
     names = [F.col(slot).alias(name) for slot, name in zip(slots, key, strict=True)]
     names += [F.col("carried")[name].alias(name) for name in carry]
-    signatures = _signatures(lexicon.subsets).alias("signatures")
-    return _widen(gathered, lexicon, min_terms).select(*names, signatures)
+    return signed.select(*names, F.concat("band", "terms").alias("signatures"))
 
 
 def likeness(signatures: Column, others: Column) -> Column:
-    """The share of agreeing signatures, among those for which either document has a term."""
+    """The share of agreeing signatures, among those for which either document has a term.
+
+    Two documents without any term are alike.
+    """
     agree = F.array_compact(
         F.zip_with(signatures, others, lambda a, b: F.when((a != 0) | (b != 0), a == b))
     )
-    return F.size(F.array_remove(agree, False)) / F.size(agree)
+    share = F.size(F.array_remove(agree, False)) / F.size(agree)
+    return F.when(signatures == others, 1.0).otherwise(share)
 
 
 def as_hex(signatures: Column) -> Column:
