@@ -32,10 +32,10 @@ def points_of(spark, prints):
     return frame(spark, signed, "node INT, fingerprint BIGINT")
 
 
-@pytest.mark.parametrize("crowded_points", [3, 2000])
-@pytest.mark.parametrize(("distance", "segments"), [(1, 4), (2, 16), (2, 32), (3, 8)])
-def test_the_grid_loses_no_link(spark, monkeypatch, distance, segments, crowded_points):
-    monkeypatch.setattr(simhash, "_CROWDED_POINTS", crowded_points)
+@pytest.mark.parametrize(
+    ("distance", "segments"), [(0, 4), (1, 4), (2, 4), (2, 8), (2, 16), (2, 32), (3, 8)]
+)
+def test_the_grid_loses_no_link(spark, distance, segments):
     draw, prints = random.Random(0), [0, 2**64 - 1, 0x0123456789ABCDEF]
     while len(set(prints)) < 300:
         prints.append(draw.choice(prints) ^ 1 << draw.randrange(64))
@@ -54,6 +54,19 @@ def test_points_that_all_share_one_cell_are_not_compared_pairwise(spark):
     assert met.where("node < neighbour").count() < len(prints)
 
 
+@pytest.mark.parametrize("count", [50_000, 200_000])
+def test_unrelated_points_meet_about_as_often_as_estimated(spark, count):
+    points = spark.range(count).selectExpr("id AS node", "xxhash64(id) AS fingerprint")
+    met = simhash.grid_candidates(points, 2, segments=4).where("node <> neighbour").count()
+    visits = count * 9 * 3
+    assert 0.5 < met / visits / simhash.chance_meetings(count, 2, 4) < 1.1
+
+
+def test_the_grid_gets_finer_as_the_corpus_grows():
+    counts = [0, 10**8, 10**10, 5 * 10**10]
+    assert [simhash.fitting_segments(count, 2) for count in counts] == [4, 4, 8, 16]
+
+
 def test_odd_texts(odd_docs):
     found = by_id(simhash_groups(with_clashes(odd_docs, "fingerprint", "node", "cell")))
     prints = dict(enumerate(map(plain_simhash, ODD_TEXTS)))

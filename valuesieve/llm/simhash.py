@@ -6,12 +6,14 @@ bound on the Hamming distance of their fingerprints. Points within ``k`` steps a
 grid: each visits the cells within half that range, and two such balls meet in at least one cell.
 The pairs that meet are verified bit by bit.
 
-A cell in which thousands of points meet is split further. Fingerprints at most ``k`` bits apart
-agree in one of any ``k + 1`` disjoint sets of bits, so only such points need to be compared.
+Bit counts crowd around the middle, so every cell is split further. Fingerprints at most ``k`` bits
+apart agree in one of any ``k + 1`` disjoint sets of bits, and only such points meet. The grid gets
+finer as the corpus grows, which keeps the work of the join in proportion to it.
 """
 
 from __future__ import annotations
 
+import math
 from itertools import repeat
 
 import numpy as np
@@ -20,14 +22,13 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from valuesieve.distributed.components import connected_components
-from valuesieve.distributed.skew import hot_keys, salted_join
+from valuesieve.distributed.skew import salted_join
 from valuesieve.llm.frames import from_texts
 from valuesieve.llm.words import Words
 from valuesieve.workspace import materialize
 
 BITS = 64
 _HASH_SEED = 42
-_CROWDED_POINTS = 2000
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 
 
@@ -70,25 +71,33 @@ def _visits(points: DataFrame, steps: int, segments: int) -> DataFrame:
     )
 
 
-def _split_cells(visits: DataFrame, crowded: DataFrame, max_distance: int) -> DataFrame:
-    """Replace each visit to a ``crowded`` cell by one to a smaller cell for each set of bits."""
+def _split_cells(visits: DataFrame, max_distance: int) -> DataFrame:
+    """Replace each visit by one to a smaller cell for each set of bits."""
     sets = max_distance + 1
     masks = [sum(1 << bit for bit in range(first, BITS, sets)) for first in range(sets)]
-    own_masks = F.when(F.col("ways").isNotNull(), F.lit(np.array(masks, np.uint64).view(np.int64)))
     smaller = F.xxhash64("cell", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    return (
-        visits.join(crowded, "cell", "left")
-        .withColumn("mask", F.explode_outer(own_masks))
-        .select("node", "fingerprint", smaller.alias("cell"))
-    )
+    masked = visits.withColumn("mask", F.explode(F.lit(np.array(masks, np.uint64).view(np.int64))))
+    return masked.select("node", "fingerprint", smaller.alias("cell"))
+
+
+def chance_meetings(points: int, max_distance: int, segments: int) -> float:
+    """About how many unrelated points one visit meets, if fingerprints are uniform."""
+    shared_bits = BITS / (max_distance + 1)
+    free_bits = max(round((BITS - shared_bits) / segments), 1)
+    same_count = math.comb(2 * free_bits, free_bits) / 4**free_bits
+    cells = (2 * segments + 1) ** (max_distance // 2)
+    return points * cells * same_count**segments / 2**shared_bits
+
+
+def fitting_segments(points: int, max_distance: int) -> int:
+    """The coarsest and so cheapest grid in which a visit meets under one point by chance."""
+    return next((own for own in (4, 8, 16) if chance_meetings(points, max_distance, own) < 1), 32)
 
 
 def grid_candidates(points: DataFrame, max_distance: int, segments: int) -> DataFrame:
     """Each ``node`` and ``fingerprint`` with every ``neighbour`` and ``other`` that it meets."""
     radii = max_distance - max_distance // 2, max_distance // 2
-    own, others = (_visits(points, steps, segments) for steps in radii)
-    if (crowded := hot_keys(own, ["cell"], _CROWDED_POINTS)) is not None:
-        own, others = (_split_cells(side, crowded, max_distance) for side in (own, others))
+    own, others = (_split_cells(_visits(points, steps, segments), max_distance) for steps in radii)
     return own.join(others.toDF("neighbour", "other", "cell").hint("merge"), "cell")
 
 
@@ -117,14 +126,15 @@ def simhash_groups(
     text: str = "text",
     shingle_words: int = 3,
     max_distance: int = 2,
-    segments: int = 16,
+    segments: int | None = None,
 ) -> DataFrame:
     """Each row's ``doc_id``, 64-bit ``fingerprint`` and ``component_id``.
 
     The component is the smallest id reachable by links of at most ``max_distance`` bits. Only A to
     Z are lower-cased. A text with too few words is a single shingle, and a null or empty one has
     fingerprint 0, which links like any other. Repeated rows are returned as often as they occur.
-    Rows without an id take no part, and other columns are ignored.
+    Rows without an id take no part, and other columns are ignored. A text of any length is read
+    whole, and an empty table gives an empty one. ``segments`` changes only the cost.
     """
     computed = from_texts(lambda texts: [simhashes(texts, shingle_words)], "value BIGINT", text)
     members = materialize(
@@ -133,6 +143,7 @@ def simhash_groups(
         .hint("rebalance")
     )
     points = materialize(members.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
+    segments = segments or fitting_segments(points.count(), max_distance)
     links = materialize(hamming_links(points, max_distance, segments))
     linked = materialize(connected_components(links.union(links.select("neighbour", "node"))))
 
@@ -146,7 +157,10 @@ def simhash_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", **options) -> DataFrame:
-    """The documents that are the smallest id of their group in ``simhash_groups``, unchanged."""
+    """The documents that are the smallest id of their group in ``simhash_groups``, unchanged.
+
+    Documents are told apart by their ids, so all rows of a kept id stay, repeated or not.
+    """
     groups = simhash_groups(docs, doc_id=doc_id, **options)
     kept = groups.where(F.col("doc_id") == F.col("component_id")).select("component_id")
     return docs.join(kept, docs[doc_id] == kept["component_id"], "left_semi")
