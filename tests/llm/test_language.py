@@ -1,4 +1,8 @@
+import pickle
+import random
+import string
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -37,6 +41,50 @@ def test_close_languages_are_told_apart_within_their_family(spark, model):
     assert {row.lang: row.lang_family for row in found} == families
 
 
+def test_the_machine_minimises_the_squared_hinge_loss(monkeypatch):
+    monkeypatch.setattr(language, "_MAX_EPOCHS", 1000)
+    monkeypatch.setattr(language, "_TOLERANCE", 1e-4)
+    examples = [language.gram_features(prose(i, 8, "ab ba").encode()) for i in range(20)]
+    signs, dense = np.array([1, -1] * 10), np.zeros((20, 1 << 16))
+    for row, (slots, values) in zip(dense, examples, strict=True):
+        row[slots] = values
+    used = dense.any(axis=0)
+    signed, plain = signs[:, None] * dense[:, used], np.zeros(used.sum())
+    for _ in range(20_000):
+        plain -= 0.002 * (plain - 20 * np.maximum(1 - signed @ plain, 0) @ signed)
+
+    def loss(weights):
+        return weights @ weights / 2 + 10 * (np.maximum(1 - signed @ weights, 0) ** 2).sum()
+
+    assert loss(language.fit_svm(examples, signs)[used]) == pytest.approx(loss(plain), rel=1e-4)
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_the_side_with_most_wins_then_the_best_margin_then_the_first_code_wins(seed):
+    draw, sides = random.Random(seed), [(code,) for code in "abcd"]
+    margins = {pair: draw.choice([-2, -1, 0, 1, 2]) for pair in combinations(sides, 2)}
+    machines = {pair: (np.array([5]), np.array([margin])) for pair, margin in margins.items()}
+    margins |= {(b, a): -margin for (a, b), margin in margins.items()}
+    own = {side: [margins[side, other] for other in sides if other != side] for side in sides}
+    best = max(sides, key=lambda side: (sum(margin > 0 for margin in own[side]), min(own[side])))
+    found = language.Tournament(sides, machines).winner((np.array([3, 5, 9]), np.ones(3)))
+    assert found == (best, min(own[best]))
+
+
+def test_hundreds_of_unlisted_languages_give_a_small_model(spark):
+    def documents(numbers):
+        for code in range(1100):
+            draw = random.Random(code)
+            syllables = " ".join("".join(draw.choices(string.ascii_lowercase, k=3)) for _ in "abcd")
+            yield from ((code, prose(n, 30, syllables), f"x{code}") for n in numbers)
+
+    model = train_language_model(frame(spark, documents([1, 2]), LABELLED))
+    assert len(pickle.dumps(model)) < 50 << 20
+    found = identify_languages(frame(spark, documents([3]), LABELLED), model).collect()
+    assert len({row.lang_family for row in found}) == 4
+    assert sum(row.lang_pred == row.lang for row in found) > 0.98 * len(found)
+
+
 def test_a_long_text_has_the_same_features_when_counted_in_parts(monkeypatch):
     whole = language.gram_features(prose(0, 300).encode())
     monkeypatch.setattr(language, "_BYTES_AT_ONCE", 100)

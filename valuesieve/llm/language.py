@@ -2,13 +2,16 @@
 
 Both steps are tournaments of one-versus-one linear support vector machines over hashed byte
 n-grams. A machine for two close languages sees only those two, so all of its weight goes to what
-tells them apart. The machines are trained side by side, each in a Spark task of its own.
+tells them apart. The machines are trained side by side in Spark tasks.
+
+Languages of no listed family are grouped by the likeness of their texts, into families and these
+into branches, so that there are about two machines for each of them however many they are.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -20,10 +23,10 @@ from pyspark.sql import functions as F
 from valuesieve.llm.frames import from_texts, text_bytes, with_fields
 from valuesieve.llm.training import SampleBound, bounded_sample, class_sizes, sigmoid
 from valuesieve.llm.words import fold
-from valuesieve.workspace import small_table
+from valuesieve.workspace import materialize, small_table, task_count
 
 UNDETERMINED = "und"
-# ISO 639-1 codes by language family. A language that is not listed forms a family of its own.
+# ISO 639-1 codes by language family.
 FAMILIES = {
     "Baltic": ("lt", "lv"),
     "Celtic": ("br", "cy", "ga", "gd"),
@@ -43,6 +46,8 @@ _FEATURE_BITS = 16
 _GRAM_MASKS = np.array([[0xFFFF], [0xFFFFFF], [0xFFFFFFFF]], np.uint32)
 _GRAM_MULTIPLIERS = np.array([[0x9E3779B1], [0x85EBCA77], [0xC2B2AE3D]], np.uint32)
 _BYTES_AT_ONCE = 1 << 16
+_BRANCHES = 4
+_PROFILE_SLOTS = 1021
 _PENALTY = 10.0
 _MAX_EPOCHS = 30
 _TOLERANCE = 0.02
@@ -93,20 +98,27 @@ def fit_svm(examples: list[Features], signs: list[int]) -> np.ndarray:
 
 
 class Tournament:
-    """Sides that meet in pairs, with one machine for each pair."""
+    """Sides that meet in pairs, with one machine for each pair. Unused slots take no memory."""
 
-    def __init__(self, sides: list[Side], machines: Mapping[tuple[Side, Side], np.ndarray]) -> None:
+    def __init__(self, sides: list[Side], machines: Mapping[tuple[Side, Side], Features]) -> None:
         self.sides = sides
         self._pairs = np.triu_indices(len(sides), 1)
-        self._weights = np.array([machines[pair] for pair in combinations(sides, 2)]).T.copy()
+        own = [machines[pair] for pair in combinations(sides, 2)]
+        last = np.array([(1 << _FEATURE_BITS) - 1], np.uint16)
+        self._slots = np.unique(np.concatenate([last, *(slots for slots, _ in own)]))
+        self._weights = np.zeros((len(self._slots), len(own)), np.float16)
+        for machine, (slots, weights) in enumerate(own):
+            self._weights[np.searchsorted(self._slots, slots), machine] = weights
 
     def winner(self, features: Features) -> tuple[Side, float]:
         """The side with the most wins, and the margin of its closest match, which breaks ties."""
         if len(self.sides) == 1:
             return self.sides[0], np.inf
         slots, values = features
+        rows = np.searchsorted(self._slots, slots.astype(np.uint16))
+        values = values * (self._slots.take(rows) == slots)
         margins = np.full((len(self.sides),) * 2, np.inf)
-        margins[self._pairs] = values @ self._weights.take(slots, axis=0)
+        margins[self._pairs] = values @ self._weights.take(rows, axis=0)
         margins.T[self._pairs] = -margins[self._pairs]
         closest = margins.min(axis=1)
         best = np.lexsort((-closest, -(margins > 0).sum(axis=1)))[0]
@@ -115,7 +127,10 @@ class Tournament:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A tournament between the families and one within each. A family is the tuple of its codes."""
+    """A tournament between the families, and one ``within`` each family or branch of several.
+
+    A family or branch is the tuple of its codes.
+    """
 
     between: Tournament
     within: dict[Side, Tournament]
@@ -123,20 +138,62 @@ class LanguageModel:
 
     def predict(self, text: bytes) -> tuple[str, str, float]:
         """The family, language and score of a text."""
-        if not self.within or not any(map(str.isalpha, text.decode(errors="replace"))):
+        if not self.family_names or not any(map(str.isalpha, text.decode(errors="replace"))):
             return UNDETERMINED, UNDETERMINED, 0.0
         features = gram_features(text)
-        family, family_margin = self.between.winner(features)
-        (language,), margin = self.within[family].winner(features)
-        score = float(sigmoid(_SCORE_SLOPE * min(family_margin, margin)))
-        return self.family_names[family], language, score
+        side, closest = self.between.winner(features)
+        family = self.family_names[side]
+        while len(side) > 1:
+            side, margin = self.within[side].winner(features)
+            closest = min(closest, margin)
+        return family, side[0], float(sigmoid(_SCORE_SLOPE * closest))
+
+
+def _profile(rows: pa.Table) -> pa.Table:
+    """A language's n-grams, folded into a short vector of length 1."""
+    texts = rows.sort_by("filled")["text"].to_pylist()
+    folded = sum(
+        np.bincount(slots % _PROFILE_SLOTS, values, _PROFILE_SLOTS)
+        for slots, values in map(gram_features, texts)
+    )
+    unit = (folded / np.linalg.norm(folded)).astype(np.float32)
+    return pa.table({"label": rows["label"][:1], "profile": [unit.tobytes()]})
+
+
+def _halves(codes: Side, profiles: Mapping[str, np.ndarray]) -> list[Side]:
+    """Two equal groups, cut across the direction in which the languages differ most."""
+    vectors = np.array([profiles[code] for code in codes])
+    places = np.linalg.svd(vectors - vectors.mean(axis=0), full_matrices=False).U[:, 0]
+    halves = np.array_split(np.argsort(places, kind="stable"), 2)
+    return [tuple(codes[i] for i in sorted(half)) for half in halves]
+
+
+def _branches(codes: Side, profiles: Mapping[str, np.ndarray]) -> Iterator[tuple[Side, list[Side]]]:
+    """``codes`` and each branch below them, with the sides that it is divided into."""
+    if len(codes) <= _BRANCHES:
+        yield codes, [(code,) for code in codes]
+        return
+    sides = sorted(side for half in _halves(codes, profiles) for side in _halves(half, profiles))
+    yield codes, sides
+    for side in sides:
+        yield from _branches(side, profiles)
+
+
+def _grouped(codes: Side, sample: DataFrame) -> dict[Side, list[Side]]:
+    profiles = {}
+    if len(codes) > _BRANCHES:
+        found = sample.groupBy("label").applyInArrow(_profile, "label STRING, profile BINARY")
+        profiles = {code: np.frombuffer(profile, np.float32) for code, profile in found.collect()}
+    return dict(_branches(codes, profiles))
 
 
 def _fit_machine(rows: pa.Table) -> pa.Table:
     rows = rows.sort_by([("filled", "ascending"), ("label", "ascending")])
     examples = [gram_features(text.as_py()) for text in rows["text"]]
     weights = fit_svm(examples, rows["sign"].to_pylist())
-    return pa.table({"machine": rows["machine"][:1], "weights": [weights.tobytes()]})
+    slots = np.flatnonzero(weights).astype(np.uint16)
+    sparse = [slots.tobytes()], [weights[slots].astype(np.float16).tobytes()]
+    return pa.table([rows["machine"][:1], *sparse], ["machine", "slots", "weights"])
 
 
 def _fit_machines(sample: DataFrame, pairs: list[tuple[Side, Side]]) -> dict:
@@ -154,11 +211,14 @@ def _fit_machines(sample: DataFrame, pairs: list[tuple[Side, Side]]) -> dict:
     fitted = (
         sample.join(F.broadcast(entrants), "label")
         .where(F.col("filled") < F.col("quota"))
-        .repartitionById(max(len(pairs), 1), F.col("machine"))
+        .repartitionById(min(len(pairs) + 1, task_count(sample.sparkSession)), F.col("machine"))
         .groupBy("machine")
-        .applyInArrow(_fit_machine, "machine INT, weights BINARY")
+        .applyInArrow(_fit_machine, "machine INT, slots BINARY, weights BINARY")
     )
-    return {pairs[row.machine]: np.frombuffer(row.weights, np.float32) for row in fitted.collect()}
+    return {
+        pairs[machine]: (np.frombuffer(slots, np.uint16), np.frombuffer(weights, np.float16))
+        for machine, slots, weights in fitted.collect()
+    }
 
 
 def train_language_model(
@@ -171,7 +231,9 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn every language of ``docs`` from a sample of at most ``bound`` for each.
 
-    Rows with a null language or without a letter teach nothing, and repeated rows count once.
+    Rows with a null language or without a letter teach nothing, and repeated rows count once. Up to
+    four languages outside ``families`` each form their own, and more are grouped into four, named
+    by their first code and a plus. The model takes at most 0.5 MB for each such language.
     """
     examples = docs.where(F.col(text).rlike(r"\p{L}")).select(
         text_bytes(text).alias("text"), F.col(language).alias("label")
@@ -180,17 +242,18 @@ def train_language_model(
     family_of = {code: family for family, codes in families.items() for code in codes}
     members = defaultdict(tuple)
     for code in sizes:
-        members[family_of.get(code, code)] += (code,)
-
-    top = list(members.values())
-    lower = {family: [(code,) for code in family] for family in top}
-    pairs = [pair for sides in (top, *lower.values()) for pair in combinations(sides, 2)]
-    machines = _fit_machines(bounded_sample(examples, sizes, bound), pairs)
-    return LanguageModel(
-        between=Tournament(top, machines),
-        within={family: Tournament(sides, machines) for family, sides in lower.items()},
-        family_names={family: name for name, family in members.items()},
-    )
+        members[family_of.get(code)] += (code,)
+
+    sample, unlisted = materialize(bounded_sample(examples, sizes, bound)), members.pop(None, ())
+    divided = _grouped(unlisted, sample)
+    names = {side: side[0] + "+" * (len(side) > 1) for side in divided.pop(unlisted)}
+    names |= {family: name for name, family in members.items()}
+    divided |= {family: [(code,) for code in family] for family in members.values()}
+    top = sorted(names)
+    pairs = [pair for sides in (top, *divided.values()) for pair in combinations(sides, 2)]
+    machines = _fit_machines(sample, pairs)
+    within = {own: Tournament(sides, machines) for own, sides in divided.items() if len(own) > 1}
+    return LanguageModel(Tournament(top, machines), within, names)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, *, text: str = "text") -> DataFrame:
@@ -199,6 +262,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, text: str = "te
     The score runs from 0 to 1 and is near 0.5 where the closest match was a toss-up. A text that is
     null or has no letter is ``und`` with score 0, as is every text if the model learned nothing. An
     exact tie goes to the code that sorts first. Columns with those three names are replaced.
+    Repeated rows get equal results, and an empty table gives an empty one.
     """
 
     def predict(texts: list[bytes]) -> list[tuple]:
