@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import by_id, frame, prose, table, with_clashes
+from valuesieve.llm import frames, toxicity
 from valuesieve.llm.jobs import rate_quality, rate_toxicity
 from valuesieve.llm.quality import FactorisationMachine, score_quality, train_quality_model
 from valuesieve.llm.toxicity import (
@@ -50,13 +51,40 @@ def test_each_language_gets_its_own_threshold(spark):
     rows += [("fr", 0.9, 1), (None, 0.05, 0), ("en", 0.99, None), ("en", None, 1)]
     scored = with_clashes(frame(spark, rows, "lang STRING, toxicity DOUBLE, toxic INT"), "flagged")
     thresholds = calibrate_thresholds(scored)
-    assert thresholds.by_language == pytest.approx({"en": 0.7, "de": 0.2}, abs=0.002)
+    by_language = dict(thresholds.by_language.collect())
+    assert by_language == pytest.approx({"en": 0.7, "de": 0.2}, abs=0.002)
     assert thresholds.default == pytest.approx(0.2, abs=0.002)
     flagged = thresholds.flag(scored).dropna(subset=["toxicity", "toxic"]).collect()
     assert all(row.flagged == row.toxic for row in flagged)
     assert calibrate_thresholds(scored.limit(0)).default == 0.5
 
 
+@pytest.mark.parametrize("broadcast_values", [0, 10**5])
+def test_thousands_of_languages_and_a_score_at_the_threshold(spark, monkeypatch, broadcast_values):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_VALUES", broadcast_values)
+    wanted = {f"l{i}": (i % 7 + 1) / 8 for i in range(1800)}
+    rows = [(code, at - 0.0005 * (1 - own), own) for code, at in wanted.items() for own in (0, 1)]
+    scored = frame(spark, rows, "lang STRING, toxicity DOUBLE, toxic INT")
+    flagged = calibrate_thresholds(scored, min_examples=1).flag(scored).collect()
+    assert {row.lang: row.threshold for row in flagged} == wanted
+    assert len(flagged) == len(rows) and all(row.flagged == row.toxic for row in flagged)
+
+
+def test_the_network_is_a_plain_convolution_with_max_pooling(monkeypatch):
+    monkeypatch.setattr(toxicity, "_WORDS_AT_ONCE", 7)
+    random, text = np.random.default_rng(0), prose(0, 40).encode()
+    model = toxicity.ToxicityModel(random)
+    model.embeddings[1:] = random.normal(size=model.embeddings[1:].shape)
+    words = [model.embeddings[rows].sum(axis=0) for rows in toxicity._embedding_rows([text])[0]]
+    logit = model.output_bias[0]
+    for number, width in enumerate(np.repeat(toxicity.FILTER_WIDTHS, 8)):
+        taps = model.filters[number].reshape(-1, len(words[0]))
+        responses = [sum(taps[i] @ words[at + i] for i in range(width)) for at in range(41)]
+        logit += model.output[number] * max(max(responses) + model.filter_bias[number], 0)
+    (score,) = model.score([text])
+    assert np.log(score / (1 - score)) == pytest.approx(logit, rel=1e-4)
+
+
 def test_the_sum_of_squares_equals_the_sum_over_pairs():
     random = np.random.default_rng(0)
     machine = FactorisationMachine(20, 4, random)
@@ -101,6 +129,11 @@ def test_toxicity_on_held_out_documents(spark, large_corpus):
     false_alarms, hits = held_out_rates(scored, large_corpus, "toxic", itemgetter("quality"))
     assert false_alarms < 0.01
     assert hits > 0.9
+    false_alarms, hits = held_out_rates(scored, large_corpus, "toxic")
+    assert false_alarms < 0.01 and hits > 0.87
+    by_language = scored.withColumn("predicted", F.col("flagged"))
+    flagged_alarms, flagged_hits = held_out_rates(by_language, large_corpus, "toxic")
+    assert flagged_alarms < 0.015 and flagged_hits > hits - 0.02
 
 
 def test_quality_on_held_out_documents(spark, large_corpus):

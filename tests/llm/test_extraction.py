@@ -1,3 +1,5 @@
+import re
+from html import unescape
 from itertools import product
 
 import numpy as np
@@ -67,6 +69,16 @@ def test_viterbi_and_forward_backward_match_enumeration(seed):
     assert decoded == paths[totals.argmax()].tolist()
 
 
+def test_a_tie_leaves_the_doubtful_blocks_out():
+    chain = [Observation(features, "step") for features in (["sure"], [], ["sure"], [])]
+    assert ChainModel({"sure": 1.0}, {}).decode(chain) == [True, False, True, False]
+
+
+def test_an_inline_element_names_only_a_block_that_it_fills():
+    html = '<p><i class="a"> x <i>y</i> z</i><p><i class="b">x</i> y</p><ins id="c"><div>z</div>'
+    assert [block.element.words for block in read_page(html).blocks] == [("a",), (), ("c",)]
+
+
 def test_unseen_pages_are_extracted_exactly(spark, model):
     pages = frame(spark, [made_page(seed) for seed in range(100, 160)], PAGES)
     assert all(row.text == row.main_text for row in extract_main_text(pages, model).collect())
@@ -96,5 +108,6 @@ def test_the_job_returns_each_article(spark, large_corpus):
     found = by_id(extract_pages(spark, large_corpus), "page_id")
     for page in table(large_corpus, "pages"):
         article = page["html"].partition("<article>")[2].partition("</article>")[0]
-        expected = "\n\n".join(block.text for block in read_page(article).blocks)
+        parts = re.split("</?(?:h1|p)>", article.replace("<b>", "").replace("<br>", " "))
+        expected = "\n\n".join(filter(None, (" ".join(unescape(part).split()) for part in parts)))
         assert tuple(found[page["page_id"]])[1:] == (page["url"], expected, len(expected))

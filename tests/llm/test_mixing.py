@@ -3,10 +3,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, by_id, frame, prose, with_clashes
 from valuesieve.llm import mixing
-from valuesieve.llm.jobs import MIXED_DIMENSIONS, mix_sources, mixture_of
+from valuesieve.llm.jobs import MIXED_DIMENSIONS, mix_sources, mixture_of, read_corpus_table
 from valuesieve.llm.mixing import attainable, draw_mixture, fit_mixture, rake, tempered_targets
 from valuesieve.llm.topics import document_profiles
 
@@ -128,10 +129,58 @@ def test_odd_texts_and_an_empty_table(odd_docs, no_docs):
     assert mixture_of(no_docs).collect() == []
 
 
+def test_a_language_is_centred_on_its_own_mean_however_many_there_are(spark):
+    rows = [(i, prose(i, 30), f"l{i}" if i else None, "web", 0) for i in range(1800)]
+    assert {row.topic for row in document_profiles(frame(spark, rows, DOCUMENTS)).collect()} == {0}
+
+
+def plain_mixture(rows):
+    """The targets and the chance of each cell, by bisection and plain loops."""
+    sizes, low, high = Counter(), 0.0, 1e6
+    for row in rows:
+        sizes[tuple(row[column] for column in MIXED_DIMENSIONS)] += row.n_tokens
+    for _ in range(100):
+        level = (low + high) / 2
+        amounts = {cell: min(size, level * size**0.7) for cell, size in sizes.items()}
+        low, high = (level, high) if sum(amounts.values()) < sizes.total() / 2 else (low, level)
+
+    def marginal(tokens, axis):
+        return sum((Counter({cell[axis]: tokens[cell]}) for cell in sizes), Counter())
+
+    targets, products = [marginal(amounts, axis) for axis in range(3)], dict.fromkeys(sizes, 1.0)
+    for axis in [0, 1, 2] * 40:
+        reached = marginal({cell: sizes[cell] * min(products[cell], 1) for cell in sizes}, axis)
+        for cell in sizes:
+            products[cell] *= targets[axis][cell[axis]] / reached[cell[axis]]
+    return targets, {cell: min(product, 1) for cell, product in products.items()}
+
+
+def assert_plain_mixture(rows):
+    targets, chances = plain_mixture(rows)
+    for column, wanted in zip(MIXED_DIMENSIONS, targets, strict=True):
+        assert token_sums(rows, column, lambda row: row.probability) == pytest.approx(wanted)
+    found = {tuple(row[column] for column in MIXED_DIMENSIONS): row.probability for row in rows}
+    assert found == pytest.approx(chances, rel=0.01)
+    assert rows[0].target_gap < 1e-6
+
+
 def test_the_job_flattens_every_dimension(spark, corpus):
     rows = mix_sources(spark, corpus).collect()
+    assert_plain_mixture(rows)
     for column in MIXED_DIMENSIONS:
-        before = token_sums(rows, column, lambda row: 1)
-        scale = before.total() / 2 / sum(size**0.7 for size in before.values())
-        wanted = {value: scale * size**0.7 for value, size in before.items()}
-        assert token_sums(rows, column, lambda row: row.probability) == pytest.approx(wanted)
+        before = token_sums(rows, column, lambda row: 0.5).values()
+        after = token_sums(rows, column, lambda row: row.probability).values()
+        assert min(before) < min(after) < max(after) < max(before)
+
+
+def test_sources_of_one_language_each_meet_all_targets(spark, corpus):
+    source = F.when(F.col("lang") == "en", F.col("source")).otherwise(F.col("lang"))
+    docs = read_corpus_table(spark, corpus, "documents").withColumn("source", source)
+    assert_plain_mixture(mixture_of(docs).collect())
+
+
+def test_contradictory_targets_leave_a_visible_gap(spark, caplog):
+    docs = frame(spark, [(1, "a", "x", 100), (2, "b", "y", 100)], SIZES)
+    mixture = fit_mixture(docs, {"source": {"a": 1, "b": 4}, "lang": {"x": 4, "y": 1}})
+    assert mixture.gap == pytest.approx(0.6)
+    assert "misses its targets by 60.0%" in caplog.text

@@ -1,14 +1,18 @@
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpora import DOCUMENTS, by_id, frame, prose, with_clashes
+from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, by_id, frame, prose, with_clashes
+from valuesieve.sources.table_folder import TableFolder
 
 
 def run_on(spark, docs, folder):
     """The result of every stage, by its name."""
     docs.write.parquet(f"{folder}/documents.parquet")
     corpus_pipeline.run(spark, str(folder), f"{folder}/out")
-    return {name: spark.read.parquet(f"{folder}/out/{name}") for name, _ in corpus_pipeline.STAGES}
+    tables = {name: next(folder.glob(f"out/{name}-*")) for name, _ in corpus_pipeline.STAGES}
+    return {name: TableFolder(spark, str(path)).read() for name, path in tables.items()}
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
@@ -42,3 +46,54 @@ def test_odd_and_empty_corpora(spark, tmp_path, request, docs):
     ids = [{row.doc_id for row in stage.collect()} for stage in (docs, *stages)]
     assert all(later <= earlier for earlier, later in zip(ids, ids[1:]))
     assert ids[-1] == ids[-2]
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    {
+        "language_id": [3, 4, 6, 7, 8, 9, 10] * 2,
+        "simhash_near_dedup": [0, 3, 4, 5, 6, 7, 8, 9, 10] * 2,
+        "substring_dedup": [0, 1, 2, 3, 4, 5, 6, 7, 10] * 2 + [8, 9],
+    }.items(),
+)
+def test_each_filter_keeps_exactly_these_odd_rows(spark, odd_docs, name, kept):
+    docs = with_clashes(odd_docs.union(odd_docs), "lang_score", "component_id", "n_words")
+    texts = dict(enumerate(ODD_TEXTS)) | ({8: "again"} if name == "substring_dedup" else {})
+    found = dict(corpus_pipeline.STAGES)[name](spark, docs, "unused")
+    assert found.columns == odd_docs.columns
+    rows = sorted(found.collect(), key=lambda row: row.doc_id)
+    assert [row.doc_id for row in rows] == sorted(kept)
+    assert all((row.text or "").split() == (texts[row.doc_id] or "").split() for row in rows)
+
+
+def test_odd_rows_are_drawn_with_their_repeats_and_all_packed(spark, odd_docs):
+    docs = with_clashes(odd_docs.union(odd_docs), "selected", "start")
+    drawn = [row.doc_id for row in corpus_pipeline.mixture_of(docs).collect() if row.selected]
+    mixed = corpus_pipeline.draw_balanced_mix(spark, docs, "unused").collect()
+    assert sorted(row.doc_id for row in mixed) == sorted(drawn) == sorted([*set(drawn)] * 2) != []
+    pieces = corpus_pipeline.pack_sequences(spark, docs, "unused").where("start = 0").collect()
+    assert sorted(piece.doc_id for piece in pieces) == sorted([*range(11)] * 2)
+
+
+def test_a_stopped_run_repeats_no_finished_stage_unless_its_input_changed(
+    spark, tmp_path, monkeypatch
+):
+    def dropping(number):
+        def stage(spark, docs, sf_dir):
+            called.append(number)
+            has_stopped = F.assert_true(F.lit(len(called) != 3) | (F.col("doc_id") < 8))
+            return docs.where((F.col("doc_id") != number) & has_stopped.isNull())
+
+        return f"drop_{number}", stage
+
+    def run():
+        return sorted(by_id(corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")))
+
+    called, documents = [], f"{tmp_path}/documents.parquet"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(dropping, range(1, 6))))
+    frame(spark, [(i, "") for i in range(9)]).write.parquet(documents)
+    with pytest.raises(PySparkException):
+        run()
+    assert run() == [0, 6, 7, 8] and called == [1, 2, 3, 3, 4, 5]
+    frame(spark, [(9, "")]).write.parquet(documents, "append")
+    assert run() == [0, 6, 7, 8, 9]

@@ -8,72 +8,69 @@ from typing import NamedTuple
 
 from valuesieve.llm.crf import Observation
 from valuesieve.llm.html_blocks import HEADINGS, Element, Page
-
-# Tags, and words in classes, ids and roles, with which pages mark their furniture and their
-# content.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_NAME = re.compile(
-    r"\b(?:ads?|adbox|adslot|alert|foot|gdpr|nav|navbar|pager|rail|side|tags)\b"
-    # These also count within a longer word, as in "commentlist".
-    r"|advert|banner|breadcrumb|byline|comment(?!ary)|complementary|consent|contentinfo|cookie"
-    r"|copyright|dialog|disqus|footer|header|hidden|login|masthead|menu|modal|navigation"
-    r"|newsletter|notice|pagination|popup|promo|related|replies|reply|respond|share|sidebar"
-    r"|signup|social|sponsor|subscribe|toolbar|widget"
+from valuesieve.llm.page_marks import (
+    CONTENT_TAGS,
+    FURNITURE,
+    HINT,
+    furniture_mark,
+    is_content,
+    is_heading,
 )
-_CONTENT_TAGS = frozenset(("article", "main"))
-_CONTENT_NAMES = frozenset("article body content entry main post story text".split())
-_HEADING_NAMES = frozenset(("heading", "headline", "title"))
+
 # Elements that are part of a text rather than a place for one.
 _TEXT_PARTS = HEADINGS | frozenset(
-    "blockquote caption dd dl dt figcaption figure hgroup li ol p pre table tbody tfoot th thead "
-    "tr ul".split()
+    "blockquote caption dd dl dt figcaption figure hgroup li ol p pre span table tbody tfoot th "
+    "thead tr ul".split()
 )
-_FURNITURE_DISCOUNT = 0.005
+_FURNITURE_DISCOUNT, _HINT_DISCOUNT = 0.005, 0.03
 _CONTENT_BONUS, _HEADLINE_BONUS = 10, 30
 _FAR = 3
+_SHORT_CHARS = 40
+_STEM_CHARS = 6
+_NEAREST_WORDS = 8
+_WORD = re.compile(r"[^\W\d_]+|\d+")
 
 
 class Ancestry(NamedTuple):
     """What an element takes from itself and its ancestors.
 
-    ``furniture`` and ``content`` are the innermost elements marked as such, and ``container`` is
-    the innermost one that is not part of a text.
+    ``furniture``, ``hint`` and ``content`` are the innermost elements marked as such, and
+    ``container`` is the innermost one that is not part of a text.
     """
 
     tags: frozenset[str]
     furniture: Element | None
+    hint: Element | None
     content: Element | None
     container: Element
 
 
 def ancestries(page: Page) -> dict[Element, Ancestry]:
     body, *elements = page.elements
-    found = {body: Ancestry(frozenset(), None, None, body)}
+    found = {body: Ancestry(frozenset(), None, None, None, body)}
     parents = {element.parent for element in elements}
     for element in elements:
-        tags, furniture, content, container = found[element.parent]
-        tag, names = element.tag, element.names
-        if tag in _FURNITURE_TAGS or names and _FURNITURE_NAME.search(" ".join(names)):
+        tags, furniture, hint, content, container = found[element.parent]
+        tag, mark = element.tag, furniture_mark(element)
+        if mark == FURNITURE:
             furniture = element
-        elif tag in _CONTENT_TAGS or not _CONTENT_NAMES.isdisjoint(names):
+        elif mark == HINT:
+            hint = element
+        if mark != FURNITURE and is_content(element):
             content = element
         # A cell or div that holds blocks of its own lays out the page; any other is a paragraph.
         if tag not in _TEXT_PARTS and (tag not in ("div", "td") or element in parents):
             container = element
-        found[element] = Ancestry(tags | {f"in {tag}"}, furniture, content, container)
+        found[element] = Ancestry(tags | {f"in {tag}"}, furniture, hint, content, container)
     return found
 
 
-def _is_heading(element: Element) -> bool:
-    return element.tag in HEADINGS or not _HEADING_NAMES.isdisjoint(element.names)
-
-
 def _headline(page: Page, ancestry: dict[Element, Ancestry]) -> int | None:
     """The number of the heading that most looks like the page's own."""
     best, best_merit = None, 0
     for number, block in enumerate(page.blocks):
-        tag, names = block.element.tag, block.element.names
-        if tag in ("h1", "h2") or tag == "div" and not _HEADING_NAMES.isdisjoint(names):
+        tag = block.element.tag
+        if tag in ("h1", "h2", "div") and is_heading(block.element):
             own = ancestry[block.element]
             merit = 2 * (tag == "h1") + 2 * (block.text in page.title) + (own.content is not None)
             merit += 2 * (own.furniture is None) - 2 * (block.link_chars > 0)
@@ -107,13 +104,52 @@ def _core(
     for block in page.blocks:
         own = ancestry[block.element]
         is_near = own.container is home or home.depth > 0 and above_home[block.element] == 0
-        weight = _FURNITURE_DISCOUNT if own.furniture else 1
+        weight = _FURNITURE_DISCOUNT if own.furniture else _HINT_DISCOUNT if own.hint else 1
         weight *= (_CONTENT_BONUS if own.content else 1) * (_HEADLINE_BONUS if is_near else 1)
         if block.element.tag not in HEADINGS:
             prose[own.container] += weight * (len(block.text) - block.link_chars)
     return max(prose, key=prose.get, default=home)
 
 
+def _stems(text: str) -> list[str]:
+    """The beginnings of the words of a short text, with one sign for all numbers."""
+    words = _WORD.findall(text.lower()) if len(text) <= _SHORT_CHARS else ()
+    return ["#" if word.isdigit() else word[:_STEM_CHARS] for word in words]
+
+
+def _nearest_names(page: Page, outer: set[Element]) -> dict[Element, tuple[str, ...]]:
+    """For every element the stems of its own and its ancestors' names, but for ``outer`` ones."""
+    found: dict[Element, tuple[str, ...]] = {}
+    for element in page.elements:
+        own = () if element in outer else (word[:_STEM_CHARS] for word in element.words)
+        found[element] = (*own, *found.get(element.parent, ()))[:_NEAREST_WORDS]
+    return found
+
+
+def _captions(page: Page, ancestry: dict[Element, Ancestry], outer: set[Element]) -> dict:
+    """For every element the stems of the short blocks that open the inner containers around it."""
+    opening: dict[Element, str] = {}
+    for block in page.blocks:
+        opening.setdefault(ancestry[block.element].container, block.text)
+    found: dict[Element, tuple[str, ...]] = {}
+    for element in page.elements:
+        own = _stems(opening[element]) if element in opening and element not in outer else ()
+        found[element] = (*found.get(element.parent, ()), *own)[:_NEAREST_WORDS]
+    return found
+
+
+def _link_shares(page: Page) -> dict[Element, int]:
+    """How many quarters of all the text below each element lie in links."""
+    chars, linked = Counter(), Counter()
+    for block in page.blocks:
+        chars[block.element] += len(block.text)
+        linked[block.element] += block.link_chars
+    for element in reversed(page.elements):
+        chars[element.parent] += chars[element]
+        linked[element.parent] += linked[element]
+    return {element: round(4 * linked[element] / size) for element, size in chars.items() if size}
+
+
 def observations(page: Page) -> list[Observation]:
     """The features of each block, and the kind of step that leads to it from the block before.
 
@@ -125,25 +161,30 @@ def observations(page: Page) -> list[Observation]:
     home = page.elements[0]
     if headline is not None:
         home = ancestry[page.blocks[headline].element].container
-        if home.tag == "header" or "header" in home.names:
+        if home.tag == "header" or "header" in home.words:
             home = home.parent
 
     above_home = _steps_up(page, home)
     core = _core(page, ancestry, home, above_home)
     around_core, above_core = set(_lineage(core)), _steps_up(page, core)
     # The tag that says how far the article reaches, however deep its sections are nested.
-    scope = next((own for own in _lineage(core) if own.tag in _CONTENT_TAGS), None)
+    scope = next((own for own in _lineage(core) if own.tag in CONTENT_TAGS), None)
     is_undivided = all(ancestry[block.element].container is core for block in page.blocks)
+    outer = around_core if headline is None else set(_lineage(home))
+    names, captions = _nearest_names(page, outer), _captions(page, ancestry, outer)
+    link_shares = _link_shares(page)
 
     found, before = [], None
     for number, block in enumerate(page.blocks):
         element, text = block.element, block.text
-        tags, furniture, content, container = ancestry[element]
+        tags, furniture, hint, content, container = ancestry[element]
         # A mark on an element around the whole article, such as "with-sidebar", says little.
-        mark = "outer" if furniture in around_core else "furniture" if furniture else "plain"
+        mark = "outer" if furniture in around_core else FURNITURE if furniture else "plain"
+        if hint and mark != FURNITURE and hint not in outer:
+            mark = HINT
         from_core, from_home = min(above_core[element], _FAR), min(above_home[element], _FAR)
         side = "none" if headline is None else (number > headline) - (number < headline)
-        kind = "heading" if _is_heading(element) else element.tag
+        kind = "heading" if is_heading(element) else element.tag
         links = -(-4 * block.link_chars // len(text))
         in_scope = scope and above_core[element] <= above_core[scope] and scope.tag
         is_like_core = (container.tag, container.names) == (core.tag, core.names)
@@ -165,9 +206,19 @@ def observations(page: Page) -> list[Observation]:
             f"links {links}",
             f"links {links} {kind} {side}",
             f"stop {text[-1] in '.!?'} copyright {'©' in text}",
-            *tags,
-            *container.names,
+            f"container links {link_shares[container]} {container in outer}",
+            *sorted(tags),
+            *(f"name {stem}" for stem in dict.fromkeys(names[element])),
+            *(f"under {stem}" for stem in dict.fromkeys(captions[element])),
+            *(f"word {stem}" for stem in _stems(text) if number != headline),
         ]
+        if mark == HINT:
+            features += [
+                f"hint {'heading' if is_heading(hint) else hint.tag} {hint.is_anchor}",
+                f"hint links {link_shares[hint]} {hint.is_anchor}",
+                f"hint anchor {hint.is_anchor}",
+                f"hint echoed {not set(names[hint]).isdisjoint(captions[hint] or _stems(text))}",
+            ]
         if before is None or container is before:
             step = "within" if before else "first"
         elif container.parent is before or before.parent is container:

@@ -20,7 +20,7 @@ from valuesieve.llm.html_blocks import Page, read_page
 from valuesieve.llm.training import SampleBound, bounded_sample, class_sizes, collect_sample
 
 BLOCK_SEPARATOR = "\n\n"
-TRAINING_PAGES = SampleBound(rows=1000, text_bytes=32 << 20)
+TRAINING_PAGES = SampleBound(rows=2000, text_bytes=32 << 20)
 
 
 def _read(html: bytes) -> Page:
@@ -35,6 +35,8 @@ def _marked_article(page: Page) -> str | None:
     for block in page.blocks:
         own = ancestry[block.element]
         is_insert = own.furniture is not None and own.furniture.depth > articles[0].depth
+        if own.hint is not None and own.hint.depth > articles[0].depth and "in article" in own.tags:
+            return None
         if "in article" in own.tags and (block.element.tag == "h1" or not is_insert):
             texts.append(block.text)
     return BLOCK_SEPARATOR.join(texts)
@@ -45,7 +47,8 @@ def label_by_markup(
 ) -> DataFrame:
     """``html`` and ``main_text`` of those pages of a sample that have exactly one ``<article>``.
 
-    Such pages label themselves, which gives training data where none was made by hand.
+    Such pages label themselves, which gives training data where none was made by hand. One with a
+    doubtful name inside its article is left out, so that no guess becomes a label.
     """
     examples = pages.select(text_bytes(html).alias("text"), F.lit(1).alias("label"))
     sample = bounded_sample(examples, class_sizes(examples), bound)
@@ -106,7 +109,8 @@ def extract_main_text(pages: DataFrame, model: ChainModel, *, html: str = "html"
 
     Character references are decoded, and white space within a block, ``<br>`` included, becomes one
     space. Null and empty pages, and those without an article, give the empty text. Unclosed and
-    stray tags are tolerated. Every row is judged alone, so repeated rows get the same text.
+    stray tags are tolerated. Every row is judged alone, so repeated rows get the same text, and an
+    empty table gives an empty one. Where two labellings tie, the doubtful blocks are left out.
     """
 
     def extract(texts: list[bytes]) -> list[list]:

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from valuesieve.distributed.skew import hot_keys
+from valuesieve.distributed.skew import hot_keys, salted_join
 from valuesieve.functions.evaluation import once
 from valuesieve.workspace import materialize
 
 # Working arrays take some tens of times the size of their text.
 SLICE_BYTES = 1 << 20
 ROW_TAG = "row_tag"
+MAX_BROADCAST_VALUES = 100_000
 _UNTAGGED_ROWS_PER_ID = 500
 
 
@@ -50,6 +51,21 @@ def with_row_tags(rows: DataFrame) -> DataFrame:
     return materialize(rows.withColumn(ROW_TAG, F.monotonically_increasing_id()))
 
 
+def with_looked_up(rows: DataFrame, column: str, table: DataFrame) -> DataFrame:
+    """Add or replace the second column of ``table``, from its row whose first equals ``column``.
+
+    Null equals null, and a value without a row gets null. A small table is broadcast; for a large
+    one, common values are salted.
+    """
+    key, name = table.columns
+    table = materialize(table.select(F.xxhash64(key).alias("key"), name))
+    kept = rows.drop(name).select(F.struct("*").alias("row"), F.xxhash64(column).alias("key"))
+    if table.count() <= MAX_BROADCAST_VALUES:
+        return kept.join(F.broadcast(table), "key", "left").select("row.*", name)
+    dealt = kept.withColumn("lot", F.hash(F.col("row").cast("string")))
+    return salted_join(dealt, table, ["key"], spread_by="lot", how="left").select("row.*", name)
+
+
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive runs of whole texts with about ``slice_bytes`` each."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)

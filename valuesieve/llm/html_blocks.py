@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import chain
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that HTML lays out as blocks, and those whose content it does not show as running text.
@@ -18,6 +19,7 @@ _UNREAD = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title "
     "video".split()
 )
+_EMPTY = frozenset("area base col embed head html img input link meta source track wbr".split())
 # The open elements that a start tag ends, where HTML lets their end tags be left out.
 _ENDS = {
     "li": {"li"},
@@ -37,12 +39,21 @@ _HUGE_REFERENCE = re.compile(r"&#\d{1000,};?")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block-level element. ``names`` are the words of its class, id and role."""
+    """A block-level element, or an inline one that holds all the text of a block.
+
+    ``names`` are its classes, id and role, each as its words; an anchor has only an id.
+    """
 
     tag: str
-    names: tuple[str, ...]
-    parent: Element | None
-    depth: int
+    names: tuple[tuple[str, ...], ...] = ()
+    is_anchor: bool = False
+    parent: Element | None = None
+    depth: int = field(init=False)
+    words: tuple[str, ...] = field(init=False)
+
+    def __post_init__(self) -> None:
+        self.depth = self.parent.depth + 1 if self.parent else 0
+        self.words = tuple(chain.from_iterable(self.names))
 
 
 @dataclass(slots=True)
@@ -60,17 +71,19 @@ class Page:
 
     title: str = ""
     blocks: list[Block] = field(default_factory=list)
-    elements: list[Element] = field(default_factory=lambda: [Element("body", (), None, 0)])
+    elements: list[Element] = field(default_factory=lambda: [Element("body")])
 
 
-def _names(attributes: list[tuple[str, str | None]]) -> tuple[str, ...]:
-    names = []
-    for name, value in attributes:
-        if name in _NAMING_ATTRIBUTES:
-            names += map(str.lower, _NAME_WORD.findall(value or ""))
-        elif name == "hidden" or name == "style" and _INVISIBLE_STYLE.search(value or ""):
-            names.append("hidden")
-    return tuple(names)
+def _element(tag: str, attributes: list[tuple[str, str | None]], parent: Element) -> Element:
+    names, sources = [], set()
+    for attribute, value in attributes:
+        if attribute in _NAMING_ATTRIBUTES and value:
+            names += (tuple(map(str.lower, _NAME_WORD.findall(name))) for name in value.split())
+            sources.add(attribute)
+        elif attribute == "hidden" or attribute == "style" and _INVISIBLE_STYLE.search(value or ""):
+            names.append(("hidden",))
+            sources.add(attribute)
+    return Element(tag, tuple(names), sources == {"id"}, parent)
 
 
 class _BlockReader(HTMLParser):
@@ -83,6 +96,11 @@ class _BlockReader(HTMLParser):
         self._open_unread: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._in_link, self._link_chars = False, 0
+        # The outermost named inline element that is open, how many of its tag are, and those (or
+        # None) that hold the text of the present block.
+        self._inline: Element | None = None
+        self._inline_depth = 0
+        self._holders: dict[Element | None, None] = {}
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in _UNREAD or self._unread and tag in _BLOCKS:
@@ -96,17 +114,31 @@ class _BlockReader(HTMLParser):
             self._end_block()
             while (own := self._element.tag) == "p" or own in HEADINGS or own in _ENDS.get(tag, ()):
                 self._leave()
-            self._element = Element(tag, _names(attrs), self._element, self._element.depth + 1)
+            opened = _element(tag, attrs, self._element)
+            if self._inline and self._inline.parent is self._element:
+                opened = Element(tag, opened.names + self._inline.names, parent=self._element)
+            self._element = opened
             self.page.elements.append(self._element)
             self._open[tag] += 1
-        elif tag == "a":
-            self._in_link = any(name == "href" for name, _ in attrs)
         elif tag == "br":
             self._pieces.append(" ")
         elif tag == "hr":
             self._end_block()
+        elif tag not in _EMPTY:
+            self._open_inline(tag, attrs)
+
+    def _open_inline(self, tag: str, attrs: list) -> None:
+        if tag == "a":
+            self._in_link = any(name == "href" for name, _ in attrs)
+        if self._inline:
+            self._inline_depth += tag == self._inline.tag
+        elif attrs and (inline := _element(tag, attrs, self._element)).names:
+            self._inline, self._inline_depth = inline, 1
 
     def handle_endtag(self, tag: str) -> None:
+        if self._inline and tag == self._inline.tag and not self._unread:
+            self._inline_depth -= 1
+            self._inline = self._inline if self._inline_depth else None
         if tag == "a":
             self._in_link = False
         elif self._open_unread.get(tag):
@@ -121,7 +153,9 @@ class _BlockReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._unread:
             self._pieces.append(data)
-            self._link_chars += self._in_link and len(data.strip())
+            if visible := len(data.strip()):
+                self._link_chars += self._in_link and visible
+                self._holders[self._inline] = None
         elif self._unread == ["title"]:
             self.page.title = self.page.title or " ".join(data.split())
 
@@ -152,14 +186,26 @@ class _BlockReader(HTMLParser):
         left, self._element = self._element, self._element.parent
         self._open[left.tag] -= 1
         self._in_link = False
+        if self._inline and self._inline.parent is left:
+            self._inline = None
         return left.tag
 
     def _end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
                 link_chars = min(self._link_chars, len(text))
-                self.page.blocks.append(Block(text, link_chars, self._element))
-            self._pieces, self._link_chars = [], 0
+                self.page.blocks.append(Block(text, link_chars, self._holder()))
+            self._pieces, self._link_chars, self._holders = [], 0, {}
+
+    def _holder(self) -> Element:
+        """The element of the present block, with the names of any inline ones that fill it."""
+        if None in self._holders:
+            return self._element
+        names = tuple(name for inline in self._holders for name in inline.names)
+        is_text = self._element.tag in HEADINGS or self._element.tag in ("li", "p")
+        tag = self._element.tag if is_text else "span"
+        self.page.elements.append(Element(tag, names, parent=self._element))
+        return self.page.elements[-1]
 
 
 def read_page(html: str) -> Page:

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from valuesieve.llm import alignment, best_fit, mixing, packing, quality, toxicity
 from valuesieve.llm.curve_search import nearest_neighbours
-from valuesieve.llm.extraction import extract_main_text, label_by_markup, train_extractor
+from valuesieve.llm.extraction import extract_main_text, train_extractor
 from valuesieve.llm.frames import ROW_TAG
 from valuesieve.llm.language import identify_languages, train_language_model
+from valuesieve.llm.page_layouts import training_pages
 from valuesieve.llm.passages import remove_repeated_passages
 from valuesieve.llm.simhash import simhash_groups
 from valuesieve.llm.topics import document_profiles
@@ -34,10 +35,11 @@ def in_fold(fold: int, folds: int) -> Column:
 
 
 def mixture_of(docs: DataFrame) -> DataFrame:
-    """Each document's profile and draw, for half the tokens in flattened shares."""
+    """Each document's profile and draw, for half the tokens in flattened shares, and the gap."""
     profiles = document_profiles(docs)
-    targets = mixing.tempered_targets(profiles, MIXED_DIMENSIONS)
-    return mixing.draw_mixture(profiles, mixing.fit_mixture(profiles, targets))
+    targets = mixing.tempered_targets(profiles, MIXED_DIMENSIONS, token_share=mixing.TOKEN_SHARE)
+    mixture = mixing.fit_mixture(profiles, targets)
+    return mixing.draw_mixture(profiles, mixture).withColumn("target_gap", F.lit(mixture.gap))
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +74,9 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_pages(
     spark: SparkSession, data_dir: str, labelled: DataFrame | None = None
 ) -> DataFrame:
-    """Extract every page's article, learning from ``labelled`` or else from the pages' markup."""
+    """Extract every page's article, learning from ``labelled`` or else from the pages alone."""
     pages = read_corpus_table(spark, data_dir, "pages")
-    examples = materialize(label_by_markup(pages)) if labelled is None else labelled
+    examples = training_pages(pages) if labelled is None else labelled
     extracted = extract_main_text(pages, train_extractor(examples))
     n_chars = F.length("text").cast("long").alias("n_chars")
     return extracted.select("page_id", "url", "text", n_chars)
@@ -93,14 +95,19 @@ def rate_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, with a third of the labels held out of training.
 
     ``predicted`` applies one threshold to all; ``flagged`` applies that of the document's language.
+    Those are set on each half of the other labels as scored by a network that learned the other.
     """
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     held_out = in_fold(1, 3)
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    model = toxicity.train_toxicity_model(with_sampled_labels(docs, labels, "toxic"))
-    scored = materialize(toxicity.score_toxicity(docs, model).drop("text"))
-    thresholds = toxicity.calibrate_thresholds(scored.join(labels, "doc_id"))
-    return thresholds.flag(scored).select(
+
+    def score(texts: DataFrame, taught: DataFrame) -> DataFrame:
+        model = toxicity.train_toxicity_model(with_sampled_labels(docs, taught, "toxic"))
+        return materialize(toxicity.score_toxicity(texts, model).drop("text"))
+
+    first, second = (score(docs.where(in_fold(i, 3)), labels.where(~in_fold(i, 3))) for i in (0, 2))
+    thresholds = toxicity.calibrate_thresholds(first.union(second).join(labels, "doc_id"))
+    return thresholds.flag(score(docs, labels)).select(
         "doc_id",
         held_out.alias("held_out"),
         F.col("toxicity").alias("score"),

@@ -12,6 +12,7 @@ and occupied cells are kept as DataFrames, so there may be any number of them.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -31,12 +32,15 @@ Targets = Mapping[str, Weights]
 
 # Tables up to this size are broadcast and raked in memory. Joins give larger ones the same result.
 IN_MEMORY_ROWS = 200_000
+TOKEN_SHARE = 0.5
 _MAX_SWEEPS = 500
+_NOTABLE_GAP = 0.01
 _TOLERANCE = 1e-9
 # Keeps the factors of a cell finite where it is taken whole and still falls short.
 _MAX_PRODUCT = 1e6
 # A value's key is the value behind a mark, which leaves the empty key for ``None``.
 _MARK, _UNNAMED = "=", ""
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -64,12 +68,14 @@ class Mixture:
     """The fitted ``probability`` of each cell, and a report in tokens on every category.
 
     In the report, ``expected`` differs from ``target`` where the corpus cannot meet the targets.
+    ``gap`` is the largest share of the drawn tokens that any one dimension has in wrong categories.
     """
 
     targets: Targets
     weights: Mapping[str, _Table]
     cells: _Table
     report: DataFrame
+    gap: float
 
 
 def _key(column: str) -> Column:
@@ -146,6 +152,10 @@ def _attainable_goals(cells: DataFrame, weights: DataFrame, key: str, budget: fl
     """``attainable`` as the ``goal`` of each category of a table."""
     sums = cells.groupBy(key).agg(F.sum("size").alias("available"))
     margins = materialize(weights.join(sums, key, "left").fillna(0.0, "available"))
+    return _with_goals(margins, budget).select(key, "goal")
+
+
+def _with_goals(margins: DataFrame, budget: float) -> DataFrame:
     weight, available = F.col("weight"), F.col("available")
     level = 0.0
     while True:
@@ -155,7 +165,7 @@ def _attainable_goals(cells: DataFrame, weights: DataFrame, key: str, budget: fl
         ).first()
         raised = (budget - (taken or 0)) / open_weight if open_weight else level
         if raised <= level:
-            return margins.select(key, F.least(weight * level, available).alias("goal"))
+            return margins.withColumn("goal", F.least(weight * level, available))
         level = raised
 
 
@@ -206,29 +216,51 @@ def _report(
     )
 
 
+def _gap(report: DataFrame, budget: float) -> float:
+    missing = F.sum(F.greatest(F.col("target") - F.col("expected"), F.lit(0.0)))
+    gap = max(tokens for _, tokens in report.groupBy("dimension").agg(missing).collect())
+    if gap > _NOTABLE_GAP * budget:
+        _log.warning("The mixture misses its targets by %.1f%% of its tokens.", 100 * gap / budget)
+    return gap / (budget or 1)
+
+
 def tempered_targets(
-    docs: DataFrame, columns: Sequence[str], *, tokens: str = "n_tokens", exponent: float = 0.7
+    docs: DataFrame,
+    columns: Sequence[str],
+    *,
+    tokens: str = "n_tokens",
+    exponent: float = 0.7,
+    token_share: float | None = None,
 ) -> Targets:
-    """Targets that flatten each column's token shares by raising them to ``exponent``.
+    """Targets that flatten the token shares of the cells by raising them to ``exponent``.
 
-    Every value, null included, gets a target of its own.
+    They are the marginals of one table, so they never contradict each other, even where a source
+    has a single language. With ``token_share``, no cell of that table has more tokens than the
+    corpus, so a mixture of that share can meet them. Every value, null included, gets a target.
     """
+    names = [f"value_{i}" for i in range(len(columns))]
+    values = (F.col(own).cast("string").alias(name) for own, name in zip(columns, names))
     size = F.sum(_token_count(tokens))
     weight = F.when(size > 0, F.pow(size, exponent)).otherwise(0.0).alias("weight")
+    cells = materialize(docs.groupBy(*values).agg(size.alias("available"), weight))
+    if token_share is not None:
+        budget = token_share * (cells.agg(F.sum("available")).first()[0] or 0)
+        cells = _with_goals(cells, budget).withColumn("weight", F.col("goal"))
     return {
-        column: docs.groupBy(F.col(column).cast("string").alias("category")).agg(weight)
-        for column in columns
+        column: cells.groupBy(F.col(name).alias("category")).agg(F.sum("weight").alias("weight"))
+        for column, name in zip(columns, names, strict=True)
     }
 
 
 def fit_mixture(
-    docs: DataFrame, targets: Targets, *, tokens: str = "n_tokens", token_share: float = 0.5
+    docs: DataFrame, targets: Targets, *, tokens: str = "n_tokens", token_share: float = TOKEN_SHARE
 ) -> Mixture:
     """Calibrate the chances that draw ``token_share`` of all tokens in the shares of ``targets``.
 
     A category without a weight is never drawn. One with too few tokens is taken whole, as far as
-    the other dimensions allow. Where the targets contradict each other, the last dimension
-    is met best. Null and negative token counts are 0, and repeated rows each count.
+    the other dimensions allow. Where the targets contradict each other, the last dimension is met
+    best. Whatever is left unmet is the mixture's ``gap``, and over 1% is logged as a warning. Null
+    and negative token counts are 0, repeated rows each count, and an empty table has no cells.
     """
     if not targets:
         raise ValueError("The targets must name at least one column.")
@@ -253,7 +285,8 @@ def fit_mixture(
         for column, table, (_, total) in zip(targets, weights.values(), spans, strict=True)
     ]
     chances = _Table(fitted.drop("size"), cells.key, cells.size)
-    return Mixture(targets, weights, chances, reduce(lambda a, b: a.union(b), reports))
+    report = reduce(lambda a, b: a.union(b), reports)
+    return Mixture(targets, weights, chances, report, _gap(report, budget))
 
 
 def draw_mixture(

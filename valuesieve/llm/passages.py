@@ -330,7 +330,8 @@ def remove_repeated_passages(
     A text that loses nothing stays as it is, even if null. Otherwise the kept words keep the white
     space before them. A null id comes after all others, and rows that share an id are put in
     some order, so that a repeated row is a copy like any other. A collision of 64-bit hashes can
-    leave a repeat in place but never removes other text.
+    leave a repeat in place but never removes other text. A text of any length is read whole, and an
+    empty table gives an empty one.
     """
     others = [name for name in docs.columns if name != text]
     rows = docs.select(

@@ -14,8 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from valuesieve.llm.frames import from_texts, numbers, with_fields
-from valuesieve.llm.training import MAX_CLASSES
+from valuesieve.llm.frames import from_texts, numbers, with_fields, with_looked_up
 from valuesieve.llm.words import Words
 from valuesieve.workspace import materialize
 
@@ -38,43 +37,67 @@ def _sketches(texts: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
     return words.counts(), [row.tobytes() for row in np.rint(127 * _unit(signed)).astype(np.int8)]
 
 
+def _matrix(batch: pa.RecordBatch) -> np.ndarray:
+    sketches = np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.int8)
+    return sketches.reshape(-1, _DIMENSIONS).astype(np.int64)
+
+
+def _sums(vectors: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
+    sums = np.zeros((count, _DIMENSIONS), np.int64)
+    np.add.at(sums, groups, vectors)
+    return sums
+
+
+def _language_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        coded = batch["lang"].dictionary_encode(null_encoding="encode")
+        own = coded.indices.to_numpy()
+        sums = list(_sums(_matrix(batch), own, len(coded.dictionary)))
+        yield pa.record_batch({"lang": coded.dictionary, "rows": np.bincount(own), "sums": sums})
+
+
+def _language_means(sketched: DataFrame) -> DataFrame:
+    """Every ``lang`` with its rounded ``mean`` sketch."""
+    schema = f"{sketched.select('lang').schema.toDDL()}, rows BIGINT, sums ARRAY<BIGINT>"
+    in_order = F.sort_array(F.collect_list(F.struct("slot", "mean")))
+    return (
+        sketched.mapInArrow(_language_sums, schema)
+        .select("lang", "rows", F.posexplode("sums").alias("slot", "total"))
+        .groupBy("lang", "slot")
+        .agg(F.round(F.sum("total") / F.sum("rows")).cast("tinyint").alias("mean"))
+        .groupBy("lang")
+        .agg(in_order["mean"].alias("mean"))
+    )
+
+
 class _Clustering:
-    """The mean sketch of each language and the direction of each topic."""
+    """The direction of each topic."""
 
-    def __init__(self, languages: list[str | None], topics: int, seed: int) -> None:
-        self._numbers = {language: number for number, language in enumerate(languages, 1)}
-        self.means = np.zeros((len(languages) + 1, _DIMENSIONS))
+    def __init__(self, topics: int, seed: int) -> None:
         self.centres = _unit(np.random.default_rng(seed).normal(size=(topics, _DIMENSIONS)))
 
-    def assign(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The sketch, language number and nearest topic of each row."""
-        sketches = np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.int8)
-        sketches = sketches.reshape(-1, _DIMENSIONS)
-        languages = np.array([self._numbers.get(code, 0) for code in batch["lang"].to_pylist()])
-        return sketches, languages, ((sketches - self.means[languages]) @ self.centres.T).argmax(1)
+    def assign(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's sketch without the mean of its language, and its nearest topic."""
+        centred = _matrix(batch) - batch["mean"].flatten().to_numpy().reshape(-1, _DIMENSIONS)
+        return centred, (centred @ self.centres.T).argmax(axis=1)
 
     def partial_sums(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A task's sum of sketches, and their number, for each language and topic."""
-        sums = np.zeros((len(self.means), len(self.centres), _DIMENSIONS + 1), np.int64)
+        """A task's sum of the centred sketches of each topic."""
+        sums = np.zeros(self.centres.size, np.int64)
         for batch in batches:
-            sketches, languages, topics = self.assign(batch)
-            np.add.at(sums, (languages, topics), np.c_[sketches, np.ones(len(topics), np.int64)])
-        slots = np.flatnonzero(sums)
-        yield pa.record_batch({"slot": slots, "total": sums.flat[slots]})
+            sums += _sums(*self.assign(batch), len(self.centres)).ravel()
+        yield pa.record_batch({"slot": np.arange(len(sums)), "total": sums})
 
     def update(self, slots: np.ndarray, totals: np.ndarray) -> None:
-        """Move the means and directions to those of the added-up ``partial_sums``."""
-        sums = np.zeros((len(self.means), len(self.centres), _DIMENSIONS + 1))
+        """Turn the topics to the directions of the added-up ``partial_sums``."""
+        sums = np.zeros(self.centres.shape)
         sums.flat[slots] = totals
-        sums, counts = sums[..., :-1], sums[..., -1:]
-        self.means = sums.sum(axis=1) / np.maximum(counts.sum(axis=1), 1)
-        centres = _unit((sums - counts * self.means[:, None]).sum(axis=0))
-        self.centres = np.where(centres.any(axis=1, keepdims=True), centres, self.centres)
+        self.centres = np.where(sums.any(axis=1, keepdims=True), _unit(sums), self.centres)
 
     def label(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            topics = pa.array(self.assign(batch)[2], pa.int32())
-            yield batch.drop_columns("sketch").append_column("topic", topics)
+            topics = pa.array(self.assign(batch)[1], pa.int32())
+            yield batch.drop_columns(["sketch", "mean"]).append_column("topic", topics)
 
 
 def document_profiles(
@@ -82,17 +105,19 @@ def document_profiles(
 ) -> DataFrame:
     """Each row's ``doc_id``, ``source``, ``lang``, white-space tokens ``n_tokens`` and ``topic``.
 
-    A null text has no tokens, and a null language is a language like any other.
+    Every language has a mean of its own, however many there are, and null is one of them. A null or
+    empty text has no tokens, and a text of any length is read whole. Of equally near topics the
+    first is taken. Repeated rows each count, an empty table gives an empty one, and other columns
+    are ignored.
     """
     sketch = from_texts(_sketches, "n_tokens BIGINT, sketch BINARY", "text")
     sketched = with_fields(docs.select("doc_id", "source", "lang", "text"), sketch)
     sketched = materialize(sketched.drop("text").hint("rebalance"))
-    # Any further, rarer languages share one mean.
-    commonest = sketched.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_CLASSES)
-    clustering = _Clustering([row.lang for row in commonest.collect()], topics, seed)
+    sketched = with_looked_up(sketched, "lang", _language_means(sketched))
+    clustering = _Clustering(topics, seed)
     for _ in range(passes):
         sums = sketched.mapInArrow(clustering.partial_sums, "slot BIGINT, total BIGINT")
         totals = sums.groupBy("slot").agg(F.sum("total").alias("total"))
         clustering.update(*numbers(totals.toArrow(), "slot", "total"))
-    schema = sketched.drop("sketch").withColumn("topic", F.lit(0)).schema
+    schema = sketched.drop("sketch", "mean").withColumn("topic", F.lit(0)).schema
     return materialize(sketched.mapInArrow(clustering.label, schema))

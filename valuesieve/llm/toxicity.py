@@ -12,12 +12,14 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from valuesieve.llm.frames import from_texts, text_bytes, with_fields
-from valuesieve.llm.training import MAX_CLASSES, Adagrad, SampleBound, collect_sample, sigmoid
+from valuesieve.llm.frames import from_texts, numbers, text_bytes, with_fields, with_looked_up
+from valuesieve.llm.training import Adagrad, SampleBound, collect_sample, sigmoid
 from valuesieve.llm.words import Words, fold
+from valuesieve.workspace import materialize
 
 FILTER_WIDTHS = (1, 2, 3)
 _SPAN = max(FILTER_WIDTHS)
@@ -161,29 +163,31 @@ def train_toxicity_model(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text: str = "text") -> DataFrame:
-    """Add or replace ``toxicity``, from 0 to 1, judging each whole text alone; null is empty."""
+    """Add or replace ``toxicity``, from 0 to 1, judging each whole text alone; null is empty.
+
+    Repeated rows get equal scores, and an empty table gives an empty one.
+    """
     scores = from_texts(lambda texts: [model.score(texts)], "toxicity DOUBLE", text)
     return with_fields(docs, scores)
 
 
 @dataclass(frozen=True)
 class Thresholds:
-    """The score from which a text counts as toxic, by language and for all other languages."""
+    """The score from which a text counts as toxic: a table by language, and one for the rest."""
 
-    by_language: dict[str, float]
+    by_language: DataFrame
     default: float
 
     def flag(self, scored: DataFrame, *, language: str = "lang") -> DataFrame:
-        """Add or replace each row's ``threshold`` and whether it is ``flagged`` by it."""
-        threshold = F.lit(self.default)
-        if self.by_language:
-            own = F.create_map(*(F.lit(part) for pair in self.by_language.items() for part in pair))
-            threshold = F.coalesce(own[F.col(language)], threshold)
-        flagged = F.col("toxicity") >= threshold
-        return scored.withColumns({"threshold": threshold, "flagged": flagged})
+        """Add or replace each row's ``threshold``, and ``flagged`` if its score is no lower."""
+        threshold = F.coalesce("threshold", F.lit(self.default))
+        columns = {"threshold": threshold, "flagged": F.col("toxicity") >= threshold}
+        return with_looked_up(scored, language, self.by_language).withColumns(columns)
 
 
-def _best_threshold(histogram: np.ndarray) -> float:
+def _best_threshold(counts: pa.Table) -> float:
+    steps, *labelled = numbers(counts, "step", "clean", "toxic")
+    histogram = np.array([np.bincount(steps, own, _THRESHOLD_STEPS + 1) for own in labelled])
     false_alarms, hits = np.cumsum(histogram[:, ::-1], axis=1)[:, ::-1]
     f1 = 2 * hits / np.maximum(hits + false_alarms + hits[0], 1)
     best = np.flatnonzero(f1 == f1.max())
@@ -197,20 +201,21 @@ def calibrate_thresholds(
 
     Of equally good thresholds the middle one is taken. Null languages and those with fewer than
     ``min_examples`` of either label use the threshold of all rows together, 0.5 if none is toxic.
+    There may be any number of languages. The scores should come from a network that has not learned
+    from these rows, since it is surer of those than of any others.
     """
     labelled = scored.where(F.col(label).isin(0, 1) & F.col("toxicity").isNotNull())
     step = F.floor(F.col("toxicity") * _THRESHOLD_STEPS)
-    counts = labelled.groupBy(language, F.col(label).cast("int"), step).count()
-    most = 2 * MAX_CLASSES * (_THRESHOLD_STEPS + 1)
-    histograms: dict[str | None, np.ndarray] = {}
-    for code, is_toxic, at, count in counts.limit(most + 1).collect():
-        histograms.setdefault(code, np.zeros((2, _THRESHOLD_STEPS + 1)))[is_toxic, at] = count
-        if len(histograms) > MAX_CLASSES:
-            raise ValueError(f"The language column holds more than {MAX_CLASSES} values.")
-    by_language = {
-        code: _best_threshold(histogram)
-        for code, histogram in histograms.items()
-        if code is not None and histogram.sum(axis=1).min() >= min_examples
-    }
-    pooled = sum(histograms.values(), np.zeros((2, _THRESHOLD_STEPS + 1)))
-    return Thresholds(by_language, _best_threshold(pooled))
+    sizes = (F.count_if(F.col(label) == value) for value in (0, 1))
+    counts = labelled.groupBy(language, step).agg(*sizes).toDF("lang", "step", "clean", "toxic")
+    counts = materialize(counts)
+
+    def calibrate(own: pa.Table) -> pa.Table:
+        has_examples = min(map(sum, numbers(own, "clean", "toxic"))) >= min_examples
+        found = pa.table({"lang": own["lang"][:1], "threshold": [_best_threshold(own)]})
+        return found if has_examples else found[:0]
+
+    schema = f"lang {counts.dtypes[0][1]}, threshold DOUBLE"
+    by_language = counts.dropna(subset="lang").groupBy("lang").applyInArrow(calibrate, schema)
+    pooled = counts.groupBy("step").sum("clean", "toxic").toDF("step", "clean", "toxic")
+    return Thresholds(by_language, _best_threshold(pooled.toArrow()))

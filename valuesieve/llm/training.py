@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from valuesieve.llm.frames import lot
-from valuesieve.workspace import materialize
+from valuesieve.workspace import materialize, small_table
 
-MAX_CLASSES = 1000
 _OVERDRAW = 1.5
 
 
@@ -26,19 +25,16 @@ class SampleBound:
 def class_sizes(examples: DataFrame) -> dict:
     """The number of rows with each non-null ``label``."""
     labelled = examples.where(F.col("label").isNotNull())
-    sizes = labelled.groupBy("label").count().orderBy("label").limit(MAX_CLASSES + 1).collect()
-    if len(sizes) > MAX_CLASSES:
-        raise ValueError(f"The label column holds more than {MAX_CLASSES} classes.")
-    return dict(sizes)
+    return dict(sorted(labelled.groupBy("label").count().collect()))
 
 
 def _drawn(examples: DataFrame, sizes: dict, rows: int, by: str) -> DataFrame:
     """A little more than ``rows`` of each class, chosen in the tasks that read them."""
-    if not sizes:
-        return examples.limit(0)
-    shares = [_OVERDRAW * rows / size for size in sizes.values()]
-    share = F.map_from_arrays(F.lit(list(sizes)), F.lit(shares))[F.col("label")]
-    return examples.where(lot(by) < share).distinct()
+    shares = [(label, _OVERDRAW * rows / size) for label, size in sizes.items()]
+    schema = f"label {dict(examples.dtypes)['label']}, share DOUBLE"
+    drawn = F.broadcast(small_table(examples.sparkSession, shares, schema))
+    is_drawn = (examples["label"] == drawn["label"]) & (lot(by) < drawn["share"])
+    return examples.join(drawn, is_drawn, "left_semi").distinct()
 
 
 def with_sampled_labels(
