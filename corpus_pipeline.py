@@ -1,7 +1,11 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before it kept. Its result is written to the shared
-folder, so that a lost executor repeats at most part of one stage.
+folder, so that a lost executor repeats at most part of one stage, and a stopped run goes on with
+the first stage that it did not finish.
+
+Every stage reads texts whole, however long, turns an empty table into an empty one, and drops any
+columns besides those of ``documents``, whatever their names.
 """
 
 from __future__ import annotations
@@ -14,7 +18,8 @@ from valuesieve.llm.language import identify_languages, train_language_model
 from valuesieve.llm.packing import group_count, pack_pieces, token_pieces
 from valuesieve.llm.passages import remove_repeated_passages
 from valuesieve.llm.simhash import drop_near_duplicates
-from valuesieve.workspace import output_folder
+from valuesieve.sources.outputs import Outputs
+from valuesieve.sources.tables import edition
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 MIN_LANGUAGE_SCORE = 0.6
@@ -24,6 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop texts that are not clearly in one of the corpus's languages; fill in a null ``lang``.
 
     Null texts and those without a letter go, and so does everything if no document has a ``lang``.
+    Repeated rows share their fate, and a score at the limit is enough.
     """
     identified = identify_languages(docs, train_language_model(docs))
     kept = identified.where(F.col("lang_score") >= MIN_LANGUAGE_SCORE)
@@ -31,12 +37,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies. Rows without an id go."""
+    """Keep the smallest id of each group of near copies, with all rows of that id.
+
+    Null and empty texts form one group. Rows without an id go.
+    """
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), shingle_words=3, max_distance=2)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that occurred earlier. Documents that lose all their words go."""
+    """Cut passages that occurred earlier. Documents that lose all their words go.
+
+    Null, empty and short texts stay as they are. A repeated row is a copy like any other.
+    """
     cleaned = remove_repeated_passages(docs.select(*DOCUMENT_COLUMNS))
     is_untouched = F.col("n_removed") == 0
     n_chars = F.when(is_untouched, F.col("n_chars")).otherwise(F.length("text"))
@@ -45,13 +57,20 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def draw_balanced_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw half the tokens in flattened shares; a null source or language is a category."""
+    """Draw half the tokens in flattened shares; a null source or language is a category.
+
+    Rows of one id are drawn together, and rows without an id go. A null or empty text weighs
+    nothing.
+    """
     drawn = mixture_of(docs).where("selected").select("doc_id")
     return docs.join(drawn, "doc_id", "left_semi").select(*DOCUMENT_COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece of a document with its token ids and its place; a null text is empty."""
+    """A row per piece of a document with its token ids and its place; a null text is empty.
+
+    Repeated rows are each packed, and pieces of equal length are placed in the order of their ids.
+    """
     packed = pack_pieces(token_pieces(docs), group_count(docs))
     return packed.withColumn("ids_crc32", F.crc32("token_ids"))
 
@@ -66,11 +85,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``, writing each under ``out_dir`` or a new shared folder."""
-    folder = output_folder(spark, out_dir)
+    """Apply all stages to ``documents``, writing each under ``out_dir`` or a new shared folder.
+
+    A stage's table is named after the stage and the files that it read. A later run with the same
+    ``out_dir`` reuses it if it is finished and those files are unchanged.
+    """
+    outputs = Outputs(spark, out_dir)
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        table = outputs.table(f"{name}-{edition(docs)}")
+        docs = table.read() if table.exists() else table.replace(stage(spark, docs, sf_dir))
     return docs
