@@ -50,6 +50,8 @@ def _catalog_entry(spark: SparkSession, folder: str) -> tuple[str, str]:
 def save_bucketed(spark: SparkSession, writer: DataFrameWriter, folder: str) -> None:
     """Spark keeps buckets only in its catalog, so the folder becomes an external table there."""
     name, location = _catalog_entry(spark, folder)
+    # A folder that was removed and is written anew may have left its entry behind.
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
     writer.saveAsTable(name, path=location)
 
 
