@@ -100,7 +100,8 @@ def test_without_labelled_pages_nothing_is_extracted(spark):
 
 def test_pages_with_one_article_label_themselves(spark):
     html = '<nav>a</nav><article><header><h1>b</h1>c</header><p>d<div class="ad">e</div></article>'
-    pages = frame(spark, [(1, html, None), (2, html * 2, None), made_page(3)], PAGES)
+    unsure = (4, html.replace('"ad"', '"unknown"'), None)
+    pages = frame(spark, [(1, html, None), (2, html * 2, None), made_page(3), unsure], PAGES)
     assert [tuple(row) for row in label_by_markup(pages).collect()] == [(html, "b\n\nd")]
 
 

@@ -35,9 +35,10 @@ def _marked_article(page: Page) -> str | None:
     for block in page.blocks:
         own = ancestry[block.element]
         is_insert = own.furniture is not None and own.furniture.depth > articles[0].depth
-        if own.hint is not None and own.hint.depth > articles[0].depth and "in article" in own.tags:
-            return None
-        if "in article" in own.tags and (block.element.tag == "h1" or not is_insert):
+        is_headline = block.element.tag == "h1"
+        if "in article" in own.tags and (is_headline or not is_insert):
+            if not is_headline and (own.container is not articles[0] or block.element.names):
+                return None
             texts.append(block.text)
     return BLOCK_SEPARATOR.join(texts)
 
@@ -47,8 +48,8 @@ def label_by_markup(
 ) -> DataFrame:
     """``html`` and ``main_text`` of those pages of a sample that have exactly one ``<article>``.
 
-    Such pages label themselves, which gives training data where none was made by hand. One with a
-    doubtful name inside its article is left out, so that no guess becomes a label.
+    Such pages label themselves, which gives training data where none was made by hand. One whose
+    article has nested or named parts is left out, since these may be comments or adverts.
     """
     examples = pages.select(text_bytes(html).alias("text"), F.lit(1).alias("label"))
     sample = bounded_sample(examples, class_sizes(examples), bound)

@@ -19,8 +19,17 @@ from valuesieve.workspace import small_table
 
 SOURCE_PAGES = SampleBound(rows=150, text_bytes=4 << 20)
 MADE_PAGES = 1500
-# Made-up text, for a table in which no page marks its article.
-SPARE_TEXT = "A made-up headline\n\nThis sentence stands in for a paragraph. So does this."
+_MIN_TEXTS = 100
+# Made-up text, for a table in which too few pages mark their articles.
+SPARE_TEXT = (
+    "The village lies at the end of a long valley, where two streams meet below an old stone mill. "
+    "Most of its people once worked in the fields or the forest. Today many of them travel to the "
+    "town every morning, and the school has only three classes left. Last spring the council "
+    "bought the mill, mended its roof and opened a small museum there. Visitors can see how grain "
+    "was ground and taste bread from the oven in the yard. Nobody had expected more than a few "
+    "hundred guests, but by autumn over nine thousand had come. Now there is talk of a bus line, "
+    "a second inn and a path along the water. Not everyone is pleased about that."
+)
 
 CONTENT_NAMES = "content main-content post post-body entry-content article-body story text".split()
 FURNITURE = {
@@ -85,7 +94,7 @@ class Layout:
         tag, names = FURNITURE[kind]
         inner, name = getattr(self, kind)(), self.random.choice(names.split())
         if kind in ("comments", "advert") and self.chance(0.4):
-            return self.unlisted(kind, inner)
+            return self.unlisted(kind, self.comments(named=False) if kind == "comments" else inner)
         if self.style != "bare" and self.chance(0.15):
             return f'<div class="{self.unknown_name()}-{name}">{inner}</div>'
         if kind == "menu" and inner.startswith("<ul>") and self.chance(0.25):
@@ -137,9 +146,9 @@ class Layout:
     def share(self) -> str:
         return escape(self.words(1, 4)) + " " + self.links(1)
 
-    def comments(self) -> str:
+    def comments(self, named: bool = True) -> str:
         tag = self.random.choice(["div", "div", "li", "article" if self.style == "tags" else "div"])
-        name = "comment" if self.style != "bare" and self.chance(0.7) else None
+        name = "comment" if named and self.style != "bare" and self.chance(0.7) else None
         by = self.random.choice(["b", "h4", "div"])
         body = self.random.choice([None, "content", "text"])
         entries, is_signed = [], self.chance(0.6)
@@ -266,7 +275,7 @@ class Layout:
 def made_pages(articles: list[str], count: int, seed: int = 0) -> list[tuple[str, str]]:
     """``count`` pairs of html and main text, worded with the paragraphs of ``articles``."""
     texts = [text for whole in sorted(articles) for text in whole.split(BLOCK_SEPARATOR) if text]
-    texts = texts or SPARE_TEXT.split(BLOCK_SEPARATOR)
+    texts += [SPARE_TEXT] * (_MIN_TEXTS - len(texts))
     return [Layout(zlib.crc32(b"%d %d" % (seed, i)), texts).page() for i in range(count)]
 
 
