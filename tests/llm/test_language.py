@@ -11,6 +11,7 @@ from tests.llm.corpora import by_id, frame, prose, table, with_clashes
 from valuesieve.llm import language
 from valuesieve.llm.jobs import predict_languages
 from valuesieve.llm.language import identify_languages, train_language_model
+from valuesieve.llm.training import SampleBound, collect_sample
 
 LABELLED = "doc_id BIGINT, text STRING, lang STRING"
 # Made-up languages. The two of a family differ in a single syllable.
@@ -73,18 +74,23 @@ def test_the_side_with_most_wins_then_the_best_margin_then_the_first_code_wins(s
 
 def test_hundreds_of_unlisted_languages_give_a_small_model(spark):
     def documents(numbers):
-        for code in range(1100):
+        for code in range(200):
             draw = random.Random(code)
             syllables = " ".join("".join(draw.choices(string.ascii_lowercase, k=3)) for _ in "abcd")
             yield from ((code, prose(n, 30, syllables), f"x{code}") for n in numbers)
 
     model = train_language_model(frame(spark, documents([1, 2]), LABELLED))
-    assert len(pickle.dumps(model)) < 50 << 20
+    assert len(pickle.dumps(model)) < 9 << 20
     found = identify_languages(frame(spark, documents([3]), LABELLED), model).collect()
     assert len({row.lang_family for row in found}) == 4
     assert sum(row.lang_pred == row.lang for row in found) > 0.98 * len(found)
 
 
+def test_every_one_of_thousands_of_languages_is_in_the_sample(spark):
+    examples = frame(spark, [("text", f"x{i}") for i in range(1800)], "text STRING, label STRING")
+    assert len(set(collect_sample(examples, SampleBound())["label"])) == 1800
+
+
 def test_a_long_text_has_the_same_features_when_counted_in_parts(monkeypatch):
     whole = language.gram_features(prose(0, 300).encode())
     monkeypatch.setattr(language, "_BYTES_AT_ONCE", 100)
