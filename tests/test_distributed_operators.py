@@ -92,7 +92,7 @@ def test_symbols_are_listed_or_broadcast_only_within_limits(spark, monkeypatch,
     only = symbol_filters.SymbolFilter(wanted)
     counts = only.aggregated(rows, lambda own: own.groupBy("symbol").count())
     assert tuples(counts) == [("A", 1), ("B", 1)]
-    plan = counts._jdf.queryExecution().executedPlan().toString()
+    plan = counts._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
     assert ("BroadcastHashJoin [symbol" in plan) == (listed < 2 <= broadcast)
     # Beyond the limit, the only broadcast is that of the Bloom filter.
     assert plan.count("BroadcastHashJoin") == (listed < 2)

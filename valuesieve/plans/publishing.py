@@ -26,7 +26,7 @@ MIN_BUCKETS = 4
 INPUT_BYTES_PER_BUCKET = 4 << 30
 
 
-def bucket_count(spark: SparkSession, data_dir: str) -> int:
+def _bucket_count(spark: SparkSession, data_dir: str) -> int:
     """A power of two that fits the whole data folder, so that its two stores get the same."""
     needed = SharedPath(spark, data_dir).total_bytes() // INPUT_BYTES_PER_BUCKET
     return max(1 << needed.bit_length(), MIN_BUCKETS)
@@ -52,7 +52,7 @@ def publish_fundamentals_store(
     """Compact the append-only periods into a store to be read by stock, year and quarter."""
     superseded = (F.count("*") - 1).alias("superseded")
     current = current_periods(read_table(spark, data_dir, "stored_periods"), superseded)
-    outputs, buckets = Outputs(spark, out_dir), buckets or bucket_count(spark, data_dir)
+    outputs, buckets = Outputs(spark, out_dir), buckets or _bucket_count(spark, data_dir)
     store = _publish_by_quarter(
         outputs, FUNDAMENTALS_STORE, current, "period_end", "period", buckets
     )
@@ -67,7 +67,7 @@ def publish_price_store(
 
     Quotes without a date go to the table ``undated_quotes``.
     """
-    outputs, buckets = Outputs(spark, out_dir), buckets or bucket_count(spark, data_dir)
+    outputs, buckets = Outputs(spark, out_dir), buckets or _bucket_count(spark, data_dir)
     quotes = read_table(spark, data_dir, "daily_prices")
     days = day_prices(quotes, F.count("*").alias("quote_rows"))
     store, _ = together(
@@ -91,7 +91,7 @@ def bands_from_stores(spark: SparkSession, store_dir: str, symbol: str | None =
 
 def valuation_bands(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish both stores and show from them how cheap each stock is by its own past."""
-    folder, buckets = Outputs(spark, out_dir).folder, bucket_count(spark, data_dir)
+    folder, buckets = Outputs(spark, out_dir).folder, _bucket_count(spark, data_dir)
     together(
         spark,
         lambda: publish_fundamentals_store(spark, data_dir, folder, buckets),
