@@ -114,6 +114,7 @@ def test_a_chain_of_a_million_staggered_tokens_is_one_group():
 @settings(max_examples=400, deadline=None)
 @given(texts=TEXTS)
 def test_encoding_word_by_word_gives_the_models_ids(plain, piece_encoder, texts):
+    assert piece_encoder._by_word
     encoded = piece_encoder.encode([(text and f" {text}").encode() for text in texts])
     assert list(map(unpacked, encoded)) == list(map(plain.b.encode, texts))
 

@@ -33,8 +33,8 @@ def read_piece_model(path: str | None = None) -> bytes:
     return file.read_bytes()
 
 
-def _splits_before_spaces(definition: dict) -> bool:
-    """Whether a text's ids are those of its parts, when it is cut between a word and a space."""
+def _splits_after_words(definition: dict) -> bool:
+    """Whether a text's ids are those of the parts that ``_cut_after_words`` makes of it."""
     splitter = definition["pre_tokenizer"] or {}
     return (
         splitter.get("type") == "ByteLevel"
@@ -47,6 +47,7 @@ def _splits_before_spaces(definition: dict) -> bool:
         and all(
             token["content"].isascii()
             and token["content"].split() == [token["content"]]
+            and _are_uncut([token["content"].encode()])
             and not (token["lstrip"] or token["rstrip"])
             for token in definition["added_tokens"]
         )
@@ -61,6 +62,9 @@ def _cut_after_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     ends_visible = (raw > 0x20) & (raw < 0x7F) | np.roll((raw >= 0xC3) & (raw <= 0xDF), 1)
     cuts = np.zeros(len(raw) + 1, bool)
     cuts[1:-1] = ends_visible[:-1] & ((raw[1:] == ord(" ")) | (raw[1:] == ord("\n")))
+    # Without their full stops and commas, far more words are repeats.
+    is_letter = (raw | 0x20) - np.uint8(ord("a")) < 26
+    cuts[1:-1] |= is_letter[:-1] & ((raw[1:] == ord(".")) | (raw[1:] == ord(",")))
     text_starts = np.cumsum([0, *map(len, texts)])
     cuts[text_starts] = True
     offsets = np.flatnonzero(cuts)
@@ -69,6 +73,10 @@ def _cut_after_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     return parts, np.searchsorted(offsets, text_starts)
 
 
+def _are_uncut(tokens: list[bytes]) -> bool:
+    return len(_cut_after_words(tokens)[0]) == len(tokens)
+
+
 class WordwiseEncoder(ABC):
     """Gives a tokenizer's ids as ``ID_TYPE`` bytes, word by word where that changes none."""
 
@@ -111,7 +119,7 @@ class Encoder(WordwiseEncoder):
     """
 
     def __init__(self, tokenizer_json: str, *, plain_specials: bool = False) -> None:
-        super().__init__(_splits_before_spaces(json.loads(tokenizer_json)))
+        super().__init__(_splits_after_words(json.loads(tokenizer_json)))
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -163,6 +171,7 @@ class PieceEncoder(WordwiseEncoder):
             self._model.is_byte(self._line_feed)
             and self._model.normalize(spaced) == f" {spaced}".replace(" ", _PIECE_SPACE)
             and not any({_PIECE_SPACE, "\n"} & {*own.lstrip(_PIECE_SPACE)} for own in self._pieces)
+            and _are_uncut([piece.encode() for piece in self._pieces])
         )
 
     def spellings(self) -> list[bytes]:
