@@ -21,7 +21,7 @@ from valuesieve.llm.tokens import Encoder, read_tokenizer
 
 FRAGMENTS = [
     *("a", "Word", "é", "à", "'s", "'", "12", "!", "日", "\N{GRINNING FACE}", "<|endoftext|>"),
-    *(".", ",", "Z"),
+    *(".", ",", "Z", "ß", "×", "ж", " the"),
     *(" ", " ", "\n", "\t", "\r", "\x1c", "\x85", "\xa0", "\N{EM SPACE}", "\N{IDEOGRAPHIC SPACE}"),
 ]
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from valuesieve.distributed.skew import hot_keys, with_salt
 from valuesieve.llm.frames import encodable_texts, numbers, text_slices
-from valuesieve.llm.tokens import ID_TYPE, Encoder, read_tokenizer
+from valuesieve.llm.tokens import ID_TYPE, read_tokenizer, worker_encoder
 from valuesieve.workspace import materialize, stage
 
 PARTITION_PIECES = 32_768
@@ -275,14 +275,13 @@ def cut_documents(
     text of any length is encoded whole. Repeated rows and null ids each give their pieces, an empty
     table gives none, and other columns are ignored.
     """
-    tokenizer_json, end = read_tokenizer(tokenizer_path), np.array(end_id, ID_TYPE).tobytes()
+    encoder = worker_encoder(docs.sparkSession, read_tokenizer(tokenizer_path))
+    end = np.array(end_id, ID_TYPE).tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in batches:
-            encoder = encoder or Encoder(tokenizer_json)
             for rows in text_slices(batch["text"], _ENCODED_BYTES):
-                encoded = encoder.encode(batch["text"][rows].to_pylist())
+                encoded = encoder().encode(batch["text"][rows].to_pylist())
                 yield _pieces(batch["doc_id"][rows], [ids + end for ids in encoded], max_tokens)
 
     texts = encodable_texts(docs, doc_id, text)

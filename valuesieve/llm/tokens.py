@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
@@ -19,6 +22,8 @@ DEFAULT_PIECE_MODEL = "piece_bpe_32k.model"
 _PIECE_SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 _REMEMBERED_WORDS = 400_000
 _WORDS_PER_CALL = 200
+# A space or line feed and then only Latin or Cyrillic letters, in UTF-8.
+_PLAIN_WORD = re.compile(rb"[ \n](?:[A-Za-z]++|\xc3[^\x97\xb7]|[\xc4-\xc9\xd0\xd1].)++")
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -129,6 +134,18 @@ class Encoder(WordwiseEncoder):
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        # Where no token can span two plain words, splitting them apart only costs time.
+        self._for_plain_words = self._tokenizer
+        if self._by_word and self._keeps_words_apart():
+            self._for_plain_words = Tokenizer(self._tokenizer.model)
+            self._for_plain_words.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def _keeps_words_apart(self) -> bool:
+        spanning = b"".join(own for own in self.spellings() if b"\n" in own or b" " in own[1:])
+        is_blank = not spanning.decode(errors="replace").strip()
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        only_merges = not getattr(self._tokenizer.model, "ignore_merges", True)
+        return is_blank and only_merges and not any(map(str.isalpha, added))
 
     def spellings(self) -> list[bytes]:
         # The byte-level alphabet keeps the visible bytes and moves the rest, in order, above 255.
@@ -144,19 +161,40 @@ class Encoder(WordwiseEncoder):
 
     def _encode_words(self, parts: list[bytes]) -> dict[bytes, bytes]:
         """Parts that keep their ids when joined are encoded together, which halves the cost."""
-        joinable, single = [], []
+        plain, joinable, single = [], [], []
         for part in parts:
-            last = part.decode()[-1]
-            fits = part[0] in b" \n" and last != " " and last.isprintable()
-            (joinable if fits else single).append(part)
-        calls = range(0, len(joinable), _WORDS_PER_CALL)
-        lines = (b"".join(joinable[at : at + _WORDS_PER_CALL]).decode() for at in calls)
-        ids = b"".join(self._encode_each([line])[0] for line in lines)
+            if _PLAIN_WORD.fullmatch(part):
+                plain.append(part)
+            else:
+                last = part.decode()[-1]
+                fits = part[0] in b" \n" and last != " " and last.isprintable()
+                (joinable if fits else single).append(part)
+        ids = self._encode_joined(self._for_plain_words, plain)
+        ids += self._encode_joined(self._tokenizer, joinable)
+        ids += self._encode_each([part.decode() for part in single])
+        return dict(zip(plain + joinable + single, ids, strict=True))
+
+    def _encode_joined(self, tokenizer: Tokenizer, parts: list[bytes]) -> list[bytes]:
+        calls = range(0, len(parts), _WORDS_PER_CALL)
+        lines = ([b"".join(parts[at : at + _WORDS_PER_CALL]).decode()] for at in calls)
+        found = (tokenizer.encode_batch_fast(line, add_special_tokens=False)[0] for line in lines)
+        ids = b"".join(np.array(encoding.ids, ID_TYPE).tobytes() for encoding in found)
         covered = np.cumsum(np.r_[0, self._token_bytes[np.frombuffer(ids, ID_TYPE)]])
-        edges = np.searchsorted(covered, np.cumsum([0, *map(len, joinable)])) * ID_TYPE.itemsize
-        own_ids = map(ids.__getitem__, map(slice, edges.tolist(), edges[1:].tolist()))
-        alone = self._encode_each([part.decode() for part in single])
-        return dict(zip(joinable + single, [*own_ids, *alone], strict=True))
+        edges = np.searchsorted(covered, np.cumsum([0, *map(len, parts)])) * ID_TYPE.itemsize
+        return list(map(ids.__getitem__, map(slice, edges.tolist(), edges[1:].tolist())))
+
+
+def worker_encoder(spark: SparkSession, tokenizer_json: str) -> Callable[[], Encoder]:
+    """Gives tasks one encoder for each Python worker, whose known words serve all its tasks."""
+    shared = spark.sparkContext.broadcast({"definition": tokenizer_json})
+
+    def encoder() -> Encoder:
+        held = shared.value
+        if "encoder" not in held:
+            held["encoder"] = Encoder(held["definition"])
+        return held["encoder"]
+
+    return encoder
 
 
 class PieceEncoder(WordwiseEncoder):
