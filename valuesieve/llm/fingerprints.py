@@ -16,7 +16,7 @@ import math
 import random
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -114,24 +114,25 @@ def _look_up(entries: DataFrame, lexicon: Lexicon, key: Sequence[str]) -> DataFr
 def _signed(rows: DataFrame, terms: str, cuts: list[int]) -> DataFrame:
     """Replace an array of distinct ``terms`` by the signature of all and that of each subset.
 
-    The cuts are sorted in among the terms, where their places mark off the subsets.
+    The cuts are sorted in among the terms, where their places mark off the subsets. One loop serves
+    all subsets, since an expression for each would make a method too large for the JVM to compile.
     """
-    places, size = F.col("places"), F.size(terms)
-
-    def of_subset(i: int, first: int, end: int) -> Column:
-        start, stop = places[i], places[i + 1]
-        members = F.slice(terms, start, stop - start)
-        if end < first:
-            members = F.concat(F.slice(terms, start, size), F.slice(terms, 1, stop - 1))
-        own_cuts = sum((cut - first) % 2**64 < (end - first) % 2**64 for cut in cuts)
-        return F.when(F.pmod(stop - start, size) > own_cuts, F.xxhash64(members))
-
-    of_all = F.when(size > len(cuts), F.xxhash64(terms))
-    signatures = [of_all, *(of_subset(i, *ends) for i, ends in enumerate(pairwise(cuts)))]
+    size, ranks = F.size(terms), [sorted(cuts).index(cut) for cut in cuts]
+    places = F.transform(terms, lambda term, at: F.when(term.isin(cuts), at))
+
+    def of_subset(first: Column, end: Column) -> Column:
+        start = F.get("places", first)
+        count = F.pmod(F.get("places", end) - start, size)
+        members = F.transform(F.sequence(start, start + count - 1), lambda at: F.get("twice", at))
+        return F.when(count > F.pmod(end - first, len(cuts)), F.xxhash64(members)).otherwise(0)
+
+    of_all = F.when(size > len(cuts), F.xxhash64(terms)).otherwise(0)
+    of_subsets = F.zip_with(F.lit(ranks[:-1]), F.lit(ranks[1:]), of_subset)
     return (
         rows.withColumn(terms, once(F.sort_array(F.concat(terms, F.lit(np.array(cuts))))))
-        .withColumn("places", once(F.array(*(F.array_position(terms, cut) for cut in cuts))))
-        .withColumn(terms, F.array(*(own.otherwise(0) for own in signatures)))
+        .withColumn("twice", once(F.concat(terms, terms)))
+        .withColumn("places", once(F.array_compact(places)))
+        .withColumn(terms, F.concat(F.array(of_all), of_subsets))
     )
 
 
