@@ -56,6 +56,22 @@ def test_a_file_system_that_is_not_mounted_gives_the_same_files(tmp_path, land):
     assert sorted((file.base_name, file.size) for file in found) == [(".keep", 0), ("B.json", 4)]
 
 
+def test_a_remote_folder_is_passed_on_page_by_page(spark, tmp_path, land, monkeypatch):
+    def counted(session, rows, schema):
+        page_sizes.append(len(rows := list(rows)))
+        return small_table(session, rows, schema)
+
+    land({f"{n}.json": "x" * n for n in range(22)} | {".keep": "", "_A.json": "", "shard=0/B": ""})
+    (tmp_path / "nothing").mkdir()
+    mounted, page_sizes = tuples(list_folder(spark, str(tmp_path))), []
+    monkeypatch.setattr(listing, "_is_mounted", lambda folder: False)
+    monkeypatch.setattr(listing, "PAGE_ENTRIES", 10)
+    monkeypatch.setattr(listing, "small_table", counted)
+    assert tuples(list_folder(spark, str(tmp_path))) == mounted
+    assert len(mounted) == 25 and page_sizes == [10, 10, 6]
+    assert list_folder(spark, f"{tmp_path}/nothing").isEmpty()
+
+
 def test_a_manifest_decides_which_files_count(spark, tmp_path, land):
     land({"A.json": "a", "2024/B.json": "", "unlisted.json": "x"})
     paths = ["A.json", "A.json", "2024/B.json", "gone.json", None]

@@ -16,7 +16,7 @@ from valuesieve.functions.criteria import Criterion
 from valuesieve.jobs import all_jobs
 from valuesieve.operators.open_items import Item, ItemFilter
 from valuesieve.plans.builds import export_folders
-from valuesieve.plans.folder_runs import pack_folders, update_and_screen
+from valuesieve.plans.folder_runs import index_folders, pack_folders, update_and_screen
 from valuesieve.plans.item_screens import screen_item_store
 from valuesieve.plans.landing import store_ticker_list
 from valuesieve.plans.publishing import bands_from_stores
@@ -34,7 +34,7 @@ _CONVERTERS = {int: int, float: float, str: str, dt.date: dt.date.fromisoformat}
 
 
 def _commands() -> dict[str, Callable[..., DataFrame]]:
-    from_files = (export_folders, pack_folders, update_and_screen, store_ticker_list)
+    from_files = (export_folders, index_folders, pack_folders, update_and_screen, store_ticker_list)
     from_stores = (bands_from_stores, screen_item_store, screen_by)
     with_own_inputs = (*from_files, rebuild_from_downloads, build_landed_files, *from_stores)
     return {job.__name__: job for job in with_own_inputs} | all_jobs()

@@ -17,11 +17,12 @@ from valuesieve.plans.landing import restore_both_folders, restore_ticker_list
 from valuesieve.plans.updates import append_built, period_store
 from valuesieve.sources.folders import read_folder, with_bodies
 from valuesieve.sources.listing import list_symbol_files
+from valuesieve.sources.manifests import index_folder
 from valuesieve.sources.outputs import Outputs
 from valuesieve.sources.table_folder import TableFolder
 from valuesieve.sources.tables import DOCUMENT_SUFFIX, PRICE_SUFFIX, SCHEMAS, read_as_given
 from valuesieve.sources.tickers import read_ticker_list
-from valuesieve.workspace import materialize, small_table, stage
+from valuesieve.workspace import materialize, small_table, stage, together
 
 _FOLDERS = {DOCUMENTS: ("document_files", DOCUMENT_SUFFIX), PRICES: ("price_files", PRICE_SUFFIX)}
 
@@ -32,6 +33,37 @@ def _restored(spark: SparkSession, data_dir: str, outputs: Outputs) -> list[str]
     return [*folders, restore_ticker_list(spark, data_dir, outputs)]
 
 
+def index_folders(
+    spark: SparkSession, document_folder: str, price_folder: str, csv_path: str | None = None
+) -> DataFrame:
+    """Give both landing folders a manifest, or bring it up to date, and say what has changed.
+
+    All other jobs then find the files through the manifests. With the ticker list at ``csv_path``,
+    only its symbols' files are looked for, and neither folder is enumerated.
+    """
+    tickers = read_ticker_list(spark, csv_path) if csv_path else None
+
+    def indexed(name: str, folder: str) -> DataFrame:
+        _, suffix = _FOLDERS[name]
+        path = F.concat("code", F.lit(suffix)).alias("path")
+        expected = tickers.where(~F.col("code").contains("/")).select(path) if csv_path else None
+        landed_at = F.date_trunc("second", "landed_at").alias("landed_at")
+        files = index_folder(spark, folder, expected)
+        return files.select(F.lit(name).alias("folder"), "file_name", landed_at, "size", "change")
+
+    documents, prices = together(
+        spark, lambda: indexed(DOCUMENTS, document_folder), lambda: indexed(PRICES, price_folder)
+    )
+    return documents.union(prices)
+
+
+def index_landing_folders(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Restore the landing folders and write the manifests that spare later jobs their listing."""
+    return index_folders(spark, *restore_both_folders(spark, data_dir, Outputs(spark, out_dir)))
+
+
 def pack_folders(
     spark: SparkSession, document_folder: str, price_folder: str, csv_path: str, out_dir: str
 ) -> DataFrame:

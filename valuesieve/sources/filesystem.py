@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -49,6 +51,18 @@ class SharedPath:
             return []
         return [status.getPath().getName() for status in self._system.listStatus(self._path)]
 
+    def paged_child_names(self) -> Iterator[str]:
+        """The names in a folder of any size, which HDFS and object stores send page by page."""
+        statuses = self._system.listStatusIterator(self._path)
+        while statuses.hasNext():
+            yield statuses.next().getPath().getName()
+
+    def move_to(self, path: str) -> None:
+        """Give a finished draft its name, which must still be free."""
+        target = self._new_path(path)
+        if self._system.exists(target) or not self._system.rename(self._path, target):
+            raise OSError(f"Could not create {path}")
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

@@ -20,8 +20,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from valuesieve.sources.filesystem import SharedPath
-from valuesieve.sources.listing import SHARD_PREFIX, list_folder, list_symbol_files
-from valuesieve.workspace import task_count
+from valuesieve.sources.listing import (
+    DRAFTS,
+    SHARD_PREFIX,
+    describe_files,
+    list_folder,
+    list_symbol_files,
+    manifest_of,
+)
+from valuesieve.sources.manifests import record_files
+from valuesieve.workspace import materialize, task_count
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -31,6 +39,7 @@ _BATCH_BYTES = 8 << 20
 _TASKS_PER_LANE = 64
 _RETRY_PAUSES = (0.1, 1.0)
 _LASTING_ERRORS = (FileNotFoundError, IsADirectoryError, NotADirectoryError, PermissionError)
+_DELIVERED = pa.schema({"path": pa.string(), "is_new": pa.bool_()})
 
 
 def deal_by_size(files: DataFrame) -> DataFrame:
@@ -114,36 +123,42 @@ def deliver_files(files: DataFrame, folder: str) -> int:
     """Write a table of files into the shards of a folder, and return how many were new.
 
     Each file appears whole, and none is overwritten. ``landed_at`` becomes the modification time on
-    a mounted file system; others set their own.
+    a mounted file system; others set their own. If the folder has a manifest, the files are entered
+    there once they are in place, also those that a stopped delivery wrote but did not enter.
     """
     spark = files.sparkSession
-    # Drafts lie in a subfolder, so that no listing holds a half file of a lost or speculative task.
-    SharedPath(spark, f"{folder}/.drafts").make_folder()
+    SharedPath(spark, f"{folder}/{DRAFTS}").make_folder()
     uri = SharedPath(spark, folder).uri()
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)
-        draft, written = f"{root}/.drafts/{uuid.uuid4().hex}", 0
+        draft = f"{root}/{DRAFTS}/{uuid.uuid4().hex}"
         for batch in batches:
+            paths, are_new = [], []
             names, shards, times = (column.to_pylist() for column in batch.columns[:3])
             for name, shard, micros, body in zip(names, shards, times, batch["body"], strict=True):
                 if "/" in name:
                     raise ValueError(f"{name!r} is not the name of a file")
-                place = f"{root}/{SHARD_PREFIX}{shard}"
-                if system.get_file_info(f"{place}/{name}").type == FileType.NotFound:
+                path = f"{SHARD_PREFIX}{shard}/{name}"
+                if is_new := system.get_file_info(f"{root}/{path}").type == FileType.NotFound:
                     with system.open_output_stream(draft, compression=None) as stream:
                         stream.write(body.as_buffer())
                     if system.type_name == "local":
                         os.utime(draft, ns=(micros * 1000,) * 2)
-                    system.create_dir(place)
-                    system.move(draft, f"{place}/{name}")
-                    written += 1
-        yield pa.record_batch({"written": [written]})
+                    system.create_dir(f"{root}/{SHARD_PREFIX}{shard}")
+                    system.move(draft, f"{root}/{path}")
+                paths.append(path)
+                are_new.append(is_new)
+            yield pa.record_batch([paths, are_new], _DELIVERED)
 
     shard = F.pmod(F.xxhash64("file_name"), F.lit(task_count(spark)))
     body = F.col("body").cast("binary")
     contents = files.select("file_name", shard, F.unix_micros("landed_at"), body)
-    return sum(task.written for task in contents.mapInArrow(write_files, "written LONG").collect())
+    delivered = contents.mapInArrow(write_files, "path STRING, is_new BOOLEAN")
+    if manifest_of(spark, folder):
+        delivered = materialize(delivered)
+        record_files(describe_files(delivered.select("path"), folder), folder)
+    return delivered.where("is_new").count()
 
 
 def unpack_files(files: DataFrame, folder: str) -> str:

@@ -9,8 +9,9 @@ A landing folder may have any of three forms::
     documents/manifest.parquet/...      with a table whose column ``path`` names its files
 
 The names at the top, or those of the manifest, are dealt out page by page. Many tasks then look up
-the files and walk the shards. Object stores and HDFS answer with a whole level at once, so a large
-folder there needs shards or a manifest. Subfolders that are not shards are ignored.
+the files and walk the shards, so no process holds a whole folder. A file system gives the pages of
+one level only in turn, which makes shards or a manifest faster for a large folder; ``manifests``
+writes the latter. Subfolders that are not shards are ignored.
 """
 
 from __future__ import annotations
@@ -28,12 +29,14 @@ from pyspark.sql import functions as F
 
 from valuesieve.functions.files import symbol_before
 from valuesieve.sources.filesystem import SharedPath
-from valuesieve.workspace import materialize, task_count
+from valuesieve.workspace import materialize, small_table, stage_parts, task_count
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SHARD_PREFIX = "shard="
 MANIFEST = "manifest.parquet"
+# Drafts lie in a subfolder, so that no listing holds a half file of a lost or speculative task.
+DRAFTS = ".drafts"
 PATHS = "path STRING"
 PAGE_ENTRIES = 10_000
 # Of two files with one name, the greater by these columns counts.
@@ -129,6 +132,20 @@ def manifest_of(spark: SparkSession, folder: str) -> str | None:
     return path if SharedPath(spark, path).is_folder() else None
 
 
+def _is_mounted(folder: SharedPath) -> bool:
+    return folder.uri().startswith("file:")
+
+
+def walk_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``describe_files`` for all that lies in a folder or its shards, whatever a manifest says."""
+    top = SharedPath(spark, folder)
+    if _is_mounted(top):
+        return describe_files(top_level_paths(spark.range(1, numPartitions=1), folder), folder)
+    # Arrow would fetch a remote level whole, while Hadoop's client fetches one page at a time.
+    pages = (small_table(spark, zip(page), PATHS) for page in _pages(top.paged_child_names()))
+    return describe_files(stage_parts(spark, (page.coalesce(1) for page in pages), PATHS), folder)
+
+
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name``, ``landed_at``, ``size`` and relative ``path`` of every file, as they are now.
 
@@ -136,12 +153,11 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     up, such as a broken link or a file that only the manifest knows, has no time and no size.
     """
     if manifest := manifest_of(spark, folder):
-        paths = spark.read.schema(PATHS).parquet(manifest).select("path")
+        files = describe_files(spark.read.schema(PATHS).parquet(manifest).select("path"), folder)
     else:
-        paths = top_level_paths(spark.range(1, numPartitions=1), folder)
+        files = walk_folder(spark, folder)
     newest = F.max(F.struct(*FILE_VERSION)).alias("file")
-    files = describe_files(paths, folder).groupBy("file_name").agg(newest)
-    return materialize(files.select("file_name", "file.*"))
+    return materialize(files.groupBy("file_name").agg(newest).select("file_name", "file.*"))
 
 
 def named_by_symbol(files: DataFrame, suffix: str) -> DataFrame:

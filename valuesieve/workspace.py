@@ -54,13 +54,21 @@ def stage(frame: DataFrame) -> DataFrame:
     The files are in a new folder of their own, which goes with the application or
     ``staging_scope``.
     """
-    spark = frame.sparkSession
+    return stage_parts(frame.sparkSession, [frame], frame.schema)
+
+
+def stage_parts(
+    spark: SparkSession, parts: Iterable[DataFrame], schema: StructType | str
+) -> DataFrame:
+    """``stage`` for a table that comes in parts, each of which is written before the next."""
     folder = output_folder(spark, None)
-    frame.write.parquet(folder)
     made = SharedPath(spark, folder)
+    made.make_folder()
     made.delete_on_exit()
     _staged.get([]).append(made)
-    return spark.read.schema(frame.schema).parquet(folder)
+    for part in parts:
+        part.write.mode("append").parquet(folder)
+    return spark.read.schema(schema).parquet(folder)
 
 
 @contextmanager
