@@ -11,11 +11,11 @@ from valuesieve.columns import YEARLY
 from valuesieve.operators.fundamentals import BuildMeter, build_from_files
 from valuesieve.operators.screening import with_flags
 from valuesieve.plans.builds import as_exported
-from valuesieve.sources.documents import OK
+from valuesieve.sources.documents import OK, UNREADABLE_DOCUMENT
 from valuesieve.sources.folders import deliver_files, with_bodies
 from valuesieve.sources.listing import FILE_VERSION, named_by_symbol
 from valuesieve.sources.outputs import Outputs
-from valuesieve.sources.price_text import MISSING_COLUMNS
+from valuesieve.sources.price_text import MISSING_COLUMNS, UNREADABLE_PRICES
 from valuesieve.sources.table_folder import TableFolder
 from valuesieve.sources.tables import DOCUMENT_SUFFIX, PRICE_SUFFIX, read_table
 from valuesieve.streaming.folder_source import watch_folder
@@ -39,12 +39,20 @@ def _outcome() -> Column:
     )
 
 
+def _failed_to_read() -> Column:
+    """Whether an outcome rests on a file that was found, but whose bytes could not be fetched."""
+    outcome = F.col("outcome")
+    size = F.when(outcome == UNREADABLE_DOCUMENT, F.col("document.size"))
+    return size.when(outcome == UNREADABLE_PRICES, F.col("prices.size")).isNotNull()
+
+
 class FolderBuilder(StreamJob):
     """Appends a company to the store once its document and its price file have both arrived.
 
     The table ``landing_outcomes`` is all its memory: each symbol's ``outcome`` and the files that
     it rests on. A built symbol is never touched again. Any other is looked at again whenever a file
-    of its arrives or changes, so a failed download can be made good by landing it anew.
+    of its arrives or changes, so a failed download can be made good by landing it anew. A fault in
+    reading can pass without any change to the file, so the first batch of each run tries again.
     """
 
     settings = {}
@@ -61,6 +69,7 @@ class FolderBuilder(StreamJob):
         self.folders = dict(zip(_SUFFIXES, (document_folder, price_folder), strict=True))
         self.store = TableFolder(spark, store_path)
         self.outcomes = self.table("landing_outcomes", key=("symbol",))
+        self._is_first_batch = True
 
     def files(self) -> DataFrame:
         """The stream of both folders: a ``symbol`` with its ``document`` or its ``prices``."""
@@ -78,18 +87,19 @@ class FolderBuilder(StreamJob):
         if not self.outcomes.exists():
             return seen
         files, was = F.struct(*self.folders), F.col("was")
-        known = self.outcomes.read().select("symbol", "outcome", "batch_id", files.alias("was"))
         # What a stopped attempt at this batch wrote is about to be replaced, so it is done again.
-        is_open = was.isNull() | (F.col("batch_id") == batch_id)
+        is_open = (F.col("batch_id") == batch_id) | _failed_to_read() & F.lit(self._is_first_batch)
+        columns = ("symbol", "outcome", is_open.alias("is_open"), files.alias("was"))
         return (
-            seen.join(known, "symbol", "left")
+            seen.join(self.outcomes.read().select(*columns), "symbol", "full")
             .withColumns({kind: F.coalesce(kind, was[kind]) for kind in self.folders})
-            .where(is_open | (F.col("outcome") != BUILT) & (files != was))
+            .where(was.isNull() | F.col("is_open") | (F.col("outcome") != BUILT) & (files != was))
             .select(*seen.columns)
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         due = materialize(self._due_symbols(batch, batch_id))
+        self._is_first_batch = False
         if self.outcomes.exists() and due.isEmpty():
             return
         texts = (
