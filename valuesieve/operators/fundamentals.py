@@ -48,6 +48,10 @@ class Build:
         return self.outcomes.where(F.col("reason").isNotNull())
 
 
+class TooManyRejects(RuntimeError):
+    """So many symbols were skipped that the fault probably lies with the vendor or the storage."""
+
+
 class BuildMeter:
     """Counts the symbols and rows of a build while they are written, with no job of its own."""
 
@@ -67,6 +71,13 @@ class BuildMeter:
         """Waits until both the rows of ``built`` and its outcomes or rejects have been written."""
         return self._symbols.get | self._rows.get
 
+    def limit_rejects(self, max_skipped_share: float) -> None:
+        """Raise if a larger share of the symbols was skipped. Waits only for the rejects."""
+        skipped = self._symbols.get["symbols_skipped"]
+        symbols = self._symbols.get["symbols_built"] + skipped
+        if symbols and skipped / symbols > max_skipped_share:
+            raise TooManyRejects(f"{skipped} of {symbols} symbols were skipped; see the rejects.")
+
 
 def _quoted_symbols(quotes: DataFrame) -> DataFrame:
     return quotes.select("symbol").distinct()

@@ -1,12 +1,14 @@
 """Jobs that build the fundamentals table from documents and prices.
 
 A symbol that cannot be built never stops a run. It goes to a table of rejects with its reason.
-Each build also reports how many documents it read, symbols it skipped and rows it priced.
+Each build also reports how many documents it read, symbols it skipped and rows it priced. A
+caller may set ``max_skipped_share``, so that an outage cannot replace a good table by a thin one.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,15 +33,30 @@ from valuesieve.sources.outputs import Outputs
 from valuesieve.sources.tables import DOCUMENT_SUFFIX, PRICE_SUFFIX, read_documents, read_table
 from valuesieve.workspace import materialize, small_table, together
 
+_COUNTS = ("documents_read", "symbols_built", "symbols_skipped", "rows_built", "rows_priced")
 
-def publish_build(outputs: Outputs, built: Build, name: str, rejects: str, **layout) -> DataFrame:
-    """Replace two tables by a build's rows and rejects, report on it and return the rows."""
+
+def publish_build(
+    outputs: Outputs,
+    built: Build,
+    name: str,
+    rejects: str,
+    max_skipped_share: float | None = None,
+    **layout,
+) -> DataFrame:
+    """Replace two tables by a build's rows and rejects, report on it and return the rows.
+
+    Above ``max_skipped_share`` only the rejects are written, and ``TooManyRejects`` is raised.
+    """
     meter = BuildMeter(built)
-    rows, _ = together(
-        outputs.spark,
-        lambda: outputs.publish(name, meter.built.fundamentals, **layout),
-        lambda: outputs.publish(rejects, meter.built.rejects),
-    )
+    publish_rows = partial(outputs.publish, name, meter.built.fundamentals, **layout)
+    publish_rejects = partial(outputs.publish, rejects, meter.built.rejects)
+    if max_skipped_share is None:
+        rows, _ = together(outputs.spark, publish_rows, publish_rejects)
+    else:
+        publish_rejects()
+        meter.limit_rejects(max_skipped_share)
+        rows = publish_rows()
     outputs.record(name, meter.counts())
     return rows
 
@@ -50,14 +67,30 @@ def as_exported(built: Build) -> Build:
     return replace(built, fundamentals=rows)
 
 
-def _export(outputs: Outputs, built: Build, name: str, rejects: str) -> DataFrame:
-    return publish_build(outputs, as_exported(built), name, rejects, file_format="csv")
+def _export(outputs: Outputs, built: Build, name: str, rejects: str, **limit) -> DataFrame:
+    return publish_build(outputs, as_exported(built), name, rejects, **limit, file_format="csv")
 
 
-def build_fundamentals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def build_fundamentals(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_skipped_share: float | None = None,
+) -> DataFrame:
     """Write the whole market's joined statements with prices, ratios, EPS growth and PEG."""
     built = build(read_documents(spark, data_dir), read_table(spark, data_dir, "daily_prices"))
-    return publish_build(Outputs(spark, out_dir), built, "fundamentals", "build_rejects")
+    outputs = Outputs(spark, out_dir)
+    return publish_build(outputs, built, "fundamentals", "build_rejects", max_skipped_share)
+
+
+def report_build_counts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Build the market and show what the build counted on its way, without a second pass."""
+    outputs = Outputs(spark, out_dir)
+    build_fundamentals(spark, data_dir, outputs.folder)
+    report, schema = outputs.last_report(), ", ".join(f"{name} BIGINT" for name in _COUNTS)
+    return small_table(spark, [[report[name] for name in _COUNTS]], schema)
 
 
 def screen_value(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -73,7 +106,11 @@ def screen_value(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def export_folders(
-    spark: SparkSession, document_folder: str, price_folder: str, out_dir: str
+    spark: SparkSession,
+    document_folder: str,
+    price_folder: str,
+    out_dir: str,
+    max_skipped_share: float | None = None,
 ) -> DataFrame:
     """Turn a folder of ``<symbol>.json`` and one of ``<symbol>.csv`` into one CSV export.
 
@@ -86,8 +123,8 @@ def export_folders(
         lambda: read_symbol_files(spark, document_folder, DOCUMENT_SUFFIX),
         lambda: read_symbol_files(spark, price_folder, PRICE_SUFFIX),
     )
-    built = build_from_files(documents, price_files)
-    return _export(outputs, built, "fundamentals_csv", "export_rejects")
+    built, tables = build_from_files(documents, price_files), ("fundamentals_csv", "export_rejects")
+    return _export(outputs, built, *tables, max_skipped_share=max_skipped_share)
 
 
 def export_fundamentals_csv(

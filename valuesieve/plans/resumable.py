@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuesieve.distributed.symbol_filters import without_symbols
-from valuesieve.operators.fundamentals import build
+from valuesieve.operators.fundamentals import BuildMeter, build
 from valuesieve.sources.outputs import Outputs
 from valuesieve.sources.tables import read_documents, read_table
 
@@ -23,9 +23,9 @@ class ResumableBuild:
     """
 
     def __init__(self, spark: SparkSession, out_dir: str | None, waves: int = 2) -> None:
-        outputs = Outputs(spark, out_dir)
-        self.rows = outputs.table("resumable_fundamentals")
-        self.ledger = outputs.table("finished_symbols")
+        self.outputs = Outputs(spark, out_dir)
+        self.rows = self.outputs.table("resumable_fundamentals")
+        self.ledger = self.outputs.table("finished_symbols")
         self.waves = waves
 
     def run(self, documents: DataFrame, quotes: DataFrame, max_waves: int | None = None) -> None:
@@ -38,10 +38,12 @@ class ResumableBuild:
             documents = without_symbols(documents, finished)
             open_waves = sorted(documents.agg(F.collect_set(wave_no)).first()[0])
         for wave in open_waves[:max_waves]:
-            built = build(documents.where(wave_no == wave), quotes.where(wave_no == wave))
-            attempt = F.lit(uuid.uuid4().hex).alias("attempt")
+            in_wave = wave_no == wave
+            meter = BuildMeter(build(documents.where(in_wave), quotes.where(in_wave)))
+            built, attempt = meter.built, F.lit(uuid.uuid4().hex).alias("attempt")
             self.rows.add(built.fundamentals.select("*", attempt))
             self.ledger.add(built.outcomes.select("*", attempt, F.lit(run_no).alias("run_no")))
+            self.outputs.record(self.rows.path, {"run_no": run_no, "wave": wave} | meter.counts())
 
     def fundamentals(self) -> DataFrame:
         """The rows of all finished symbols. There is one attempt per wave to broadcast."""

@@ -10,7 +10,7 @@ from valuesieve.distributed.symbol_filters import only_symbols
 from valuesieve.functions.conversion import finite
 from valuesieve.functions.ratios import EQUITY
 from valuesieve.operators import downloads
-from valuesieve.operators.fundamentals import build
+from valuesieve.operators.fundamentals import BuildMeter, build
 from valuesieve.sources.outputs import Outputs
 from valuesieve.sources.table_folder import TableFolder
 from valuesieve.sources.tables import DOCUMENT_SUFFIX, edition, read_table, symbol_files
@@ -44,8 +44,10 @@ class DocumentBuilder(StreamJob):
         documents = symbol_files(batch, DOCUMENT_SUFFIX)
         histories = only_symbols(self.histories.read(), materialize(documents.select("symbol")))
         built = build(documents, materialize(histories.select("symbol", F.inline("days"))))
-        self.rejects.add(built.rejects, batch_id)
-        self.fundamentals.add(built.fundamentals, batch_id)
+        meter = BuildMeter(built)
+        self.rejects.add(meter.built.rejects, batch_id)
+        self.fundamentals.add(meter.built.fundamentals, batch_id)
+        self.outputs.record(self.fundamentals.path, {"batch_id": batch_id} | meter.counts())
 
     def result(self) -> DataFrame:
         return self.fundamentals.read()
