@@ -64,6 +64,31 @@ def test_an_upsert_replaces_all_rows_of_its_keys_also_after_compaction(
     assert tuples(table.read()) == expected
 
 
+def test_compaction_rewrites_only_the_partitions_that_upserts_touched(spark, tmp_path):
+    def quarters(*values):
+        return small_table(spark, values, "year INT, quarter INT, price INT")
+
+    def upsert(*values):
+        before = set(table.read().inputFiles())
+        table.add(quarters(*values))
+        table.compact()
+        return len(before & set(table.read().inputFiles()))
+
+    key = ["year", "quarter"]
+    table = TableFolder(spark, f"{tmp_path}/a b", key=key, partition_by=key, required="price")
+    table.replace(quarters((2020, 1, 1), (2020, 2, 2), (2021, 1, 3), (2021, 2, 4)))
+    assert upsert((2020, 1, 5)) == 3
+    assert upsert((2022, 1, 6)) == 4
+    assert upsert((2021, 1, None)) == 4
+    table.add(quarters((2020, 2, 7)))
+    expected = [(2020, 1, 5), (2020, 2, 7), (2021, 2, 4), (2022, 1, 6)]
+    assert tuples(TableFolder.open(spark, table.path).read()) == expected
+    table.compact()
+    live = spark.read.option("basePath", f"{table.path}/_writes").parquet(*table.live_writes())
+    assert tuples(live, *key, "price") == tuples(table.read()) == expected
+    assert tuples(table.replace(quarters((2020, 1, 8)))) == tuples(table.read()) == [(2020, 1, 8)]
+
+
 def test_older_rows_lose_however_late_they_are_written(spark, tmp_path, rows):
     table = TableFolder(spark, str(tmp_path), key=["symbol"], newest_by=["n"])
     table.add(rows(("A", 5), ("B", 1), ("C", 1)))

@@ -11,6 +11,7 @@
 The underscore hides the writes from a plain read of the table's folder, which would unite them.
 A write counts once its schema file is in place, so a job that dies halfway leaves the table as it
 was, and a job may read the table that it is updating. A table has one writer at a time.
+Compaction rewrites only the partitions that upserts touched, and names the others as ``kept``.
 """
 
 from __future__ import annotations
@@ -93,17 +94,21 @@ class TableFolder:
         """The table as it is now. Later writes do not affect the result."""
         first, *later = self._required_writes()
         if self.key and later:
-            rows = self._upserted(first, later)
+            rows = self._upserted(self._load([first]), later)
         elif self.buckets and not later:
             layout = self.buckets, self.partition_by, self.sort_by
             rows = layouts.read_bucketed(self.spark, first, self.schema(), *layout)
         else:
             rows = self._load([first, *later])
-        return (rows.dropna(subset=self.required) if self.required else rows).drop(WRITE_COLUMN)
+        return self._visible(rows)
 
     def compact(self) -> None:
         """Fold all added rows into one full write, which makes reading a plain scan again."""
-        if len(self.live_writes()) > 1:
+        if len(writes := self._writes()) < 2:
+            return
+        if self.partition_by and set(self.partition_by) <= set(self.key) and not self.buckets:
+            self._compact_touched(writes[0], writes[1:])
+        else:
             self.replace(self.read().hint("rebalance", *self.partition_by))
 
     def compact_if_costly(self) -> None:
@@ -114,7 +119,7 @@ class TableFolder:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self.live_writes())
+        return bool(self._writes())
 
     def schema(self) -> StructType:
         """The declared schema, with which all files are read."""
@@ -126,6 +131,10 @@ class TableFolder:
 
     def live_writes(self) -> list[str]:
         """The folders that make up the table, oldest first. No reader needs any other."""
+        writes = self._writes()
+        return [*self._kept(writes[0]), *writes] if writes else []
+
+    def _writes(self) -> list[str]:
         live: dict[str, str] = {}
         for name in self._newest_first():
             if self._schema_file(folder := f"{self._root}/{name[0]}").exists():
@@ -135,7 +144,7 @@ class TableFolder:
         return sorted(live.values())
 
     def _required_writes(self) -> list[str]:
-        if writes := self.live_writes():
+        if writes := self._writes():
             return writes
         raise FileNotFoundError(f"No finished write in {self.path}")
 
@@ -153,12 +162,36 @@ class TableFolder:
     def _description(self, folder: str) -> dict:
         return json.loads(self._schema_file(folder).read_text())
 
-    def _write(self, rows: DataFrame, suffix: str) -> DataFrame:
+    def _kept(self, write: str) -> list[str]:
+        return [f"{self._root}/{folder}" for folder in self._description(write).get("kept", ())]
+
+    def _partitions(self, write: str) -> dict[tuple[str, ...], str]:
+        """The folder of each partition of a write, kept ones included, by its path in the table."""
+        folders = [write]
+        for column in self.partition_by:
+            folders = [
+                f"{folder}/{name}"
+                for folder in folders
+                for name in SharedPath(self.spark, folder).child_names()
+                if name.startswith(f"{column}=")
+            ]
+        depth = len(self.partition_by)
+        return {tuple(own.split("/")[-depth:]): own for own in (*self._kept(write), *folders)}
+
+    def _compact_touched(self, first: str, later: Sequence[str]) -> None:
+        touched = {partition for write in later for partition in self._partitions(write)}
+        kept = self._partitions(first)
+        base = self._scan([kept.pop(own) for own in touched & kept.keys()], self.schema())
+        rows = self._visible(self._upserted(base, later))
+        self._write(rows.hint("rebalance", *self.partition_by), "full", sorted(kept.values()))
+
+    def _write(self, rows: DataFrame, suffix: str, kept: Sequence[str] = ()) -> DataFrame:
         number = next((int(name["number"]) + 1 for name in self._newest_first()), 0)
         folder = f"{self._root}/{WRITE_COLUMN}={number:08d}-{suffix}"
         self._save(rows, folder)
         layout = {field.name: getattr(self, field.name) for field in fields(self) if field.kw_only}
-        description = {"schema": rows.schema.jsonValue(), "layout": layout}
+        kept = [own.removeprefix(f"{self._root}/") for own in kept]
+        description = {"schema": rows.schema.jsonValue(), "layout": layout, "kept": kept}
         self._schema_file(folder).create_text(json.dumps(description))
         return self._load([folder]).drop(WRITE_COLUMN)
 
@@ -175,16 +208,22 @@ class TableFolder:
         else:
             writer.save(folder)
 
-    def _load(self, folders: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(self._description(folders[-1])["schema"])
+    def _load(self, writes: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(self._description(writes[-1])["schema"])
+        return self._scan([*self._kept(writes[0]), *writes], schema)
+
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         options = CSV_READ_OPTIONS if self.file_format == "csv" else {}
         reader = self.spark.read.format(self.file_format).options(basePath=self._root, **options)
         rows = reader.schema(schema.add(WRITE_COLUMN, "string")).load(list(folders))
         return rows.select(*schema.names) if self.partition_by else rows
 
-    def _upserted(self, first: str, later: Sequence[str]) -> DataFrame:
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return (rows.dropna(subset=self.required) if self.required else rows).drop(WRITE_COLUMN)
+
+    def _upserted(self, base: DataFrame, later: Sequence[str]) -> DataFrame:
         """While the later writes are small, only rows that share a key with them are shuffled."""
-        base, rivals, key = self._load([first]), self._load(later), list(self.key)
+        rivals, key = self._load(later), list(self.key)
         changed = with_join_hint(rivals.select(*key))
         if self.newest_by:
             rivals = rivals.unionByName(base.join(changed, key, "left_semi"))
