@@ -6,14 +6,17 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, rows_of, rows_read, specified, tuples
+from tests.compare import assert_same_rows, measured, rows_of, rows_read, specified, tuples
 from tests.markets import TABLES, call, day, document, landed, price_text, quote, stored
 from valuesieve.distributed.symbol_filters import only_symbols
 from valuesieve.jobs import all_jobs
 from valuesieve.sources.tables import table_path
 from valuesieve.streaming import calls, documents, prices, screen
+from valuesieve.streaming.inbox import rows_not_held
 from valuesieve.streaming.job import StreamJob
+from valuesieve.workspace import small_table
 
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
 
@@ -116,6 +119,17 @@ def test_a_table_in_a_single_file_may_change_between_runs(spark, market, tmp_pat
     assert spark.read.parquet(f"{tmp_path}/inbox/price_responses").count() == 2
 
 
+def test_only_the_new_rows_of_a_table_are_shuffled_for_its_inbox(spark):
+    def texts(*rows):
+        return small_table(spark, rows, "first STRING, second STRING")
+
+    common = texts().union(spark.range(5000).select(F.hex("id"), F.lit("body")))
+    held = common.union(texts(("A", None), ("B", "b"), ("gone", "")))
+    rows = common.union(texts((None, "A"), *[("B", "b")] * 3, (None, None)))
+    assert tuples(rows_not_held(rows, held)) == [(None, None), (None, "A"), *[("B", "b")] * 2]
+    assert measured(rows_not_held(rows, held), "Exchange", "shuffleRecordsWritten") <= 6
+
+
 def test_a_batch_of_documents_reads_few_other_price_histories(spark, data, tmp_path, monkeypatch):
     def counted(histories, symbols):
         read.append(rows_read(only_symbols(histories, symbols)))

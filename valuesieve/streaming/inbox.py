@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from valuesieve.sources.filesystem import SharedPath
 from valuesieve.sources.outputs import Outputs
+from valuesieve.sources.table_folder import with_join_hint
 from valuesieve.sources.tables import SCHEMAS, read_table, table_path
 from valuesieve.workspace import materialize
 
@@ -16,12 +17,24 @@ MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 1000
 
 
+def rows_not_held(rows: DataFrame, held: DataFrame) -> DataFrame:
+    """``rows.exceptAll(held)``, in which all that both tables share is shuffled only as hashes."""
+    # Spark's hashes skip nulls, so they must be told where these are.
+    parts = [*rows.columns, *map(F.isnull, rows.columns)]
+    hashes = {"_long_hash": F.xxhash64(*parts), "_short_hash": F.hash(*parts)}
+    rows, held = rows.withColumns(hashes), held.withColumns(hashes)
+    surplus = rows.select(*hashes).exceptAll(held.select(*hashes)).distinct()
+    suspects = with_join_hint(materialize(surplus))
+    rows, held = (own.join(suspects, list(hashes), "left_semi") for own in (rows, held))
+    return rows.exceptAll(held).drop(*hashes)
+
+
 def _deal_out(outputs: Outputs, table: str, rows: DataFrame) -> str:
     """Add the rows that the table's inbox lacks to it, unchanged, as several new files."""
     spark, inbox = outputs.spark, outputs.path(f"inbox/{table}")
     held = spark.read.schema(SCHEMAS[table])
     if SharedPath(spark, inbox).exists():
-        rows = materialize(rows.exceptAll(held.parquet(inbox).drop("part")))
+        rows = materialize(rows_not_held(rows, held.parquet(inbox).drop("part")))
     part = F.monotonically_increasing_id() % MIN_BATCHES
     rows.withColumn("part", part).write.partitionBy("part").mode("append").parquet(inbox)
     if not held.parquet(inbox).inputFiles():
