@@ -70,6 +70,51 @@ def test_thousands_of_languages_and_a_score_at_the_threshold(spark, monkeypatch,
     assert len(flagged) == len(rows) and all(row.flagged == row.toxic for row in flagged)
 
 
+def test_backpropagation_equals_finite_differences(monkeypatch):
+    class Recorder:
+        """Adds up the gradients of an array and leaves the array as it is."""
+
+        def __init__(self, weights, rate, damping=None):
+            self.weights, self.gradient = weights, np.zeros(weights.shape)
+            recorders.append(self)
+
+        def step(self, gradient):
+            self.gradient += gradient
+
+        def step_rows(self, rows, gradients):
+            np.add.at(self.gradient, rows, gradients)
+
+    def slope(weights, direction, step=1e-6):
+        start, losses = weights.copy(), []
+        for sign in (1, -1):
+            weights[...] = start + sign * step * direction
+            losses.append(-np.log(model.score([text])[0]))
+        weights[...] = start
+        return (losses[0] - losses[1]) / (2 * step)
+
+    random, text, recorders = np.random.default_rng(0), prose(0, 40).encode(), []
+    model = toxicity.ToxicityModel(random)
+    for name in ("filters", "filter_bias", "output", "output_bias"):
+        setattr(model, name, getattr(model, name).astype(np.float64))
+    model.embeddings = random.normal(0, 0.5, model.embeddings.shape)
+    model.embeddings[0] = 0
+    monkeypatch.setattr(toxicity._Evidence, "of", lambda _, rows, **__: model.embeddings[rows, 0])
+    monkeypatch.setattr(toxicity, "ToxicityModel", lambda _: model)
+    monkeypatch.setattr(toxicity, "Adagrad", Recorder)
+    one_plain_step = {"_DROPOUT": 0, "_BATCH": 1, "_EPOCHS": 1, "_MIN_STEPS": 1}
+    for name, value in one_plain_step.items():
+        monkeypatch.setattr(toxicity, name, value)
+
+    fit_network([text], [1])
+    assert len(recorders) == 5
+    for own in recorders:
+        is_free = model.mask if own.weights is model.filters else True
+        direction = random.normal(size=own.weights.shape) * is_free
+        expected = slope(own.weights, direction)
+        assert abs(expected) > 1e-3
+        assert (own.gradient * direction).sum() == pytest.approx(expected, rel=1e-5)
+
+
 def test_the_network_is_a_plain_convolution_with_max_pooling(monkeypatch):
     monkeypatch.setattr(toxicity, "_WORDS_AT_ONCE", 7)
     random, text = np.random.default_rng(0), prose(0, 40).encode()

@@ -3,8 +3,10 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import frame, table, with_clashes
+from valuesieve.llm import curve_search, hilbert
 from valuesieve.llm.curve_search import nearest_neighbours, window_size
 from valuesieve.llm.hilbert import hilbert_keys
 from valuesieve.llm.jobs import search_embeddings
@@ -42,6 +44,39 @@ def test_clustered_vectors_need_only_a_short_reach(spark):
     assert recall_of(search.neighbours.collect(), vectors, range(0, 6000, 7)) >= 0.9
 
 
+@pytest.mark.parametrize("is_scrambled", [False, True])
+def test_only_true_curves_save_comparisons_on_unseen_queries(spark, monkeypatch, is_scrambled):
+    def counted(visits, *arguments):
+        pairs = (F.count_if("is_query") * F.count_if(~F.col("is_query"))).alias("pairs")
+        compared.extend(visits.groupBy("window").agg(pairs).agg(F.sum("pairs")).first())
+        return search_windows(visits, *arguments)
+
+    def noted(places, answers):
+        probes.update(row.query_id for row in answers.collect())
+        return distances_along(places, answers)
+
+    class Scrambled(hilbert.ShiftedCurves):
+        def keys(self, units):
+            return (np.sin(1e9 * (units @ self._bases)[..., 0]) * 2**40 + 2**40).astype(np.int64)
+
+    compared, probes = [], set()
+    search_windows, distances_along = curve_search._search_windows, curve_search._distances_along
+    monkeypatch.setattr(curve_search, "_search_windows", counted)
+    monkeypatch.setattr(curve_search, "_distances_along", noted)
+    if is_scrambled:
+        monkeypatch.setattr(curve_search, "ShiftedCurves", Scrambled)
+    random = np.random.default_rng(1)
+    vectors = np.tile(random.normal(size=(300, 32)), (20, 1)) + random.normal(0, 0.15, (6000, 32))
+    rows = frame(spark, list(enumerate(vectors.tolist())), VECTORS)
+    search = nearest_neighbours(rows, rows.where("vec_id % 7 = 0"), window_rows=32)
+
+    queries = range(0, 6000, 7)
+    unseen = [row for row in search.neighbours.collect() if row.query_id not in probes]
+    assert 0 < len(probes) < len(queries) / 2
+    assert recall_of(unseen, vectors, sorted(set(queries) - probes)) >= 0.9
+    assert (sum(compared) > 0.25 * len(queries) * len(vectors)) == is_scrambled
+
+
 def test_copies_tie_to_the_smaller_id_and_unusable_vectors_take_no_part(spark):
     rows = [(i, [3.0, 4.0]) for i in range(10, 400)] + [(10, [3.0, 4.0]), (9, [1e300])]
     rows += [(0, None), (1, []), (2, [0.0, -0.0]), (3, [1.0, None]), (None, [3.0, 4.0])]
