@@ -31,6 +31,10 @@ def class_sizes(examples: DataFrame) -> dict:
 def _drawn(examples: DataFrame, sizes: dict, rows: int, by: str) -> DataFrame:
     """A little more than ``rows`` of each class, chosen in the tasks that read them."""
     shares = [(label, _OVERDRAW * rows / size) for label, size in sizes.items()]
+    if len(shares) == 1:
+        # A constant label would leave the join without a key.
+        ((label, share),) = shares
+        return examples.where((F.col("label") == label) & (lot(by) < share)).distinct()
     schema = f"label {dict(examples.dtypes)['label']}, share DOUBLE"
     drawn = F.broadcast(small_table(examples.sparkSession, shares, schema))
     is_drawn = (examples["label"] == drawn["label"]) & (lot(by) < drawn["share"])
