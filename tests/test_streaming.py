@@ -1,5 +1,7 @@
 """Streaming jobs across crashes, restarts and late arrivals."""
 
+import datetime as dt
+import random
 from pathlib import Path
 
 import pyarrow as pa
@@ -29,6 +31,11 @@ def deliver(data_dir, table, *rows):
     pq.write_table(pa.Table.from_pylist(list(rows), pa.schema(TABLES[table])), folder / name)
 
 
+def appended(spark, *rows):
+    schema = pa.schema(TABLES["stored_periods"])
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), schema))
+
+
 @pytest.fixture
 def data(tmp_path):
     return str(tmp_path / "data")
@@ -80,6 +87,40 @@ def test_a_late_older_year_takes_a_symbol_off_the_list(spark, data, tmp_path):
     assert listed() == []
 
 
+def test_the_two_latest_years_are_found_among_any_dates_and_restatements(spark):
+    chance, rows, expected = random.Random(5), [], []
+    row_ids = iter(chance.sample(range(10_000), 10_000))
+    for symbol in map(str, range(600)):
+        spread = chance.choice([1, 3, 400, 12_000, dt.date.max.toordinal()])
+        first = chance.randint(1, dt.date.max.toordinal() - spread + 1)
+        ends = [dt.date.fromordinal(first + chance.randrange(spread)) for _ in range(6)]
+        appends = [(end, next(row_ids)) for end in chance.choices(ends, k=chance.randint(1, 12))]
+        rows += [stored(row_id, symbol, end.isoformat()) for end, row_id in appends]
+        *_, previous, newest = None, *dict(sorted(appends)).values()
+        expected.append((symbol, newest, previous))
+    found = screen.two_latest_years(appended(spark, *rows))
+    previous_id = F.col("previous.row_id").alias("previous_id")
+    assert tuples(found, "symbol", "newest.row_id", previous_id) == sorted(expected)
+
+
+def test_a_much_restated_symbol_is_combined_in_the_jvm_before_the_shuffle(spark):
+    row = appended(spark, stored(0, "A", "2020-12-31"))
+    copies = F.explode(F.sequence(F.lit(1), F.lit(20_000)))
+    years = screen.two_latest_years(row.withColumn("row_id", copies))
+    assert measured(years, "Exchange", "shuffleRecordsWritten") == 1
+    assert tuples(years, "newest.row_id", "previous.period_end") == [(20_000, None)]
+
+
+def test_a_restated_growth_base_puts_a_symbol_on_the_list(spark, data, tmp_path):
+    rows = [stored(5, "A", "2019-12-31", eps=3.0), stored(6, "A", "2020-12-31")]
+    deliver(data, "stored_periods", *rows)
+    assert screen.stream_current_screen(spark, data, str(tmp_path)).isEmpty()
+    news = [stored(7, "A", "2019-12-31", eps=1.6), stored(8, "A", "2018-12-31", eps=9.0)]
+    deliver(data, "stored_periods", *news)
+    listed = screen.stream_current_screen(spark, data, str(tmp_path))
+    assert tuples(listed, "symbol", "row_id") == [("A", 6)]
+
+
 def test_a_newer_document_without_periods_empties_its_symbol(spark, data, tmp_path):
     unjoinable = document()
     unjoinable["Earnings"] = document(["2001-12-31"], ["2001-12-31"])["Earnings"]

@@ -2,56 +2,60 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import datetime as dt
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from valuesieve.columns import YEARLY
+from valuesieve.columns import STORED_FIGURES, YEARLY
 from valuesieve.functions.criteria import SCREEN_METRICS
-from valuesieve.functions.evaluation import once
 from valuesieve.operators.screening import latest, screened_years
 from valuesieve.streaming.inbox import stream_table
 from valuesieve.streaming.job import StreamJob
 
-_YEARS = "period ARRAY<INT>, row_id ARRAY<BIGINT>, row ARRAY<STRING>"
+_VERSION = ("period_end", "row_id")
+# All that the screen takes from the year before the one that it judges.
+_GROWTH_BASE = (*_VERSION, "eps")
+_DAY_BITS = (dt.date.max - dt.date.min).days.bit_length()
 
 
-def changed_histories(appends: DataFrame) -> DataFrame:
-    """In each batch, the current rows of all periods of the symbols that it brings news of.
+def two_latest_years(appends: DataFrame) -> DataFrame:
+    """Per symbol the current row of its ``newest`` year and the growth base of the ``previous``.
 
-    Those rows are the symbol's keyed state, which the calendar bounds. A batch touches no other
-    symbol's state, and repeated appends of a period are combined before they are shuffled.
+    Built-in maxima alone do this, so as a stream it keeps a state of fixed size in the JVM, and a
+    symbol's appends are combined before they are shuffled. Spark has no aggregate for a runner-up.
+    But an earlier day number has a 0 at some bit where a later one has a 1, so the previous year is
+    the latest of the years with a 0 at that bit, and one maximum per bit is sure to hold it.
     """
-
-    def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            yield rows.sort_values("row_id").drop_duplicates(["symbol", "period"], keep="last")
-
-    def merge(_: tuple, news: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        current = {version[0]: version for version in zip(*state.get)} if state.exists else {}
-        for rows in news:
-            for version in zip(rows["period"], rows["row_id"], rows["row"], strict=True):
-                current[version[0]] = max(version, current.get(version[0], version))
-        periods, row_ids, rows = map(list, zip(*current.values(), strict=True))
-        state.update((periods, row_ids, rows))
-        yield pd.DataFrame({"row": rows})
-
-    period, whole_row = F.unix_date("period_end").alias("period"), F.to_json(F.struct("*"))
-    versions = appends.select("symbol", period, "row_id", whole_row.alias("row"))
+    day_no = F.datediff("period_end", F.lit(dt.date.min.isoformat()).cast("date"))
+    latest_without_bit = (
+        F.max(F.when(F.getbit(day_no, F.lit(bit)) == 0, F.struct(*_GROWTH_BASE)))
+        for bit in range(_DAY_BITS)
+    )
+    earlier = F.filter("held", lambda year: year["period_end"] < F.col("newest.period_end"))
     return (
-        versions.mapInPandas(combine, versions.schema)
+        appends.where(F.col("frequency") == YEARLY)
         .groupBy("symbol")
-        .applyInPandasWithState(merge, "row STRING", _YEARS, "update", GroupStateTimeout.NoTimeout)
-        .select(once(F.from_json("row", appends.schema)).alias("row"))
-        .select("row.*")
+        .agg(
+            F.max(F.struct(*_VERSION, *STORED_FIGURES)).alias("newest"),
+            F.array(*latest_without_bit).alias("held"),
+        )
+        .select("symbol", "newest", F.array_max(earlier).alias("previous"))
+    )
+
+
+def _as_periods(years: DataFrame) -> DataFrame:
+    """The result of ``two_latest_years`` as one or two yearly rows per symbol."""
+    fields = (
+        (F.col("previous")[name] if name in _GROWTH_BASE else F.lit(None)).alias(name)
+        for name in (*_VERSION, *STORED_FIGURES)
     )
+    both = F.inline(F.array("newest", F.struct(*fields)))
+    return years.select("symbol", F.lit(YEARLY).alias("frequency"), both).dropna(subset="row_id")
 
 
 class CurrentScreen(StreamJob):
-    """Screens again, on all their stored years, only the symbols that a batch brings news of.
+    """Screens again, on their latest year, only the symbols that a batch brings news of.
 
     A symbol that no longer passes gets a failing verdict, which takes it off the list.
     """
@@ -63,11 +67,11 @@ class CurrentScreen(StreamJob):
         self.verdicts = self.table("screen_verdicts", key=("symbol",))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return changed_histories(stream.where(F.col("frequency") == YEARLY))
+        return two_latest_years(stream)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        columns = ("symbol", "period_end", "row_id", *SCREEN_METRICS, "passes")
-        self.verdicts.add(latest(screened_years(batch)).select(*columns), batch_id)
+        columns = ("symbol", *_VERSION, *SCREEN_METRICS, "passes")
+        self.verdicts.add(latest(screened_years(_as_periods(batch))).select(*columns), batch_id)
 
     def result(self) -> DataFrame:
         return self.verdicts.read().where("passes").drop("passes")
