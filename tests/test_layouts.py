@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import measured, rows_read, tuples
 from tests.markets import day, landed, quote, stored, write_market
+from valuesieve import workspace
 from valuesieve.distributed import symbol_filters
 from valuesieve.distributed.bloom import BloomFilter
 from valuesieve.distributed.symbol_filters import SymbolFilter, covering_ranges, only_symbols
@@ -66,6 +67,44 @@ def test_one_stock_reads_one_bucket_also_with_a_new_catalog(spark, stores, as_on
     assert tuples(one_quarter, "price") == [(16,), (48,)]
 
 
+def test_buckets_grow_with_the_quotes_and_match_in_both_stores(
+    spark, market, tmp_path, monkeypatch, as_on_a_cluster
+):
+    monkeypatch.setattr(publishing, "ROWS_PER_BUCKET", 20)
+    symbols, out = sorted(f"S{n}" for n in range(200)), str(tmp_path)
+    years = [stored(n, symbol, "2019-12-31", eps=2.0) for n, symbol in enumerate(symbols)]
+    quotes = [quote(symbol, "2020-06-01", 8.0) for symbol in symbols]
+    data = market(stored_periods=years, daily_prices=quotes)
+    publishing.publish_fundamentals_store(spark, data, out)
+    publishing.publish_price_store(spark, data, out)
+    bands = publishing.bands_from_stores(spark, out)
+    assert plan_of(bands).count("SelectedBucketsCount: 16 out of 16") == 2
+    assert "Exchange" not in plan_of(bands)
+    assert tuples(bands, "symbol", "median_pe") == [(symbol, 4) for symbol in symbols]
+
+
+def test_the_price_store_groups_a_bounded_share_of_quotes_per_task(spark, market, monkeypatch):
+    shares = []
+
+    def watched(quotes, *also):
+        shares.extend(tuples(quotes.groupBy(F.spark_partition_id()).count(), "count"))
+        return day_prices(quotes, *also)
+
+    monkeypatch.setattr(workspace, "ROWS_PER_SHUFFLE_TASK", 50)
+    monkeypatch.setattr(publishing, "day_prices", watched)
+    quotes = [quote(f"S{n}", "2020-06-01", close) for n in range(1000) for close in (1.0, 2.0)]
+    store = publishing.publish_price_store(spark, market(daily_prices=quotes))
+    assert tuples(store, "price", "quote_rows") == [(2, 2)] * 1000
+    assert max(shares) <= (100,)
+
+
+def test_the_fundamentals_store_needs_no_table_of_quotes(spark, market, tmp_path):
+    data = market(stored_periods=[stored(1, "A", "2019-12-31")])
+    periods = spark.read.parquet(f"{data}/stored_periods.parquet")
+    periods.write.parquet(f"{tmp_path}/stored_periods.parquet")
+    assert tuples(publishing.publish_fundamentals_store(spark, str(tmp_path)), "row_id") == [(1,)]
+
+
 @pytest.fixture(scope="module")
 def large_store(spark, tmp_path_factory):
     table = TableFolder(spark, str(tmp_path_factory.mktemp("store")), cluster_by="symbol")

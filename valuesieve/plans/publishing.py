@@ -13,23 +13,22 @@ from valuesieve.operators.periods import current_periods
 from valuesieve.operators.prices import day_prices
 from valuesieve.operators.universe import watched_symbols
 from valuesieve.sources.csv_series import as_csv_series, csv_series_rows
-from valuesieve.sources.filesystem import SharedPath
 from valuesieve.sources.outputs import Outputs
 from valuesieve.sources.table_folder import TableFolder
-from valuesieve.sources.tables import read_table
-from valuesieve.workspace import materialize, together
+from valuesieve.sources.tables import read_table, row_count
+from valuesieve.workspace import materialize, tasks_for, together
 
 FUNDAMENTALS_STORE = "fundamentals_store"
 PRICE_STORE = "price_store"
 MIN_BUCKETS = 4
-# A bucket is spread over some dozens of quarters, whose files should not be tiny.
-INPUT_BYTES_PER_BUCKET = 4 << 30
+# To join the two stores, one task sorts a whole bucket, with all its quarters.
+ROWS_PER_BUCKET = 4_000_000
 
 
 def _bucket_count(spark: SparkSession, data_dir: str) -> int:
-    """A power of two that fits the whole data folder, so that its two stores get the same."""
-    needed = SharedPath(spark, data_dir).total_bytes() // INPUT_BYTES_PER_BUCKET
-    return max(1 << needed.bit_length(), MIN_BUCKETS)
+    """A power of two that fits the larger of a data folder's two stores, so both get the same."""
+    rows = max(row_count(spark, data_dir, name) for name in ("daily_prices", "stored_periods"))
+    return max(1 << (rows // ROWS_PER_BUCKET).bit_length(), MIN_BUCKETS)
 
 
 def _publish_by_quarter(
@@ -69,7 +68,8 @@ def publish_price_store(
     """
     outputs, buckets = Outputs(spark, out_dir), buckets or _bucket_count(spark, data_dir)
     quotes = read_table(spark, data_dir, "daily_prices")
-    days = day_prices(quotes, F.count("*").alias("quote_rows"))
+    dealt = quotes.repartition(tasks_for(spark, quotes.count()), *DAY_KEY)
+    days = day_prices(dealt, F.count("*").alias("quote_rows"))
     store, _ = together(
         spark,
         lambda: _publish_by_quarter(outputs, PRICE_STORE, days, "price_date", "price", buckets),

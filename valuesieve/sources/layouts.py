@@ -38,7 +38,9 @@ def bucketed_writer(
     rows: DataFrame, buckets: int, partition_by: Sequence[str], sort_by: Sequence[str]
 ) -> DataFrameWriter:
     """One sorted file for each folder and bucket of ``symbol``. It needs ``save_bucketed``."""
-    dealt = rows.repartition(*partition_by, F.pmod(F.hash("symbol"), F.lit(buckets)))
+    # A task sorts all that it writes, so the tasks follow the buckets, with room for uneven shares.
+    tasks = max(2 * buckets, rows.sparkSession.sparkContext.defaultParallelism)
+    dealt = rows.repartition(tasks, *partition_by, F.pmod(F.hash("symbol"), F.lit(buckets)))
     return dealt.write.bucketBy(buckets, "symbol").sortBy("symbol", *sort_by)
 
 

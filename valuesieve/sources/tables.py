@@ -111,6 +111,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_as_given(spark, data_dir, name)
 
 
+def row_count(spark: SparkSession, data_dir: str, name: str) -> int:
+    """How many rows ``read_table`` gives; 0 if the data folder does not have the table."""
+    stand_ins = (REBASED_PRICES, MERGED_PRICES) if name == "daily_prices" else ()
+    written = (f"{data_dir}/{table}" for table in (name, *stand_ins, *_LANDINGS.get(name, ())[:1]))
+    if SharedPath(spark, table_path(data_dir, name)).exists() or _existing(spark, written):
+        return read_table(spark, data_dir, name).count()
+    return 0
+
+
 def edition(rows: DataFrame) -> str:
     """A name that changes with the path, size or time of any file that ``rows`` come from."""
     if not (paths := list(map(unquote, rows.inputFiles()))):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from valuesieve.sources.filesystem import SharedPath
 
+ROWS_PER_SHUFFLE_TASK = 1_000_000
+
 _staged: ContextVar[list[SharedPath]] = ContextVar("staged")
 
 
@@ -97,6 +100,15 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_tasks, spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """How many tasks to deal narrow rows to, so that each groups its share in little memory.
+
+    Spark sizes tasks by compressed bytes, but a quote takes some twenty times as much room in a
+    hash table as in its file.
+    """
+    return max(math.ceil(row_count / ROWS_PER_SHUFFLE_TASK), spark.sparkContext.defaultParallelism)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows as a DataFrame that Spark scans without starting Python workers."""
     struct = StructType.fromDDL(schema)
