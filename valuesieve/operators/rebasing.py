@@ -9,8 +9,8 @@ stream past the history, which the calendar bounds, one at a time.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable, Iterator
-from itertools import groupby
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, groupby
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 
 from valuesieve.operators.downloads import RECENCY
 from valuesieve.operators.prices import traded_quotes
-from valuesieve.workspace import stage
+from valuesieve.workspace import stage, tasks_for
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_BLOCK_DAYS = 32
 _OUTCOME = (
     "symbol STRING, day INT, quoted_price DOUBLE, price DOUBLE, is_gap BOOLEAN, fetch_id BIGINT"
 )
@@ -73,35 +74,58 @@ def _apply_in_turn(symbol: str, downloads: Iterable[_Series]) -> Iterator[pa.Rec
     yield _rows(_Series(symbol, None, days, quoted), prices, is_gap=False)
 
 
+def _unpacked(batch: pa.RecordBatch) -> Iterator[_Series]:
+    offsets = np.arange(_BLOCK_DAYS, dtype=np.int32)
+    for symbol, fetch_id, first_days, highs in zip(*batch.columns, strict=True):
+        days = np.add.outer(first_days.values.to_numpy(), offsets).ravel()
+        prices = highs.values.to_numpy(zero_copy_only=False)
+        traded = ~np.isnan(prices)
+        yield _Series(symbol.as_py(), fetch_id.as_py(), days[traded], prices[traded])
+
+
 def _rebase(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    series = (
-        _Series(symbol.as_py(), fetch_id.as_py(), days.values.to_numpy(), prices.values.to_numpy())
-        for batch in batches
-        for symbol, fetch_id, days, prices in zip(*batch.columns, strict=True)
-    )
+    series = chain.from_iterable(map(_unpacked, batches))
     for symbol, downloads in groupby(series, attrgetter("symbol")):
         yield from _apply_in_turn(symbol, downloads)
 
 
+def _day_blocks(quotes: DataFrame, key: Sequence[str], tasks: int) -> DataFrame:
+    """Per ``key`` and block of the calendar, the ``highs`` of its days; null for untraded ones.
+
+    Quotes are dealt out before they are grouped, so a task holds the blocks of its share and not
+    those of a whole input split. The blocks spread a heavily polled symbol over many tasks.
+    """
+    day = F.unix_date("price_date")
+    offset = F.pmod(day, F.lit(_BLOCK_DAYS))
+    highs = (F.expr(f"max(IF(place = {n}, adjusted_close, NULL))") for n in range(_BLOCK_DAYS))
+    return (
+        traded_quotes(quotes)
+        .withColumns({"first_day": day - offset, "place": offset})
+        .repartition(tasks, *key, "first_day")
+        .groupBy(*key, "first_day")
+        .agg(F.array(*highs).alias("highs"))
+    )
+
+
 def rebase(quotes: DataFrame, downloaded: DataFrame) -> Rebased:
     """Apply each symbol's ``downloaded`` prices, oldest call first, to its history in ``quotes``.
 
     The history is first multiplied by the median ratio on the dates that both have. Rows of a saved
     file have a null ``fetched_at`` and ``fetch_id`` and come before all calls. Only closes above 0
-    count, and of several for a day the highest.
+    count, and of several for a day the highest. Both inputs are counted first, so they should be
+    scans or materialized.
     """
     turn = ("symbol", "is_download", *RECENCY)
-    offered = downloaded.withColumn("is_download", F.lit(True))
-    points = F.collect_list(F.struct(F.unix_date("price_date").alias("day"), "price"))
+    tasks = tasks_for(quotes.sparkSession, quotes.count() + downloaded.count())
+    offered = _day_blocks(downloaded.withColumn("is_download", F.lit(True)), turn, tasks)
+    history = _day_blocks(quotes, ["symbol"], tasks)
     outcome = stage(
-        traded_quotes(offered.unionByName(quotes, allowMissingColumns=True))
-        .groupBy(*turn, "price_date")
-        .agg(F.max("adjusted_close").alias("price"))
+        offered.unionByName(history, allowMissingColumns=True)
+        .repartition(tasks, "symbol")
         .groupBy(*turn)
-        .agg(points.alias("points"))
-        .repartition("symbol")
+        .agg(F.collect_list(F.struct("first_day", "highs")).alias("blocks"))
         .sortWithinPartitions(*turn)
-        .select("symbol", "fetch_id", "points.day", "points.price")
+        .select("symbol", "fetch_id", "blocks.first_day", F.flatten("blocks.highs").alias("highs"))
         .mapInArrow(_rebase, _OUTCOME)
     ).withColumn("price_date", F.date_from_unix_date("day"))
     extent = F.min("price_date").alias("first_date"), F.max("price_date").alias("last_date")
