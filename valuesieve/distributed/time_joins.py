@@ -18,12 +18,14 @@ def asof_join(
     right_on: str,
     max_age_days: int | None = None,
     prefer_latest: str | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Give each ``left`` row the latest ``right`` row of its symbol on or before its date.
 
     Rows without a match, or with one older than ``max_age_days``, get nulls. ``prefer_latest``
     names another column of ``right`` that decides among the rows known by then. Both sides are
-    merged in one sort, so no row is ever multiplied.
+    merged in one sort, so no row is ever multiplied. ``tasks`` is how many tasks share the symbols,
+    here and in later windows and joins by symbol; without it the session's settings decide.
     """
     decisive = prefer_latest or right_on
     left_columns, right_columns = left.drop("symbol").columns, right.drop("symbol").columns
@@ -35,11 +37,10 @@ def asof_join(
         .orderBy("day", F.col("ask").isNotNull())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    matched = (
-        asks.unionByName(offers.where(F.col("day").isNotNull()), allowMissingColumns=True)
-        .withColumn("offer", F.max("offer").over(so_far))
-        .where(F.col("ask").isNotNull())
-    )
+    both = asks.unionByName(offers.where(F.col("day").isNotNull()), allowMissingColumns=True)
+    if tasks is not None:
+        both = both.repartition(tasks, "symbol")
+    matched = both.withColumn("offer", F.max("offer").over(so_far)).where(F.col("ask").isNotNull())
     if max_age_days is not None:
         fresh = F.datediff("day", f"offer.{right_on}") <= max_age_days
         matched = matched.withColumn("offer", F.when(fresh, F.col("offer")))

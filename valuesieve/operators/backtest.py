@@ -15,7 +15,7 @@ from valuesieve.operators.daily import screen_days
 from valuesieve.operators.periods import latest_appends
 from valuesieve.operators.prices import traded_days
 from valuesieve.operators.screening import latest, screened_years
-from valuesieve.workspace import materialize
+from valuesieve.workspace import materialize, tasks_for
 
 
 def passing_as_known(stored: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
@@ -62,7 +62,7 @@ def monthly_returns(
     gain = F.coalesce(F.lead("price").over(by_day) / F.col("price") - 1, F.lit(delisting_return))
     passes, months_held = F.col("passes"), F.col("months_held")
     return (
-        screen_days(years, closes.drop("month"))
+        screen_days(years, closes.drop("month"), tasks_for(closes.sparkSession, closes.count()))
         .withColumns({"gain": gain, "months_held": F.lead(month).over(by_day) - month})
         .where(month < last_month)
         .groupBy(F.date_add(F.last_day("price_date"), 1).alias("month_start"))

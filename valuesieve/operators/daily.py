@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from valuesieve.columns import YEARLY
+from valuesieve.columns import DAY_KEY, YEARLY
 from valuesieve.distributed.ranking import medians
 from valuesieve.distributed.time_joins import asof_join
 from valuesieve.functions import ratios
 from valuesieve.functions.criteria import VALUE_SCREEN, meets
 from valuesieve.operators.prices import MAX_PRICE_AGE_DAYS, traded_days, with_filing_prices
-from valuesieve.workspace import materialize
+from valuesieve.workspace import materialize, tasks_for
 
 PRICE_METRICS = ("market_cap", "pe", "pb", "dividend_yield")
 PRICE_METRIC_INPUTS = ("eps", "dividends_paid", ratios.SHARES, ratios.EQUITY)
@@ -31,11 +31,13 @@ def with_price_metrics(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: formulas[name] for name in PRICE_METRICS})
 
 
-def value_days(periods: DataFrame, days: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def value_days(
+    periods: DataFrame, days: DataFrame, carry: Sequence[str] = (), tasks: int | None = None
+) -> DataFrame:
     """Value each day's ``price`` on the latest fiscal year that had been filed by then.
 
     A late filing of an older year never displaces a newer one. ``carry`` names further columns of
-    that year to bring along.
+    that year to bring along. ``tasks`` is how many tasks share the symbols.
     """
     years = filed(periods.where(F.col("frequency") == YEARLY))
     days = asof_join(
@@ -44,6 +46,7 @@ def value_days(periods: DataFrame, days: DataFrame, carry: Sequence[str] = ()) -
         left_on="price_date",
         right_on="filing_date",
         prefer_latest="period_end",
+        tasks=tasks,
     )
     return with_price_metrics(days.where(F.col("period_end").isNotNull()))
 
@@ -74,13 +77,14 @@ def valuation_bands(periods: DataFrame, days: DataFrame) -> DataFrame:
     return valued.groupBy("symbol").agg(*bands)
 
 
-def screen_days(years: DataFrame, days: DataFrame) -> DataFrame:
+def screen_days(years: DataFrame, days: DataFrame, tasks: int | None = None) -> DataFrame:
     """Whether each day that has a filed year ``passes`` the value screen at that day's price."""
     moving = [rule for rule in VALUE_SCREEN if rule.metric in (*PRICE_METRICS, "peg")]
     fixed = [rule for rule in VALUE_SCREEN if rule not in moving]
     passes = F.col("year_ok") & meets(moving)
+    years = years.withColumn("year_ok", meets(fixed))
     return (
-        value_days(years.withColumn("year_ok", meets(fixed)), days, ["year_ok", "eps_growth"])
+        value_days(years, days, ["year_ok", "eps_growth"], tasks)
         .withColumn("peg", ratios.peg("pe", "eps_growth"))
         .select("symbol", "price_date", "price", passes.alias("passes"))
     )
@@ -90,8 +94,9 @@ def screen_spells(years: DataFrame, quotes: DataFrame) -> DataFrame:
     """Each symbol's unbroken runs of trading days on the value screen."""
     by_day = Window.partitionBy("symbol").orderBy("price_date")
     so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    tasks = tasks_for(quotes.sparkSession, quotes.count())
     return (
-        screen_days(years, traded_days(quotes))
+        screen_days(years, traded_days(quotes.repartition(tasks, *DAY_KEY)), tasks)
         .withColumns(
             {
                 "failures": F.count_if(~F.col("passes")).over(so_far),

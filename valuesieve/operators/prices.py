@@ -1,7 +1,7 @@
 """Share prices: from raw quotes to one price per day, and from days to periods and filings.
 
 Quotes are the largest and most skewed input. Everything here aggregates them first, which
-combines a heavily polled symbol's rows before they are shuffled.
+combines a heavily polled symbol's rows before they meet in one task.
 """
 
 from __future__ import annotations
@@ -17,12 +17,14 @@ from valuesieve.distributed.skew import ROWS_PER_TASK, hot_keys, with_salt
 from valuesieve.distributed.symbol_filters import SymbolFilter
 from valuesieve.distributed.time_joins import asof_join, span_join
 from valuesieve.functions.conversion import finite, is_finite
-from valuesieve.workspace import materialize
+from valuesieve.workspace import materialize, tasks_for
 
 # How many calendar days a price may lie from the date for which it stands in.
 MAX_PRICE_AGE_DAYS = 10
 
 _SKETCH_BITS = 14
+# A period with its amounts and ratios takes about as much memory as this many quotes.
+_PERIOD_WEIGHT = 10
 
 
 def day_prices(quotes: DataFrame, *also: Column) -> DataFrame:
@@ -45,6 +47,18 @@ def traded_days(quotes: DataFrame) -> DataFrame:
     return day_prices(traded_quotes(quotes))
 
 
+def period_tasks(periods: DataFrame, quote_count: int = 0) -> int:
+    """How many tasks should share ``periods``, which are counted, and so many quotes."""
+    return tasks_for(periods.sparkSession, _PERIOD_WEIGHT * periods.count() + quote_count)
+
+
+def _quote_count(quotes: DataFrame, only: SymbolFilter | None) -> int:
+    if only is None:
+        return quotes.count()
+    counts = only.aggregated(quotes, lambda own: own.groupBy("symbol").count())
+    return counts.agg(F.sum("count")).first()[0] or 0
+
+
 def with_period_price(
     periods: DataFrame,
     quotes: DataFrame,
@@ -54,9 +68,11 @@ def with_period_price(
 ) -> DataFrame:
     """Add ``price_date`` and ``price`` of the last quoted day up to each ``period_end``.
 
-    If that day has no finite close, the price is null and earlier days are not tried. ``periods``
-    is read twice, so it should be a scan or materialized. ``only`` spares other symbols' quotes.
+    If that day has no finite close, the price is null and earlier days are not tried. Both inputs
+    are counted first, so that a task's share does not grow with them; they should be scans or
+    materialized. ``only`` spares other symbols' quotes.
     """
+    tasks = period_tasks(periods, _quote_count(quotes, only))
     lookback = F.sequence(F.date_sub("period_end", max_age_days), F.col("period_end"))
     # Periods end on few dates, and only a symbol's last day before each of them can be an answer.
     # That leaves a small part of the quotes to shuffle. The calendar bounds the broadcast.
@@ -71,8 +87,11 @@ def with_period_price(
         # One maximum per day of the lookback keeps this a hash aggregate, which sorts no quotes.
         age = F.datediff("next_end", "price_date")
         highs = (F.expr(f"max(IF(age = {days}, close, NULL))") for days in range(max_age_days + 1))
+        # Dealing the quotes out first spares a task the groups of a whole input split, and the
+        # period ends spread a heavily polled symbol over many tasks.
         return (
             quotes.join(F.broadcast(next_ends), "price_date")
+            .repartition(tasks, "symbol", "next_end")
             .withColumns({"age": age, "close": finite(F.col("adjusted_close"))})
             .groupBy("symbol", "next_end")
             .agg(F.max("price_date").alias("price_date"), F.array(*highs).alias("highs"))
@@ -81,7 +100,12 @@ def with_period_price(
 
     days = only.aggregated(quotes, last_days) if only else last_days(quotes)
     return asof_join(
-        periods, days, left_on="period_end", right_on="price_date", max_age_days=max_age_days
+        periods,
+        days,
+        left_on="period_end",
+        right_on="price_date",
+        max_age_days=max_age_days,
+        tasks=tasks,
     )
 
 

@@ -12,6 +12,7 @@ from valuesieve.distributed.symbol_filters import SymbolFilter
 from valuesieve.functions.criteria import SCREEN_METRICS, VALUE_SCREEN, meets
 from valuesieve.operators.fundamentals import BuildMeter, build_at_prices, build_from_files
 from valuesieve.operators.periods import with_load_stamps
+from valuesieve.operators.prices import period_tasks
 from valuesieve.plans import landing
 from valuesieve.plans.builds import as_exported, publish_build
 from valuesieve.plans.updates import rebase_price_history
@@ -156,10 +157,10 @@ def rebase_and_rescreen(
     )
     rows = publish_build(outputs, after, "fundamentals", "build_rejects")
     passes, is_year = meets(VALUE_SCREEN), F.col("frequency") == YEARLY
-    old = before.fundamentals.select(
-        *PERIOD_KEY, F.col("price").alias("old_price"), passes.alias("passed")
-    )
-    return rows.join(old, list(PERIOD_KEY), "left").select(
+    old = before.fundamentals.select(*PERIOD_KEY, "price", passes.alias("passed"))
+    tasks = period_tasks(rows)
+    rows, old = (side.repartition(tasks, *PERIOD_KEY) for side in (rows, old))
+    return rows.join(old.withColumnRenamed("price", "old_price"), list(PERIOD_KEY), "left").select(
         *PERIOD_KEY,
         "old_price",
         "price_date",

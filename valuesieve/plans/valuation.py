@@ -10,6 +10,7 @@ from valuesieve.functions import ratios
 from valuesieve.operators import daily, dividends, metrics, prices
 from valuesieve.plans._inputs import read_periods, read_years
 from valuesieve.sources.tables import read_table
+from valuesieve.workspace import tasks_for
 
 
 def _read_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +62,10 @@ def dividend_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value every stock on every trading day by the latest annual figures filed by that day."""
-    days = prices.traded_days(read_table(spark, data_dir, "daily_prices"))
-    valued = daily.value_days(read_periods(spark, data_dir), days)
+    quotes = read_table(spark, data_dir, "daily_prices")
+    tasks = tasks_for(spark, quotes.count())
+    days = prices.traded_days(quotes.repartition(tasks, *DAY_KEY))
+    valued = daily.value_days(read_periods(spark, data_dir), days, tasks=tasks)
     return valued.select(*DAY_KEY, "period_end", "price", *daily.PRICE_METRICS)
 
 
